@@ -26,7 +26,8 @@ MONTHLY_POPULATION = "populacao_mensal"
 GROWTH = "growth_pct"
 RATE = "profissionais_por_1000"
 
-ASSIGNMENT_KEY = (PERIOD, FACILITY, PERSON, OCCUPATION)
-SERVICE_KEY = (PERIOD, FACILITY, SERVICE, SERVICE_CLASS)
+# Keys name their most selective column first: Spark sorts several times faster when the first column decides.
+ASSIGNMENT_KEY = (PERSON, FACILITY, OCCUPATION, PERIOD)
+SERVICE_KEY = (FACILITY, SERVICE, SERVICE_CLASS, PERIOD)
 SERIES_KEY = (CITY_CODE, SPECIALTY)
 PANEL_KEY = (*SERIES_KEY, MONTH)

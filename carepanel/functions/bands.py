@@ -1,6 +1,7 @@
 """Labelled bands of city size and doctor rate."""
 
 import math
+import re
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -35,7 +36,8 @@ class Bands:
 
     def indicators(self, label: ColumnOrName, prefix: str = "") -> dict[str, Column]:
         """One 0/1 column per band, used or not; a null label gives all zeros."""
-        return {prefix + name: as_column(label).eqNullSafe(name).cast("int") for name in self.labels}
+        label = as_column(label)
+        return {prefix + re.sub(r"\W", "_", name.lower()): label.eqNullSafe(name).cast("int") for name in self.labels}
 
 
 # City size bands: each label with its upper edge, in inhabitants.

@@ -4,13 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from carepanel.functions import ColumnOrName, as_column
-from carepanel.functions.text import trim_space
+
+_WHOLE_NUMBER = r"(?U)^\s*([+-]?[0-9]+)(?:\.0*)?\s*\z"
 
 
 def whole_number(text: ColumnOrName) -> Column:
     """Text as a ``bigint``: ``035``, ``35.0`` and `` 35 `` are 35, while ``35d``, ``35.5`` and junk are null."""
-    digits = F.regexp_extract(trim_space(as_column(text).cast("string")), r"^([+-]?[0-9]+)(?:\.0*)?\z", 1)
-    return digits.try_cast("bigint")
+    digits = F.regexp_extract(as_column(text).cast("string"), _WHOLE_NUMBER, 1)
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
 def local_number(text: ColumnOrName) -> Column:

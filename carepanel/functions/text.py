@@ -1,6 +1,5 @@
 """Cleaning, matching and composing text."""
 
-import json
 import unicodedata
 from functools import cache
 
@@ -27,18 +26,18 @@ def name_key(name: ColumnOrName) -> Column:
 
 @cache
 def _ascii_forms() -> str:
-    """A JSON object from each non-ASCII character to the ASCII part of its NFKD form, where it has one."""
+    """A line for each non-ASCII character whose NFKD form has an ASCII part: the character, a tab, that part."""
     forms = (
         (character, unicodedata.normalize("NFKD", character).encode("ascii", "ignore").decode())
         for character in map(chr, _DECOMPOSABLE)
     )
-    return json.dumps({character: form for character, form in forms if form}, ensure_ascii=False)
+    return "\n".join(f"{character}\t{form}" for character, form in forms if form)
 
 
 def ascii_name(name: ColumnOrName) -> Column:
     """A name in NFKD without its non-ASCII characters, trimmed and upper-cased: `` São José`` is ``SAO JOSE``."""
     name = as_column(name)
-    forms = F.from_json(F.lit(_ascii_forms()), "map<string,string>")
+    forms = F.str_to_map(F.lit(_ascii_forms()), F.lit("\n"), F.lit("\t"))
     pieces = F.regexp_extract_all(name, F.lit(r"\p{ASCII}+|\P{ASCII}"), 0)
     folded = F.transform(pieces, lambda piece: F.when(F.ascii(piece) < 128, piece).otherwise(forms[piece]))
     return name_key(F.when(F.octet_length(name) == F.length(name), name).otherwise(F.array_join(folded, "")))

@@ -204,7 +204,7 @@ def _minimum_norm_fit(within: np.ndarray, between: np.ndarray) -> tuple[float, n
 
 def _mean_residual(intercept: float, coefficients: list[float], n_features: int) -> Column:
     """An aggregate over cells: the mean over their rows of the target less everything but the absorbed effect."""
-    means, by_place = F.col("means"), F.from_json(F.lit(str(coefficients)), "array<double>")
+    means, by_place = F.col("means"), F.lit(coefficients)
     linear = sum((means[place] * coefficients[place] for place in range(n_features)), F.lit(intercept))
     explained = F.aggregate("places", linear, lambda total, place: total + by_place[place])
     return F.sum(F.col("n") * (means[n_features] - explained)) / F.sum("n")

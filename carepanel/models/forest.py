@@ -16,10 +16,10 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from carepanel.models.batches import as_matrix
 from carepanel.operators.joins import Lookup, join_lookups
 from carepanel.operators.ranking import running_totals
-from carepanel.session import materialize
+from carepanel.session import materialize, tasks_for_heavy_work
 
 # Trees are grown side by side, as many at a time as keep the arrays within the processor's cache.
-_ROWS_AT_A_TIME = 50_000
+_ROWS_AT_A_TIME = 25_000
 
 
 @dataclass(frozen=True)
@@ -54,16 +54,24 @@ def forest_predictions(
         n_train = int(table["_trains"].to_numpy().sum())
         if n_train in (0, len(table)):
             return table.select(carried)[:0].append_column(prediction, pa.array([], pa.float64()))
-        levels, level_of = np.unique(table[factor].to_numpy(), return_inverse=True)
-        indicators = np.eye(len(levels))[level_of][:, : len(levels) if len(levels) > 2 else len(levels) - 1]
-        x, y = np.column_stack([as_matrix(table.select(features)), indicators]), table[target].to_numpy()[:n_train]
+        y = table[target].to_numpy()[:n_train]
+        x = np.column_stack([as_matrix(table.select(features)), _level_means(table[factor].to_numpy(), y)])
         means = grow_and_predict(x[:n_train], y, x[n_train:], forest)
         return table.select(carried)[n_train:].append_column(prediction, pa.array(means))
 
     tasks = _deal_into_tasks(rows.withColumn("_trains", is_training), keys, features, forest.rows_per_task)
-    # Growing trees is slow for the bytes it reads, so these partitions must not be merged for being small.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tasks.repartition(partitions, *keys, "_task").groupBy(*keys, "_task").applyInArrow(predict, output)
+    tasks = tasks.repartition(tasks_for_heavy_work(rows), *keys, "_task")
+    return tasks.groupBy(*keys, "_task").applyInArrow(predict, output)
+
+
+def _level_means(levels: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Each row's level as its mean target in the training rows, which come first; an unseen one as the overall mean.
+
+    The best way to part categories in a regression tree is a cut in this order, so one column serves any number.
+    """
+    names, level_of = np.unique(levels, return_inverse=True)
+    counts, sums = (np.bincount(level_of[: len(y)], weights, len(names)) for weights in (None, y))
+    return np.where(counts > 0, sums / np.maximum(counts, 1), y.mean())[level_of]
 
 
 def _deal_into_tasks(rows: DataFrame, keys: Sequence[str], features: Sequence[str], limit: int) -> DataFrame:
@@ -86,6 +94,9 @@ def _deal_into_tasks(rows: DataFrame, keys: Sequence[str], features: Sequence[st
 
 def grow_and_predict(x: np.ndarray, y: np.ndarray, unseen: np.ndarray, forest: Forest) -> np.ndarray:
     """The mean prediction for ``unseen`` of fully grown regression trees, each on a bootstrap sample."""
+    varies = np.ptp(x, axis=0) > 0
+    if varies.any():
+        x, unseen = x[:, varies], unseen[:, varies]
     random = np.random.default_rng(forest.seed)
     at_a_time = max(1, _ROWS_AT_A_TIME // len(y))
     total = np.zeros(len(unseen))
@@ -107,48 +118,60 @@ def sum_of_trees(x: np.ndarray, y: np.ndarray, draws: np.ndarray, unseen: np.nda
     order = np.stack([ranked[ranked >= 0] for ranked in (sample_at[:, rows] for rows in x.argsort(0, "stable").T)])
     sizes = np.bincount(tree)
     asked_node, asked_row = np.divmod(np.arange(len(draws) * len(unseen)), len(unseen))
-    total, goes_right = np.zeros(len(unseen)), np.zeros(len(row), dtype=bool)
+    total = np.zeros(len(unseen))
+    # Where each sample goes next: 1 into a left child, 2 into a right one, 0 into one that nobody asks about.
+    side = np.zeros(len(row), dtype=np.int8)
 
     while len(sizes):
-        node = np.repeat(np.arange(len(sizes)), sizes)
-        mean, feature, threshold = _best_splits(order, node, sizes, values, target, weight)
+        mean, feature, threshold = _best_splits(order, sizes, values, target, weight)
         is_leaf = np.isnan(threshold)[asked_node]
         total += np.bincount(asked_row[is_leaf], mean[asked_node[is_leaf]], len(unseen))
         asked_node, asked_row = asked_node[~is_leaf], asked_row[~is_leaf]
         asked_child = asked_node + len(sizes) * (unseen[asked_row, feature[asked_node]] > threshold[asked_node])
 
         is_open = np.bincount(asked_child, minlength=2 * len(sizes)) > 0
-        goes_right[order[0]] = values[feature[node], order[0]] > threshold[node]
-        right = goes_right[order]
-        sides = (~right & is_open[node], right & is_open[node + len(sizes)])
-        order = np.hstack([order[side].reshape(len(order), -1) for side in sides])
-        sizes = np.bincount(node + len(sizes) * right[0], minlength=len(is_open))[is_open]
+        goes_right = values.take(order[0] + len(row) * feature.repeat(sizes)) > threshold.repeat(sizes)
+        child = np.arange(len(sizes)).repeat(sizes) + len(sizes) * goes_right
+        side[order[0]] = is_open.take(child) * (1 + goes_right)
+        sides = side.take(order).ravel()
+        order = np.hstack([order.compress(sides == kept).reshape(len(order), -1) for kept in (1, 2)])
+        sizes = np.bincount(child, minlength=len(is_open))[is_open]
         asked_node = np.cumsum(is_open)[asked_child] - 1
     return total
 
 
 def _best_splits(
-    order: np.ndarray, node: np.ndarray, sizes: np.ndarray, values: np.ndarray, target: np.ndarray, weight: np.ndarray
+    order: np.ndarray, sizes: np.ndarray, values: np.ndarray, target: np.ndarray, weight: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each node's mean and the feature and threshold that most reduce its squared error; NaN where none does."""
-    starts = np.cumsum(sizes) - sizes
-    weights, targets, sorted_values = weight[order], target[order], np.take_along_axis(values, order, axis=1)
-    node_weight = np.add.reduceat(weights[0], starts)
-    mean = np.add.reduceat(weights[0] * targets[0], starts) / node_weight
-
-    # Deviations from a node's mean sum to zero, so one running sum starts afresh at every node.
-    left_sum = np.cumsum(weights * (targets - mean[node]), axis=1)
-    left_weight = np.cumsum(weights, axis=1) - (np.cumsum(node_weight) - node_weight)[node]
-    balance = left_weight * (node_weight[node] - left_weight)
-    can_cut = balance > 0
-    can_cut[:, :-1] &= sorted_values[:, :-1] < sorted_values[:, 1:]
-    gain = np.where(can_cut, left_sum**2 / np.maximum(balance, 1), -1.0)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    sorted_values = values.take(order + values.shape[1] * np.arange(len(order))[:, None])
+    left_weight, left_sum = weight.take(order), target.take(order)
+    is_mixed = np.minimum.reduceat(left_sum[0], starts) < np.maximum.reduceat(left_sum[0], starts)
+    node_weight = np.add.reduceat(left_weight[0], starts)
+    mean = np.add.reduceat(left_weight[0] * left_sum[0], starts) / node_weight
+
+    # Deviations from a node's mean sum to zero, so their running sum starts afresh at every node by itself.
+    left_sum -= mean.repeat(sizes)
+    left_sum *= left_weight
+    np.cumsum(left_sum, axis=1, out=left_sum)
+    left_weight[:, starts[1:]] -= node_weight[:-1]
+    np.cumsum(left_weight, axis=1, out=left_weight)
+
+    balance = node_weight.repeat(sizes) - left_weight
+    balance *= left_weight
+    balance[:, ends - 1] = np.inf
+    gain = np.square(left_sum, out=left_sum)
+    gain /= balance
+    np.putmask(gain[:, :-1], sorted_values[:, :-1] == sorted_values[:, 1:], -1.0)
+    gain[:, ends - 1] = -1.0
 
     gain_at = gain.max(axis=0)
     best = np.maximum.reduceat(gain_at, starts)
-    cut = np.minimum.reduceat(np.where(gain_at == best[node], np.arange(len(node)), len(node)), starts)
+    candidates = np.flatnonzero(gain_at == best.repeat(sizes))
+    cut = candidates[candidates.searchsorted(starts)]
     feature = gain[:, cut].argmax(axis=0)
-    below, above = sorted_values[feature, cut], sorted_values[feature, np.minimum(cut + 1, len(node) - 1)]
+    below, above = sorted_values[feature, cut], sorted_values[feature, np.minimum(cut + 1, ends - 1)]
     threshold = np.minimum((below + above) / 2, np.nextafter(above, -np.inf))
-    is_mixed = np.minimum.reduceat(targets[0], starts) < np.maximum.reduceat(targets[0], starts)
     return mean, feature, np.where(is_mixed & (best >= 0), threshold, np.nan)

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+
+from carepanel.session import parse_schema
 
 MODEL = "model"
 
@@ -83,7 +84,7 @@ def fit_per_group(
     Among equally good fits the one with the smallest slopes and effects is taken. The rows must have no nulls.
     Where nothing bounds the size of a group, ``chunk`` must cut it into parts that fit in a task.
     """
-    summary_type, model_type = StructType.fromDDL(_SUMMARY), StructType.fromDDL(_MODEL)
+    summary_type, model_type = parse_schema(_SUMMARY), parse_schema(_MODEL)
     width = len(features) + 1
 
     @F.arrow_udf(summary_type)

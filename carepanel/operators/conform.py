@@ -4,10 +4,11 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, NumericType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, NumericType, StringType
 
 from carepanel.functions import as_column
 from carepanel.functions.numbers import whole_number
+from carepanel.session import parse_schema
 
 
 def available_columns(table: DataFrame, wanted: Iterable[str]) -> list[str]:
@@ -37,7 +38,7 @@ def conform(table: DataFrame, schema: str, domains: Mapping[str, Sequence[object
     """
     found = {field.name.lower(): field.dataType for field in table.schema}
     columns = []
-    for field in StructType.fromDDL(schema):
+    for field in parse_schema(schema):
         value = _converted(field.name, found.get(field.name.lower()), field.dataType)
         if domains and field.name in domains:
             value = F.when(value.isin(*domains[field.name]), value)

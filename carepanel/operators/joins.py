@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepanel.session import estimated_bytes
+
 ROWS_PER_TASK = 250_000
 
 # Only the heaviest keys are salted. Any other holds under 1/4096 of the rows and is joined as it is.
@@ -43,7 +45,7 @@ class Lookup:
         shared = set() if keys else set(self.on)
         clashes = {c: c + self.suffix for c in self.table.columns if c in facts.columns and c not in shared}
         names = clashes | keys
-        return self.table.toDF(*(names.get(column, column) for column in self.table.columns))
+        return self.table.toDF(*(names.get(column, column) for column in self.table.columns)) if names else self.table
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Co
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size, as Spark knows it, is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
 
 
 def join_lookups(

@@ -35,7 +35,7 @@ def exact_quantiles(
 
     low, high = F.col("low"), F.col("high")
     while not ranges.where((F.col("inside") > sortable) & (low < high)).isEmpty():
-        cell = F.floor((F.col("value") - low) / (high - low) * _CELLS)
+        cell = F.floor(F.try_divide(F.col("value") - low, high - low) * _CELLS)
         ranges = materialize(_narrowed(values, ranges, cell, fractions.values()))
 
     found = _narrowed(values, ranges, F.col("value"), fractions.values())

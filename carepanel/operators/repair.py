@@ -19,8 +19,8 @@ def unpivot_years(wide: DataFrame, keep: Sequence[str], value: str) -> DataFrame
     years = {match[1]: column for column in wide.columns if (match := _YEAR_COLUMN.fullmatch(column))}
     if not years:
         raise ValueError(f"No year column among {', '.join(wide.columns)}")
-    cells = wide.select(*keep, *(as_column(column).cast("string").alias(year) for year, column in years.items()))
-    return cells.unpivot(list(keep), list(years), YEAR, value).withColumn(YEAR, F.col(YEAR).cast("int"))
+    cells = (part for year, column in years.items() for part in (F.lit(int(year)), as_column(column).cast("string")))
+    return wide.select(*keep, F.stack(F.lit(len(years)), *cells).alias(YEAR, value))
 
 
 def median_reaches(rows: DataFrame, value: str, limit: int) -> Column:

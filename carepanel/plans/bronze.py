@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carepanel.columns import PERIOD
 from carepanel.functions.months import Months, checked_periods
 from carepanel.operators.conform import conform, require_columns
-from carepanel.session import materialize, run_together
+from carepanel.session import materialize, run_together, tasks_for_heavy_work
 from carepanel.sources.archives import archive_fault, unpack_csv_members
 from carepanel.sources.lake import Lake
 from carepanel.sources.raw_csv import BLOCK_BYTES, LATIN_1, block_encoding, block_text, parse_records
@@ -92,6 +92,16 @@ def stored_members(lake: Lake) -> DataFrame:
     return _blocks(lake).where(F.isnotnull("sha256")).select(*_MEMBER, "archive_id", "n_bytes", "sha256")
 
 
+def account_for_archives(archives: DataFrame, lake: Lake) -> DataFrame:
+    """Each ingested archive as ``stored``, with its CSV members and their bytes, ``superseded`` or ``unreadable``."""
+    stored = lake.member_blocks.read_partitions().groupBy("archive_id")
+    stored = stored.agg(F.count("sha256").alias("n_members"), F.sum("n_bytes").alias("n_bytes"))
+    faults = lake.unreadable_archives.read_partitions().select("archive_id", "fault")
+    outcome = F.when(F.isnotnull("n_members"), "stored").when(F.isnull("fault"), "superseded").otherwise("unreadable")
+    known = archives.select(*_ISSUE).join(stored, "archive_id", "left").join(faults, "archive_id", "left")
+    return known.select("archive_id", *_VOLUME, outcome.alias("outcome"), "n_members", "n_bytes", "fault").fillna(0)
+
+
 def _source_blocks(lake: Lake, names: Iterable[str], months: Months) -> DataFrame:
     """The blocks of members named as one of these snapshots followed by their archive's month."""
     stem = F.left("member", F.length("member") - len("YYYYMM.csv"))
@@ -106,7 +116,9 @@ def _records(blocks: DataFrame) -> DataFrame:
         F.when(F.col(_TABLE) == stem, F.lit([column.upper() for column in columns]))
         for stem, columns in SNAPSHOTS.values()
     ]
-    return parse_records(blocks, (*_MEMBER, _TABLE), F.coalesce(*headers))
+    # Parsing costs far more than moving the bytes, so the blocks of a large file are first dealt over all tasks.
+    dealt = blocks.repartition(tasks_for_heavy_work(blocks), *_MEMBER, "block_no")
+    return parse_records(dealt, (*_MEMBER, _TABLE), F.coalesce(*headers))
 
 
 def _is_rejected() -> Column:
@@ -234,6 +246,11 @@ def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_members(_ingested_lake(spark, data_dir))
 
 
+def archive_issue_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every download, to see which volumes must be fetched again."""
+    return account_for_archives(read_table(spark, data_dir, "landed_archives"), _ingested_lake(spark, data_dir))
+
+
 def bronze_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of each source table and month were accepted, padded and rejected."""
     return load_tables(_ingested_lake(spark, data_dir))

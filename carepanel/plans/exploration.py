@@ -75,17 +75,24 @@ def look_up_city(panel: DataFrame, city: str, specialties: Sequence[str] = tuple
     return rows.select(*PANEL_KEY, CITY, DOCTORS, MONTHLY_POPULATION, RATE)
 
 
-def pivot_specialties(panel: DataFrame, specialties: Mapping[str, str] = CORE_SPECIALTIES) -> DataFrame:
-    """Per city and month, each specialty's mean rate in its own column, and the population.
+def _population_column(panel: DataFrame) -> str:
+    """The monthly population, or the yearly one in a panel that has no such column."""
+    return (available_columns(panel, [MONTHLY_POPULATION]) or [POPULATION])[0]
+
+
+def population_by_city(panel: DataFrame) -> DataFrame:
+    """Per city and month, the population that the panel repeats for every specialty."""
+    cities = panel.where(F.isnotnull(CITY)).groupBy(name_key(CITY).alias("city"), MONTH)
+    return cities.agg(F.max(_population_column(panel)).alias(MONTHLY_POPULATION))
+
 
-    A panel without a monthly population column shows its yearly one.
-    """
-    population = (available_columns(panel, [MONTHLY_POPULATION]) or [POPULATION])[0]
+def pivot_specialties(panel: DataFrame, specialties: Mapping[str, str] = CORE_SPECIALTIES) -> DataFrame:
+    """Per city and month, each specialty's mean rate in its own column, and the population."""
     rates = [F.avg(F.when(F.col(SPECIALTY) == title, F.col(RATE))).alias(name) for title, name in specialties.items()]
     return (
         panel.where(F.isnotnull(CITY) & F.col(SPECIALTY).isin(*specialties))
         .groupBy(name_key(CITY).alias("city"), MONTH)
-        .agg(*rates, F.max(population).alias(MONTHLY_POPULATION))
+        .agg(*rates, F.max(_population_column(panel)).alias(MONTHLY_POPULATION))
     )
 
 
@@ -149,6 +156,11 @@ def city_specialty_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_specialties(read_panel(spark, data_dir))
 
 
+def city_population_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city's population month by month, to read its rates against."""
+    return population_by_city(read_panel(spark, data_dir))
+
+
 def city_top_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every city, the monthly rates of its six best-staffed specialties."""
     return best_staffed_specialties(read_panel(spark, data_dir))

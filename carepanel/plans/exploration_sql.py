@@ -47,6 +47,11 @@ SELECT {_CITY} AS city, month_start,
 FROM ({_CORE_ROWS}) WHERE no_municipio IS NOT NULL GROUP BY 1, 2
 """
 
+CITY_POPULATION_SERIES_SQL = f"""
+SELECT {_CITY} AS city, month_start, max(populacao_mensal) AS populacao_mensal
+FROM ({PANEL_SQL}) WHERE no_municipio IS NOT NULL GROUP BY 1, 2
+"""
+
 CITY_TOP_SPECIALTIES_SQL = f"""
 WITH monthly AS (
     SELECT {_CITY} AS city, ds_atividade_profissional, month_start, avg(profissionais_por_1000) AS monthly_rate

@@ -182,6 +182,12 @@ def panel_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_bands(read_panel(spark, data_dir)).select(*PANEL_KEY, POPULATION, RATE, SIZE_BAND, "prof_bucket")
 
 
+def size_band_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ordinary city's rates with one 0/1 column per size band, for tools that take only numbers."""
+    rows = with_bands(read_panel(spark, data_dir)).select(*PANEL_KEY, RATE, SIZE_BAND)
+    return rows.withColumns(CITY_SIZE_BANDS.indicators(SIZE_BAND, "pop_")).drop(SIZE_BAND)
+
+
 def rate_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the pooled rate model is trained and tested on."""
     return build_rate_training_set(read_panel(spark, data_dir))

@@ -1,5 +1,6 @@
 """The feature tables in DuckDB SQL."""
 
+from carepanel.functions.bands import CITY_SIZE_BANDS
 from carepanel.plans.panel_sql import (
     LARGE_GROWING_CITIES_SQL,
     ORDINARY_CITIES_SQL,
@@ -16,6 +17,11 @@ def _mean_of_lags(first: int, count: int) -> str:
     return f"({' + '.join(f'lag(profissionais_por_1000, {first + n}) OVER w' for n in range(count))}) / {count}"
 
 
+def _indicator(band: str) -> str:
+    name = band.lower().replace("-", "_").replace(".", "_")
+    return f"CASE WHEN pop_bucket = '{band}' THEN 1 ELSE 0 END AS pop_{name}"
+
+
 def _standardized(feature: str) -> str:
     mean, deviation = (f"{moment}({feature}) FILTER (split = 'train') OVER ()" for moment in ("avg", "stddev_pop"))
     return f"({feature} - {mean}) / if({deviation} = 0, 1, {deviation}) AS z_{feature}"
@@ -47,6 +53,10 @@ FROM (
 )
 """
 
+SIZE_BAND_INDICATORS_SQL = f"""
+SELECT {_KEY}, profissionais_por_1000, {", ".join(map(_indicator, CITY_SIZE_BANDS.labels))} FROM ({PANEL_BUCKETS_SQL})
+"""
+
 RATE_MODEL_FEATURES_SQL = f"""
 WITH complete AS (
     SELECT {_KEY}, no_municipio, populacao_mensal, growth_pct, profissionais_por_1000,

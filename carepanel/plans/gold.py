@@ -129,7 +129,7 @@ def publish_professionals(lake: Lake, months: Months = None, overwrite: bool = T
 
 def count_by_level(professionals: DataFrame, snapshots: Snapshots) -> DataFrame:
     """Monthly public-system doctors, their facilities and their assignments at each dashboard level."""
-    by_facility = (PERIOD, FACILITY)
+    by_facility = (FACILITY, PERIOD)
     types = smallest_per_key(snapshot_text(snapshots, "facilities", FACILITY, "tp_unidade"), by_facility)
     doctors = join_lookups(
         professionals.where(is_public() & is_doctor()).select(
@@ -170,7 +170,7 @@ def estimate_doctors(snapshots: Snapshots) -> DataFrame:
     specialties = snapshot_text(snapshots, "occupations").where(is_doctor()).distinct()
     assignments = snapshot_text(snapshots, "assignments").where(is_public() & F.col(PERSON).isNotNull())
     monthly = (
-        join_lookups(assignments, Lookup(specialties, (PERIOD, OCCUPATION)))
+        join_lookups(assignments, Lookup(specialties, (OCCUPATION, PERIOD)))
         .groupBy(SPECIALTY, PERIOD)
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64(PERSON), _SKETCH_BITS).alias("sketch"))
     )

@@ -19,11 +19,13 @@ from carepanel.operators.conform import require_columns
 from carepanel.operators.repair import repair_digits, repair_scale, unpivot_years
 from carepanel.operators.resample import densify_years, impute_geometric, monthly_geometric, monthly_linear
 from carepanel.operators.series import Series
+from carepanel.session import tasks_for_heavy_work
 from carepanel.sources.lake import Lake
 from carepanel.sources.tables import read_table
 
 _KEY = (FULL_CITY_CODE,)
-_ATTRIBUTES = (CITY, "co_uf", "no_uf", "no_regiao")
+_REGION = ("co_uf", "no_uf", "no_regiao")
+_ATTRIBUTES = (CITY, *_REGION)
 
 
 def clean_estimates(wide: DataFrame, attributes: tuple[str, ...] = ()) -> DataFrame:
@@ -31,7 +33,9 @@ def clean_estimates(wide: DataFrame, attributes: tuple[str, ...] = ()) -> DataFr
     keep = (*_KEY, *attributes)
     cells = unpivot_years(require_columns(wide, keep, "population_wide"), keep, "raw_value")
     parsed = cells.withColumn(POPULATION, local_number("raw_value"))
-    return repair_digits(repair_scale(parsed, POPULATION), _KEY, POPULATION)
+    # The only shuffle on the way to months. Each cell will become twelve rows, so the partitions are kept small.
+    by_city = repair_scale(parsed, POPULATION).repartition(tasks_for_heavy_work(wide), *_KEY)
+    return repair_digits(by_city, _KEY, POPULATION)
 
 
 def complete_years(wide: DataFrame) -> DataFrame:
@@ -43,19 +47,23 @@ def complete_years(wide: DataFrame) -> DataFrame:
 def spread_over_months(wide: DataFrame) -> DataFrame:
     """One row per municipality and month, keyed as the registry keys municipalities, with monthly growth."""
     require_columns(wide, (*_KEY, *_ATTRIBUTES), "population_wide")
-    tidy = wide.withColumns({CITY: ascii_name(CITY), "co_uf": whole_number("co_uf")})
-    series = Series(_KEY, YEAR, MONTH_OF_YEAR)
-    return monthly_geometric(complete_years(tidy), _KEY, POPULATION, MONTHLY_POPULATION).select(
-        without_check_digit(FULL_CITY_CODE).alias(CITY_CODE),
+    tidy = wide.withColumns(
+        {FULL_CITY_CODE: without_check_digit(FULL_CITY_CODE), CITY: ascii_name(CITY), "co_uf": whole_number("co_uf")}
+    )
+    yearly = complete_years(tidy).withColumnsRenamed({FULL_CITY_CODE: CITY_CODE, CITY: OFFICIAL_CITY})
+    series = Series([CITY_CODE], YEAR, MONTH_OF_YEAR)
+    return monthly_geometric(yearly, [CITY_CODE], POPULATION, MONTHLY_POPULATION).select(
+        CITY_CODE,
         YEAR,
         MONTH_OF_YEAR,
-        *_ATTRIBUTES,
+        OFFICIAL_CITY,
+        *_REGION,
         POPULATION,
         "imputed",
         MONTHLY_POPULATION,
         series.change(MONTHLY_POPULATION).alias("growth_abs"),
         series.relative_change(MONTHLY_POPULATION).alias(GROWTH),
-    ).withColumnRenamed(CITY, OFFICIAL_CITY)
+    )
 
 
 def store_population(wide: DataFrame, lake: Lake, compression: str = "snappy") -> None:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from carepanel.columns import (
     ASSIGNMENT_KEY,
+    CITY,
     CITY_CODE,
     FACILITY,
     MONTH_OF_YEAR,
+    MONTHLY_POPULATION,
     MUNICIPALITY,
     OCCUPATION,
     OFFICIAL_CITY,
@@ -23,25 +25,41 @@ from carepanel.operators.joins import Lookup, join_lookups
 from carepanel.plans.gold import PRIVATE, build_rate_panel, is_public
 from carepanel.plans.population import spread_over_months
 from carepanel.plans.silver import PROFESSIONAL_INPUTS, STATE_CODE, build_professionals, managed_by
+from carepanel.session import literal_frame
 from carepanel.sources.tables import Snapshots, read_snapshots, read_table, snapshot_text
 
 
 def measure_population_misses(panel: DataFrame) -> DataFrame:
-    """How many rows of a rate panel found no population, per month and, as ``all``, overall.
+    """How many rows of a rate panel found no population, per month and overall. An empty panel has ``all`` too."""
+    is_missing = F.isnull(OFFICIAL_CITY)
+    counts = (
+        panel.withColumn(PERIOD, F.explode(F.array(period_of(YEAR, MONTH_OF_YEAR), F.lit("all"))))
+        .groupBy(PERIOD)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(is_missing).alias("n_missing"),
+            F.count_if(F.isnull(RATE)).alias("n_without_rate"),
+            percentage(F.count_if(is_missing), F.count("*")).alias("pct_missing"),
+            F.count_distinct(F.when(is_missing, F.col(CITY_CODE))).alias("n_municipalities_missing"),
+        )
+    )
+    overall = literal_frame(panel.sparkSession, [("all",)], f"{PERIOD} string")
+    return counts.join(overall, PERIOD, "full").fillna(0, [name for name in counts.columns if name.startswith("n_")])
 
-    The overall row is its own aggregate, so that it exists for an empty panel too. Both read the same per-city counts.
-    """
-    per_city = panel.groupBy(period_of(YEAR, MONTH_OF_YEAR).alias(PERIOD), CITY_CODE).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.isnull(OFFICIAL_CITY)).alias("n_missing"),
-        F.count_if(F.isnull(RATE)).alias("n_without_rate"),
+
+def find_unmatched_cities(panel: DataFrame) -> DataFrame:
+    """The municipalities of a rate panel that found no population, with the months and panel rows this affects."""
+    period = period_of(YEAR, MONTH_OF_YEAR)
+    return (
+        panel.where(F.isnull(MONTHLY_POPULATION))
+        .groupBy(CITY_CODE, CITY)
+        .agg(
+            F.count_distinct(period).alias("n_months"),
+            F.min(period).alias("first_yyyymm"),
+            F.max(period).alias("last_yyyymm"),
+            F.count("*").alias("n_rows"),
+        )
     )
-    totals = [
-        *(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in ("n_rows", "n_missing", "n_without_rate")),
-        percentage(F.sum("n_missing"), F.sum("n_rows")).alias("pct_missing"),
-        F.count_distinct(F.when(F.col("n_missing") > 0, F.col(CITY_CODE))).alias("n_municipalities_missing"),
-    ]
-    return per_city.groupBy(PERIOD).agg(*totals).union(per_city.agg(F.lit("all"), *totals))
 
 
 def _listed(snapshots: Snapshots, name: str, key: str, flag: str) -> DataFrame:
@@ -53,10 +71,10 @@ def _facility_standing(snapshots: Snapshots, state: int) -> DataFrame:
     """Per month and facility: whether any of its rows is in the state, and whether such a row is located."""
     facilities = snapshot_text(snapshots, "facilities", FACILITY, "co_estado_gestor", "co_municipio_gestor")
     municipalities = _listed(snapshots, "municipalities", MUNICIPALITY, "has_municipality")
-    lookup = Lookup(municipalities, {PERIOD: PERIOD, "co_municipio_gestor": MUNICIPALITY}, "left")
+    lookup = Lookup(municipalities, {"co_municipio_gestor": MUNICIPALITY, PERIOD: PERIOD}, "left")
     return (
         join_lookups(facilities.withColumn("in_state", managed_by(state).eqNullSafe(True)), lookup)
-        .groupBy(PERIOD, FACILITY)
+        .groupBy(FACILITY, PERIOD)
         .agg(
             F.bool_or("in_state").alias("in_state"),
             F.bool_or(F.col("in_state") & F.isnotnull("has_municipality")).alias("is_located"),
@@ -69,9 +87,9 @@ def account_for_assignments(snapshots: Snapshots, state: int = STATE_CODE) -> Da
     assignments = snapshot_text(snapshots, "assignments", FACILITY, PERSON, OCCUPATION)
     matched = join_lookups(
         assignments.groupBy(*ASSIGNMENT_KEY).agg(F.count("*").alias("copies")),
-        Lookup(_listed(snapshots, "occupations", OCCUPATION, "has_occupation"), (PERIOD, OCCUPATION), "left"),
-        Lookup(_facility_standing(snapshots, state), (PERIOD, FACILITY), "left"),
-        Lookup(_listed(snapshots, "professionals", PERSON, "has_person"), (PERIOD, PERSON), "left"),
+        Lookup(_listed(snapshots, "occupations", OCCUPATION, "has_occupation"), (OCCUPATION, PERIOD), "left"),
+        Lookup(_facility_standing(snapshots, state), (FACILITY, PERIOD), "left"),
+        Lookup(_listed(snapshots, "professionals", PERSON, "has_person"), (PERSON, PERIOD), "left"),
         key_source=assignments,
     )
     losses = {
@@ -99,7 +117,7 @@ def find_flag_conflicts(assignments: DataFrame) -> DataFrame:
     n_rows, n_public = F.col("n_rows"), F.col("n_public")
     return (
         assignments.dropna(subset=ASSIGNMENT_KEY)
-        .groupBy(*ASSIGNMENT_KEY)
+        .groupBy(PERIOD, FACILITY, PERSON, OCCUPATION)
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(is_public()).alias("n_public"),
@@ -121,11 +139,19 @@ def count_distinct_keys(assignments: DataFrame) -> DataFrame:
     )
 
 
+def _rate_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    professionals = build_professionals(read_snapshots(spark, data_dir, PROFESSIONAL_INPUTS))
+    return build_rate_panel(professionals, spread_over_months(read_table(spark, data_dir, "population_wide")))
+
+
 def population_miss_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the gold rate panel that has no population to divide by."""
-    professionals = build_professionals(read_snapshots(spark, data_dir, PROFESSIONAL_INPUTS))
-    population = spread_over_months(read_table(spark, data_dir, "population_wide"))
-    return measure_population_misses(build_rate_panel(professionals, population))
+    return measure_population_misses(_rate_panel(spark, data_dir))
+
+
+def unmatched_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The municipalities that have doctors but no population, to take up with the statistics office."""
+    return find_unmatched_cities(_rate_panel(spark, data_dir))
 
 
 def silver_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:

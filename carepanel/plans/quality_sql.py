@@ -10,6 +10,12 @@ SELECT coalesce(period, 'all') AS yyyymm, count(*) AS n_rows, count(*) - count(n
 FROM (SELECT *, yyyy || mm AS period FROM ({GOLD_RATE_PANEL_SQL})) GROUP BY ROLLUP (period)
 """
 
+UNMATCHED_MUNICIPALITIES_SQL = f"""
+SELECT co_municipio_sem_digito, no_municipio, count(DISTINCT yyyy || mm) AS n_months, min(yyyy || mm) AS first_yyyymm,
+       max(yyyy || mm) AS last_yyyymm, count(*) AS n_rows
+FROM ({GOLD_RATE_PANEL_SQL}) WHERE populacao_mensal IS NULL GROUP BY 1, 2
+"""
+
 SILVER_ROW_ACCOUNTING_SQL = f"""
 WITH in_state AS (FROM facilities WHERE {IN_STATE_SQL}),
 located AS (FROM in_state f SEMI JOIN municipalities m ON co_municipio_gestor = co_municipio AND f.yyyymm = m.yyyymm),

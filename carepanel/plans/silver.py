@@ -60,33 +60,33 @@ def managed_by(state: int) -> Column:
 
 def locate_facilities(snapshots: Snapshots, attributes: tuple[str, ...], state: int = STATE_CODE) -> DataFrame:
     """One row per month and facility of the state whose municipality is known, with the smallest ``attributes``."""
-    municipalities = smallest_per_key(snapshot_text(snapshots, "municipalities"), (PERIOD, MUNICIPALITY))
+    municipalities = smallest_per_key(snapshot_text(snapshots, "municipalities"), (MUNICIPALITY, PERIOD))
     own = [column for column in attributes if column not in municipalities.columns]
     facilities = (
         snapshot_text(snapshots, "facilities", FACILITY, "co_estado_gestor", "co_municipio_gestor", *own)
         .where(managed_by(state))
         .select(PERIOD, FACILITY, F.col("co_municipio_gestor").alias(MUNICIPALITY), *own)
     )
-    located = join_lookups(facilities, Lookup(municipalities, (PERIOD, MUNICIPALITY)))
-    return smallest_per_key(located, (PERIOD, FACILITY), attributes)
+    located = join_lookups(facilities, Lookup(municipalities, (MUNICIPALITY, PERIOD)))
+    return smallest_per_key(located, (FACILITY, PERIOD), attributes)
 
 
 def professional_lookups(snapshots: Snapshots, state: int = STATE_CODE) -> list[Lookup]:
     """The occupation, person and facility that an assignment must find in its month."""
-    by_occupation, by_person = (PERIOD, OCCUPATION), (PERIOD, PERSON)
+    by_occupation, by_person = (OCCUPATION, PERIOD), (PERSON, PERIOD)
     return [
         Lookup(smallest_per_key(snapshot_text(snapshots, "occupations"), by_occupation), by_occupation),
         Lookup(smallest_per_key(snapshot_text(snapshots, "professionals"), by_person), by_person),
-        Lookup(locate_facilities(snapshots, _WORKPLACE, state), (PERIOD, FACILITY)),
+        Lookup(locate_facilities(snapshots, _WORKPLACE, state), (FACILITY, PERIOD)),
     ]
 
 
 def service_lookups(snapshots: Snapshots, state: int = STATE_CODE) -> list[Lookup]:
     """The service class and facility that a service row must find in its month."""
-    by_class = {PERIOD: PERIOD, SERVICE: "co_servico_especializado", SERVICE_CLASS: "co_classificacao_servico"}
+    by_class = {SERVICE: "co_servico_especializado", SERVICE_CLASS: "co_classificacao_servico", PERIOD: PERIOD}
     return [
         Lookup(smallest_per_key(snapshot_text(snapshots, "service_classes"), list(by_class.values())), by_class),
-        Lookup(locate_facilities(snapshots, _SERVICE_PLACE, state), (PERIOD, FACILITY)),
+        Lookup(locate_facilities(snapshots, _SERVICE_PLACE, state), (FACILITY, PERIOD)),
     ]
 
 

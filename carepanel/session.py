@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,9 @@ from carepanel.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_HEAVY_TASK_BYTES = 2 << 20
+_MOST_WAVES = 8
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -66,6 +70,19 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with. It follows the files for stored rows, and errs high after joins."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def tasks_for_heavy_work(rows: DataFrame) -> int:
+    """How many partitions suit work that is slow for the bytes it reads, which Spark would merge for being small."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    most = _MOST_WAVES * max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(max(estimated_bytes(rows) // _HEAVY_TASK_BYTES, cores), most)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
@@ -73,8 +90,14 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
         return [action.result() for action in running]
 
 
+@cache
+def parse_schema(ddl: str) -> StructType:
+    """The schema that a DDL string declares. The result is shared, so do not change it."""
+    return StructType.fromDDL(ddl)
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A handful of Python tuples as a local relation, which Spark reads without starting Python workers."""
-    schema = StructType.fromDDL(ddl)
+    schema = parse_schema(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

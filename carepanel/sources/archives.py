@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from carepanel.columns import PERIOD
 from carepanel.functions.months import PERIOD_PATTERN
+from carepanel.session import parse_schema
 from carepanel.sources.raw_csv import BLOCK_BYTES, cut_into_blocks
 
 _BLOCK_COLUMNS = """
@@ -100,7 +101,7 @@ def unpack_csv_members(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> D
     null ``member``, so that it is still known to have been unpacked.
     """
     described = archives.drop("content").schema
-    carried, added = described.names, StructType.fromDDL(_BLOCK_COLUMNS)
+    carried, added = described.names, parse_schema(_BLOCK_COLUMNS)
     block_schema = to_arrow_schema(added)
 
     def beside_archives(batch: pa.RecordBatch, origins: list[int], blocks: list[dict]) -> pa.RecordBatch:

@@ -22,7 +22,7 @@ class Location:
         return self.uri.rstrip("/").rpartition("/")[2]
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
     def exists(self) -> bool:

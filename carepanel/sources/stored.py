@@ -6,12 +6,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from carepanel.columns import MONTH_OF_YEAR, PERIOD, YEAR
 from carepanel.functions.months import Months, checked_periods, period_of
 from carepanel.operators.joins import same_keys
-from carepanel.session import literal_frame
+from carepanel.session import literal_frame, parse_schema
 from carepanel.sources.filesystem import Location
 
 # The values of a table's partition columns, as they appear in folder names.
@@ -39,9 +38,9 @@ class StoredTable:
             raise FileNotFoundError(f"No table is stored at {self.location.uri}")
         return self._scan([self.location])
 
-    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
-        """Those of the given partitions that are stored. The files of all others are not even listed."""
-        stored = sorted(set(partitions) & set(self.partitions()))
+    def read_partitions(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """Whatever is stored of some or all partitions, which may be nothing. Other files are not even listed."""
+        stored = self.partitions() if partitions is None else sorted(set(partitions) & set(self.partitions()))
         if not stored:
             return literal_frame(self.location.spark, [], self.schema)
         return self._scan([self._folder(partition) for partition in stored])
@@ -64,7 +63,7 @@ class StoredTable:
         """Make ``rows`` the content of the given partitions, also of those for which it has no row."""
         wanted = set(partitions)
         old_files = {partition: self._folder(partition).any_file() for partition in wanted & set(self.partitions())}
-        self.put_partitions(self._in_even_files(rows))
+        self.put_partitions(self._in_even_files(rows) if len(wanted) > 1 else rows)
         still_old = {partition for partition, old_file in old_files.items() if old_file and old_file.exists()}
         for partition in still_old | (wanted - set(self.partitions())):
             nothing = self._declared(rows).drop(*self.partition_by).limit(0)
@@ -111,7 +110,8 @@ class StoredTable:
         return self.location / "/".join(f"{c}={value}" for c, value in zip(self.partition_by, partition, strict=True))
 
     def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*StructType.fromDDL(self.schema).names) if self.schema else rows
+        names = parse_schema(self.schema).names if self.schema else rows.columns
+        return rows if names == rows.columns else rows.selectExpr(*names)
 
     def _scan(self, folders: Sequence[Location]) -> DataFrame:
         reader = self.location.spark.read.option("basePath", self.location.uri)

@@ -77,8 +77,9 @@ def in_months(rows: DataFrame, months: Months) -> DataFrame:
 
 
 def snapshots_in_months(snapshots: Snapshots, months: Months) -> Snapshots:
-    """Every snapshot table cut down to the given periods."""
-    return {name: in_months(require_columns(table, [PERIOD], name), months) for name, table in snapshots.items()}
+    """Every snapshot table cut down to the given periods, or whole for ``None``."""
+    is_wanted = F.lit(True) if months is None else F.col(PERIOD).isin(checked_periods(months))
+    return {name: require_columns(table, [PERIOD], name).where(is_wanted) for name, table in snapshots.items()}
 
 
 def choose_months(*tables: DataFrame, months: Months = None, last: int | None = None) -> list[str]:

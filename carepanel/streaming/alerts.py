@@ -50,7 +50,7 @@ def follow_rates(
 
 def current_alerts(lake: Lake) -> DataFrame:
     """The stored alerts; none if no rate has arrived yet."""
-    return lake.shortage_alerts.read_partitions(lake.shortage_alerts.partitions()).drop("shard")
+    return lake.shortage_alerts.read_partitions().drop("shard")
 
 
 def stream_shortage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

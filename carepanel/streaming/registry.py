@@ -7,13 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carepanel.columns import (
-    ASSIGNMENT_KEY,
-    DOCTORS,
-    PERSON,
-    PUBLIC_FLAG,
-    SERVICE_KEY,
-)
+from carepanel.columns import ASSIGNMENT_KEY, DOCTORS, PERSON, PUBLIC_FLAG, SERVICE_KEY
 from carepanel.operators.conform import conform
 from carepanel.operators.dedup import smallest_per_key
 from carepanel.operators.joins import Lookup, join_lookups, same_keys
@@ -102,11 +96,11 @@ def stream_silver_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver services once the stream of raw service rows has caught up."""
     lake, lookups = Lake.scratch(spark), read_snapshots(spark, data_dir, SERVICE_LOOKUPS)
     follow_services(read_arrivals(spark, data_dir, "facility_services"), lookups, lake, QUERY_RUN_DATE).awaitTermination()
-    return lake.silver_services.read_stored(lake.silver_services.months())
+    return lake.silver_services.read_partitions()
 
 
 def stream_doctor_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Public-system doctors per municipality, specialty and month once the stream of assignments has caught up."""
     lake, lookups = Lake.scratch(spark), read_snapshots(spark, data_dir, PROFESSIONAL_LOOKUPS)
     follow_assignments(read_arrivals(spark, data_dir, "assignments"), lookups, lake).awaitTermination()
-    return lake.live_headcounts.read_stored(lake.live_headcounts.months())
+    return lake.live_headcounts.read_partitions()

@@ -1,10 +1,14 @@
 """Comparing Spark results with expected rows and with SQL."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from carepanel.sources.tables import INPUT_SCHEMAS
@@ -53,3 +57,26 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         types = [_SPARK_TYPES.get(str(type_), str(type_).lower()) for type_ in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types)), f"{actual.dtypes} != {expected.columns}, {types}"
         assert_rows(actual, expected.fetchall())
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    """The result in pandas, with dates as ``datetime.date``."""
+    with connect(data_dir) as connection:
+        return pa.table(connection.sql(sql)).to_pandas()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(folder: str) -> set[Path]:
+    """Every write gives its files new names, so an unchanged set means that nothing was rewritten."""
+    return set(Path(folder).rglob("part-*"))
