@@ -33,7 +33,12 @@ class Boosting:
 
 
 def boosted_probabilities(
-    training: DataFrame, rows: DataFrame, label: str, weight: str, features: Sequence[str], settings: Boosting = Boosting()
+    training: DataFrame,
+    rows: DataFrame,
+    label: str,
+    weight: str,
+    features: Sequence[str],
+    settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Train on weighted 0/1 labels and add to ``rows`` the ``probability`` of a 1.
 
@@ -47,7 +52,8 @@ def boosted_probabilities(
     checkpoint_root(training.sparkSession)
     vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
     # Spark ML watches the loss only on rows flagged for it, so each training row also comes flagged.
-    examples = training.select(label, weight, vector.alias("features"), F.explode(F.lit([False, True])).alias("watched"))
+    watched = F.explode(F.lit([False, True]))
+    examples = training.select(label, weight, vector.alias("features"), watched.alias("watched"))
     model = GBTClassifier(
         labelCol=label,
         weightCol=weight,

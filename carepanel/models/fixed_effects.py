@@ -10,7 +10,8 @@ The training rows are read once, into count, means and covariances per combinati
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from carepanel.models import PREDICTION
 from carepanel.models.batches import sum_over_batches
 from carepanel.operators.joins import Lookup, join_lookups
+from carepanel.operators.ranking import top_k_per_group
 from carepanel.session import literal_frame, materialize
 from carepanel.sources.filesystem import Location
 
@@ -51,7 +53,8 @@ class FixedEffectsModel(Model, MLWritable):
         lookups = []
         for factor, effect in effects.items():
             levels = self.terms.where((F.col("kind") == "effect") & (F.col("name") == factor))
-            lookups.append(Lookup(levels.select("level", F.col("coefficient").alias(effect)), {factor: "level"}, "left"))
+            levels = levels.select("level", F.col("coefficient").alias(effect))
+            lookups.append(Lookup(levels, {factor: "level"}, "left"))
         prediction = sum((F.col(name) * slope for name, slope in self.slopes.items()), F.lit(self.intercept))
         prediction = sum((F.coalesce(effect, F.lit(0.0)) for effect in effects.values()), prediction)
         is_unseen = F.isnull(sum(map(F.col, effects.values())))
@@ -119,19 +122,21 @@ class FixedEffectsRegression(Estimator):
 
     def _choose_absorbed(self, cells: DataFrame) -> tuple[str, list[tuple[str, str]]]:
         """The factor with the most levels, and every (factor, level) of the others."""
-        levels = cells.unpivot([], list(self.factors), "factor", "level").distinct()
-        sizes = dict(levels.groupBy("factor").count().collect())
+        distinct = cells.unpivot([], list(self.factors), "factor", "level").distinct()
+        # One level more than allowed is enough to tell that a factor must be the absorbed one.
+        levels = top_k_per_group(distinct, ["factor"], ["level"], DENSE_LEVELS + 1).select("factor", "level").collect()
+        sizes = Counter(factor for factor, _ in levels)
         if not sizes:
             raise ValueError("Cannot fit a model without complete training rows")
         absorbed = max(self.factors, key=sizes.get)
-        if sum(sizes.values()) - sizes[absorbed] > DENSE_LEVELS:
-            raise ValueError(f"Only one factor may have more than {DENSE_LEVELS} levels, but found {sizes}")
-        return absorbed, sorted(map(tuple, levels.where(F.col("factor") != absorbed).collect()))
+        if sizes.total() - sizes[absorbed] > DENSE_LEVELS:
+            raise ValueError(f"The factors other than {absorbed} have more than {DENSE_LEVELS} levels")
+        return absorbed, sorted((factor, level) for factor, level in levels if factor != absorbed)
 
 
 def _with_places(cells: DataFrame, dense_levels: Sequence[tuple[str, str]], first_place: int) -> DataFrame:
     """Add ``places``, the design columns of a cell's dense levels. ``DENSE_LEVELS`` bounds what is broadcast."""
-    by_factor: Mapping[str, list[tuple[str, int]]] = {factor: [] for factor, _ in dense_levels}
+    by_factor: dict[str, list[tuple[str, int]]] = {factor: [] for factor, _ in dense_levels}
     for place, (factor, level) in enumerate(dense_levels, first_place):
         by_factor[factor].append((level, place))
     for factor, places in by_factor.items():
@@ -170,11 +175,13 @@ def _scatter(cells: DataFrame, absorbed: str, n_features: int, width: int) -> tu
             columns = np.ix_(*[np.r_[numeric, used, size - 1]] * 2)
             within[columns] += (design - centre).T * weights @ (design - centre)
             between[columns] += np.outer(centre, centre)
+        # The constant has no deviations, so its place is free to carry the number of rows.
+        within[-1, -1] = counts.sum()
         return sums
 
     levels = cells.groupBy(absorbed).agg(F.collect_list(F.struct("n", "means", "spread", "places")).alias("cells"))
     within, between = sum_over_batches(levels.select("cells"), summarize, (2, size, size))
-    return within / cells.agg(F.sum("n")).first()[0], between
+    return within / within[-1, -1], between
 
 
 def _minimum_norm_fit(within: np.ndarray, between: np.ndarray) -> tuple[float, np.ndarray]:

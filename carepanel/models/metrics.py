@@ -59,7 +59,10 @@ def cutoff_curve(rows: DataFrame, is_positive: Column, score: ColumnOrName) -> D
     counts = scored.groupBy("cutoff").agg(F.count("*").alias("n_here"), F.count_if("is_positive").alias("n_true_here"))
     amounts = {"cutoff_no": F.lit(1), "n_flagged": F.col("n_here"), "n_true": F.col("n_true_here")}
     return running_totals(counts, [], ["cutoff"], amounts).withColumns(
-        {"alert_precision": F.col("n_true") / F.col("n_flagged"), "alert_recall": F.try_divide("n_true", "n_true_total")}
+        {
+            "alert_precision": F.col("n_true") / F.col("n_flagged"),
+            "alert_recall": F.try_divide("n_true", "n_true_total"),
+        }
     )
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from carepanel.models import PREDICTION
 
 
-def roll_forward(history: Column, steps: int, step_type: str, step: Callable[[Column, Column, Column], Column]) -> Column:
+def roll_forward(
+    history: Column, steps: int, step_type: str, step: Callable[[Column, Column, Column], Column]
+) -> Column:
     """An array with one struct of ``step_type`` for each horizon from 1 to ``steps``.
 
     ``step(horizon, values, previous)`` makes the next struct, which must have a ``predicted_rate``. It gets the
@@ -22,7 +24,8 @@ def roll_forward(history: Column, steps: int, step_type: str, step: Callable[[Co
         raise ValueError(f"The horizon must be at least 1, not {steps}")
 
     def extend(path: Column, horizon: Column) -> Column:
-        values = F.concat(history, path[PREDICTION])
-        return F.array_append(path, step(horizon, values, F.try_element_at(path, F.lit(-1))).cast(step_type))
+        # Mapping over a one-element array computes the extended history once, however often the step reads it.
+        extended, previous = F.array(F.concat(history, path[PREDICTION])), F.try_element_at(path, F.lit(-1))
+        return F.concat(path, F.transform(extended, lambda values: step(horizon, values, previous).cast(step_type)))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.array().cast(f"array<{step_type}>"), extend)

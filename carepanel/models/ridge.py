@@ -65,4 +65,5 @@ def fit_ridge(
     errors = sum_over_batches(design, squared_loo_errors, (len(alphas),)) / n_rows
     chosen = int(errors.argmin())
     intercept = float(means[-1] - means[:-1] @ slopes[:, chosen])
-    return RidgeModel(scaler, intercept, tuple(slopes[:, chosen].tolist()), tuple(alphas), tuple(errors.tolist()), chosen)
+    chosen_slopes = tuple(slopes[:, chosen].tolist())
+    return RidgeModel(scaler, intercept, chosen_slopes, tuple(alphas), tuple(errors.tolist()), chosen)

@@ -5,6 +5,7 @@ instead: each pass counts the values in a few thousand cells of the ranges that
 the cells that do. Just the few values left at the end are sorted. A trillion values take two or three passes.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -22,25 +23,24 @@ _CELLS = 4096
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], sortable: int = SORTABLE_VALUES
 ) -> DataFrame:
-    """Per group that has a value: ``n_values`` and one column for each named fraction.
+    """Per non-null key that has a value: ``n_values`` and one column for each named fraction.
 
     Quantiles are interpolated linearly at position ``fraction * (n - 1)`` of the sorted finite values. No task
     sorts more than ``sortable`` values of a range. Without ``keys`` the table is one group.
     """
-    group = F.struct(*keys) if keys else F.lit(0)
-    values = rows.select(group.alias("group"), F.col(value).cast("double").alias("value"))
-    values = values.where(F.abs("value") < float("inf"))
-    whole = values.groupBy("group").agg(*_extent())
+    if not keys:
+        return exact_quantiles(rows.withColumn("_all", F.lit(0)), ["_all"], value, fractions, sortable).drop("_all")
+    values = rows.select(*keys, F.col(value).cast("double").alias("value")).dropna().where(F.abs("value") < math.inf)
+    whole = values.groupBy(*keys).agg(*_extent())
     ranges = materialize(whole.withColumns({"n_values": F.col("inside"), "below": F.lit(0).cast("bigint")}))
 
     low, high = F.col("low"), F.col("high")
     while not ranges.where((F.col("inside") > sortable) & (low < high)).isEmpty():
         cell = F.floor(F.try_divide(F.col("value") - low, high - low) * _CELLS)
-        ranges = materialize(_narrowed(values, ranges, cell, fractions.values()))
+        ranges = materialize(_narrowed(values, ranges, keys, cell, fractions.values()))
 
-    found = _narrowed(values, ranges, F.col("value"), fractions.values())
-    quantiles = found.groupBy("group", "n_values").agg(*(_interpolated(q).alias(name) for name, q in fractions.items()))
-    return quantiles.select(*(F.col("group")[key].alias(key) for key in keys), "n_values", *fractions)
+    found = _narrowed(values, ranges, keys, F.col("value"), fractions.values())
+    return found.groupBy(*keys, "n_values").agg(*(_interpolated(q).alias(name) for name, q in fractions.items()))
 
 
 def _extent() -> list[Column]:
@@ -55,11 +55,13 @@ def _holds(rank: Column) -> Column:
     return (F.col("below") <= rank) & (rank < F.col("below") + F.col("inside"))
 
 
-def _narrowed(values: DataFrame, ranges: DataFrame, cell: Column, fractions: Iterable[float]) -> DataFrame:
+def _narrowed(
+    values: DataFrame, ranges: DataFrame, keys: Sequence[str], cell: Column, fractions: Iterable[float]
+) -> DataFrame:
     """The cells of ``ranges`` that hold a wanted rank, each with the number of its group's values ``below`` it."""
-    inside = join_lookups(values, Lookup(ranges, ["group"])).where(F.col("value").between(F.col("low"), F.col("high")))
-    cells = inside.groupBy("group", "n_values", "below", cell.alias("cell")).agg(*_extent()).drop("cell")
-    so_far = F.sum("inside").over(Window.partitionBy("group", "below").orderBy("low"))
+    inside = join_lookups(values, Lookup(ranges, keys)).where(F.col("value").between(F.col("low"), F.col("high")))
+    cells = inside.groupBy(*keys, "n_values", "below", cell.alias("cell")).agg(*_extent()).drop("cell")
+    so_far = F.sum("inside").over(Window.partitionBy(*keys, "below").orderBy("low"))
     wanted = [_holds(whole(_position(fraction))) for fraction in fractions for whole in (F.floor, F.ceil)]
     return cells.withColumn("below", F.col("below") + so_far - F.col("inside")).where(reduce(or_, wanted))
 

@@ -22,7 +22,9 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return rows.withColumn(RANK, rank).where(F.col(RANK) <= k)
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
     """Add each amount's running sum within the group as ``<name>``, and the group's whole sum as ``<name>_total``.
 
     ``order`` must tell a group's rows apart. Without ``keys`` the table is one group. The rows are cut into even

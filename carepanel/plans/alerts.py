@@ -55,7 +55,8 @@ def ridge_alerts(training_set: DataFrame, threshold: float = SHORTAGE_RATE) -> D
     """The validation rows with the ridge model's next rate and its alert; none if there is no model."""
     model, validation = fit_next_rate_model(training_set), training_set.where(~is_training())
     predicted = validation.withColumn(PREDICTION, model.predict() if model else F.lit(None).cast("double"))
-    alerts = predicted.select(*PANEL_KEY, NEXT_RATE, "target", PREDICTION, is_shortage(PREDICTION, threshold).alias("alert"))
+    alert = is_shortage(PREDICTION, threshold).alias("alert")
+    alerts = predicted.select(*PANEL_KEY, NEXT_RATE, "target", PREDICTION, alert)
     return alerts if model else alerts.limit(0)
 
 
@@ -66,7 +67,9 @@ def report_ridge_alerts(alerts: DataFrame) -> DataFrame:
     return report.withColumns({name: F.lit(error).cast("double") for name, error in errors.items()})
 
 
-def boosted_alerts(training_set: DataFrame, settings: Boosting = Boosting(), cutoff: float = ALERT_PROBABILITY) -> DataFrame:
+def boosted_alerts(
+    training_set: DataFrame, settings: Boosting = Boosting(), cutoff: float = ALERT_PROBABILITY
+) -> DataFrame:
     """The stored validation rows with the boosted trees' probability of a shortage and its alert."""
     weight = F.when(F.col("target") == 1, F.col("pos_weight")).otherwise(1.0)
     training = with_positive_weight(training_set).where(is_training()).withColumn("weight", weight)
@@ -127,7 +130,8 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class scores of alerting whenever the current rate is already a shortage."""
-    return class_report(no_change_forecasts(read_panel(spark, data_dir)), is_shortage("actual"), is_shortage("forecast"))
+    pairs = no_change_forecasts(read_panel(spark, data_dir))
+    return class_report(pairs, is_shortage("actual"), is_shortage("forecast"))
 
 
 def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +155,7 @@ def ridge_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_shortage_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boosted trees' shortage probability and alert for every validation row. Their scores are stored as a report."""
+    """The trees' shortage probability and alert for every validation row. Their scores are stored as a report."""
     alerts = boosted_alerts(build_shortage_training_set(read_panel(spark, data_dir)))
     Lake.scratch(spark).report("boosted_alerts").replace(report_boosted_alerts(alerts))
     return alerts

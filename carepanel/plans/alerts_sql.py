@@ -10,7 +10,7 @@ FROM ({PANEL_SQL}) {SERIES_WINDOW_SQL} QUALIFY forecast IS NOT NULL AND actual I
 REGRESSION_METRICS_SQL = f"""
 SELECT ds_atividade_profissional, count(*) AS n_pairs, avg(abs(actual - forecast)) AS mae,
        sqrt(avg(pow(actual - forecast, 2))) AS rmse,
-       if(min(actual) = max(actual), CAST(rmse = 0 AS DOUBLE), 1 - avg(pow(actual - forecast, 2)) / var_pop(actual)) AS r2,
+       if(min(actual) = max(actual), CAST(rmse = 0 AS DOUBLE), 1 - rmse * rmse / var_pop(actual)) AS r2,
        mae <= 0.008 AND rmse <= 0.01 AND r2 >= 0.25 AS passed
 FROM ({_PAIRS}) GROUP BY 1
 """

@@ -56,7 +56,9 @@ CITY_TOP_SPECIALTIES_SQL = f"""
 WITH monthly AS (
     SELECT {_CITY} AS city, ds_atividade_profissional, month_start, avg(profissionais_por_1000) AS monthly_rate
     FROM ({PANEL_SQL}) WHERE no_municipio IS NOT NULL AND profissionais_por_1000 IS NOT NULL GROUP BY ALL
-), overall AS (SELECT *, avg(monthly_rate) OVER (PARTITION BY city, ds_atividade_profissional) AS overall_rate FROM monthly)
+), overall AS (
+    SELECT *, avg(monthly_rate) OVER (PARTITION BY city, ds_atividade_profissional) AS overall_rate FROM monthly
+)
 SELECT *, CAST(dense_rank() OVER (
     PARTITION BY city ORDER BY round(overall_rate, 9) DESC, ds_atividade_profissional) AS INT) AS rank_no
 FROM overall QUALIFY rank_no <= 6

@@ -168,7 +168,8 @@ def summarize_series(panel: DataFrame, keep: int = 6) -> DataFrame:
         populacao=F.coalesce(series.last_non_null(POPULATION), F.lit(0)),
         growth_pct=F.coalesce(series.last_non_null(GROWTH), F.lit(0.0)),
     )
-    return state.withColumnRenamed(f"recent_{RATE}", "recent_rates").withColumn("recent_mean", array_mean("recent_rates"))
+    state = state.withColumnRenamed(f"recent_{RATE}", "recent_rates")
+    return state.withColumn("recent_mean", array_mean("recent_rates"))
 
 
 def rolling_rate_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +195,7 @@ def rate_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rate model's rows as sparse vectors: the slots of city and specialty, learned in training, and the numbers."""
+    """The rate model's rows as sparse vectors: the city's and specialty's slots, as learned, and the numbers."""
     rows = build_rate_training_set(read_panel(spark, data_dir))
     encoded = encode_one_hot(rows, rows.where(is_training()), {CITY: "city_slot", SPECIALTY: "specialty_slot"})
     return encoded.select(

@@ -72,13 +72,16 @@ FROM complete
 
 ENCODE_CATEGORIES_SQL = f"""
 WITH features AS ({RATE_MODEL_FEATURES_SQL}),
-cities AS (SELECT no_municipio, rank() OVER (ORDER BY no_municipio) - 1 AS slot FROM features WHERE split = 'train' GROUP BY 1),
+cities AS (
+    SELECT no_municipio, rank() OVER (ORDER BY no_municipio) - 1 AS slot FROM features WHERE split = 'train' GROUP BY 1
+),
 specialties AS (
     SELECT ds_atividade_profissional,
            (SELECT count(*) FROM cities) + rank() OVER (ORDER BY ds_atividade_profissional) - 1 AS slot
     FROM features WHERE split = 'train' GROUP BY 1
 )
-SELECT {_KEY}, split, CAST((SELECT count(*) FROM cities) + (SELECT count(*) FROM specialties) + 5 AS INT) AS vector_size,
+SELECT {_KEY}, split,
+       CAST((SELECT count(*) FROM cities) + (SELECT count(*) FROM specialties) + 5 AS INT) AS vector_size,
        CAST(cities.slot AS INT) AS city_slot, CAST(specialties.slot AS INT) AS specialty_slot,
        [populacao_mensal, growth_pct, lag1, rolling3, time_index] AS numeric_values
 FROM features LEFT JOIN cities USING (no_municipio) LEFT JOIN specialties USING (ds_atividade_profissional)
@@ -127,9 +130,10 @@ FROM (SELECT *, {", ".join(map(_standardized, _NINE_FEATURES))} FROM ({SHORTAGE_
 SERIES_LATEST_STATE_SQL = f"""
 SELECT {SERIES_SQL}, max(month_start) AS last_month, last(no_municipio ORDER BY month_start) AS no_municipio,
        last(profissionais_por_1000 ORDER BY month_start) AS last_rate, count(profissionais_por_1000) AS n_rates,
-       coalesce((list(profissionais_por_1000 ORDER BY month_start) FILTER (profissionais_por_1000 IS NOT NULL))[-6:], [])
+       list_filter(list(profissionais_por_1000 ORDER BY month_start), lambda rate: rate IS NOT NULL)[-6:]
            AS recent_rates,
        list_avg(recent_rates) AS recent_mean,
-       coalesce(arg_max(populacao, month_start), 0) AS populacao, coalesce(arg_max(growth_pct, month_start), 0) AS growth_pct
+       coalesce(arg_max(populacao, month_start), 0) AS populacao,
+       coalesce(arg_max(growth_pct, month_start), 0) AS growth_pct
 FROM ({PANEL_SQL}) GROUP BY 1, 2
 """

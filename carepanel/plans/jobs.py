@@ -80,7 +80,9 @@ JOBS: dict[str, Callable[[Snapshots, Lake, str, RunSettings], JobOutcome]] = {
 }
 
 
-def run_job(name: str, snapshots: Snapshots, lake: Lake, month: str, settings: RunSettings = RunSettings()) -> JobOutcome:
+def run_job(
+    name: str, snapshots: Snapshots, lake: Lake, month: str, settings: RunSettings = RunSettings()
+) -> JobOutcome:
     """Run one of the ``JOBS`` for a month. Raises ``ValueError`` for any other name or a malformed month."""
     if name not in JOBS:
         raise ValueError(f"Unknown job {name!r}: use {', '.join(JOBS)}")
@@ -93,7 +95,9 @@ def run_jobs(snapshots: Snapshots, lake: Lake, month: str, settings: RunSettings
     return literal_frame(lake.spark, report, "job string, run_order int, yyyymm string, n_rows bigint, stored boolean")
 
 
-def store_silver(snapshots: Snapshots, lake: Lake, months: Months = None, settings: RunSettings = RunSettings()) -> None:
+def store_silver(
+    snapshots: Snapshots, lake: Lake, months: Months = None, settings: RunSettings = RunSettings()
+) -> None:
     """Rebuild the given months, by default all, of both silver tables."""
     stores = (store_services, store_professionals)
     run_together(lake.spark, [partial(s, snapshots, lake, months, settings.run_date, settings.state) for s in stores])

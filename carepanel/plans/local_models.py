@@ -129,15 +129,8 @@ def predict_per_city(panel: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Every eligible city's test rows with the predictions of its own linear model and its own random forest."""
     rows = materialize(build_city_training_set(panel))
     chunk = F.floor(F.col("row_no") / forest.rows_per_task)
-    lines, trees = run_together(
-        panel.sparkSession,
-        [
-            partial(materialize, fit_per_group(rows.where(is_training()), [CITY], RATE, RATE_FEATURES, SIZE_BAND, chunk)),
-            partial(
-                forest_predictions, rows, is_training(), [CITY], RATE, _FOREST_FEATURES, SIZE_BAND, "forest_rate", forest
-            ),
-        ],
-    )
+    lines = materialize(fit_per_group(rows.where(is_training()), [CITY], RATE, RATE_FEATURES, SIZE_BAND, chunk))
+    trees = forest_predictions(rows, is_training(), [CITY], RATE, _FOREST_FEATURES, SIZE_BAND, "forest_rate", forest)
     both = join_lookups(trees, Lookup(lines, [CITY]), key_source=rows)
     linear_rate = local_prediction(RATE_FEATURES, SIZE_BAND)
     return both.select(*PANEL_KEY, CITY, RATE, linear_rate.alias("linear_rate"), "forest_rate")

@@ -8,7 +8,7 @@ WITH cells AS (
            regexp_replace(raw_value, '[^0-9,-]', '', 'g') AS bare
     FROM population_wide UNPIVOT INCLUDE NULLS (raw_value FOR year_column IN (COLUMNS('^ano_')))
 ), parsed AS (
-    SELECT *, if(regexp_full_match(bare, '-?(\d+,?\d*|,\d+)'), TRY_CAST(replace(bare, ',', '.') AS DECIMAL(30, 12)), NULL) AS v
+    SELECT *, TRY_CAST(replace(regexp_extract(bare, '^-?(\d+,?\d*|,\d+)$'), ',', '.') AS DECIMAL(30, 12)) AS v
     FROM cells
 ), flagged AS (
     SELECT *, coalesce(median(v) OVER () >= 1000 AND v < 100 AND abs(v - trunc(v)) > 1e-9, false) AS scale_repaired
@@ -30,7 +30,8 @@ FROM scaled LEFT JOIN usual USING (co_municipio_completo)
 POPULATION_IMPUTED_SQL = f"""
 WITH cleaned AS ({POPULATION_CLEANED_SQL}),
 years AS (
-    SELECT co_municipio_completo, CAST(unnest(generate_series(min(yyyy), max(yyyy))) AS INT) AS yyyy FROM cleaned GROUP BY 1
+    SELECT co_municipio_completo, CAST(unnest(generate_series(min(yyyy), max(yyyy))) AS INT) AS yyyy
+    FROM cleaned GROUP BY 1
 ), anchors AS (SELECT co_municipio_completo AS code, yyyy AS y, populacao AS p FROM cleaned WHERE populacao > 0)
 SELECT co_municipio_completo, yyyy, no_municipio, co_uf, no_uf, no_regiao,
        coalesce(populacao, CAST(round_even(a.p * pow(b.p / a.p, (yyyy - a.y) / (b.y - a.y)), 0) AS BIGINT), a.p, b.p)
@@ -46,7 +47,8 @@ ASOF LEFT JOIN anchors b ON b.code = co_municipio_completo AND yyyy < b.y
 POPULATION_MONTHLY_SQL = f"""
 WITH yearly AS ({POPULATION_IMPUTED_SQL}),
 anchors AS (
-    SELECT co_municipio_completo, make_date(yyyy, 1, 1) AS d0, populacao AS p0, lead(d0) OVER w AS d1, lead(p0) OVER w AS p1
+    SELECT co_municipio_completo, make_date(yyyy, 1, 1) AS d0, populacao AS p0,
+           lead(d0) OVER w AS d1, lead(p0) OVER w AS p1
     FROM yearly WHERE populacao >= 0 WINDOW w AS (PARTITION BY co_municipio_completo ORDER BY yyyy)
 ), months AS (
     SELECT *, CAST(unnest(range(d0, coalesce(d1, d0 + INTERVAL 1 YEAR), INTERVAL 1 MONTH)) AS DATE) AS d FROM anchors

@@ -11,11 +11,14 @@ _BASIC_MEASURES = ("populacao", "growth_pct", "total_profissionais", "profission
 
 
 def _city_sizes(condition: str) -> str:
-    return f"SELECT max(populacao) AS v FROM ({ORDINARY_CITIES_SQL}) WHERE no_municipio IS NOT NULL AND {condition} GROUP BY no_municipio"
+    named = f"FROM ({ORDINARY_CITIES_SQL}) WHERE no_municipio IS NOT NULL"
+    return f"SELECT max(populacao) AS v {named} AND {condition} GROUP BY no_municipio"
 
 
 def _histograms(**scopes: str) -> str:
-    values = " UNION ALL ".join(f"SELECT '{name}' AS scope, CAST(v AS DOUBLE) AS v FROM ({sql})" for name, sql in scopes.items())
+    values = " UNION ALL ".join(
+        f"SELECT '{name}' AS scope, CAST(v AS DOUBLE) AS v FROM ({sql})" for name, sql in scopes.items()
+    )
     return f"""
     WITH scoped AS ({values}),
     extents AS (SELECT scope, min(v) AS low, (max(v) - min(v)) / 50 AS width, count(*) AS n FROM scoped GROUP BY scope),
@@ -23,7 +26,8 @@ def _histograms(**scopes: str) -> str:
     SELECT bins.scope, CAST(bin_no AS INT) AS bin_no, low + (bin_no - 1) * width AS bin_low,
            low + bin_no * width AS bin_high, count(v) AS n_values, 100 * count(v) / any_value(n) AS pct
     FROM bins LEFT JOIN scoped
-      ON bins.scope = scoped.scope AND v >= low + (bin_no - 1) * width AND (v < low + bin_no * width OR bin_no = last_bin)
+      ON bins.scope = scoped.scope AND v >= low + (bin_no - 1) * width
+     AND (v < low + bin_no * width OR bin_no = last_bin)
     GROUP BY ALL
     """
 
@@ -66,7 +70,8 @@ WITH rates AS (
     SELECT v, min(v) OVER () AS low, max(v) OVER () AS high, stddev_samp(v) OVER () * pow(count(*) OVER (), -0.2) AS h
     FROM ({_RATES}) WHERE v < 0.5
 ), points AS (SELECT *, unnest(range(200)) AS i FROM rates WHERE low < high)
-SELECT CAST(i + 1 AS INT) AS point_no, x AS rate_point, avg(exp(-pow((x - v) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density,
+SELECT CAST(i + 1 AS INT) AS point_no, x AS rate_point,
+       avg(exp(-pow((x - v) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density,
        h AS bandwidth
 FROM (SELECT *, low + i * (high - low) / 199 AS x FROM points) GROUP BY ALL
 """
@@ -90,15 +95,20 @@ boxes AS (
 )
 SELECT pop_bucket, count(*) AS n_values, q1, q2, q3, min(v) FILTER (fenced) AS whisker_low,
        max(v) FILTER (fenced) AS whisker_high, count(*) FILTER (NOT fenced) AS n_outliers
-FROM (SELECT *, v BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS fenced FROM rates JOIN boxes USING (pop_bucket))
+FROM (
+    SELECT *, v BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS fenced FROM rates JOIN boxes USING (pop_bucket)
+)
 GROUP BY ALL
 """
 
-CORRELATION_MATRIX_SQL = _correlations(f"{ORDINARY_CITIES_SQL} AND populacao < 100000 AND growth_pct > 0", _BASIC_MEASURES)
+CORRELATION_MATRIX_SQL = _correlations(
+    f"{ORDINARY_CITIES_SQL} AND populacao < 100000 AND growth_pct > 0", _BASIC_MEASURES
+)
 
 FEATURE_CORRELATIONS_SQL = _correlations(
     SHORTAGE_FEATURES_SQL,
-    (*_BASIC_MEASURES, "growth_abs", "mes_sin", "mes_cos", "lag2", "lag3", "diff1", "rolling6", "pop_growth_interaction"),
+    _BASIC_MEASURES
+    + ("growth_abs", "mes_sin", "mes_cos", "lag2", "lag3", "diff1", "rolling6", "pop_growth_interaction"),
 )
 
 BUCKET_CORRELATIONS_SQL = f"""
@@ -114,6 +124,8 @@ WITH measured AS (
 )
 SELECT pop_bucket, measure, count(v) AS n_pairs, count(*) FILTER (indicator = 1) AS n_in_bucket,
        {_pearson("indicator", "v")} AS correlation
-FROM (SELECT *, if(v IS NULL, NULL, CAST(own_bucket IS NOT DISTINCT FROM pop_bucket AS INT)) AS indicator FROM per_label)
+FROM (
+    SELECT *, if(v IS NULL, NULL, CAST(own_bucket IS NOT DISTINCT FROM pop_bucket AS INT)) AS indicator FROM per_label
+)
 GROUP BY ALL
 """

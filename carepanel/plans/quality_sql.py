@@ -25,7 +25,8 @@ fates AS (
         WHEN NOT EXISTS (FROM facilities x WHERE x.yyyymm = a.yyyymm AND x.co_unidade = a.co_unidade) THEN 'facility'
         WHEN NOT EXISTS (FROM in_state x WHERE x.yyyymm = a.yyyymm AND x.co_unidade = a.co_unidade) THEN 'state'
         WHEN NOT EXISTS (FROM located x WHERE x.yyyymm = a.yyyymm AND x.co_unidade = a.co_unidade) THEN 'municipality'
-        WHEN NOT EXISTS (FROM professionals x WHERE x.yyyymm = a.yyyymm AND x.co_profissional_sus = a.co_profissional_sus)
+        WHEN NOT EXISTS (
+            FROM professionals x WHERE x.yyyymm = a.yyyymm AND x.co_profissional_sus = a.co_profissional_sus)
             THEN 'person'
         ELSE 'matched' END AS fate
     FROM assignments a

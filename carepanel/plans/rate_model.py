@@ -1,11 +1,12 @@
 """The pooled linear model of the doctor rate: training behind a quality gate, scoring, and evaluations."""
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +36,11 @@ QUALITY_GATE = (Limit("mae", 0.008), Limit("rmse", 0.01), Limit("r2", 0.25, is_f
 
 # Overlapping cohorts of cities, each from its first number of monthly inhabitants to under its second.
 SIZE_COHORTS = {
-    "ge_20k": (20_000, None),
-    "ge_50k": (50_000, None),
-    "ge_100k": (100_000, None),
-    "lt_20k": (None, 20_000),
-    "lt_100k": (None, 100_000),
+    "ge_20k": (20_000, math.inf),
+    "ge_50k": (50_000, math.inf),
+    "ge_100k": (100_000, math.inf),
+    "lt_20k": (-math.inf, 20_000),
+    "lt_100k": (-math.inf, 100_000),
 }
 
 _EVALUATION = "cut_month date, n_train bigint, n_test bigint, mae double, rmse double, r2 double"
@@ -61,12 +62,12 @@ def pooled_regression(factors: Sequence[str] = RATE_FACTORS) -> FixedEffectsRegr
     return FixedEffectsRegression(RATE, RATE_FEATURES, factors)
 
 
-def _fit(rows: DataFrame, estimator: Estimator | None):
+def _fit(rows: DataFrame, estimator: Estimator | None = None) -> Model | None:
     training = rows.where(is_training())
     return None if training.isEmpty() else (estimator or pooled_regression()).fit(training)
 
 
-def _predict_test_rows(rows: DataFrame, model) -> DataFrame:
+def _predict_test_rows(rows: DataFrame, model: Model | None) -> DataFrame:
     test = rows.where(~is_training())
     return model.transform(test) if model else test.withColumn(PREDICTION, F.lit(None).cast("double"))
 
@@ -76,7 +77,7 @@ def predict_held_out(rows: DataFrame, estimator: Estimator | None = None) -> Dat
     return _predict_test_rows(rows, _fit(rows, estimator))
 
 
-def _evaluation(rows: DataFrame, model) -> DataFrame:
+def _evaluation(rows: DataFrame, model: Model | None) -> DataFrame:
     n_train = rows.agg(F.count_if(is_training())).scalar()
     tested = _predict_test_rows(rows, model).agg(
         F.min(MONTH).alias("cut_month"), F.count("*").alias("n_test"), *fit_metrics(RATE, PREDICTION)
@@ -130,13 +131,10 @@ def backtest(panel: DataFrame) -> DataFrame:
     )
 
 
-def evaluate_cohorts(panel: DataFrame, cohorts: Mapping[str, tuple[int | None, int | None]] = SIZE_COHORTS) -> DataFrame:
+def evaluate_cohorts(panel: DataFrame, cohorts: Mapping[str, tuple[float, float]] = SIZE_COHORTS) -> DataFrame:
     """:func:`evaluate` for each cohort. One scan and shuffle derive all their features; the fits run side by side."""
     spark, population = panel.sparkSession, F.col(MONTHLY_POPULATION)
-    memberships = [
-        F.when((F.lit(True) if low is None else population >= low) & (high is None or population < high), name)
-        for name, (low, high) in cohorts.items()
-    ]
+    memberships = [F.when((population >= low) & (population < high), name) for name, (low, high) in cohorts.items()]
     tagged = panel.withColumn("cohort", F.explode(F.array_compact(F.array(*memberships))))
     features = materialize(derive_rate_features(tagged, "cohort"), partition_by=["cohort"])
 
@@ -156,7 +154,7 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the pooled model whatever its quality, load it by name, and score all its rows from the artifact alone."""
     lake = Lake.scratch(spark)
     rows = build_rate_training_set(read_panel(spark, data_dir))
-    if model := _fit(rows, None):
+    if model := _fit(rows):
         model.write().overwrite().save(lake.artifact(DEFAULT_ARTIFACT).uri)
         scored = score_with_artifact(rows, lake)
     else:

@@ -40,7 +40,9 @@ MISSING_DOCTORS = "faltam_profissionais"
 _PATH_STEP = "struct<horizon:int,month_start:date,predicted_rate:double>"
 
 
-def derive_thresholds(panel: DataFrame, quantile: float = THRESHOLD_QUANTILE, default: float = SHORTAGE_RATE) -> DataFrame:
+def derive_thresholds(
+    panel: DataFrame, quantile: float = THRESHOLD_QUANTILE, default: float = SHORTAGE_RATE
+) -> DataFrame:
     """Each specialty of the large growing cities with its ``threshold``; ``default`` if it has no rate."""
     cohort = panel.where(is_large_growing_city())
     quantiles = exact_quantiles(cohort, [SPECIALTY], RATE, {"threshold": quantile})
@@ -140,7 +142,8 @@ def trajectories(panel: DataFrame, outlook: DataFrame) -> DataFrame:
         "threshold",
         F.col(MONTH).eqNullSafe(F.col(CROSSING_MONTH)).alias("is_crossing"),
     )
-    return history.union(forecast_paths(outlook).select(*PANEL_KEY, F.lit("forecast"), PREDICTION, "threshold", "is_below"))
+    forecast = forecast_paths(outlook).select(*PANEL_KEY, F.lit("forecast"), PREDICTION, "threshold", "is_below")
+    return history.union(forecast)
 
 
 def count_crossings(outlook: DataFrame) -> DataFrame:

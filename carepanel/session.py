@@ -1,9 +1,10 @@
 """The Spark session and what jobs need from it: scratch space, stored intermediates and concurrent actions."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from carepanel.sources.filesystem import Location
+from carepanel.sources.filesystem import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,6 +30,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this library's preferred settings. Jobs also run on any other session."""
@@ -53,10 +56,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A new, uniquely named folder in the shared checkpoint folder. It lasts until the application ends."""
-    folder = Location(spark, checkpoint_root(spark)) / f"{label}-{uuid.uuid4().hex}"
-    folder.create_temporary_folder()
-    return folder
+    """A new folder in the shared checkpoint folder, kept until its :func:`scratch_scope` or the application ends."""
+    folder = TemporaryFolder(Location(spark, checkpoint_root(spark)), label)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders made inside the block as soon as it ends, as a long-lived application must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -86,7 +98,7 @@ def tasks_for_heavy_work(rows: DataFrame) -> int:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

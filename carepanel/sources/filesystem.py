@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -60,10 +61,19 @@ class Location:
         finally:
             stream.close()
 
-    def create_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and let the file system drop it when the application ends."""
-        system, path = self._resolve()
-        if system.exists(path):
-            raise FileExistsError(self.uri)
-        system.mkdirs(path)
-        system.deleteOnExit(path)
+
+class TemporaryFolder:
+    """A folder that this object creates under a new, unique name; the only kind that this library ever removes.
+
+    It goes when :meth:`remove` is called, or else when the application ends.
+    """
+
+    def __init__(self, parent: Location, label: str):
+        self.location = parent / f"{label}-{uuid.uuid4().hex}"
+        self._system, self._path = self.location._resolve()
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

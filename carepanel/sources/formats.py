@@ -46,7 +46,9 @@ def read_extract(
     return spark.read.load(path, chosen, schema, **(_DEFAULT_OPTIONS[chosen] | options))
 
 
-def write_extract(rows: DataFrame, path: str, file_format: str | None = None, overwrite: bool = True, **options) -> None:
+def write_extract(
+    rows: DataFrame, path: str, file_format: str | None = None, overwrite: bool = True, **options
+) -> None:
     """Write a folder of files that :func:`read_extract` reads back unchanged, but for empty text in CSV."""
     chosen = format_of(path, file_format)
     rows.write.save(path, chosen, "overwrite" if overwrite else "errorifexists", **(_DEFAULT_OPTIONS[chosen] | options))

@@ -30,6 +30,8 @@ _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?>{_OPEN_QUOTE}"(?=;|\r?\n|\Z)|(?:[^;\r\n]++|\r(?!\n))*+)'
 _JVM_FIELD = _FIELD.replace(r"\Z", r"\z")
 _JVM_RECORD = rf"({_JVM_FIELD}(?:;{_JVM_FIELD})*+)(?:\r?\n|\z)"
+# A field and its separator. The capture leaves out enclosing quotes unless there are more quotes inside.
+_JVM_VALUE = rf'(?:"(?=[^"]*+";))?+((?<=")[^"]*+|{_JVM_FIELD})"?;'
 
 # While a file is still being read, a quote that is open at the end of the buffer may yet be closed.
 _BUFFERED_FIELD = rf'(?>{_OPEN_QUOTE}(?:"\r)?\Z|{_FIELD})'
@@ -94,7 +96,7 @@ def block_encoding() -> Column:
 
 
 def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({_JVM_FIELD});"), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(_JVM_VALUE), 1)
 
 
 def _unquoted(field: Column) -> Column:
@@ -103,10 +105,6 @@ def _unquoted(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _is_missing(field: Column, missing_words: Sequence[str]) -> Column:
-    return field.isin(*missing_words, *(f'"{word}"' for word in missing_words))
-
-
 def parse_records(
     blocks: DataFrame, keep: Sequence[str], headers: Column, missing_words: Sequence[str] = MISSING_WORDS
 ) -> DataFrame:
@@ -132,9 +130,9 @@ def parse_records(
 
     def value_at(place: Column) -> Column:
         field = F.get("fields", place)
-        return F.when(~_is_missing(field, missing_words), _unquoted(field))
+        return F.when(~field.isin(*missing_words), _unquoted(field))
 
-    n_filled = F.size(F.filter("fields", lambda field: ~_is_missing(field, missing_words)))
+    n_filled = F.size(F.filter("fields", lambda field: ~field.isin(*missing_words)))
     return records.withColumn("fields", _raw_fields(F.col("raw_text"))).select(
         *keep,
         (F.col("records_before") + F.col("offset") + 1).alias("record_no"),

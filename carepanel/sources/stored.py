@@ -16,6 +16,9 @@ from carepanel.sources.filesystem import Location
 # The values of a table's partition columns, as they appear in folder names.
 Partition = tuple[str, ...]
 
+# Up to this many partitions, a file per task and partition costs less than shuffling a table's widest rows once more.
+_FILES_PER_TASK = 24
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -63,7 +66,7 @@ class StoredTable:
         """Make ``rows`` the content of the given partitions, also of those for which it has no row."""
         wanted = set(partitions)
         old_files = {partition: self._folder(partition).any_file() for partition in wanted & set(self.partitions())}
-        self.put_partitions(self._in_even_files(rows) if len(wanted) > 1 else rows)
+        self.put_partitions(self._in_even_files(rows) if len(wanted) > _FILES_PER_TASK else rows)
         still_old = {partition for partition, old_file in old_files.items() if old_file and old_file.exists()}
         for partition in still_old | (wanted - set(self.partitions())):
             nothing = self._declared(rows).drop(*self.partition_by).limit(0)

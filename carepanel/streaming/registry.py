@@ -95,7 +95,8 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver services once the stream of raw service rows has caught up."""
     lake, lookups = Lake.scratch(spark), read_snapshots(spark, data_dir, SERVICE_LOOKUPS)
-    follow_services(read_arrivals(spark, data_dir, "facility_services"), lookups, lake, QUERY_RUN_DATE).awaitTermination()
+    services = read_arrivals(spark, data_dir, "facility_services")
+    follow_services(services, lookups, lake, QUERY_RUN_DATE).awaitTermination()
     return lake.silver_services.read_partitions()
 
 

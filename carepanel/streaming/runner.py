@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from carepanel.session import scratch_scope
 from carepanel.sources.filesystem import Location
 from carepanel.sources.tables import INPUT_SCHEMAS
 
@@ -23,6 +24,11 @@ def start_stream(
     rows: DataFrame, apply_batch: Callable[[DataFrame], None], checkpoint: Location, interval: str | None = None
 ) -> StreamingQuery:
     """Pass new and changed rows to ``apply_batch``: every ``interval``, or by default until none is waiting."""
+
+    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            apply_batch(batch)
+
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint.uri)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, _batch_id: apply_batch(batch)).start()
+    return writer.foreachBatch(on_batch).start()

@@ -60,7 +60,8 @@ def accepted_rows(data_dir: str, table: str) -> list[tuple]:
         for record in records:
             if name == table and len(record) <= len(header):
                 fields = {column: value for column, value in zip(header, record) if value not in MISSING}
-                rows.append((member.yyyymm, member.file_name, *(fields.get(c.upper()) for c in SNAPSHOTS[name].columns)))
+                values = (fields.get(column.upper()) for column in SNAPSHOTS[name].columns)
+                rows.append((member.yyyymm, member.file_name, *values))
     return rows
 
 

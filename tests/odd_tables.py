@@ -21,6 +21,7 @@ _OCCUPATIONS = ("0101", "0102", "0103", "9", None)
 _CODES = ("350001", "350002", "0350002", "350003.0", "359999", "x", None)
 _SERVICES, _CLASSES = ("001", "002", "1", None), ("001", "002", None)
 _NAMES = ('POSTO "A"; B', "CLÍNICA\nDUAS LINHAS", "C:\\POSTO\\", " PADDED ", "PREÇO – 5€", "", "NA", None)
+_NULLABLE = ("no_municipio", "populacao_mensal", "populacao", "growth_pct", "profissionais_por_1000")
 
 # For each snapshot, its rows per month and the values that each column draws from.
 _CHOICES = {
@@ -35,7 +36,13 @@ _CHOICES = {
         ("01", "02", None),
     ),
     "municipalities": (14, _CODES, ("ALFA", "São Beta ", "ALFA", "Gama 2ª", None), ("VA", "VB", None)),
-    "assignments": (260, (*_FACILITIES, "77"), (*_PERSONS, "7F"), (*_OCCUPATIONS, "7"), ("S", "S", "S", "N", "s", "", None)),
+    "assignments": (
+        260,
+        (*_FACILITIES, "77"),
+        (*_PERSONS, "7F"),
+        (*_OCCUPATIONS, "7"),
+        ("S", "S", "S", "N", "s", "", None),
+    ),
     "occupations": (9, _OCCUPATIONS, ("MEDICO CLINICO", "MEDICO PEDIATRA", "MEDICO X", "Medico", "MÉDICO", None)),
     "professionals": (18, _PERSONS, ("ANA", "ZÉ", "", None)),
     "facility_services": (70, (*_FACILITIES, "77"), _SERVICES, _CLASSES),
@@ -59,16 +66,19 @@ def zipped(members: Mapping[str, bytes]) -> bytes:
 
 def _csv_file(name: str, rng: random.Random) -> bytes:
     header = [column.upper() for column in SNAPSHOTS[name].columns] + ["EXTRA"]
-    order = [place for place in rng.sample(range(len(header)), len(header)) if header[place] != "NO_BAIRRO" or rng.random() < 0.5]
+    order = rng.sample(range(len(header)), len(header))
+    order = [place for place in order if header[place] != "NO_BAIRRO" or rng.random() < 0.5]
 
     def line(values: Sequence[str | None]) -> str:
         quoted = ['"' + value.replace('"', '""') + '"' if value is not None else "" for value in values]
-        return ";".join(value if value and value.isalnum() and rng.random() < 0.3 else q for value, q in zip(values, quoted))
+        is_bare = [value and value.isalnum() and rng.random() < 0.3 for value in values]
+        return ";".join(value if bare else in_quotes for value, in_quotes, bare in zip(values, quoted, is_bare))
 
     lines = [line([header[place] for place in order])]
     for row in snapshot_rows(name, rng):
         fields = [(*row, "x")[place] for place in order]
-        lines.append(line(rng.choices([fields, fields[:-1], [*fields, None], [*fields, "more"], []], [40, 1, 1, 1, 1])[0]))
+        shapes = [fields, fields[:-1], [*fields, None], [*fields, "more"], []]
+        lines.append(line(rng.choices(shapes, [40, 1, 1, 1, 1])[0]))
     end = rng.choice(["\n", "\r\n"])
     return (end.join(lines) + rng.choice([end, ""])).encode(rng.choice(["cp1252", "utf-8-sig", "latin-1"]), "replace")
 
@@ -76,7 +86,9 @@ def _csv_file(name: str, rng: random.Random) -> bytes:
 def _archives(rng: random.Random) -> pa.Table:
     def volume(month: str, names: Sequence[str] = tuple(SNAPSHOTS)) -> bytes:
         files = {
-            f"{rng.choice(['', 'dados/'])}{SNAPSHOTS[name].file_stem}{month}.{rng.choice(['csv', 'CSV'])}": _csv_file(name, rng)
+            rng.choice(["", "dados/"]) + SNAPSHOTS[name].file_stem + month + rng.choice([".csv", ".CSV"]): (
+                _csv_file(name, rng)
+            )
             for name in names
         }
         return zipped({**files, "LEIAME.txt": b"x", "avisos/vazio.csv": b"", "tbMunicipio199901.csv": b"A;B\n1;2;3\n"})
@@ -140,6 +152,7 @@ def _rate_history(rng: random.Random) -> pa.Table:
                 level *= drift * rng.uniform(0.98, 1.02)
                 now, before = people[step + 1], people[step]
                 doctors = max(1, round(level * now / 1000))
+                rate = 12.0 if name == "JERIQUARA" else doctors / now * 1000
                 row = {
                     "co_municipio_sem_digito": code,
                     "no_municipio": f"{name} {step // 18}" if name == "RENOMEADA" else name,
@@ -156,10 +169,10 @@ def _rate_history(rng: random.Random) -> pa.Table:
                     "populacao": people[step // 12 * 12],
                     "growth_abs": now - before,
                     "growth_pct": now / before - 1,
-                    "profissionais_por_1000": (12.0 if name == "JERIQUARA" else doctors / now * 1000) if level else None,
+                    "profissionais_por_1000": rate if level else None,
                 }
                 if rng.random() < 0.05:
-                    row[rng.choice(["no_municipio", "populacao_mensal", "populacao", "growth_pct", "profissionais_por_1000"])] = None
+                    row[rng.choice(_NULLABLE)] = None
                 if rng.random() > 0.03:
                     rows.append(row)
     rng.shuffle(rows)

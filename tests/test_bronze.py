@@ -130,7 +130,8 @@ def test_an_archive_that_fails_anywhere_is_quarantined_once(spark, lake):
 
 @pytest.mark.parametrize("step", ["rewrite_partitions", "replace_partitions"])
 def test_a_rerun_finishes_a_stopped_replacement(spark, lake, monkeypatch, step):
-    bronze.ingest_archives(landed(spark, (1, "A", 1, zipped({"x.csv": b"1"})), (2, "B", 1, zipped({"y.csv": b"2"}))), lake)
+    first = landed(spark, (1, "A", 1, zipped({"x.csv": b"1"})), (2, "B", 1, zipped({"y.csv": b"2"})))
+    bronze.ingest_archives(first, lake)
     correction = landed(spark, (3, "A", 2, zipped({"x.csv": b"3"})))
     with monkeypatch.context() as stopped, pytest.raises(AttributeError, match=step):
         stopped.delattr(StoredTable, step)

@@ -32,7 +32,8 @@ def test_whole_numbers_allow_padding_but_no_suffix(evaluate):
 
 def test_local_numbers(evaluate):
     written = ["1.234.567", "12,34", "12 345*", "12.345(1)", "-7", "12,", ",5"]
-    assert evaluate(local_number, "string", written) == [1234567, Decimal("12.34"), 12345, 123451, -7, 12, Decimal("0.5")]
+    meant = [1234567, Decimal("12.34"), 12345, 123451, -7, 12, Decimal("0.5")]
+    assert evaluate(local_number, "string", written) == meant
     assert evaluate(local_number, "string", ["...", "-", "", ",", "1,2,3", "1-2", None]) == [None] * 7
 
 
@@ -45,8 +46,10 @@ def test_rounding_and_digits(evaluate):
 def test_ascii_names_agree_with_nfkd_for_every_character(evaluate):
     characters = [chr(point) for point in range(1, 0x30000) if not 0xD800 <= point <= 0xDFFF]
     names = ["".join(characters[start : start + 500]) for start in range(0, len(characters), 500)]
-    names = [name for name in names if name != unicodedata.normalize("NFKD", name)] + [" São José\u00a0", "ﬁm ½", "東", ""]
-    expected = [unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode().strip().upper() for name in names]
+    names = [name for name in names if name != unicodedata.normalize("NFKD", name)]
+    names += [" São José ", "ﬁm ½", "東", ""]
+    folded = (unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode() for name in names)
+    expected = [name.strip().upper() for name in folded]
     assert evaluate(ascii_name, "string", [*names, None]) == [*expected, None]
 
 
@@ -55,7 +58,8 @@ def test_name_keys_keep_accents_and_inner_spaces(evaluate):
 
 
 def test_null_parts_keep_their_place(evaluate):
-    assert evaluate(lambda value: join_parts("_", F.lit("a"), value, F.lit(1)), "string", ["b", None]) == ["a_b_1", "a__1"]
+    keys = evaluate(lambda value: join_parts("_", F.lit("a"), value, F.lit(1)), "string", ["b", None])
+    assert keys == ["a_b_1", "a__1"]
 
 
 def test_months_convert_between_their_forms(evaluate):

@@ -72,7 +72,9 @@ def test_gold_needs_silver_and_population_keys_but_no_descriptions(spark, snapsh
         "no_municipio string, yyyymm string",
     )
     bare = literal_frame(
-        spark, [("350001.0", "2024", "1", 4000)], "co_municipio_sem_digito string, yyyy string, mm string, populacao_mensal int"
+        spark,
+        [("350001.0", "2024", "1", 4000)],
+        "co_municipio_sem_digito string, yyyy string, mm string, populacao_mensal int",
     )
     panel = build_rate_panel(professionals, bare)
     assert_rows(panel.select("mm", "total_profissionais", "profissionais_por_1000", "no_uf"), [("01", 2, 0.5, None)])
@@ -115,12 +117,13 @@ def test_all_jobs_run_in_order(spark, sample_dir):
         return sql_rows(f"SELECT count(*) FROM ({sql}) WHERE {condition}", sample_dir)[0][0]
 
     gold_as_history = f"WITH rate_history AS (SELECT * REPLACE (CAST(mm AS INT) AS mm) FROM ({GOLD_RATE_PANEL_SQL}))"
+    features = f"{gold_as_history} FROM ({RATE_MODEL_FEATURES_SQL})"
     report = jobs.run_all_jobs(spark, sample_dir).collect()
     assert [row[:4] for row in report] == [
         ("silver_services", 1, "202406", count(SILVER_SERVICES_SQL)),
         ("silver_professionals", 2, "202406", count(SILVER_PROFESSIONALS_SQL)),
         ("gold_rate_panel", 3, "202406", count(GOLD_RATE_PANEL_SQL, "true")),
-        ("train_rate_model", 4, "202406", count(f"{gold_as_history} FROM ({RATE_MODEL_FEATURES_SQL})", "split = 'train'")),
+        ("train_rate_model", 4, "202406", count(features, "split = 'train'")),
     ]
     assert all(row.stored for row in report[:3])
 
@@ -148,7 +151,8 @@ def test_a_stopped_refresh_is_finished_by_a_rerun(spark, populated, odd_dir, tmp
     assert not outcome.training.saved and not populated.artifact(SETTINGS.artifact).exists()
     refreshed = snapshots_after_refresh(odd_dir, tmp_path)
     assert_matches_sql(populated.rate_panel.read(), f"FROM ({GOLD_RATE_PANEL_SQL}) WHERE yyyy = 2024", refreshed)
-    assert_matches_sql(populated.silver_services.read(), f"FROM ({SILVER_SERVICES_SQL}) WHERE yyyymm > '2024'", refreshed)
+    services = f"FROM ({SILVER_SERVICES_SQL}) WHERE yyyymm > '2024'"
+    assert_matches_sql(populated.silver_services.read(), services, refreshed)
 
 
 def test_city_views_fall_back_on_the_yearly_population(spark, odd_dir):

@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,7 +59,8 @@ def test_outer_joins_that_salting_would_duplicate_are_refused(names):
 
 
 def test_the_smallest_row_survives_whole_with_nulls_last(spark):
-    rows = [(1, None, "a"), (1, "b", None), (1, "b", "z"), (1, "c", "a"), (2, None, None), (None, "É", "x"), (None, "Z", "y")]
+    rows = [(1, None, "a"), (1, "b", None), (1, "b", "z"), (1, "c", "a")]
+    rows += [(2, None, None), (None, "É", "x"), (None, "Z", "y")]
     table = literal_frame(spark, rows, "key int, first string, second string")
     assert_rows(smallest_per_key(table, ["key"]), [(1, "b", "z"), (2, None, None), (None, "Z", "y")])
     assert_rows(smallest_per_key(table, ["key"], ["second"]), [(1, "a"), (2, None), (None, "x")])
@@ -67,7 +70,7 @@ def test_conforming_turns_whatever_does_not_fit_into_null(spark):
     rows = [("035.0", "S", "2024-01-31", 1.5), ("x", "s", "2024-02-31", float("nan"))]
     table = literal_frame(spark, rows, "CODE string, flag string, day string, rate double")
     conformed = conform(table, "code bigint, flag string, day date, rate double, absent int", {"flag": ("S", "N")})
-    assert [tuple(map(str, row)) for row in conformed.collect()] == [("35", "S", "2024-01-31", "1.5", "None"), ("None",) * 5]
+    assert_rows(conformed, [(35, "S", date(2024, 1, 31), 1.5, None), (None,) * 5])
     assert numeric_columns(conformed, exclude=["code"]) == ["rate", "absent"]
     with pytest.raises(ValueError, match="people lacks required columns: name, age"):
         require_columns(table, ["code", "name", "age"], "people")

@@ -61,7 +61,8 @@ def test_forecasts_feed_on_their_own_predictions(spark, data_dir):
 
 def test_pooled_versus_local(spark, data_dir):
     train = sql_frame(f"FROM ({RATE_MODEL_FEATURES_SQL}) WHERE split = 'train'", data_dir)
-    both = later_rows(data_dir).query("split == 'test'").assign(pooled=least_squares(train, RATE, RATE_FEATURES, RATE_FACTORS))
+    pooled = least_squares(train, RATE, RATE_FEATURES, RATE_FACTORS)
+    both = later_rows(data_dir).query("split == 'test'").assign(pooled=pooled)
     expected = [
         (specialty, rows[SERIES_KEY[0]].nunique(), len(rows))
         + fit_errors(rows[RATE], rows.pooled)[:2]
@@ -79,14 +80,15 @@ def test_constant_and_collinear_features_get_the_smallest_coefficients(spark, ro
         "flat population": {"people": 200_000.0, "growth": 0.0},
         "constant growth": {"people": people + random.integers(0, 9, 24), "growth": 0.1},
         "even steps": {"people": people, "growth": 35 / people},
-        "renamed": {"people": np.where(step < 9, 60_000.0, 61_000.0), "growth": 0.0, "name": np.where(step < 9, "A", "B")},
+        "renamed": {"people": 60_000.0 + 1000 * (step >= 9), "growth": 0.0, "name": np.where(step < 9, "A", "B")},
     }
     frames = [pd.DataFrame({"key": key, "step": step, "name": "A", **columns}) for key, columns in groups.items()]
     rows = pd.concat([*frames, frames[1][:2].assign(key="two rows")])
     rows["y"] = random.normal(size=len(rows))
     features, probes = ["people", "growth", "step"], rows.assign(people=rows.people + 3, name="unseen")
 
-    models = fit_per_group(spark.createDataFrame(rows), ["key"], "y", features, "name", F.floor(F.col("step") / rows_per_chunk))
+    chunk = F.floor(F.col("step") / rows_per_chunk)
+    models = fit_per_group(spark.createDataFrame(rows), ["key"], "y", features, "name", chunk)
     scored = spark.createDataFrame(pd.concat([rows, probes])).join(models, "key")
     scored = scored.withColumn("predicted", local_prediction(features, "name")).drop("model").toPandas()
     for key, group in scored.groupby("key"):
@@ -144,7 +146,9 @@ def test_a_tree_cuts_the_feature_that_explains_most_and_grows_until_its_leaves_a
 
 def test_a_group_too_large_for_a_task_is_cut_without_losing_rows_or_accuracy(spark):
     random = np.random.default_rng(11)
-    rows = pd.DataFrame({"a": random.uniform(0, 10, 3000), "b": random.uniform(size=3000), "band": random.choice(["x", "y"], 3000)})
+    rows = pd.DataFrame(
+        {"a": random.uniform(0, 10, 3000), "b": random.uniform(size=3000), "band": random.choice(["x", "y"], 3000)}
+    )
     rows = rows.assign(key=np.where(rows.index % 30, "hot", "small"), trains=rows.index < 2000)
     rows.loc[2400:, "a"] = 10.0
     table = spark.createDataFrame(rows.assign(y=rows.a + rows.b + (rows.band == "x")))
@@ -152,7 +156,8 @@ def test_a_group_too_large_for_a_task_is_cut_without_losing_rows_or_accuracy(spa
 
     tasks = forest._deal_into_tasks(table.withColumn("_trains", F.col("trains")), ["key"], ["a", "b"], 300)
     assert tasks.groupBy("key", "_task", "trains").count().agg(F.max("count")).first()[0] <= 300
-    predicted = forest_predictions(table, F.col("trains"), ["key"], "y", ["a", "b"], "band", "guess", settings).toPandas()
+    predicted = forest_predictions(table, F.col("trains"), ["key"], "y", ["a", "b"], "band", "guess", settings)
+    predicted = predicted.toPandas()
     assert sorted(predicted.b) == sorted(rows.b[2000:])
     hot = predicted[predicted.key == "hot"]
     assert fit_errors(hot.y, hot.guess)[2] > 0.99

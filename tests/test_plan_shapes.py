@@ -15,7 +15,9 @@ def keyed_shuffles(plan: str) -> int:
     return len(re.findall(r"Arguments: hashpartitioning", plan))
 
 
-@pytest.mark.parametrize("query", [features.rolling_rate_means, features.shortage_features, features.series_latest_state])
+@pytest.mark.parametrize(
+    "query", [features.rolling_rate_means, features.shortage_features, features.series_latest_state]
+)
 def test_all_features_of_a_series_share_one_shuffle(spark, odd_dir, query):
     plan = plan_of(query(spark, odd_dir))
     assert keyed_shuffles(plan) == 1 and "SinglePartition" not in plan

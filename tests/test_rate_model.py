@@ -75,7 +75,8 @@ def random_design(kind: str) -> pd.DataFrame:
 )
 def test_rank_deficient_fits_have_the_smallest_norm(spark, kind, factors):
     rows = random_design(kind)
-    unseen = [rows.assign(city="new"), rows.assign(work="new", z=rows.z + 5), rows.assign(work=rows.work.to_numpy()[::-1])]
+    reshuffled = rows.assign(work=rows.work.to_numpy()[::-1])
+    unseen = [rows.assign(city="new"), rows.assign(work="new", z=rows.z + 5), reshuffled]
     probes = pd.concat([rows, *unseen])
     model = FixedEffectsRegression("y", ["x", "z"], factors).fit(spark.createDataFrame(rows))
     scored = model.transform(spark.createDataFrame(probes)).toPandas()
@@ -111,7 +112,8 @@ def test_backtest(spark, data_dir):
 
 
 def test_cohorts(spark, data_dir):
-    sizes = {"ge_20k": ">= 20000", "ge_50k": ">= 50000", "ge_100k": ">= 100000", "lt_20k": "< 20000", "lt_100k": "< 100000"}
+    sizes = {f"ge_{size}k": f">= {size}000" for size in (20, 50, 100)}
+    sizes |= {f"lt_{size}k": f"< {size}000" for size in (20, 100)}
     expected = [
         (cohort, *evaluation(model_rows(data_dir, f"populacao_mensal {size} AND {RATE} <= 10")))
         for cohort, size in sizes.items()
@@ -130,7 +132,8 @@ def test_a_failed_gate_keeps_the_earlier_model(spark, odd_dir, lake, caplog):
         rate_model.score_with_artifact(panel, lake, "weekly")
     assert rate_model.train_and_gate(panel, lake, "weekly", [Limit("mae", 1.0)]).saved
     files = data_files(lake.artifact("weekly").uri)
-    assert not rate_model.train_and_gate(panel, lake, "weekly", [Limit("mae", 1.0), Limit("r2", 1.0, is_floor=True)]).saved
+    impossible = [Limit("mae", 1.0), Limit("r2", 1.0, is_floor=True)]
+    assert not rate_model.train_and_gate(panel, lake, "weekly", impossible).saved
     assert files and data_files(lake.artifact("weekly").uri) == files
     assert "failed its quality gate" in caplog.text
 

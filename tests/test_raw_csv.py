@@ -43,7 +43,8 @@ def test_columns_are_bound_by_header_name(spark):
 
 
 def test_an_unclosed_quote_does_not_swallow_the_next_record(spark):
-    assert parsed(spark, [b'A;B\n1;"open\n"2";"closed"\n']) == [(0, 1, 2, ["1", '"open', None]), (0, 2, 2, ["2", "closed", None])]
+    records = parsed(spark, [b'A;B\n1;"open\n"2";"closed"\n'])
+    assert records == [(0, 1, 2, ["1", '"open', None]), (0, 2, 2, ["2", "closed", None])]
 
 
 def test_very_long_fields_and_records(spark):
@@ -91,4 +92,5 @@ def test_decoding_agrees_with_python_on_any_bytes(spark):
     tricky = b"a\x80\x81\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xef\xf0\xf4\xff"
     files = [rng.choice([b"", codecs.BOM_UTF8]) + bytes(rng.choices(tricky, k=rng.randrange(9))) for _ in range(2000)]
     files += [bytes(range(256)), codecs.BOM_UTF8 * 2]
-    assert_rows(blocks_of(spark, files).select("file", block_text()), [(no, decode(f)[1]) for no, f in enumerate(files)])
+    texts = [(no, decode(file)[1]) for no, file in enumerate(files)]
+    assert_rows(blocks_of(spark, files).select("file", block_text()), texts)

@@ -120,7 +120,10 @@ def expected_outlook(spark, data_dir: str) -> tuple[list, list, list]:
             paths.append((*key, horizon, month, rates[-1], threshold, rates[-1] < threshold))
             trajectories.append((*key, month, "forecast", *paths[-1][-3:]))
         crosses = bool(rates) and rates[-1] < threshold
-        status = ("forecast_hit" if horizon else "already_below") if crosses else "no_hit_in_H" if rates else "no_history"
+        if crosses:
+            status = "forecast_hit" if horizon else "already_below"
+        else:
+            status = "no_hit_in_H" if rates else "no_history"
         gap = None if last_rate is None else max(threshold - last_rate, 0.0)
         missing = int(np.ceil((gap or 0) * (inhabitants or 0) / 1000))
         when = (horizon, month) if crosses else (None, None)

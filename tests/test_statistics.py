@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carepanel.columns import RATE, SPECIALTY
 from carepanel.operators.correlation import correlate_columns, correlate_indicators
 from carepanel.operators.distributions import density_curve, histograms
 from carepanel.operators.profiling import summarize_numbers
@@ -30,9 +31,10 @@ def test_quantiles_are_exact_however_far_they_must_be_narrowed(spark, sortable):
         "two values": np.repeat([1.0, 2.0], 50),
         "constant": np.full(40, 0.1),
         "single": np.array([-3.0]),
-        None: random.uniform(size=11),
+        "few": random.uniform(size=11),
     }
-    rows = [(key, value) for key, values in groups.items() for value in values] + [("single", None), ("none", None)]
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    rows += [("single", None), ("single", float("nan")), ("no value", None), (None, 1.0)]
     fractions = {"least": 0.0, "q1": 0.25, "median": 0.5, "most": 1.0}
     table = literal_frame(spark, rows, "key string, value double")
     expected = [(key, len(values), *np.quantile(values, list(fractions.values()))) for key, values in groups.items()]
@@ -101,7 +103,7 @@ def test_estimated_headcounts_are_within_five_percent(spark, data_dir):
 
 def test_estimated_quartiles_are_actual_rates_of_nearly_the_right_rank(spark, data_dir):
     rates = defaultdict(list)
-    known = "SELECT ds_atividade_profissional, profissionais_por_1000 AS r FROM rate_history WHERE r NOT NULL ORDER BY r"
+    known = f"SELECT {SPECIALTY}, {RATE} FROM rate_history WHERE {RATE} IS NOT NULL ORDER BY 2"
     for specialty, rate in sql_rows(known, data_dir):
         rates[specialty].append(rate)
     quartiles = approx_specialty_quartiles(spark, data_dir).collect()

@@ -7,7 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from carepanel.operators.profiling import describe_kinds
-from carepanel.session import CHECKPOINT_SETTING, checkpoint_root, literal_frame, materialize
+from carepanel.session import (
+    CHECKPOINT_SETTING,
+    checkpoint_root,
+    literal_frame,
+    materialize,
+    run_together,
+    scratch_scope,
+)
 from carepanel.sources.filesystem import Location
 from carepanel.sources.formats import infer_types, read_extract, write_extract
 from carepanel.sources.periods import describe_periods, latest_period, read_period, read_periods
@@ -94,6 +101,17 @@ def test_scratch_space_is_the_clusters_checkpoint_folder(spark):
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_gives_back_only_the_scratch_space_made_inside_it(spark):
+    def stored_file() -> Location:
+        return Location(spark, materialize(spark.range(3)).inputFiles()[0])
+
+    before = stored_file()
+    with scratch_scope():
+        inside = [stored_file(), *run_together(spark, [stored_file])]
+    after = stored_file()
+    assert [file.exists() for file in (before, *inside, after)] == [True, False, False, True]
+
+
 @pytest.fixture
 def mixed_layouts(tmp_path) -> str:
     folder = tmp_path / "209912.parquet" / "table"

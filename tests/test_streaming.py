@@ -2,6 +2,7 @@
 recorded as done, and is restarted. It must end with what the batch job gives."""
 
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -59,7 +60,8 @@ def test_archives(run_with_restart, lake, odd_dir):
 
 def test_services(spark, run_with_restart, lake, odd_dir):
     lookups = read_snapshots(spark, odd_dir)
-    run_with_restart(registry, "facility_services", lambda rows: registry.follow_services(rows, lookups, lake, QUERY_RUN_DATE))
+    follow = partial(registry.follow_services, lookups=lookups, lake=lake, run_date=QUERY_RUN_DATE)
+    run_with_restart(registry, "facility_services", follow)
     registry.add_services(lookups["facility_services"], lookups, lake, date(2030, 1, 1))
     assert_matches_sql(lake.silver_services.read(), SILVER_SERVICES_SQL, odd_dir)
 

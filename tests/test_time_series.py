@@ -80,7 +80,8 @@ def test_added_years_take_their_neighbours_attributes(spark):
 
 
 def test_geometric_months_are_weighted_by_days(spark):
-    months = by_month(monthly_geometric(yearly(spark, {2020: 1000, 2021: 2000}), ["key"], "value", "monthly"), "monthly")
+    anchors = yearly(spark, {2020: 1000, 2021: 2000})
+    months = by_month(monthly_geometric(anchors, ["key"], "value", "monthly"), "monthly")
     assert len(months) == 24
     assert [months[2020, 1], months[2020, 2], months[2020, 7], months[2021, 1], months[2021, 12]] == [
         1000,
@@ -108,7 +109,8 @@ def test_rolling_means_need_a_full_frame(spark):
 
 def test_later_rows_never_change_earlier_features(spark, odd_dir):
     panel, is_early = read_panel(spark, odd_dir), F.col("month_start") < date(2015, 1, 1)
-    assert_rows(derive_shortage_features(panel.where(is_early)), derive_shortage_features(panel).where(is_early).collect())
+    with_hindsight = derive_shortage_features(panel).where(is_early)
+    assert_rows(derive_shortage_features(panel.where(is_early)), with_hindsight.collect())
 
 
 def test_splits_in_time(spark):
