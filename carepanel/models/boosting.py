@@ -17,8 +17,8 @@ PROBABILITY = "probability"
 class Boosting:
     """Settings of the trees. Depth 6 allows 64 leaves.
 
-    Every tree costs several passes over the rows, so boosting ends before ``max_trees`` once a further tree lowers
-    the training loss by less than the share ``tolerance``.
+    Every level of every tree costs a pass over the rows. So a node is only split for at least ``min_gain``, and
+    boosting ends before ``max_trees`` once a further tree lowers the training loss by under the share ``tolerance``.
     """
 
     learning_rate: float = 0.05
@@ -28,6 +28,7 @@ class Boosting:
     row_share: float = 0.8
     max_trees: int = 3000
     tolerance: float = 0.01
+    min_gain: float = 1e-4
     bins: int = 255
     seed: int = 42
 
@@ -65,8 +66,9 @@ def boosted_probabilities(
         featureSubsetStrategy=str(settings.feature_share),
         subsamplingRate=settings.row_share,
         maxIter=settings.max_trees,
+        minInfoGain=settings.min_gain,
         maxBins=settings.bins,
         seed=settings.seed,
-    ).fit(examples)
+    ).fit(examples.checkpoint())
     scored = model.transform(rows.withColumn("features", vector))
     return scored.select(*rows.columns, vector_to_array(F.col(PROBABILITY))[1].alias(PROBABILITY))

@@ -153,7 +153,10 @@ def refresh(
 def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four jobs for the newest month of assignments, on a lake that holds population and all earlier months."""
     lake, snapshots = Lake.scratch(spark), read_snapshots(spark, data_dir)
-    *earlier, newest = choose_months(snapshots["assignments"])
+    months = choose_months(snapshots["assignments"])
+    if not months:
+        raise ValueError("There is no month to run the jobs for: assignments is empty")
+    *earlier, newest = months
     history = [
         partial(store_population, read_table(spark, data_dir, "population_wide"), lake),
         partial(store_professionals, snapshots, lake, earlier, QUERY_RUN_DATE),

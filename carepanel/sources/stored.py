@@ -1,8 +1,8 @@
 """Parquet tables that jobs replace whole, by partition or by month, so that running a job twice is harmless."""
 
+import dataclasses
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -20,14 +20,14 @@ Partition = tuple[str, ...]
 _FILES_PER_TASK = 24
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class StoredTable:
     """A Parquet folder. Without a declared ``schema`` it is read as its files describe it."""
 
     location: Location
     schema: str | None = None
     partition_by: tuple[str, ...] = ()
-    write_options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = dataclasses.field(default_factory=dict)
 
     def partitions(self) -> list[Partition]:
         """The stored partitions, ascending."""
@@ -49,28 +49,29 @@ class StoredTable:
         return self._scan([self._folder(partition) for partition in stored])
 
     def replace(self, rows: DataFrame, compression: str = "snappy", overwrite: bool = True) -> None:
-        """Make ``rows`` the whole table. With ``overwrite`` off, an existing table raises ``FileExistsError``."""
+        """Make ``rows`` the whole table. With ``overwrite`` off, an existing table raises ``FileExistsError``.
+
+        A partitioned table keeps its old rows until all new ones are written, so a failed job leaves it as it was.
+        """
         if not overwrite and self.location.exists():
             raise FileExistsError(f"A table is already stored at {self.location.uri}")
-        writer = self._writer(self._in_even_files(rows)).option("partitionOverwriteMode", "static")
-        writer.parquet(self.location.uri, mode="overwrite", compression=compression)
+        table = dataclasses.replace(self, write_options={**self.write_options, "compression": compression})
+        if self.partition_by:
+            table._swap_in(self._in_even_files(rows), set(self.partitions()))
+        else:
+            table._writer(rows).parquet(self.location.uri, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         self._writer(self._in_even_files(rows)).parquet(self.location.uri, mode="append")
 
     def put_partitions(self, rows: DataFrame) -> None:
-        """Store the partitions that ``rows`` has, without a shuffle. Each is moved into place once it is complete."""
+        """Store the partitions that ``rows`` has, without a shuffle. They are moved into place once all are written."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.location.uri, mode="overwrite")
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
         """Make ``rows`` the content of the given partitions, also of those for which it has no row."""
         wanted = set(partitions)
-        old_files = {partition: self._folder(partition).any_file() for partition in wanted & set(self.partitions())}
-        self.put_partitions(self._in_even_files(rows) if len(wanted) > _FILES_PER_TASK else rows)
-        still_old = {partition for partition, old_file in old_files.items() if old_file and old_file.exists()}
-        for partition in still_old | (wanted - set(self.partitions())):
-            nothing = self._declared(rows).drop(*self.partition_by).limit(0)
-            nothing.write.parquet(self._folder(partition).uri, mode="overwrite")
+        self._swap_in(self._in_even_files(rows) if len(wanted) > _FILES_PER_TASK else rows, wanted)
 
     def rewrite_partitions(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """Replace partitions with rows that derive from those very partitions.
@@ -105,6 +106,15 @@ class StoredTable:
         unchanged = stored.join(changes, same_keys(stored, changes, keys), "left_anti")
         self.rewrite_partitions(unchanged.unionByName(self._declared(changes.where(keep))), touched)
 
+    def _swap_in(self, rows: DataFrame, wanted: set[Partition]) -> None:
+        """Spark only replaces partitions that get rows. The others are known by their old files and then emptied."""
+        old_files = {partition: self._folder(partition).any_file() for partition in wanted & set(self.partitions())}
+        self.put_partitions(rows)
+        still_old = {partition for partition, old_file in old_files.items() if old_file and old_file.exists()}
+        for partition in still_old | (wanted - set(self.partitions())):
+            nothing = self._declared(rows).drop(*self.partition_by).limit(0)
+            nothing.write.parquet(self._folder(partition).uri, mode="overwrite")
+
     @property
     def _pending(self) -> Location:
         return Location(self.location.spark, f"{self.location.uri.rstrip('/')}.pending")
@@ -130,7 +140,7 @@ class StoredTable:
         return self._declared(rows).write.options(**self.write_options).partitionBy(*self.partition_by)
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class MonthlyTable(StoredTable):
     """A table with one folder per month: ``yyyymm=202401``, or ``yyyy=2024/mm=01`` if partitioned by both."""
 

@@ -1,5 +1,6 @@
 """Keeping bronze, the silver services and the doctor head counts current while registry data arrives."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carepanel.columns import ASSIGNMENT_KEY, DOCTORS, PERSON, PUBLIC_FLAG, SERVICE_KEY
+from carepanel.columns import ASSIGNMENT_KEY, DOCTORS, PERIOD, PERSON, PUBLIC_FLAG, SERVICE_KEY
 from carepanel.operators.conform import conform
 from carepanel.operators.dedup import smallest_per_key
 from carepanel.operators.joins import Lookup, join_lookups, same_keys
@@ -18,12 +19,14 @@ from carepanel.plans.silver import (
     QUERY_RUN_DATE,
     SERVICE_LOOKUPS,
     STATE_CODE,
-    build_professionals,
-    build_services,
+    match_assignments,
+    match_services,
+    professional_lookups,
+    service_lookups,
 )
-from carepanel.session import materialize
+from carepanel.session import materialize, run_together
 from carepanel.sources.lake import DOCTOR_ASSIGNMENTS, Lake
-from carepanel.sources.tables import Snapshots, choose_months, read_snapshots, snapshots_in_months
+from carepanel.sources.tables import Snapshots, choose_months, in_months, read_snapshots
 from carepanel.streaming.runner import read_arrivals, start_stream
 
 
@@ -32,37 +35,46 @@ def follow_archives(archives: DataFrame, lake: Lake, interval: str | None = None
     return start_stream(archives, partial(ingest_archives, lake=lake), lake.stream_checkpoint("archives"), interval)
 
 
-def add_services(
-    services: DataFrame, lookups: Snapshots, lake: Lake, run_date: date | None = None, state: int = STATE_CODE
-) -> None:
+def store_lookups(spark: SparkSession, lookups: list[Lookup]) -> list[Lookup]:
+    """Reduce the lookups to one row per key once, and store them by month for all micro-batches to read."""
+    tables = run_together(spark, [partial(materialize, lookup.table, [PERIOD]) for lookup in lookups])
+    return [replace(lookup, table=table) for lookup, table in zip(lookups, tables)]
+
+
+def _of_months(lookups: list[Lookup], months: list[str]) -> list[Lookup]:
+    return [replace(lookup, table=in_months(lookup.table, months)) for lookup in lookups]
+
+
+def add_services(services: DataFrame, lookups: list[Lookup], lake: Lake, run_date: date | None = None) -> None:
     """Append the keys among these raw service rows that silver lacks. Only their months are read."""
     months = choose_months(services)
-    matched = build_services(snapshots_in_months({**lookups, "facility_services": services}, months), run_date, state)
+    matched = match_services(services, _of_months(lookups, months), run_date)
     stored = lake.silver_services.read_stored(months)
     lake.silver_services.append(matched.join(stored, list(SERVICE_KEY), "left_anti"))
 
 
 def follow_services(
     services: DataFrame,
-    lookups: Snapshots,
+    snapshots: Snapshots,
     lake: Lake,
     run_date: date | None = None,
     state: int = STATE_CODE,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the silver services current from a stream of raw service rows; ``lookups`` must be complete."""
-    apply_batch = partial(add_services, lookups=lookups, lake=lake, run_date=run_date, state=state)
+    """Keep the silver services current from a stream of raw service rows. The other snapshots must be complete."""
+    lookups = store_lookups(lake.spark, service_lookups(snapshots, state))
+    apply_batch = partial(add_services, lookups=lookups, lake=lake, run_date=run_date)
     return start_stream(services, apply_batch, lake.stream_checkpoint("services"), interval)
 
 
-def update_headcounts(assignments: DataFrame, lookups: Snapshots, lake: Lake, state: int = STATE_CODE) -> None:
+def update_headcounts(assignments: DataFrame, lookups: list[Lookup], lake: Lake) -> None:
     """Recount the groups that these raw assignments touch, and upsert the counts; emptied groups are removed.
 
     A late row with a smaller flag displaces a public one, so a count can fall and no running total would do.
     Instead every flag seen for a doctor's assignment is kept in a ledger, which the counts are derived from.
     """
     months = choose_months(assignments)
-    matched = build_professionals(snapshots_in_months({**lookups, "assignments": assignments}, months), state=state)
+    matched = match_assignments(assignments, _of_months(lookups, months))
     arrived = materialize(conform(matched.where(is_doctor()), DOCTOR_ASSIGNMENTS))
     known = lake.doctor_assignments.read_stored(months)
     lake.doctor_assignments.append(
@@ -78,10 +90,11 @@ def update_headcounts(assignments: DataFrame, lookups: Snapshots, lake: Lake, st
 
 
 def follow_assignments(
-    assignments: DataFrame, lookups: Snapshots, lake: Lake, state: int = STATE_CODE, interval: str | None = None
+    assignments: DataFrame, snapshots: Snapshots, lake: Lake, state: int = STATE_CODE, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the live head counts current from a stream of raw assignments; ``lookups`` must be complete."""
-    apply_batch = partial(update_headcounts, lookups=lookups, lake=lake, state=state)
+    """Keep the live head counts current from a stream of raw assignments. The other snapshots must be complete."""
+    lookups = store_lookups(lake.spark, professional_lookups(snapshots, state))
+    apply_batch = partial(update_headcounts, lookups=lookups, lake=lake)
     return start_stream(assignments, apply_batch, lake.stream_checkpoint("headcounts"), interval)
 
 
@@ -94,14 +107,14 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver services once the stream of raw service rows has caught up."""
-    lake, lookups = Lake.scratch(spark), read_snapshots(spark, data_dir, SERVICE_LOOKUPS)
+    lake, snapshots = Lake.scratch(spark), read_snapshots(spark, data_dir, SERVICE_LOOKUPS)
     services = read_arrivals(spark, data_dir, "facility_services")
-    follow_services(services, lookups, lake, QUERY_RUN_DATE).awaitTermination()
+    follow_services(services, snapshots, lake, QUERY_RUN_DATE).awaitTermination()
     return lake.silver_services.read_partitions()
 
 
 def stream_doctor_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Public-system doctors per municipality, specialty and month once the stream of assignments has caught up."""
-    lake, lookups = Lake.scratch(spark), read_snapshots(spark, data_dir, PROFESSIONAL_LOOKUPS)
-    follow_assignments(read_arrivals(spark, data_dir, "assignments"), lookups, lake).awaitTermination()
+    lake, snapshots = Lake.scratch(spark), read_snapshots(spark, data_dir, PROFESSIONAL_LOOKUPS)
+    follow_assignments(read_arrivals(spark, data_dir, "assignments"), snapshots, lake).awaitTermination()
     return lake.live_headcounts.read_partitions()

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from carepanel.operators.profiling import describe_kinds
 from carepanel.session import (
@@ -45,6 +46,20 @@ def test_a_month_that_comes_out_empty_is_emptied(spark, table):
     assert table.months() == ["202401", "202402", "202403"]
 
 
+def test_a_whole_table_is_replaced_only_by_a_job_that_succeeds(spark, table):
+    rows = literal_frame(spark, [("b", 4, "202402")], SCHEMA)
+    before = table.read().collect()
+    with pytest.raises(Exception, match="failed on purpose"):
+        table.replace(rows.repartition(2).withColumn("key", F.raise_error("failed on purpose").cast("string")))
+    assert_rows(table.read(), before)
+    table.replace(rows)
+    assert_rows(table.read(), [("b", 4, "202402")])
+
+    empty = MonthlyTable(Location(spark, f"{table.location.uri}-empty"), SCHEMA)
+    empty.replace(rows.limit(0))
+    assert empty.read().isEmpty()
+
+
 def test_overwriting_can_be_refused(spark, table):
     rows = literal_frame(spark, [("b", 4, "202402"), ("b", 4, "202403")], SCHEMA)
     with pytest.raises(FileExistsError, match="202402"):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carepanel.plans.bronze import stored_members
 from carepanel.plans.gold_sql import DOCTOR_HEADCOUNTS_SQL
-from carepanel.plans.silver import QUERY_RUN_DATE
+from carepanel.plans.silver import QUERY_RUN_DATE, professional_lookups, service_lookups
 from carepanel.plans.silver_sql import SILVER_SERVICES_SQL
 from carepanel.sources.tables import read_snapshots
 from carepanel.streaming import alerts, registry
@@ -59,20 +59,20 @@ def test_archives(run_with_restart, lake, odd_dir):
 
 
 def test_services(spark, run_with_restart, lake, odd_dir):
-    lookups = read_snapshots(spark, odd_dir)
-    follow = partial(registry.follow_services, lookups=lookups, lake=lake, run_date=QUERY_RUN_DATE)
+    snapshots = read_snapshots(spark, odd_dir)
+    follow = partial(registry.follow_services, snapshots=snapshots, lake=lake, run_date=QUERY_RUN_DATE)
     run_with_restart(registry, "facility_services", follow)
-    registry.add_services(lookups["facility_services"], lookups, lake, date(2030, 1, 1))
+    registry.add_services(snapshots["facility_services"], service_lookups(snapshots), lake, date(2030, 1, 1))
     assert_matches_sql(lake.silver_services.read(), SILVER_SERVICES_SQL, odd_dir)
 
 
 def test_headcounts(spark, run_with_restart, lake, odd_dir):
-    lookups = read_snapshots(spark, odd_dir)
-    run_with_restart(registry, "assignments", lambda stream: registry.follow_assignments(stream, lookups, lake))
+    snapshots = read_snapshots(spark, odd_dir)
+    run_with_restart(registry, "assignments", lambda stream: registry.follow_assignments(stream, snapshots, lake))
     assert_matches_sql(lake.live_headcounts.read(), DOCTOR_HEADCOUNTS_SQL, odd_dir)
 
-    late = lookups["assignments"].where("yyyymm = '202311'").withColumn("tp_sus_nao_sus", F.lit("N"))
-    registry.update_headcounts(late, lookups, lake)
+    late = snapshots["assignments"].where("yyyymm = '202311'").withColumn("tp_sus_nao_sus", F.lit("N"))
+    registry.update_headcounts(late, professional_lookups(snapshots), lake)
     assert_matches_sql(lake.live_headcounts.read(), f"FROM ({DOCTOR_HEADCOUNTS_SQL}) WHERE mm <> '11'", odd_dir)
 
 
