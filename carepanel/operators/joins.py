@@ -1,6 +1,7 @@
 """Joining a large table to lookups when a single key may hold a third of its rows."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ _HEAVIEST_KEYS = 4096
 _PROBES_PER_TASK = 200
 _SALT = "_salt"
 
+# The hashes of a lookup's hot keys, by the number of shards that their facts are dealt over.
+_HotKeys = dict[int, list[int]]
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -48,12 +52,6 @@ class Lookup:
         return self.table.toDF(*(names.get(column, column) for column in self.table.columns)) if names else self.table
 
 
-@dataclass(frozen=True)
-class _HotKeys:
-    hashes: list[int]
-    shards: int
-
-
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
     """A join condition under which null keys match each other."""
     return [left[key].eqNullSafe(right[key]) for key in keys]
@@ -106,15 +104,18 @@ def _find_hot_keys(facts: DataFrame, key_sets: Mapping[int, Sequence[str]], rows
         .limit(_HEAVIEST_KEYS * len(key_sets))
     )
     useful_shards = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {
-        number: _HotKeys(hashes, min(math.ceil(probes / probes_per_task), useful_shards))
-        for number, hashes, probes in heaviest.groupBy("lookup").agg(F.collect_list("hash"), F.max("count")).collect()
-    }
+    hot = defaultdict(lambda: defaultdict(list))
+    for number, key_hash, probes in heaviest.collect():
+        # Powers of four keep the size classes, and with them the tests per row, few.
+        shards = 4 ** math.ceil(math.log(probes / probes_per_task, 4))
+        hot[number][min(shards, useful_shards)].append(key_hash)
+    return hot
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, lookup: Lookup, hot: _HotKeys) -> DataFrame:
     """The salt is a hash of the row, so a retried task deals its rows exactly as the lost one did."""
-    shards = F.when(_key_hash(lookup.keys).isin(hot.hashes), hot.shards).otherwise(1)
+    key_hash = _key_hash(lookup.keys)
+    shards = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
     dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(*facts.columns), shards).cast("int"))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shards - 1)))
     return dealt.join(copied, [*lookup.keys, _SALT], lookup.how).drop(_SALT)

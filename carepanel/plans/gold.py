@@ -175,10 +175,12 @@ def estimate_doctors(snapshots: Snapshots) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64(PERSON), _SKETCH_BITS).alias("sketch"))
     )
     spans = F.array(F.col(PERIOD), F.substring(PERIOD, 1, 4), F.lit("all"))
+    # Merged with itself, a sketch forgets the order it was filled in, which would otherwise sway its estimate.
+    merged = F.hll_union(F.hll_union_agg("sketch"), F.hll_union_agg("sketch"))
     return (
         monthly.withColumn("period", F.explode(spans))
         .groupBy(SPECIALTY, "period")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_doctors"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(merged).alias("approx_doctors"))
     )
 
 

@@ -11,7 +11,7 @@ from carepanel.operators.distributions import density_curve, histograms
 from carepanel.operators.profiling import summarize_numbers
 from carepanel.operators.quantiles import exact_quantiles
 from carepanel.operators.ranking import running_totals
-from carepanel.plans.gold import approx_doctor_headcounts
+from carepanel.plans.gold import approx_doctor_headcounts, estimate_doctors
 from carepanel.plans.gold_sql import EXACT_DOCTOR_HEADCOUNTS_SQL
 from carepanel.plans.profiles import approx_specialty_quartiles
 from carepanel.session import literal_frame
@@ -101,6 +101,21 @@ def test_estimated_headcounts_are_within_five_percent(spark, data_dir):
         assert estimated[key] == (n_rows, pytest.approx(doctors, rel=0.05, abs=2))
 
 
+def test_large_estimates_ignore_repeats_and_row_order(spark):
+    title = [("1", "MEDICO X", "202401")]
+    occupations = literal_frame(spark, title, "co_cbo string, ds_atividade_profissional string, yyyymm string")
+
+    def estimates(persons):
+        fixed = {"co_unidade": "1", "co_cbo": "1", "tp_sus_nao_sus": "S", "yyyymm": "202401"}
+        assignments = persons.toDF("co_profissional_sus").withColumns({name: F.lit(v) for name, v in fixed.items()})
+        rows = estimate_doctors({"assignments": assignments, "occupations": occupations}).collect()
+        return {row.approx_doctors for row in rows}
+
+    once = spark.range(50_000, numPartitions=1)
+    (estimate,) = estimates(once) | estimates(spark.range(49_999, -1, -1).union(once))
+    assert estimate == pytest.approx(50_000, rel=0.05)
+
+
 def test_estimated_quartiles_are_actual_rates_of_nearly_the_right_rank(spark, data_dir):
     rates = defaultdict(list)
     known = f"SELECT {SPECIALTY}, {RATE} FROM rate_history WHERE {RATE} IS NOT NULL ORDER BY 2"
