@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepanel.models import PREDICTION
-from carepanel.models.batches import sum_over_batches
+from carepanel.models.batches import steady_mean, sum_over_batches
 from carepanel.operators.joins import Lookup, join_lookups
 from carepanel.operators.ranking import top_k_per_group
 from carepanel.session import literal_frame, materialize
@@ -146,44 +148,43 @@ def _with_places(cells: DataFrame, dense_levels: Sequence[tuple[str, str]], firs
 
 
 def _scatter(cells: DataFrame, absorbed: str, n_features: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two sums of outer products over the columns [features, dense levels, target, 1].
+    """Two matrices over the columns [features, dense levels, target, 1].
 
-    The first is over all rows' deviations from their absorbed level's mean, the second over those means, each
-    level counting once. A level has at most one cell per combination of dense levels, however many rows it has.
+    *Within* is the covariance of the rows around their absorbed level's mean, *between* the sum of those means'
+    outer products. A level has at most one cell per combination of dense levels, however many rows it has.
     """
     size = width + 2
-    numeric = np.r_[:n_features, width]
-    upper = np.triu_indices(len(numeric))
-
-    def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        within, between = sums = np.zeros((2, size, size))
-        flat = batch["cells"].flatten()
-        counts = flat.field("n").to_numpy().astype(float)
-        means, spreads, places = (
-            flat.field(name).flatten().to_numpy().reshape(len(flat), -1) for name in ("means", "spread", "places")
-        )
-        inside_cells = np.zeros((len(numeric), len(numeric)))
-        inside_cells[upper] = inside_cells.T[upper] = counts @ spreads
-        within[np.ix_(numeric, numeric)] = inside_cells
-
-        ends = np.cumsum(batch["cells"].value_lengths())
-        for level in map(slice, np.r_[0, ends[:-1]], ends):
-            weights, used = counts[level], np.unique(places[level])
-            indicators = (places[level][:, :, None] == used).any(axis=1)
-            design = np.column_stack([means[level], indicators, np.ones(len(weights))])
-            centre = design[0] + weights @ (design - design[0]) / weights.sum()
-            columns = np.ix_(*[np.r_[numeric, used, size - 1]] * 2)
-            within[columns] += (design - centre).T * weights @ (design - centre)
-            between[columns] += np.outer(centre, centre)
-        # The constant has no deviations, so its place is free to carry the number of rows.
-        within[-1, -1] = counts.sum()
-        return sums
-
     levels = cells.groupBy(absorbed).agg(F.collect_list(F.struct("n", "means", "spread", "places")).alias("cells"))
+    summarize = partial(_scatter_of_batch, n_features=n_features, size=size)
     within, between = sum_over_batches(levels.select("cells"), summarize, (2, size, size))
     return within / within[-1, -1], between
 
 
+def _scatter_of_batch(levels: pa.RecordBatch, n_features: int, size: int) -> np.ndarray:
+    cells = levels["cells"].flatten()
+    counts = cells.field("n").to_numpy().astype(float)
+    means, spreads, places = (
+        cells.field(name).flatten().to_numpy().reshape(len(cells), -1) for name in ("means", "spread", "places")
+    )
+    numeric, constant = np.r_[:n_features, size - 2], size - 1
+    within, between = np.zeros((size, size)), np.zeros((size, size))
+
+    # Inside a cell only the numeric columns vary. The constant never does, so its place carries the row count.
+    first, second = (numeric[side] for side in np.triu_indices(len(numeric)))
+    within[first, second] = within[second, first] = counts @ spreads
+    within[constant, constant] = counts.sum()
+
+    for start, end in pairwise([0, *np.cumsum(levels["cells"].value_lengths())]):
+        weights, used = counts[start:end], np.unique(places[start:end])
+        indicators = (places[start:end, :, None] == used).any(axis=1)
+        design = np.column_stack([means[start:end], indicators, np.ones(end - start)])
+        centre = steady_mean(design, weights)
+        columns = np.r_[numeric, used, constant]
+        within[np.ix_(columns, columns)] += (design - centre).T * weights @ (design - centre)
+        between[np.ix_(columns, columns)] += np.outer(centre, centre)
+    return np.stack([within, between])
+
+
 def _minimum_norm_fit(within: np.ndarray, between: np.ndarray) -> tuple[float, np.ndarray]:
     """The intercept and the coefficients of the features and dense levels, from :func:`_scatter`."""
     n_levels = between[-1, -1]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from carepanel.models.batches import steady_mean
 from carepanel.session import parse_schema
 
 MODEL = "model"
@@ -47,7 +48,7 @@ def minimum_norm_solution(design: np.ndarray, target: np.ndarray, sizes: np.ndar
 
 
 def _summarize(rows: np.ndarray) -> dict:
-    mean = rows[0] + (rows - rows[0]).mean(axis=0)
+    mean = steady_mean(rows)
     return {"n": len(rows), "mean": mean, "triangle": np.linalg.qr(rows - mean, mode="r").ravel()}
 
 
@@ -58,7 +59,7 @@ def _solve(chunks: list[dict]) -> dict:
     means = np.column_stack([np.eye(len(levels))[level_of], [chunk["mean"] for chunk in chunks]])
     triangles = np.concatenate([chunk["triangle"] for chunk in chunks]).reshape(-1, means.shape[1] - len(levels))
 
-    centre = means[0] + counts @ (means - means[0]) / counts.sum()
+    centre = steady_mean(means, counts)
     inside = np.column_stack([np.zeros((len(triangles), len(levels))), triangles])
     centred = np.vstack([inside, np.sqrt(counts)[:, None] * (means - centre)])
     sizes = np.sqrt((centred**2).sum(axis=0) + counts.sum() * centre**2)

@@ -11,7 +11,12 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 
+from carepanel.columns import PANEL_KEY, RATE
+from carepanel.plans.features import RATE_FACTORS, RATE_FEATURES
+from carepanel.plans.features_sql import PANEL_BUCKETS_SQL
+from carepanel.plans.panel_sql import ORDINARY_CITIES_SQL
 from carepanel.sources.tables import SNAPSHOTS
+from tests.support import sql_frame
 
 MISSING = {"", "NA", "N/A", "NULL", "null", "NaN", "nan"}
 
@@ -65,8 +70,22 @@ def accepted_rows(data_dir: str, table: str) -> list[tuple]:
     return rows
 
 
+def model_rows(data_dir: str, condition: str, past_only: bool = False) -> pd.DataFrame:
+    """The complete feature rows of the ordinary cities that meet ``condition``, derived in pandas."""
+    key = ", ".join(PANEL_KEY)
+    banded = f"FROM ({ORDINARY_CITIES_SQL}) JOIN (SELECT {key}, pop_bucket FROM ({PANEL_BUCKETS_SQL})) USING ({key})"
+    rows = sql_frame(f"{banded} WHERE {condition} ORDER BY month_start", data_dir)
+    rates = rows.groupby(list(PANEL_KEY[:2]))[RATE]
+    rolling3 = sum(rates.shift(back + past_only) for back in range(3)) / 3
+    rows = rows.assign(time_index=rates.cumcount() + 1, lag1=rates.shift(), rolling3=rolling3)
+    return rows.dropna(subset=[*RATE_FACTORS, *RATE_FEATURES])
+
+
 def least_squares(train: pd.DataFrame, target: str, features, factors):
-    """A predictor from the minimum-norm fit on one-hot columns, as the limit of ridge fits in exact arithmetic."""
+    """A predictor from the minimum-norm fit on one-hot columns.
+
+    Narrow designs are solved in exact fractions, as a ridge fit with a vanishing penalty; wide ones by NumPy.
+    """
     levels = [(factor, level) for factor in factors for level in train[factor].unique()]
 
     def design(rows: pd.DataFrame) -> np.ndarray:

@@ -15,6 +15,9 @@ from carepanel.sources.tables import INPUT_SCHEMAS
 
 TABLES = (*INPUT_SCHEMAS, "population_wide")
 
+# How closely two ways of fitting the same model must agree.
+CLOSE = {"rel": 1e-6, "tolerance": 1e-8}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "DOUBLE[]": "array<double>"}
 
 

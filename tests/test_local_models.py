@@ -11,9 +11,8 @@ from carepanel.plans import local_models
 from carepanel.plans.features import RATE_FACTORS, RATE_FEATURES
 from carepanel.plans.features_sql import CITY_ROW_SPLIT_SQL, RATE_MODEL_FEATURES_SQL
 from carepanel.plans.panel import read_panel
-from tests.brute_force import fit_errors, least_squares, tree_prediction
-from tests.support import assert_rows, sql_frame
-from tests.test_rate_model import CLOSE, model_rows
+from tests.brute_force import fit_errors, least_squares, model_rows, tree_prediction
+from tests.support import CLOSE, assert_rows, sql_frame
 
 
 def fitted_series(data_dir: str):
@@ -106,7 +105,11 @@ def test_city_models(spark, data_dir):
         expected = least_squares(train, RATE, RATE_FEATURES, ["pop_bucket"])(test)
         np.testing.assert_allclose(test.linear_rate, expected, rtol=1e-6, atol=1e-8, err_msg=city)
         assert test.forest_rate.between(train[RATE].min(), train[RATE].max()).all()
-    assert fit_errors(predicted[RATE], predicted.forest_rate)[2] > 0.95
+
+    # Trees cannot leave their training range, so the best conceivable forest predicts the true rate cut to that range.
+    limits = rows[rows.split == "train"].groupby(CITY)[RATE].agg(["min", "max"]).loc[predicted[CITY]].to_numpy().T
+    best_r2 = fit_errors(predicted[RATE], predicted[RATE].clip(*limits))[2]
+    assert fit_errors(predicted[RATE], predicted.forest_rate)[2] > best_r2 - 0.02
 
 
 def test_a_citys_forest_depends_on_nothing_but_its_rows(spark, odd_dir):

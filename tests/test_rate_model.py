@@ -7,28 +7,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from carepanel.columns import PANEL_KEY, RATE
+from carepanel.models import fixed_effects
 from carepanel.models.fixed_effects import FixedEffectsRegression
 from carepanel.models.metrics import Limit
 from carepanel.plans import rate_model
 from carepanel.plans.features import RATE_FACTORS, RATE_FEATURES
-from carepanel.plans.features_sql import PANEL_BUCKETS_SQL, RATE_MODEL_FEATURES_SQL
+from carepanel.plans.features_sql import RATE_MODEL_FEATURES_SQL
 from carepanel.plans.panel import read_panel
-from carepanel.plans.panel_sql import ORDINARY_CITIES_SQL
-from tests.brute_force import fit_errors, least_squares
-from tests.support import assert_rows, data_files, sql_frame
-
-CLOSE = {"rel": 1e-6, "tolerance": 1e-8}
-
-
-def model_rows(data_dir: str, condition: str, past_only: bool = False) -> pd.DataFrame:
-    """The complete feature rows of the ordinary cities that meet ``condition``, derived in pandas."""
-    key = ", ".join(PANEL_KEY)
-    banded = f"FROM ({ORDINARY_CITIES_SQL}) JOIN (SELECT {key}, pop_bucket FROM ({PANEL_BUCKETS_SQL})) USING ({key})"
-    rows = sql_frame(f"{banded} WHERE {condition} ORDER BY month_start", data_dir)
-    rates = rows.groupby(list(PANEL_KEY[:2]))[RATE]
-    rolling3 = sum(rates.shift(back + past_only) for back in range(3)) / 3
-    rows = rows.assign(time_index=rates.cumcount() + 1, lag1=rates.shift(), rolling3=rolling3)
-    return rows.dropna(subset=[*RATE_FACTORS, *RATE_FEATURES])
+from tests.brute_force import fit_errors, least_squares, model_rows
+from tests.support import CLOSE, assert_rows, data_files, sql_frame
 
 
 def held_out(rows: pd.DataFrame, factors=RATE_FACTORS) -> pd.DataFrame:
@@ -84,6 +71,17 @@ def test_rank_deficient_fits_have_the_smallest_norm(spark, kind, factors):
     assert (scored.unseen_category == (scored[factors] == "new").any(axis=1)).all()
 
 
+def test_only_the_largest_factor_may_outgrow_the_dense_system(spark, monkeypatch):
+    rows, regression = random_design("plain"), FixedEffectsRegression("y", ["x"], ["work", "city"])
+    table = spark.createDataFrame(rows)
+    monkeypatch.setattr(fixed_effects, "DENSE_LEVELS", 3)
+    scored = regression.fit(table).transform(table).toPandas()
+    np.testing.assert_allclose(scored.predicted_rate, least_squares(rows, "y", ["x"], ["work", "city"])(scored))
+    monkeypatch.setattr(fixed_effects, "DENSE_LEVELS", 2)
+    with pytest.raises(ValueError, match="more than 2 levels"):
+        regression.fit(table)
+
+
 def test_gate_report(spark, data_dir):
     _, n_train, n_test, mae, rmse, r2 = evaluation(sql_frame(RATE_MODEL_FEATURES_SQL, data_dir))
     lines = [("MAE", mae, 0.008, mae <= 0.008), ("RMSE", rmse, 0.01, rmse <= 0.01), ("R2", r2, 0.25, r2 >= 0.25)]
@@ -143,7 +141,7 @@ def test_without_training_rows_there_are_no_metrics(spark, odd_dir, lake):
     report = rate_model.train_and_gate(panel, lake).report.collect()
     assert {(row.metric_value, row.passed, row.saved, row.n_train) for row in report} == {(None, False, False, 0)}
     assert report[0].n_test > 0
-    assert_rows(rate_model.evaluate_cohorts(panel, {"none": (10**9, None)}), [("none", None, 0, 0, None, None, None)])
+    assert_rows(rate_model.evaluate_cohorts(panel, {"none": (10**9, 10**10)}), [("none", None, 0, 0, None, None, None)])
 
 
 def test_any_spark_ml_pipeline_can_go_through_the_gate(spark, odd_dir, lake):
