@@ -1,7 +1,9 @@
 """The command line: ``python -m carepanel COMMAND``, or ``spark-submit carepanel/__main__.py COMMAND``."""
 
 import argparse
+import inspect
 import logging
+import pkgutil
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,12 +16,15 @@ from carepanel.plans.panel import dated
 from carepanel.plans.population import store_population
 from carepanel.plans.rate_model import DEFAULT_ARTIFACT
 from carepanel.plans.shortage import build_outlook, report_outlook
-from carepanel.plans.silver import STATE_CODE
+from carepanel.plans.silver import PROFESSIONAL_LOOKUPS, SERVICE_LOOKUPS, STATE_CODE
 from carepanel.session import build_session
 from carepanel.sources.archives import read_landing_folder
-from carepanel.sources.formats import read_extract
+from carepanel.sources.formats import read_extract, write_extract
 from carepanel.sources.lake import Lake
 from carepanel.sources.tables import read_snapshots, read_table
+from carepanel.streaming.alerts import follow_rates
+from carepanel.streaming.registry import follow_archives, follow_assignments, follow_services
+from carepanel.streaming.runner import read_arrivals
 
 
 def _settings(args: argparse.Namespace) -> jobs.RunSettings:
@@ -82,6 +87,36 @@ def _shortages(lake: Lake, args: argparse.Namespace) -> None:
     report.read().groupBy("status").count().orderBy("status").show()
 
 
+def _follow(lake: Lake, args: argparse.Namespace) -> None:
+    """Keep the lake current from the files that arrive in an input table, resuming where the last run stopped."""
+    spark = lake.spark
+    arrivals = read_arrivals(spark, args.data, args.table)
+    if args.table == "landed_archives":
+        stream = follow_archives(arrivals, lake, args.interval)
+    elif args.table == "rate_history":
+        stream = follow_rates(arrivals, lake, interval=args.interval)
+    elif args.table == "facility_services":
+        snapshots = read_snapshots(spark, args.data, SERVICE_LOOKUPS)
+        stream = follow_services(arrivals, snapshots, lake, state=args.state, interval=args.interval)
+    else:
+        snapshots = read_snapshots(spark, args.data, PROFESSIONAL_LOOKUPS)
+        stream = follow_assignments(arrivals, snapshots, lake, args.state, args.interval)
+    stream.awaitTermination()
+
+
+def _query(lake: Lake, args: argparse.Namespace) -> None:
+    """Run a query on a folder of input tables and export its result."""
+    try:
+        query = pkgutil.resolve_name(f"carepanel.plans.{args.name}")
+    except (ImportError, AttributeError):
+        query = None
+    if not inspect.isfunction(query) or "data_dir" not in inspect.signature(query).parameters:
+        raise ValueError(f"Unknown query {args.name!r}: name it as MODULE.QUERY, such as shortage.top_deficits")
+    destination = lake.export(f"{query.__name__}.{args.format}").uri
+    write_extract(query(lake.spark, args.data), destination)
+    print("Exported:", destination)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="carepanel", description="Keep a lake of health-registry tables current.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -92,8 +127,8 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--lake", required=True, help="root URI of the lake")
         return sub
 
-    population, ingest, refresh, backfill, correct, run, publish, shortages = map(
-        command, (_population, _ingest, _refresh, _backfill, _correct, _run, _publish, _shortages)
+    population, ingest, refresh, backfill, correct, run, publish, shortages, follow, query = map(
+        command, (_population, _ingest, _refresh, _backfill, _correct, _run, _publish, _shortages, _follow, _query)
     )
     population.add_argument("estimates", help="Parquet, CSV or JSON with one column per year")
     population.add_argument("--compression", default="snappy", help="Parquet codec")
@@ -101,19 +136,24 @@ def build_parser() -> argparse.ArgumentParser:
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--landing", help="folder of downloaded ZIP files")
         source.add_argument("--data", help="folder that holds landed_archives.parquet")
-    for sub in (backfill, correct, run):
-        sub.add_argument("--data", required=True, help="folder of snapshot tables")
+    for sub in (backfill, correct, run, follow, query):
+        sub.add_argument("--data", required=True, help="folder of input tables")
     for sub in (ingest, refresh, backfill, correct, run, publish):
         sub.add_argument("--month", required=sub in (correct, run), metavar="YYYYMM")
     for sub in (refresh, backfill, correct, run):
         sub.add_argument("--run-date", type=date.fromisoformat, help="stamped on new rows (default: today)")
-        sub.add_argument("--state", type=int, default=STATE_CODE, help="code of the state that silver covers")
         sub.add_argument("--artifact", default=DEFAULT_ARTIFACT, help="name to save the model under")
+    for sub in (refresh, backfill, correct, run, follow):
+        sub.add_argument("--state", type=int, default=STATE_CODE, help="code of the state that silver covers")
     refresh.add_argument("--months-back", type=int, default=3, help="how many of the newest landed months to take")
     backfill.add_argument("--last", type=int, help="how many of the newest months to take (default: all)")
     run.add_argument("job", choices=[*jobs.JOBS, "all"])
     publish.add_argument("--overwrite", action=argparse.BooleanOptionalAction, default=True)
     shortages.add_argument("--panel", help="Parquet export of a rate panel")
+    follow.add_argument("table", choices=["landed_archives", "facility_services", "assignments", "rate_history"])
+    follow.add_argument("--interval", help="keep running with a batch this often, such as '5 minutes'")
+    query.add_argument("name", metavar="MODULE.QUERY", help="such as shortage.top_deficits")
+    query.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
     return parser
 
 

@@ -20,6 +20,8 @@ from carepanel.session import materialize, tasks_for_heavy_work
 
 # Trees are grown side by side, as many at a time as keep the arrays within the processor's cache.
 _ROWS_AT_A_TIME = 25_000
+# Half a megabyte of stored rows keeps a core busy for several seconds.
+_TASK_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ def forest_predictions(
         return table.select(carried)[n_train:].append_column(prediction, pa.array(means))
 
     tasks = _deal_into_tasks(rows.withColumn("_trains", is_training), keys, features, forest.rows_per_task)
-    tasks = tasks.repartition(tasks_for_heavy_work(rows), *keys, "_task")
+    tasks = tasks.repartition(tasks_for_heavy_work(rows, _TASK_BYTES), *keys, "_task")
     return tasks.groupBy(*keys, "_task").applyInArrow(predict, output)
 
 

@@ -1,7 +1,7 @@
 """Exact and approximate quantiles per group.
 
 Spark's exact ``percentile`` gathers all distinct values of a group in one task. Here the wanted ranks are closed in on
-instead: each pass counts the values in a few thousand cells of the ranges that still hold a wanted rank, and keeps only
+instead: each pass counts the values in thousands of cells of the ranges that still hold a wanted rank, and keeps only
 the cells that do. Just the few values left at the end are sorted. A trillion values take two or three passes.
 """
 
@@ -17,7 +17,7 @@ from carepanel.operators.joins import Lookup, join_lookups
 from carepanel.session import materialize
 
 SORTABLE_VALUES = 200_000
-_CELLS = 4096
+_CELLS = 32_768
 
 
 def exact_quantiles(
@@ -34,9 +34,10 @@ def exact_quantiles(
     whole = values.groupBy(*keys).agg(*_extent())
     ranges = materialize(whole.withColumns({"n_values": F.col("inside"), "below": F.lit(0).cast("bigint")}))
 
-    low, high = F.col("low"), F.col("high")
+    number, low, high = F.col("value"), F.col("low"), F.col("high")
+    # A range's greatest value gets a cell of its own, so every pass shrinks it whatever rounding does.
+    cell = F.when(number < high, F.floor((number - low) / (high - low) * _CELLS))
     while not ranges.where((F.col("inside") > sortable) & (low < high)).isEmpty():
-        cell = F.floor(F.try_divide(F.col("value") - low, high - low) * _CELLS)
         ranges = materialize(_narrowed(values, ranges, keys, cell, fractions.values()))
 
     found = _narrowed(values, ranges, keys, F.col("value"), fractions.values())
@@ -59,11 +60,13 @@ def _narrowed(
     values: DataFrame, ranges: DataFrame, keys: Sequence[str], cell: Column, fractions: Iterable[float]
 ) -> DataFrame:
     """The cells of ``ranges`` that hold a wanted rank, each with the number of its group's values ``below`` it."""
-    inside = join_lookups(values, Lookup(ranges, keys)).where(F.col("value").between(F.col("low"), F.col("high")))
+    low, high = F.col("low"), F.col("high")
+    inside = join_lookups(values, Lookup(ranges.where(low < high), keys)).where(F.col("value").between(low, high))
     cells = inside.groupBy(*keys, "n_values", "below", cell.alias("cell")).agg(*_extent()).drop("cell")
     so_far = F.sum("inside").over(Window.partitionBy(*keys, "below").orderBy("low"))
     wanted = [_holds(whole(_position(fraction))) for fraction in fractions for whole in (F.floor, F.ceil)]
-    return cells.withColumn("below", F.col("below") + so_far - F.col("inside")).where(reduce(or_, wanted))
+    kept = cells.withColumn("below", F.col("below") + so_far - F.col("inside")).where(reduce(or_, wanted))
+    return kept.unionByName(ranges.where(low == high))
 
 
 def _interpolated(fraction: float) -> Column:

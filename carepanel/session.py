@@ -18,7 +18,7 @@ from carepanel.sources.filesystem import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_HEAVY_TASK_BYTES = 2 << 20
+# A size estimate can be far too high, so it never asks for more than this many waves of tasks.
 _MOST_WAVES = 8
 
 _SETTINGS = {
@@ -89,12 +89,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def tasks_for_heavy_work(rows: DataFrame) -> int:
+def tasks_for_heavy_work(rows: DataFrame, task_bytes: int = 2 << 20) -> int:
     """How many partitions suit work that is slow for the bytes it reads, which Spark would merge for being small."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     most = _MOST_WAVES * max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return min(max(estimated_bytes(rows) // _HEAVY_TASK_BYTES, cores), most)
+    return min(max(estimated_bytes(rows) // task_bytes, cores), most)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -10,6 +10,7 @@ Each may be a file or a folder of files, at any depth. Everything else is ignore
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,16 +51,15 @@ def latest_period(spark: SparkSession, path: str) -> str | None:
 
 
 def _scan(spark: SparkSession, stored: list[StoredPeriod], schema: str | None) -> DataFrame:
-    uris = [month.uri for month in stored]
-    files = spark.read.load(uris, "parquet", schema, recursiveFileLookup=True, mergeSchema=True)
-    if stored[0].period == stored[-1].period:
-        return files.withColumn(PERIOD, F.lit(stored[0].period))
-    last_period_name = rf".*/(?=(?:{_FLAT}|{_PARTITION})(?:/|$))[a-z_=]*([0-9]{{6}})"
-    return files.withColumn(PERIOD, F.regexp_extract("_metadata.file_path", last_period_name, 1))
+    """Each month's period is a constant, so it costs nothing per row and a later filter on it skips whole months."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    reader = reader.schema(schema or reader.parquet(*(month.uri for month in stored), mergeSchema=True).schema)
+    months = (reader.parquet(month.uri).withColumn(PERIOD, F.lit(month.period)) for month in stored)
+    return reduce(DataFrame.union, months)
 
 
 def read_periods(spark: SparkSession, path: str, months: Months = None, schema: str | None = None) -> DataFrame:
-    """Some or all months in one scan, with columns aligned by name and ``yyyymm`` taken from the path.
+    """Some or all months as one table, with columns aligned by name and ``yyyymm`` taken from the path.
 
     The columns are those of ``schema``, or else of all files together; a month that lacks one has nulls there.
     Raises ``FileNotFoundError`` if the table has no period, or lacks one that is named.

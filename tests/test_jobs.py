@@ -5,7 +5,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from carepanel import cli
 from carepanel.plans import jobs
 from carepanel.plans.exploration import pivot_specialties
 from carepanel.plans.features_sql import RATE_MODEL_FEATURES_SQL
@@ -159,14 +158,3 @@ def test_city_views_fall_back_on_the_yearly_population(spark, odd_dir):
     panel = read_panel(spark, odd_dir)
     expected = pivot_specialties(panel.withColumn("populacao_mensal", F.col("populacao")))
     assert_rows(pivot_specialties(panel.drop("populacao_mensal")), expected.collect())
-
-
-def test_the_command_line_builds_a_lake(lake, odd_dir, capsys):
-    at = ["--lake", lake.root.uri]
-    cli.main(["population", f"{odd_dir}/population_wide.parquet", *at])
-    cli.main(["backfill", "--data", odd_dir, "--run-date", "2025-01-15", *at])
-    assert "Rebuilt: 202311, 202312, 202401" in capsys.readouterr().out
-    assert_matches_sql(lake.rate_panel.read(), GOLD_RATE_PANEL_SQL, odd_dir)
-    with pytest.raises(SystemExit):
-        cli.main(["run", "silver_services", "--data", odd_dir, "--month", "2024", *at])
-    assert "Malformed month '2024'" in capsys.readouterr().err

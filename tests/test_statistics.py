@@ -29,6 +29,7 @@ def test_quantiles_are_exact_however_far_they_must_be_narrowed(spark, sortable):
         "skewed": np.append(random.lognormal(size=3000), 1e9),
         "a third tied": np.append(random.normal(size=2000), np.zeros(1000)),
         "two values": np.repeat([1.0, 2.0], 50),
+        "extreme": np.array([-1e308, 0.0, 0.0, 0.0, 5e-324, 5e-324, 1.0, 1.0, 1e308]),
         "constant": np.full(40, 0.1),
         "single": np.array([-3.0]),
         "few": random.uniform(size=11),

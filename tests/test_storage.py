@@ -162,6 +162,7 @@ def test_reading_one_period_opens_no_other(spark, mixed_layouts, table):
     assert [Path(file).parent.name for file in read_period(spark, mixed_layouts, "202402").inputFiles()] == [
         "year_month=202402"
     ]
+    assert len(read_periods(spark, mixed_layouts).where("yyyymm = '202401'").inputFiles()) == 1
     assert_rows(read_period(spark, table.location.uri), [("a", 3, "202402")])
     with pytest.raises(FileNotFoundError, match="202404"):
         read_period(spark, mixed_layouts, "202404")
