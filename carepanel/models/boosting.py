@@ -19,6 +19,7 @@ class Boosting:
 
     Every level of every tree costs a pass over the rows. So a node is only split for at least ``min_gain``, and
     boosting ends before ``max_trees`` once a further tree lowers the training loss by under the share ``tolerance``.
+    Noisy labels reach that point at once although many small steps would still add up, hence ``min_trees``.
     """
 
     learning_rate: float = 0.05
@@ -26,6 +27,7 @@ class Boosting:
     min_rows_per_leaf: int = 50
     feature_share: float = 0.9
     row_share: float = 0.8
+    min_trees: int = 30
     max_trees: int = 3000
     tolerance: float = 0.01
     min_gain: float = 1e-4
@@ -49,16 +51,15 @@ def boosted_probabilities(
     if lowest == highest:
         return rows.withColumn(PROBABILITY, F.lit(lowest).cast("double")).where(F.isnotnull(PROBABILITY))
 
-    # Spark ML cuts the lineage that grows with every tree only if the session has a checkpoint folder.
+    # Both the examples and the lineage that grows with every tree are cut by checkpoints, which need their folder.
     checkpoint_root(training.sparkSession)
     vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
     # Spark ML watches the loss only on rows flagged for it, so each training row also comes flagged.
     watched = F.explode(F.lit([False, True]))
-    examples = training.select(label, weight, vector.alias("features"), watched.alias("watched"))
-    model = GBTClassifier(
+    examples = training.select(label, weight, vector.alias("features"), watched.alias("watched")).checkpoint()
+    classifier = GBTClassifier(
         labelCol=label,
         weightCol=weight,
-        validationIndicatorCol="watched",
         validationTol=settings.tolerance,
         stepSize=settings.learning_rate,
         maxDepth=settings.max_depth,
@@ -69,6 +70,10 @@ def boosted_probabilities(
         minInfoGain=settings.min_gain,
         maxBins=settings.bins,
         seed=settings.seed,
-    ).fit(examples.checkpoint())
+    )
+    model = classifier.fit(examples, {classifier.validationIndicatorCol: "watched"})
+    fewest = min(settings.min_trees, settings.max_trees)
+    if model.getNumTrees < fewest:
+        model = classifier.fit(examples.where(~F.col("watched")), {classifier.maxIter: fewest})
     scored = model.transform(rows.withColumn("features", vector))
     return scored.select(*rows.columns, vector_to_array(F.col(PROBABILITY))[1].alias(PROBABILITY))

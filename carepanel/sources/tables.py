@@ -1,6 +1,7 @@
 """The input tables, delivered as ``<name>.parquet`` in one folder."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from carepanel.columns import PERIOD
 from carepanel.functions.months import Months, checked_periods
 from carepanel.operators.conform import require_columns
+from carepanel.session import run_together
 
 
 class Snapshot(NamedTuple):
@@ -56,7 +58,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_snapshots(spark: SparkSession, data_dir: str, names: Iterable[str] = SNAPSHOTS) -> Snapshots:
     """The named snapshot tables, by default all seven."""
-    return {name: read_table(spark, data_dir, name) for name in names}
+    reads = {name: partial(read_table, spark, data_dir, name) for name in names}
+    return dict(zip(reads, run_together(spark, reads.values())))
 
 
 def snapshot_text(snapshots: Snapshots, name: str, *columns: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carepanel.columns import PANEL_KEY, RATE, SERIES_KEY
-from carepanel.models.boosting import Boosting
+from carepanel.models.boosting import Boosting, boosted_probabilities
 from carepanel.models.metrics import class_report, fit_metrics, ranking_scores
 from carepanel.models.ridge import ALPHAS, fit_ridge
 from carepanel.plans import alerts, shortage
@@ -83,6 +83,20 @@ def test_boosted_trees_rank_held_out_shortages(spark, sample_dir):
     assert roc_auc(scored.target, scored.probability) > roc_auc(scored.target, -scored.lag2) - 0.01
 
 
+def test_noisy_labels_do_not_end_boosting_after_the_first_tree(spark):
+    random = np.random.default_rng(13)
+    rows = pd.DataFrame(random.normal(size=(6000, 4)), columns=list("abcd"))
+    rows = rows.assign(label=(rows.sum(axis=1) + random.normal(0, 2, 6000) > 0).astype(int), weight=1.0)
+    training, held_out = spark.createDataFrame(rows[:4000]).coalesce(1), spark.createDataFrame(rows[4000:])
+
+    def held_out_auc(min_trees: int) -> float:
+        settings = Boosting(max_depth=1, min_trees=min_trees)
+        scored = boosted_probabilities(training, held_out, "label", "weight", list("abcd"), settings).toPandas()
+        return roc_auc(scored.label, scored.probability)
+
+    assert held_out_auc(12) > held_out_auc(1) + 0.05
+
+
 def test_boosting_with_one_class_or_no_training_rows(spark, odd_dir):
     rows = build_shortage_training_set(read_panel(spark, odd_dir))
     for only in (0, 1):
