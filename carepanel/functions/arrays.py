@@ -19,3 +19,11 @@ def array_tail(values: ColumnOrName, count: int) -> Column:
 def nth_latest(values: ColumnOrName, place: int) -> Column:
     """The element at ``place`` from the end, counted from 1; the first element if the array is shorter."""
     return F.get(values, F.greatest(F.array_size(values) - place, F.lit(0)))
+
+
+def count_below(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are smaller than ``value``, by binary search; 0 for a null value."""
+    steps = F.lit([1 << bit for bit in reversed(range(24))])
+    return F.aggregate(
+        steps, F.lit(0), lambda known, step: F.when(F.get(ascending, known + step - 1) < value, known + step).otherwise(known)
+    )

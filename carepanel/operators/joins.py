@@ -27,13 +27,15 @@ class Lookup:
     """A table with few rows per key, and how facts are joined to it.
 
     ``on`` names the shared key columns, or maps the facts' key columns to the lookup's. ``how`` is ``inner``,
-    ``left`` or ``left_semi``. Other columns whose names the facts already use get ``suffix``.
+    ``left`` or ``left_semi``. Other columns whose names the facts already use get ``suffix``. Where shuffling the
+    facts is very dear, ``broadcast_bytes`` may allow a larger broadcast than the session's threshold does.
     """
 
     table: DataFrame
     on: Sequence[str] | Mapping[str, str]
     how: str = "inner"
     suffix: str = "_lookup"
+    broadcast_bytes: int = 0
 
     def __post_init__(self) -> None:
         if self.how not in ("inner", "left", "left_semi"):
@@ -57,10 +59,13 @@ def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Co
     return [left[key].eqNullSafe(right[key]) for key in keys]
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, as Spark knows it, is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(table: DataFrame, allowance: int = 0) -> bool:
+    """Whether the table's size, as Spark knows it, is within ``spark.sql.autoBroadcastJoinThreshold`` or ``allowance``.
+
+    Nothing fits in a session that has turned broadcasts off.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    return limit >= 0 and estimated_bytes(table) <= max(limit, allowance)
 
 
 def join_lookups(
@@ -74,7 +79,11 @@ def join_lookups(
     name a table with the same keys that is cheaper to read, such as the facts before they were deduplicated.
     """
     key_source = facts if key_source is None else key_source
-    large = {number: lookup.keys for number, lookup in enumerate(lookups) if not fits_broadcast(lookup.table)}
+    large = {
+        number: lookup.keys
+        for number, lookup in enumerate(lookups)
+        if not fits_broadcast(lookup.table, lookup.broadcast_bytes)
+    }
     hot = _find_hot_keys(key_source, large, rows_per_task) if large and not fits_broadcast(key_source) else {}
     for number, lookup in enumerate(lookups):
         table = lookup.named_for(facts)
@@ -113,9 +122,12 @@ def _find_hot_keys(facts: DataFrame, key_sets: Mapping[int, Sequence[str]], rows
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, lookup: Lookup, hot: _HotKeys) -> DataFrame:
-    """The salt is a hash of the row, so a retried task deals its rows exactly as the lost one did."""
+    """The salt hashes the row and the partition it comes from, which spreads exact copies of a row as well.
+
+    Neither depends on the order of rows, so a retried task deals its rows exactly as the lost one did.
+    """
     key_hash = _key_hash(lookup.keys)
     shards = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
-    dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(*facts.columns), shards).cast("int"))
+    dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), shards).cast("int"))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shards - 1)))
     return dealt.join(copied, [*lookup.keys, _SALT], lookup.how).drop(_SALT)
