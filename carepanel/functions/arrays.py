@@ -23,7 +23,8 @@ def nth_latest(values: ColumnOrName, place: int) -> Column:
 
 def count_below(ascending: Column, value: Column) -> Column:
     """How many elements of a sorted array are smaller than ``value``, by binary search; 0 for a null value."""
-    steps = F.lit([1 << bit for bit in reversed(range(24))])
-    return F.aggregate(
-        steps, F.lit(0), lambda known, step: F.when(F.get(ascending, known + step - 1) < value, known + step).otherwise(known)
-    )
+
+    def advance(known: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, known + step - 1) < value, known + step).otherwise(known)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(31))]), F.lit(0), advance)
