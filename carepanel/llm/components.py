@@ -14,14 +14,15 @@ from carepanel.session import materialize
 
 EDGES_PER_TASK = 250_000
 
-_STARS = pa.schema([("node", pa.int64()), ("root", pa.int64())])
+_STARS = pa.schema({"node": pa.int64(), "root": pa.int64()})
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each ``node`` of the edges (two columns of non-null longs), a ``root`` shared by exactly its component.
 
     Tasks contract ``edges_per_task`` edges at a time into stars. A node that lies in several stars bridges their roots,
-    and the bridges are the next, smaller graph. Roots are drawn anew at each level, so long chains shrink geometrically.
+    and the bridges are the next, smaller graph. Roots are drawn anew at each level, so long chains shrink
+    geometrically.
     """
     levels = []
     while True:

@@ -14,10 +14,10 @@ import pyarrow as pa
 from carepanel.llm.batches import Batches, batch_of, by_weight, tuples
 from carepanel.llm.suffix_sort import PrefixHashes, sort_suffixes
 
-_RUN = [("id_hash", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("windows", pa.int32())]
-ANCHORED_RUNS = pa.schema([*_RUN, ("anchor", pa.int64()), ("recurs", pa.bool_())])
+_RUN = {"id_hash": pa.int64(), "text_hash": pa.int64(), "start": pa.int32(), "windows": pa.int32()}
+ANCHORED_RUNS = pa.schema({**_RUN, "anchor": pa.int64(), "recurs": pa.bool_()})
 # A run without a passage is known to be repeated. ``parts`` is the number of salts that its anchor is dealt over.
-PASSAGES = pa.schema([*_RUN, ("anchor", pa.int64()), ("salt", pa.int32()), ("parts", pa.int32()), ("passage", pa.binary())])
+PASSAGES = pa.schema({**_RUN, "anchor": pa.int64(), "salt": pa.int32(), "parts": pa.int32(), "passage": pa.binary()})
 
 _SCANNED_AT_ONCE = 1 << 16
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
@@ -141,7 +141,8 @@ class SortRound:
             yield group
 
     def _settle(self, groups: Sequence[_Group]) -> Iterator[tuple]:
-        numbers, passages, places = zip(*((n, *item) for n, group in enumerate(groups) for item in group.places.items()))
+        members = ((number, *member) for number, group in enumerate(groups) for member in group.places.items())
+        numbers, passages, places = zip(*members)
         windows = _Windows(passages, self.length)
         group_of = np.array(numbers)[windows.owners]
         suffixes, shared = sort_suffixes(windows.data, windows.starts, group_of, self.length)
@@ -174,5 +175,6 @@ class SortRound:
         """
         if self.next_gram == self.length:
             return 0, 1
-        parts_before, parts = (1 + max(count, 0) * siblings * self.length // self.group_bytes for count in (seen - 1, seen))
-        return (hash(place) % parts if parts_before > 1 else 0), parts
+        bytes_each = siblings * self.length
+        parts, was_split = 1 + seen * bytes_each // self.group_bytes, (seen - 1) * bytes_each >= self.group_bytes
+        return (hash(place) % parts if was_split else 0), parts

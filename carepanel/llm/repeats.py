@@ -28,8 +28,8 @@ GROUP_BYTES = 1 << 19
 def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the repeated ``spans`` as (start, end) byte offsets, and the ``kept`` bytes.
 
-    A byte is repeated if it lies in ``length`` bytes of UTF-8 that also start at any other position, in the same text or
-    another. Every occurrence counts, the first included, and matches never cross documents. Spans are maximal and in
+    A byte is repeated if it lies in ``length`` bytes of UTF-8 that also start at any other position, in the same text
+    or another. Every occurrence counts, the first included, and matches never cross documents. Spans are maximal and in
     order. A null text is empty; texts shorter than ``length`` stay whole, and very long ones are scanned in slices.
     Repeated rows repeat each other, ids may be null or shared, other columns are ignored, and no rows give no rows.
     ``group_bytes`` sets how much is sorted at once and never changes the result.
@@ -73,9 +73,9 @@ def _with_gaps(docs: DataFrame, length: int, group_bytes: int) -> DataFrame:
 
     suspects = documents.join(_runs_with_shared_anchors(docs, length, grams[0], group_bytes), ROW_KEY)
     runs = map_batches(suspects.withColumn("bytes", content), partial(cut_passages, length=length), PASSAGES)
+    order = [F.when(F.isnotnull("passage"), F.col("anchor")), "salt", "passage", *ROW_KEY, "start"]
     for next_gram in (*grams[1:], None):
-        grouped = runs.repartition("anchor", "salt")
-        grouped = grouped.sortWithinPartitions(F.when(F.isnotnull("passage"), F.col("anchor")), "salt", "passage", *ROW_KEY, "start")
+        grouped = runs.repartition("anchor", "salt").sortWithinPartitions(*order)
         runs = map_batches(grouped, SortRound(length, next_gram, group_bytes), PASSAGES)
 
     spans = F.coalesce("spans", F.array())

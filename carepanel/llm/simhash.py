@@ -30,7 +30,7 @@ _FEWEST_SHARD_POINTS, _MOST_SHARD_POINTS = 4096, 4_000_000
 _SAMPLED_PER_SHARD, _MOST_SAMPLED = 128, 2_000_000
 _ROUTED_AT_ONCE = 1_000_000
 
-_ROUTED = pa.schema([("shard", pa.int32()), ("fingerprint", pa.int64())])
+_ROUTED = pa.schema({"shard": pa.int32(), "fingerprint": pa.int64()})
 
 
 def simhash_of(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -68,7 +68,9 @@ def simhash(text: str = TEXT, shingle_words: int = SHINGLE_WORDS) -> Column:
     return fingerprint(utf8(text))
 
 
-def link_fingerprints(points: DataFrame, max_distance: int = MAX_DISTANCE, shard_points: int | None = None) -> DataFrame:
+def link_fingerprints(
+    points: DataFrame, max_distance: int = MAX_DISTANCE, shard_points: int | None = None
+) -> DataFrame:
     """All pairs ``low``, ``high`` among distinct ``fingerprint`` values that differ in at most ``max_distance`` bits.
 
     A pair in the overlap of two branches comes once from each. ``points`` is read three times, so it should be stored.
