@@ -3,24 +3,72 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepanel.llm import bpe, repeats, simhash
-from carepanel.llm.documents import DOC_ID
+from carepanel.llm import bpe, language, mixing, neighbours, repeats, sharding, simhash, toxicity, warc
+from carepanel.llm.documents import DOC_ID, in_fold
+from carepanel.session import materialize, scratch_folder
 from carepanel.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+SHARDS = 16
+QUERY_ID_STEP = 20
+
+# The documents whose labels are never learned from, so that they can measure the model, as (fold, folds).
+LANGUAGE_HOLD_OUT = (1, 3)
+TOXICITY_HOLD_OUT = (2, 4)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 400 bytes that occur twice in the corpus, and the digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return repeats.find_repeats(read_table(spark, data_dir, "documents")).select(
         DOC_ID,
         "n_bytes",
-        F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]).alias("n_removed"),
+        removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the third of them marked ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_HOLD_OUT)
+    predicted = language.identify_languages(docs, language.train_languages(docs.where(~held_out)))
+    return predicted.select(DOC_ID, held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one, with the recall measured against brute force."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    search = neighbours.find_neighbours(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), vectors)
+    return search.neighbours.withColumn("sampled_recall", F.lit(search.sampled_recall))
+
+
+def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 16 shards of about equal bytes, with equal texts in the same shard."""
+    manifest = sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=SHARDS)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return manifest.select(DOC_ID, "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity labels that a model may learn from."""
+    return read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLD_OUT))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the quarter marked ``held_out``."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, training_labels(spark, data_dir)))
+    return scored.select(DOC_ID, in_fold(*TOXICITY_HOLD_OUT).alias("held_out"), "score", "predicted")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document when sources are weighed 1, 2, 3 in turn and used at most three times."""
+    mix = mixing.describe_mix(read_table(spark, data_dir, "documents"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mix.select(DOC_ID, "size", "source_size", "target", taken, "copies")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with the digests of its ids and of the bytes that they decode to."""
     vocabulary = bpe.read_vocabulary(VOCABULARY_FILE)
@@ -37,3 +85,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id that it reaches through links of at most 2 bits."""
     groups = simhash.group_near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What comes back for each page after all were written to WARC archives, with revisits for repeated payloads."""
+    folder = (scratch_folder(spark, "warc") / "archives").uri
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    records = materialize(warc.read_archives(spark, folder).withColumns(measures).drop("payload", "url", "date"))
+    resolved = warc.resolve_revisits(records, list(measures))
+    return resolved.select("page_id", *measures, "record_type", F.col("original_page_id").alias("refers_to"))
