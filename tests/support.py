@@ -11,10 +11,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carepanel.sources.tables import INPUT_SCHEMAS
-
-TABLES = (*INPUT_SCHEMAS, "population_wide")
-
 # How closely two ways of fitting the same model must agree.
 CLOSE = {"rel": 1e-6, "tolerance": 1e-8}
 
@@ -24,10 +20,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "DOUBLE[]": "array<double
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
