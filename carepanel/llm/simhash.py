@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepanel.functions import as_column
 from carepanel.llm.batches import Batches, by_weight, map_batches, values
 from carepanel.llm.components import connected_components
 from carepanel.llm.documents import DOC_ID, ROW_KEY, TEXT, packed, row_key, unpacked, utf8, word_aligned_slices
@@ -123,7 +124,7 @@ def drop_near_duplicates(
     """
     _, leaders = _find_leaders(docs, shingle_words, max_distance)
     kept = leaders.where(F.col("first") == F.col("leader")).select(*(f"leader.{key}" for key in ROW_KEY))
-    rest = F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name != TEXT)).cast("string")
+    rest = F.struct(*(as_column(name) for name in docs.columns if name != TEXT)).cast("string")
     # Spark applies a limit on a row number before the shuffle too, so a row repeated very often is no burden.
     copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("rest"))
     distinct = packed(docs, F.xxhash64(rest).alias("rest")).withColumn("copy", copy).where(F.col("copy") == 1)
