@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -45,8 +46,32 @@ class Location:
         files = system.listFiles(path, True)
         return Location(self.spark, files.next().getPath().toString()) if files.hasNext() else None
 
+    def qualified_uri(self) -> str:
+        """The URI in the form that Spark gives to the files below it."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
+    def empty_files(self) -> Iterator[tuple[str, int]]:
+        """The URI and modification time, in milliseconds, of each file without bytes below this folder."""
+        system, path = self._resolve()
+        files = system.listFiles(path, True)
+        while files.hasNext():
+            if not (file := files.next()).getLen():
+                yield file.getPath().toString(), file.getModificationTime()
+
+    def footprint(self) -> tuple[int, int]:
+        """The number of files below this folder and their bytes; none if it is absent."""
+        system, path = self._resolve()
+        if not system.exists(path):
+            return 0, 0
+        summary = system.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self) -> str:
+        """The text of this file; empty if it is absent."""
         system, path = self._resolve()
+        if not system.exists(path):
+            return ""
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()

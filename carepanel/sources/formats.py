@@ -4,9 +4,10 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from carepanel.functions import as_column
+from carepanel.session import parse_schema
 
 # Spark's CSV defaults escape with backslashes, trim values and end records at quoted line breaks.
 _DEFAULT_OPTIONS = {
@@ -40,10 +41,22 @@ def read_extract(
     """Read a file or folder; ``options`` go to Spark's reader and win over the defaults.
 
     A CSV file is read by one task because its values may hold line breaks. If they do not, ``multiLine=False``
-    lets Spark split it.
+    lets Spark split it. JSON has a record per line; an indented array needs ``multiLine=True``. A record that cannot be
+    parsed fails the job instead of becoming a row of nulls, unless ``mode`` says otherwise.
     """
     chosen = format_of(path, file_format)
-    return spark.read.load(path, chosen, schema, **(_DEFAULT_OPTIONS[chosen] | options))
+    return spark.read.load(path, chosen, schema, **({"mode": "FAILFAST"} | _DEFAULT_OPTIONS[chosen] | options))
+
+
+def read_column_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read JSON files of the form ``{column: {row label: value}}``, which pandas writes by default."""
+    fields = parse_schema(schema)
+    by_label = StructType([StructField(name, MapType(StringType(), StringType())) for name in fields.names])
+    files = read_extract(spark, path, "json", by_label, multiLine=True)
+    columns = files.select("_metadata.file_path", F.posexplode(F.array(*map(as_column, fields.names))))
+    cells = columns.select("file_path", "pos", F.explode("col")).groupBy("file_path", "key")
+    rows = cells.agg(F.map_from_entries(F.collect_list(F.struct("pos", "value"))).alias("row"))
+    return rows.select(*(F.col("row")[place].cast(own.dataType).alias(own.name) for place, own in enumerate(fields)))
 
 
 def write_extract(

@@ -19,6 +19,11 @@ Partition = tuple[str, ...]
 # Up to this many partitions, a file per task and partition costs less than shuffling a table's widest rows once more.
 _FILES_PER_TASK = 24
 
+MOST_SMALL_FILES = 16
+_SMALL_FILE = 16 << 20
+
+BUCKET = "bucket"
+
 
 @dataclasses.dataclass(frozen=True)
 class StoredTable:
@@ -31,13 +36,20 @@ class StoredTable:
 
     def partitions(self) -> list[Partition]:
         """The stored partitions, ascending."""
-        folders = self.location.glob("/".join(f"{column}=*" for column in self.partition_by))
         depth = len(self.partition_by)
+        folders = self.location.glob("/".join(f"{column}=*" for column in self.partition_by)) if depth else []
         return sorted(tuple(part.partition("=")[2] for part in folder.uri.split("/")[-depth:]) for folder in folders)
 
+    def exists(self) -> bool:
+        if self.partition_by:
+            return self.location.exists()
+        return bool(self.location.glob("*.parquet") or self._parked_partitions())
+
     def read(self) -> DataFrame:
         """The whole table. Raises ``FileNotFoundError`` if it was never written."""
-        if not self.location.exists():
+        if not self.partition_by and self._parked_partitions():
+            return self._parked_rows()
+        if not self.exists():
             raise FileNotFoundError(f"No table is stored at {self.location.uri}")
         return self._scan([self.location])
 
@@ -51,15 +63,17 @@ class StoredTable:
     def replace(self, rows: DataFrame, compression: str = "snappy", overwrite: bool = True) -> None:
         """Make ``rows`` the whole table. With ``overwrite`` off, an existing table raises ``FileExistsError``.
 
-        A partitioned table keeps its old rows until all new ones are written, so a failed job leaves it as it was.
+        The table keeps its old rows until all new ones are written, so a failed job leaves it as it was.
         """
         if not overwrite and self.location.exists():
             raise FileExistsError(f"A table is already stored at {self.location.uri}")
         table = dataclasses.replace(self, write_options={**self.write_options, "compression": compression})
         if self.partition_by:
             table._swap_in(self._in_even_files(rows), set(self.partitions()))
+        elif self.exists():
+            table.rewrite_partitions(rows, [()])
         else:
-            table._writer(rows).parquet(self.location.uri, mode="overwrite")
+            table.put_partitions(rows)
 
     def append(self, rows: DataFrame) -> None:
         self._writer(self._in_even_files(rows)).parquet(self.location.uri, mode="append")
@@ -68,29 +82,46 @@ class StoredTable:
         """Store the partitions that ``rows`` has, without a shuffle. They are moved into place once all are written."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.location.uri, mode="overwrite")
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition], may_shuffle: bool = True) -> None:
         """Make ``rows`` the content of the given partitions, also of those for which it has no row."""
         wanted = set(partitions)
-        self._swap_in(self._in_even_files(rows) if len(wanted) > _FILES_PER_TASK else rows, wanted)
+        self._swap_in(self._in_even_files(rows) if may_shuffle and len(wanted) > _FILES_PER_TASK else rows, wanted)
 
     def rewrite_partitions(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """Replace partitions with rows that derive from those very partitions.
 
         Such rows cannot be recomputed if the job stops half way, so they are parked beside the table first.
-        Call :meth:`finish_rewrite` before reading a table that is changed in this way.
+        Call :meth:`finish_rewrite` before reading a partitioned table that is changed in this way. A table without
+        partition columns is the one partition ``()``, and :meth:`read` finds its parked rows by itself.
         """
+        self.finish_rewrite()
         self._declared(rows).write.parquet((self._pending / "rows").uri, mode="overwrite")
         (self._pending / "partitions.json").write_text(json.dumps(partitions))
         self.finish_rewrite()
 
     def finish_rewrite(self) -> None:
         """Move parked rows into the table, if an earlier rewrite left any."""
-        marker = self._pending / "partitions.json"
-        listed = marker.read_text() if marker.exists() else ""
-        if listed:
-            parked = self.location.spark.read.schema(self.schema).parquet((self._pending / "rows").uri)
-            self.replace_partitions(parked, map(tuple, json.loads(listed)))
-            marker.write_text("")
+        if partitions := self._parked_partitions():
+            self.replace_partitions(self._parked_rows(), partitions if self.partition_by else [])
+            (self._pending / "partitions.json").write_text("")
+
+    def compact(self, partitions: Iterable[Partition], most_files: int = MOST_SMALL_FILES) -> None:
+        """Rewrite those of the partitions that have many files of a small average size.
+
+        A large partition is thus rewritten only once appends have added files in proportion to its size.
+        """
+        footprints = {partition: self.footprint(partition) for partition in partitions}
+        crowded = [own for own, (files, size) in footprints.items() if files > max(most_files, size // _SMALL_FILE)]
+        if crowded:
+            self.rewrite_partitions(self._in_even_files(self.read_partitions(crowded)), crowded)
+
+    def footprint(self, partition: Partition) -> tuple[int, int]:
+        """The number of a partition's files and their bytes."""
+        return self._folder(partition).footprint()
+
+    def touched_by(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that ``rows`` belong in."""
+        return [tuple(map(str, row)) for row in rows.select(*self.partition_by).distinct().collect()]
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: str = "true") -> None:
         """Replace the stored rows that have the keys of ``changes``; changes that fail ``keep`` only delete.
@@ -98,7 +129,7 @@ class StoredTable:
         Only the partitions that ``changes`` touches are rewritten. It is read several times, so store it first.
         """
         self.finish_rewrite()
-        touched = [tuple(map(str, row)) for row in changes.select(*self.partition_by).distinct().collect()]
+        touched = self.touched_by(changes)
         if set(touched).isdisjoint(self.partitions()):
             self.put_partitions(self._in_even_files(changes.where(keep)))
             return
@@ -119,6 +150,12 @@ class StoredTable:
     def _pending(self) -> Location:
         return Location(self.location.spark, f"{self.location.uri.rstrip('/')}.pending")
 
+    def _parked_partitions(self) -> list[Partition]:
+        return [tuple(partition) for partition in json.loads((self._pending / "partitions.json").read_text() or "[]")]
+
+    def _parked_rows(self) -> DataFrame:
+        return self.location.spark.read.load((self._pending / "rows").uri, "parquet", self.schema)
+
     def _folder(self, partition: Partition) -> Location:
         return self.location / "/".join(f"{c}={value}" for c, value in zip(self.partition_by, partition, strict=True))
 
@@ -172,8 +209,29 @@ class MonthlyTable(StoredTable):
         periods = checked_periods(months)
         if not overwrite and (taken := sorted(set(periods) & set(self.months()))):
             raise FileExistsError(f"{', '.join(taken)} is already stored at {self.location.uri}")
+        self.finish_rewrite()
         period = F.col(PERIOD) if self.partition_by == (PERIOD,) else period_of(YEAR, MONTH_OF_YEAR)
         self.replace_partitions(rows.where(period.isin(periods)), map(self._partition, periods))
 
     def _partition(self, period: str) -> Partition:
         return (period,) if self.partition_by == (PERIOD,) else (str(int(period[:4])), period[4:])
+
+
+@dataclasses.dataclass(frozen=True)
+class BucketedTable(StoredTable):
+    """A table whose last partition column, ``bucket``, is a hash of the ``bucket_by`` columns.
+
+    A change to a few keys then reads and rewrites a few buckets instead of their whole months.
+    """
+
+    bucket_by: tuple[str, ...] = ()
+
+    def settle_buckets(self, wanted: int = 1) -> int:
+        """The number of buckets, which the first call fixes for good."""
+        marker = Location(self.location.spark, f"{self.location.uri.rstrip('/')}.buckets")
+        if not marker.read_text():
+            marker.write_text(str(wanted))
+        return int(marker.read_text())
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.settle_buckets())).cast("int"))

@@ -3,13 +3,13 @@
 import contextlib
 import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # How closely two ways of fitting the same model must agree.
 CLOSE = {"rel": 1e-6, "tolerance": 1e-8}
@@ -77,3 +77,15 @@ def plan_of(rows: DataFrame) -> str:
 def data_files(folder: str) -> set[Path]:
     """Every write gives its files new names, so an unchanged set means that nothing was rewritten."""
     return set(Path(folder).rglob("part-*"))
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Run a block with some settings that the session otherwise leaves at their defaults."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)

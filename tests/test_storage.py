@@ -17,7 +17,7 @@ from carepanel.session import (
     scratch_scope,
 )
 from carepanel.sources.filesystem import Location
-from carepanel.sources.formats import infer_types, read_extract, write_extract
+from carepanel.sources.formats import infer_types, read_column_json, read_extract, write_extract
 from carepanel.sources.periods import describe_periods, latest_period, read_period, read_periods
 from carepanel.sources.stored import MonthlyTable, StoredTable
 from tests.support import assert_rows, data_files
@@ -202,3 +202,39 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
         ("blank", 4, "empty", 0, None, None),
     ]
     assert_rows(kinds, expected)
+
+
+def test_a_failed_or_stopped_replacement_leaves_a_whole_table(spark, tmp_path, monkeypatch):
+    table = StoredTable(Location(spark, str(tmp_path / "whole")))
+    table.replace(spark.range(3))
+    with pytest.raises(Exception, match="failed by the test"):
+        table.replace(spark.range(9).where("assert_true(id < 8, 'failed by the test') IS NULL"))
+    assert_rows(table.read(), zip(range(3)))
+
+    with monkeypatch.context() as stopped, pytest.raises(AttributeError):
+        stopped.delattr(StoredTable, "put_partitions")
+        table.replace(spark.range(4))
+    assert_rows(table.read(), zip(range(4)))
+    table.replace(spark.range(5))
+    assert_rows(spark.read.parquet(table.location.uri), zip(range(5)))
+
+
+def test_compaction_merges_only_crowded_partitions(spark, table):
+    for amount in range(3):
+        table.append(literal_frame(spark, [("b", amount, "202401")], SCHEMA))
+    rows, untouched = table.read().collect(), data_files(f"{table.location.uri}/yyyymm=202402")
+    table.compact(table.partitions(), most_files=2)
+    assert table.footprint(("202401",))[0] == 1 and untouched < data_files(table.location.uri)
+    assert_rows(table.read(), rows)
+
+
+def test_an_extract_that_cannot_be_parsed_is_an_error(spark, tmp_path):
+    schema, rows = "key string, amount int", [("a", 1), (None, 2)]
+    (tmp_path / "array.json").write_text(json.dumps([{"key": "a", "amount": 1}, {"amount": 2}], indent=2))
+    (tmp_path / "columns.json").write_text(json.dumps({"key": {"0": "a", "1": None}, "amount": {"1": 2, "0": 1}}))
+    (tmp_path / "words.csv").write_text("key,amount\na,many\n")
+    for name in ("array.json", "columns.json", "words.csv"):
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            read_extract(spark, str(tmp_path / name), schema=schema).collect()
+    assert_rows(read_extract(spark, str(tmp_path / "array.json"), schema=schema, multiLine=True), rows)
+    assert_rows(read_column_json(spark, str(tmp_path / "columns.json"), schema), rows)
