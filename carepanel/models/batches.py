@@ -13,6 +13,11 @@ def as_matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]).astype(float)
 
 
+def list_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists of numbers, one row each."""
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+
+
 def steady_mean(rows: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
     """Column means taken around the first row, so that a constant column centres to exactly zero."""
     return rows[0] + np.average(rows - rows[0], axis=0, weights=weights)

@@ -10,32 +10,23 @@ The training rows are read once, into count, means and covariances per combinati
 
 from __future__ import annotations
 
-from collections import Counter
+import json
 from collections.abc import Sequence
-from functools import partial
-from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepanel.models import PREDICTION
-from carepanel.models.batches import steady_mean, sum_over_batches
+from carepanel.models.scatter import minimum_norm_fit
 from carepanel.operators.joins import Lookup, join_lookups
-from carepanel.operators.ranking import top_k_per_group
 from carepanel.session import literal_frame, materialize
 from carepanel.sources.filesystem import Location
-
-# The factors that are not absorbed share a dense system, so they must be code lists rather than identifiers.
-DENSE_LEVELS = 4096
+from carepanel.sources.stored import StoredTable
 
 _TERMS = "kind string, name string, level string, coefficient double"
-# Spread relative to a column's size, and eigenvalues of a correlation matrix, under which only rounding is left.
-_CONSTANT = 1e-12
-_COLLINEAR = 1e-11
 
 
 class FixedEffectsModel(Model, MLWritable):
@@ -69,9 +60,10 @@ class FixedEffectsModel(Model, MLWritable):
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FixedEffectsModel:
         """Raises ``FileNotFoundError`` if no model is saved there."""
-        if not Location(spark, path).glob("*.parquet"):
+        saved = StoredTable(Location(spark, path), _TERMS)
+        if not saved.exists():
             raise FileNotFoundError(f"No model is saved at {path}")
-        return cls(spark.read.schema(_TERMS).parquet(path))
+        return cls(saved.read())
 
 
 class _TermsWriter(MLWriter):
@@ -80,7 +72,8 @@ class _TermsWriter(MLWriter):
         self.terms = terms
 
     def save(self, path: str) -> None:
-        self.terms.write.parquet(path, mode="overwrite" if self.shouldOverwrite else "errorifexists")
+        """A save that fails leaves the earlier model in place."""
+        StoredTable(Location(self.terms.sparkSession, path), _TERMS).replace(self.terms, overwrite=self.shouldOverwrite)
 
 
 class FixedEffectsRegression(Estimator):
@@ -99,8 +92,8 @@ class FixedEffectsRegression(Estimator):
         absorbed, dense_levels = self._choose_absorbed(cells)
         width = len(self.features) + len(dense_levels)
         placed = _with_places(cells, dense_levels, len(self.features))
-        within, between = _scatter(placed, absorbed, len(self.features), width)
-        intercept, coefficients = _minimum_norm_fit(within, between)
+        levels = placed.groupBy(absorbed).agg(F.collect_list(F.struct("n", "means", "spread", "places")).alias("cells"))
+        intercept, coefficients = minimum_norm_fit(levels.select("cells"), len(self.features), width)
 
         slopes, dense_effects = np.split(coefficients, [len(self.features)])
         few = [
@@ -124,95 +117,28 @@ class FixedEffectsRegression(Estimator):
 
     def _choose_absorbed(self, cells: DataFrame) -> tuple[str, list[tuple[str, str]]]:
         """The factor with the most levels, and every (factor, level) of the others."""
-        distinct = cells.unpivot([], list(self.factors), "factor", "level").distinct()
-        # One level more than allowed is enough to tell that a factor must be the absorbed one.
-        levels = top_k_per_group(distinct, ["factor"], ["level"], DENSE_LEVELS + 1).select("factor", "level").collect()
-        sizes = Counter(factor for factor, _ in levels)
+        levels = cells.unpivot([], list(self.factors), "factor", "level").distinct()
+        sizes = dict(levels.groupBy("factor").count().collect())
         if not sizes:
             raise ValueError("Cannot fit a model without complete training rows")
         absorbed = max(self.factors, key=sizes.get)
-        if sizes.total() - sizes[absorbed] > DENSE_LEVELS:
-            raise ValueError(f"The factors other than {absorbed} have more than {DENSE_LEVELS} levels")
-        return absorbed, sorted((factor, level) for factor, level in levels if factor != absorbed)
+        return absorbed, sorted(map(tuple, levels.where(F.col("factor") != absorbed).collect()))
 
 
 def _with_places(cells: DataFrame, dense_levels: Sequence[tuple[str, str]], first_place: int) -> DataFrame:
-    """Add ``places``, the design columns of a cell's dense levels. ``DENSE_LEVELS`` bounds what is broadcast."""
+    """Add ``places``, the design columns of a cell's dense levels."""
     by_factor: dict[str, list[tuple[str, int]]] = {factor: [] for factor, _ in dense_levels}
     for place, (factor, level) in enumerate(dense_levels, first_place):
         by_factor[factor].append((level, place))
     for factor, places in by_factor.items():
         lookup = literal_frame(cells.sparkSession, places, f"{factor} string, _place_of_{factor} int")
-        cells = cells.join(F.broadcast(lookup), factor)
+        cells = join_lookups(cells, Lookup(lookup, [factor]))
     return cells.withColumn("places", F.array(*(f"_place_of_{factor}" for factor in by_factor)).cast("array<int>"))
 
 
-def _scatter(cells: DataFrame, absorbed: str, n_features: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two matrices over the columns [features, dense levels, target, 1].
-
-    *Within* is the covariance of the rows around their absorbed level's mean, *between* the sum of those means'
-    outer products. A level has at most one cell per combination of dense levels, however many rows it has.
-    """
-    size = width + 2
-    levels = cells.groupBy(absorbed).agg(F.collect_list(F.struct("n", "means", "spread", "places")).alias("cells"))
-    summarize = partial(_scatter_of_batch, n_features=n_features, size=size)
-    within, between = sum_over_batches(levels.select("cells"), summarize, (2, size, size))
-    return within / within[-1, -1], between
-
-
-def _scatter_of_batch(levels: pa.RecordBatch, n_features: int, size: int) -> np.ndarray:
-    cells = levels["cells"].flatten()
-    counts = cells.field("n").to_numpy().astype(float)
-    means, spreads, places = (
-        cells.field(name).flatten().to_numpy().reshape(len(cells), -1) for name in ("means", "spread", "places")
-    )
-    numeric, constant = np.r_[:n_features, size - 2], size - 1
-    within, between = np.zeros((size, size)), np.zeros((size, size))
-
-    # Inside a cell only the numeric columns vary. The constant never does, so its place carries the row count.
-    first, second = (numeric[side] for side in np.triu_indices(len(numeric)))
-    within[first, second] = within[second, first] = counts @ spreads
-    within[constant, constant] = counts.sum()
-
-    for start, end in pairwise([0, *np.cumsum(levels["cells"].value_lengths())]):
-        weights, used = counts[start:end], np.unique(places[start:end])
-        indicators = (places[start:end, :, None] == used).any(axis=1)
-        design = np.column_stack([means[start:end], indicators, np.ones(end - start)])
-        centre = steady_mean(design, weights)
-        columns = np.r_[numeric, used, constant]
-        within[np.ix_(columns, columns)] += (design - centre).T * weights @ (design - centre)
-        between[np.ix_(columns, columns)] += np.outer(centre, centre)
-    return np.stack([within, between])
-
-
-def _minimum_norm_fit(within: np.ndarray, between: np.ndarray) -> tuple[float, np.ndarray]:
-    """The intercept and the coefficients of the features and dense levels, from :func:`_scatter`."""
-    n_levels = between[-1, -1]
-    mean_level = between[-1, :-1] / n_levels
-    gram, moment = within[:-2, :-2], within[:-2, -2]
-
-    spread = np.sqrt(np.diag(gram))
-    varies = spread > _CONSTANT * np.sqrt(np.diag(between)[:-2] / n_levels)
-    unit = np.where(varies, spread, 1.0)
-    strengths, directions = np.linalg.eigh(gram * np.outer(varies / unit, varies / unit))
-    is_free = strengths < _COLLINEAR
-    bound, free = directions[:, ~is_free] * (varies / unit)[:, None], directions[:, is_free]
-    coefficients = bound @ (bound.T @ moment / strengths[~is_free])
-
-    # Moving along a free direction changes no fitted value, because the absorbed effects make up for it.
-    # The move chosen is the one that leaves these coefficients and those effects together smallest.
-    free = free * ((np.linalg.norm(free, axis=1) > np.sqrt(_COLLINEAR)) / unit)[:, None]
-    across = between[:-1, :-1] - n_levels * np.outer(mean_level, mean_level)
-    penalty = np.eye(len(gram)) + across[:-1, :-1]
-    weights = np.sqrt(np.diag(penalty))[:, None]
-    free = np.linalg.qr(free * weights)[0] / weights
-    coefficients += free @ np.linalg.solve(free.T @ penalty @ free, free.T @ (across[:-1, -1] - penalty @ coefficients))
-    return float(mean_level[-1] - mean_level[:-1] @ coefficients), coefficients
-
-
 def _mean_residual(intercept: float, coefficients: list[float], n_features: int) -> Column:
     """An aggregate over cells: the mean over their rows of the target less everything but the absorbed effect."""
-    means, by_place = F.col("means"), F.lit(coefficients)
+    means, by_place = F.col("means"), F.from_json(F.lit(json.dumps(coefficients)), "array<double>")
     linear = sum((means[place] * coefficients[place] for place in range(n_features)), F.lit(intercept))
     explained = F.aggregate("places", linear, lambda total, place: total + by_place[place])
     return F.sum(F.col("n") * (means[n_features] - explained)) / F.sum("n")

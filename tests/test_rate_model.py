@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -7,8 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from carepanel.columns import PANEL_KEY, RATE
-from carepanel.models import fixed_effects
-from carepanel.models.fixed_effects import FixedEffectsRegression
+from carepanel.models import scatter
+from carepanel.models.fixed_effects import FixedEffectsModel, FixedEffectsRegression
 from carepanel.models.metrics import Limit
 from carepanel.plans import rate_model
 from carepanel.plans.features import RATE_FACTORS, RATE_FEATURES
@@ -60,7 +61,9 @@ def random_design(kind: str) -> pd.DataFrame:
         ("one city", ["city", "work"]),
     ],
 )
-def test_rank_deficient_fits_have_the_smallest_norm(spark, kind, factors):
+@pytest.mark.parametrize("built_columns", [scatter.BUILT_COLUMNS, 0], ids=["decomposed", "iterated"])
+def test_rank_deficient_fits_have_the_smallest_norm(spark, monkeypatch, kind, factors, built_columns):
+    monkeypatch.setattr(scatter, "BUILT_COLUMNS", built_columns)
     rows = random_design(kind)
     reshuffled = rows.assign(work=rows.work.to_numpy()[::-1])
     unseen = [rows.assign(city="new"), rows.assign(work="new", z=rows.z + 5), reshuffled]
@@ -71,15 +74,28 @@ def test_rank_deficient_fits_have_the_smallest_norm(spark, kind, factors):
     assert (scored.unseen_category == (scored[factors] == "new").any(axis=1)).all()
 
 
-def test_only_the_largest_factor_may_outgrow_the_dense_system(spark, monkeypatch):
-    rows, regression = random_design("plain"), FixedEffectsRegression("y", ["x"], ["work", "city"])
-    table = spark.createDataFrame(rows)
-    monkeypatch.setattr(fixed_effects, "DENSE_LEVELS", 3)
-    scored = regression.fit(table).transform(table).toPandas()
-    np.testing.assert_allclose(scored.predicted_rate, least_squares(rows, "y", ["x"], ["work", "city"])(scored))
-    monkeypatch.setattr(fixed_effects, "DENSE_LEVELS", 2)
-    with pytest.raises(ValueError, match="more than 2 levels"):
-        regression.fit(table)
+def test_two_factors_may_both_have_thousands_of_levels(spark):
+    random = np.random.default_rng(7)
+    city, work = np.arange(50_000) % 5000, random.permutation(50_000) % 4500
+    rows = pd.DataFrame({"city": city.astype(str), "work": work.astype(str), "x": random.normal(size=50_000)})
+    rows["y"] = 2 * rows.x + city % 7 - work % 5 + random.normal(size=50_000)
+    table = spark.createDataFrame(pa.table(rows))
+    model = FixedEffectsRegression("y", ["x"], ["work", "city"]).fit(table)
+
+    scored = model.transform(table).toPandas().eval("error = y - predicted_rate")
+    assert abs(scored.error @ scored.x) < 1e-5
+    assert all(scored.groupby(factor).error.sum().abs().max() < 1e-7 for factor in ("city", "work"))
+    sums = model.terms.where("kind = 'effect'").groupBy("name").sum("coefficient")
+    assert_rows(sums, [("city", 0.0), ("work", 0.0)], tolerance=1e-5)
+
+
+def test_a_failed_save_keeps_the_earlier_model(spark, tmp_path):
+    model = FixedEffectsRegression("y", ["x"], ["city"]).fit(spark.createDataFrame(random_design("plain")))
+    model.save(str(tmp_path / "model"))
+    terms, model.terms = model.terms, model.terms.where("assert_true(kind = 'slope', 'failed by the test') IS NULL")
+    with pytest.raises(Exception, match="failed by the test"):
+        model.write().overwrite().save(str(tmp_path / "model"))
+    assert_rows(FixedEffectsModel.load(spark, str(tmp_path / "model")).terms, terms.collect())
 
 
 def test_gate_report(spark, data_dir):
