@@ -1,7 +1,8 @@
 """A separate random forest for every group, grown where the group's rows are and never stored.
 
 Spark ML grows one forest per job and at most 30 levels deep, which suits neither thousands of groups nor fully
-grown trees. Here a task grows one group's trees, and only the branches that a row to be predicted falls into.
+grown trees. Here a task grows the trees below the nodes that it can hold, and only the branches that a row to be
+predicted falls into. Larger nodes are first split across tasks (:mod:`carepanel.models.tree_tops`) by the same rules.
 """
 
 from collections.abc import Sequence
@@ -9,24 +10,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from carepanel.models.batches import as_matrix
+from carepanel.models.batches import list_matrix
+from carepanel.models.tree_tops import NODE, deal_into_nodes
+from carepanel.models.trees import bootstrap_weights, sum_of_trees
 from carepanel.operators.joins import Lookup, join_lookups
-from carepanel.operators.ranking import running_totals
+from carepanel.operators.ranking import number_rows
 from carepanel.session import materialize, tasks_for_heavy_work
 
 # Trees are grown side by side, as many at a time as keep the arrays within the processor's cache.
 _ROWS_AT_A_TIME = 25_000
 # Half a megabyte of stored rows keeps a core busy for several seconds.
 _TASK_BYTES = 512 << 10
+# Targets are counted in whole steps of their group's training range, so that sums are exact in any order.
+_TARGET_STEPS = 1 << 30
 
 
 @dataclass(frozen=True)
 class Forest:
-    """``rows_per_task`` bounds both the training rows and the predicted rows that one task holds."""
+    """``rows_per_task`` bounds both the training and the predicted rows of a task, and never changes the trees."""
 
     trees: int = 100
     seed: int = 42
@@ -42,138 +46,78 @@ def forest_predictions(
     factor: str,
     prediction: str,
     forest: Forest = Forest(),
+    is_wanted: Column | None = None,
 ) -> DataFrame:
-    """The rows that are not for training, with their own group's forest's ``prediction``. Rows must have no nulls.
+    """The wanted rows, by default those not for training, with their own group's forest's ``prediction``.
 
-    A group too large for a task is first cut into even ranges of the features, in the order given, so name the
-    strongest first. Those cuts act as top splits that all its trees share, and each range grows the trees below.
+    Rows must have no nulls. A group without training rows is left out.
     """
-    output = StructType([*rows.schema, StructField(prediction, DoubleType())])
-    numbers, carried = [*features, target], rows.columns
+    identity = {"_group": F.xxhash64(*keys), "_row": F.xxhash64(*rows.columns), "_trains": is_training}
+    prepared = materialize(_with_level_means(_with_steps(rows.withColumns(identity), target), factor))
+    wanted = prepared.where(~is_training if is_wanted is None else is_wanted)
 
-    def predict(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("_trains", "descending"), *((name, "ascending") for name in (*numbers, factor))])
-        n_train = int(table["_trains"].to_numpy().sum())
-        if n_train in (0, len(table)):
-            return table.select(carried)[:0].append_column(prediction, pa.array([], pa.float64()))
-        y = table[target].to_numpy()[:n_train]
-        x = np.column_stack([as_matrix(table.select(features)), _level_means(table[factor].to_numpy(), y)])
-        means = grow_and_predict(x[:n_train], y, x[n_train:], forest)
-        return table.select(carried)[n_train:].append_column(prediction, pa.array(means))
+    x = F.array(*(F.col(name).cast("double") for name in (*features, "_level_mean")))
+    uses = prepared.where("_trains").union(wanted.withColumn("_trains", F.lit(False)))
+    uses = uses.select("_group", "_row", "_trains", x, F.coalesce("_steps", F.lit(0)), "_size")
+    tasks = _deal_into_tasks(uses.toDF("group", "row", "trains", "x", "y", "size"), len(features) + 1, forest)
+    tasks = tasks.repartition(tasks_for_heavy_work(rows, _TASK_BYTES), *NODE, "batch").groupBy(*NODE, "batch")
+    votes = tasks.applyInArrow(lambda task: _vote(task, forest), "_group long, _row long, total double, trees long")
 
-    tasks = _deal_into_tasks(rows.withColumn("_trains", is_training), keys, features, forest.rows_per_task)
-    tasks = tasks.repartition(tasks_for_heavy_work(rows, _TASK_BYTES), *keys, "_task")
-    return tasks.groupBy(*keys, "_task").applyInArrow(predict, output)
+    steps = F.try_divide(F.sum(F.col("total").cast("decimal(30, 6)")).cast("double"), F.sum("trees"))
+    means = votes.groupBy("_group", "_row").agg((steps / _TARGET_STEPS).alias("_share"))
+    low, high = F.col("_low"), F.col("_high")
+    predicted = F.least(low + F.col("_share") * (high - low), high).alias(prediction)
+    return wanted.join(means, ["_group", "_row"]).select(*rows.columns, predicted)
 
 
-def _level_means(levels: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Each row's level as its mean target in the training rows, which come first; an unseen one as the overall mean.
+def _with_steps(rows: DataFrame, target: str) -> DataFrame:
+    known, low, high = F.when(F.col("_trains"), F.col(target)), F.col("_low"), F.col("_high")
+    extent = F.min(known).alias("_low"), F.max(known).alias("_high"), F.count("*").alias("_size")
+    ranges = materialize(rows.groupBy("_group").agg(*extent).dropna())
+    steps = F.rint(F.try_divide(known - low, high - low) * _TARGET_STEPS).cast("long")
+    return join_lookups(rows, Lookup(ranges, ["_group"])).withColumn("_steps", steps)
+
+
+def _with_level_means(rows: DataFrame, factor: str) -> DataFrame:
+    """Each row's level as its mean target in the training rows; an unseen one as the overall mean.
 
     The best way to part categories in a regression tree is a cut in this order, so one column serves any number.
     """
-    names, level_of = np.unique(levels, return_inverse=True)
-    counts, sums = (np.bincount(level_of[: len(y)], weights, len(names)) for weights in (None, y))
-    return np.where(counts > 0, sums / np.maximum(counts, 1), y.mean())[level_of]
-
-
-def _deal_into_tasks(rows: DataFrame, keys: Sequence[str], features: Sequence[str], limit: int) -> DataFrame:
-    """Add ``_task``: a range of at most ``limit`` training rows, and a batch of at most ``limit`` rows to predict."""
-    whole = F.struct(F.lit(0).cast("bigint").alias("_range"), F.lit(0).cast("bigint").alias("_batch"))
-    oversized = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit))
-    if oversized.isEmpty():
-        return rows.withColumn("_task", whole)
-
-    sized = join_lookups(rows, Lookup(oversized, keys, "left"))
-    large = sized.where(F.isnotnull("_size")).withColumn("_tie", F.xxhash64(*rows.columns))
-    counts = {"_n_train": F.col("_trains").cast("int"), "_n_other": (~F.col("_trains")).cast("int")}
-    ranked = running_totals(large, keys, [*features, "_tie"], counts)
-    ranked = materialize(ranked.withColumn("_range", F.floor(F.greatest(F.col("_n_train") - 1, F.lit(0)) / limit)))
-    others = ranked.where(~F.col("_trains")).withColumn("_batch", F.floor((F.col("_n_other") - 1) / limit))
-    training = ranked.where("_trains").join(others.select(*keys, "_range", "_batch").distinct(), [*keys, "_range"])
-    dealt = training.unionByName(others).select(*rows.columns, F.struct("_range", "_batch").alias("_task"))
-    return sized.where(F.isnull("_size")).select(*rows.columns, whole.alias("_task")).union(dealt)
-
-
-def grow_and_predict(x: np.ndarray, y: np.ndarray, unseen: np.ndarray, forest: Forest) -> np.ndarray:
-    """The mean prediction for ``unseen`` of fully grown regression trees, each on a bootstrap sample."""
-    varies = np.ptp(x, axis=0) > 0
-    if varies.any():
-        x, unseen = x[:, varies], unseen[:, varies]
-    random = np.random.default_rng(forest.seed)
-    at_a_time = max(1, _ROWS_AT_A_TIME // len(y))
-    total = np.zeros(len(unseen))
-    for grown in range(0, forest.trees, at_a_time):
-        draws = random.multinomial(len(y), np.full(len(y), 1 / len(y)), min(at_a_time, forest.trees - grown))
-        total += sum_of_trees(x, y, draws, unseen)
-    return np.clip(total / forest.trees, y.min(), y.max())
-
-
-def sum_of_trees(x: np.ndarray, y: np.ndarray, draws: np.ndarray, unseen: np.ndarray) -> np.ndarray:
-    """The summed predictions of one tree per row of ``draws``, which says how often it drew each training row.
-
-    All open nodes of all trees are split together, one level at a time. For each feature, ``order`` lists the
-    samples by node and then by value; a split keeps that order, so nothing is sorted twice.
-    """
-    tree, row = np.nonzero(draws)
-    weight, target, values = draws[tree, row].astype(float), y[row], np.ascontiguousarray(x[row].T)
-    sample_at = np.where(draws > 0, np.cumsum(draws > 0).reshape(draws.shape) - 1, -1)
-    order = np.stack([ranked[ranked >= 0] for ranked in (sample_at[:, rows] for rows in x.argsort(0, "stable").T)])
-    sizes = np.bincount(tree)
-    asked_node, asked_row = np.divmod(np.arange(len(draws) * len(unseen)), len(unseen))
-    total = np.zeros(len(unseen))
-    # Where each sample goes next: 1 into a left child, 2 into a right one, 0 into one that nobody asks about.
-    side = np.zeros(len(row), dtype=np.int8)
-
-    while len(sizes):
-        mean, feature, threshold = _best_splits(order, sizes, values, target, weight)
-        is_leaf = np.isnan(threshold)[asked_node]
-        total += np.bincount(asked_row[is_leaf], mean[asked_node[is_leaf]], len(unseen))
-        asked_node, asked_row = asked_node[~is_leaf], asked_row[~is_leaf]
-        asked_child = asked_node + len(sizes) * (unseen[asked_row, feature[asked_node]] > threshold[asked_node])
-
-        is_open = np.bincount(asked_child, minlength=2 * len(sizes)) > 0
-        goes_right = values.take(order[0] + len(row) * feature.repeat(sizes)) > threshold.repeat(sizes)
-        child = np.arange(len(sizes)).repeat(sizes) + len(sizes) * goes_right
-        side[order[0]] = is_open.take(child) * (1 + goes_right)
-        sides = side.take(order).ravel()
-        order = np.hstack([order.compress(sides == kept).reshape(len(order), -1) for kept in (1, 2)])
-        sizes = np.bincount(child, minlength=len(is_open))[is_open]
-        asked_node = np.cumsum(is_open)[asked_child] - 1
-    return total
-
-
-def _best_splits(
-    order: np.ndarray, sizes: np.ndarray, values: np.ndarray, target: np.ndarray, weight: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's mean and the feature and threshold that most reduce its squared error; NaN where none does."""
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    sorted_values = values.take(order + values.shape[1] * np.arange(len(order))[:, None])
-    left_weight, left_sum = weight.take(order), target.take(order)
-    is_mixed = np.minimum.reduceat(left_sum[0], starts) < np.maximum.reduceat(left_sum[0], starts)
-    node_weight = np.add.reduceat(left_weight[0], starts)
-    mean = np.add.reduceat(left_weight[0] * left_sum[0], starts) / node_weight
-
-    # Deviations from a node's mean sum to zero, so their running sum starts afresh at every node by itself.
-    left_sum -= mean.repeat(sizes)
-    left_sum *= left_weight
-    np.cumsum(left_sum, axis=1, out=left_sum)
-    left_weight[:, starts[1:]] -= node_weight[:-1]
-    np.cumsum(left_weight, axis=1, out=left_weight)
-
-    balance = node_weight.repeat(sizes) - left_weight
-    balance *= left_weight
-    balance[:, ends - 1] = np.inf
-    gain = np.square(left_sum, out=left_sum)
-    gain /= balance
-    np.putmask(gain[:, :-1], sorted_values[:, :-1] == sorted_values[:, 1:], -1.0)
-    gain[:, ends - 1] = -1.0
-
-    gain_at = gain.max(axis=0)
-    best = np.maximum.reduceat(gain_at, starts)
-    candidates = np.flatnonzero(gain_at == best.repeat(sizes))
-    cut = candidates[candidates.searchsorted(starts)]
-    feature = gain[:, cut].argmax(axis=0)
-    below, above = sorted_values[feature, cut], sorted_values[feature, np.minimum(cut + 1, ends - 1)]
-    threshold = np.minimum((below + above) / 2, np.nextafter(above, -np.inf))
-    return mean, feature, np.where(is_mixed & (best >= 0), threshold, np.nan)
+    levels = rows.groupBy("_group", factor).agg(F.sum("_steps").alias("total"), F.count("_steps").alias("n"))
+    overall = (F.sum(name).over(Window.partitionBy("_group")) for name in ("total", "n"))
+    mean = F.coalesce(F.try_divide("total", "n"), F.try_divide(*overall), F.lit(0.0)).alias("_level_mean")
+    return join_lookups(rows, Lookup(materialize(levels.select("_group", factor, mean)), ["_group", factor]))
+
+
+def _deal_into_tasks(uses: DataFrame, width: int, forest: Forest) -> DataFrame:
+    """Add ``node`` and ``batch``, which name a task within the group. A group that fits one task has neither."""
+    is_large = F.col("size") > forest.rows_per_task
+    whole = uses.where(~is_large).withColumns(dict.fromkeys(("node", "batch", "weight"), F.lit(None).cast("long")))
+    if uses.where(is_large).isEmpty():
+        return whole
+
+    nodes = deal_into_nodes(uses.where(is_large), width, forest.trees, forest.seed, forest.rows_per_task)
+    nodes = materialize(nodes.withColumn("trains", F.col("weight") > 0))
+    asked = number_rows(nodes.where(~F.col("trains")), NODE, ["row"])
+    asked = asked.select(*nodes.columns, F.floor((F.col("row_no") - 1) / forest.rows_per_task).alias("batch"))
+    training = nodes.where("trains").join(asked.select(*NODE, "batch").distinct(), NODE)
+    return whole.unionByName(training.unionByName(asked), allowMissingColumns=True)
+
+
+def _vote(task: pa.Table, forest: Forest) -> pa.Table:
+    """For each row to predict, the sum of the task's trees: all of a whole group, or the one below a node."""
+    task = task.sort_by([("trains", "descending"), ("row", "ascending")])
+    known = int(task["trains"].to_numpy().sum())
+    x, y, hashes = list_matrix(task["x"]), task["y"].to_numpy()[:known].astype(float), task["row"].to_numpy()
+    if (varies := np.ptp(x[:known], axis=0) > 0).any():
+        x = x[:, varies]
+    if task["node"].null_count:
+        samples = bootstrap_weights(hashes[:known], np.arange(forest.trees), forest.seed)
+    else:
+        samples = task["weight"].to_numpy()[None, :known]
+    samples, total = samples[samples.any(axis=1)], np.zeros(len(x) - known)
+    at_a_time = max(_ROWS_AT_A_TIME // known, 1)
+    for first in range(0, len(samples), at_a_time):
+        total += sum_of_trees(x[:known], y, samples[first : first + at_a_time], x[known:])
+    trees = np.full(len(total), len(samples))
+    return pa.table([task["group"][known:], hashes[known:], total, trees], ["_group", "_row", "total", "trees"])

@@ -28,7 +28,7 @@ from carepanel.sources.lake import Lake
 
 SERIES_MODEL_ROWS = 12
 
-# The rate's own moving average comes first, because that is what an oversized city's trees first split on.
+# Equally good cuts go to the first feature, so the rate's own history comes first.
 _FOREST_FEATURES = ("rolling3", "lag1", MONTHLY_POPULATION, GROWTH)
 _FORECAST_STEP = "struct<horizon:int,populacao_mensal:bigint,lag1:double,rolling3:double,predicted_rate:double>"
 
@@ -108,6 +108,14 @@ def forecast_series(rows: DataFrame, models: DataFrame, months: int = 6) -> Data
     )
 
 
+def forecast_with_stored_models(panel: DataFrame, lake: Lake, months: int = 6) -> DataFrame:
+    """Project the panel's series with the models that :func:`store_series_models` kept, without fitting any.
+
+    The panel may have grown since. Raises ``FileNotFoundError`` if no models are stored.
+    """
+    return forecast_series(build_series_training_set(panel), lake.series_models.read(), months)
+
+
 def compare_with_pooled(panel: DataFrame) -> DataFrame:
     """Per specialty, the errors of the pooled and the per-series models on the rows that neither trained on."""
     rows = split_by_months(build_series_training_set(panel), MONTH)
@@ -125,12 +133,17 @@ def compare_with_pooled(panel: DataFrame) -> DataFrame:
     )
 
 
-def predict_per_city(panel: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """Every eligible city's test rows with the predictions of its own linear model and its own random forest."""
+def predict_per_city(panel: DataFrame, forest: Forest = Forest(), fitted: bool = False) -> DataFrame:
+    """Every eligible city's test rows with the predictions of its own linear model and its own random forest.
+
+    With ``fitted`` the same models predict the rows that they were trained on instead.
+    """
     rows = materialize(build_city_training_set(panel))
     chunk = F.floor(F.col("row_no") / forest.rows_per_task)
     lines = materialize(fit_per_group(rows.where(is_training()), [CITY], RATE, RATE_FEATURES, SIZE_BAND, chunk))
-    trees = forest_predictions(rows, is_training(), [CITY], RATE, _FOREST_FEATURES, SIZE_BAND, "forest_rate", forest)
+    trees = forest_predictions(
+        rows, is_training(), [CITY], RATE, _FOREST_FEATURES, SIZE_BAND, "forest_rate", forest, is_training() == fitted
+    )
     both = join_lookups(trees, Lookup(lines, [CITY]), key_source=rows)
     linear_rate = local_prediction(RATE_FEATURES, SIZE_BAND)
     return both.select(*PANEL_KEY, CITY, RATE, linear_rate.alias("linear_rate"), "forest_rate")
@@ -166,6 +179,13 @@ def recursive_forecast(spark: SparkSession, data_dir: str, months: int = 6) -> D
     return forecast_series(rows, fit_series_models(rows), months)
 
 
+def stored_model_forecast(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
+    """Every modelled series' rate for the next quarter, from coefficients that were stored and read back."""
+    panel, lake = read_panel(spark, data_dir), Lake.scratch(spark)
+    store_series_models(panel, lake)
+    return forecast_with_stored_models(panel, lake, months)
+
+
 def pooled_versus_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per specialty, whether one pooled model or a model per series predicts better."""
     return compare_with_pooled(read_panel(spark, data_dir))
@@ -176,6 +196,11 @@ def city_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_city_comparison(read_panel(spark, data_dir), Lake.scratch(spark))
 
 
+def city_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's training rows as its two models fit them. Errors far below the held-out ones show overfitting."""
+    return predict_per_city(read_panel(spark, data_dir), fitted=True)
+
+
 def city_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE and R2 of each city's linear model and random forest, the worst linear fit first."""
     return score_cities(predict_per_city(read_panel(spark, data_dir)))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from carepanel.columns import CITY, PANEL_KEY, RATE, SERIES_KEY, SPECIALTY
 from carepanel.models import forest
-from carepanel.models.forest import Forest, forest_predictions, sum_of_trees
+from carepanel.models.forest import Forest, forest_predictions
 from carepanel.models.local_linear import fit_per_group, local_prediction
+from carepanel.models.trees import bootstrap_weights, sum_of_trees
 from carepanel.plans import local_models
 from carepanel.plans.features import RATE_FACTORS, RATE_FEATURES
 from carepanel.plans.features_sql import CITY_ROW_SPLIT_SQL, RATE_MODEL_FEATURES_SQL
@@ -27,15 +28,24 @@ def later_rows(data_dir: str) -> pd.DataFrame:
     return pd.concat(rows[n:].assign(n_train=n, local=predict) for _, rows, n, predict in fitted_series(data_dir))
 
 
-def test_series_predictions_and_scores(spark, data_dir):
+def test_series_predictions_and_scores(spark, data_dir, lake):
     later = later_rows(data_dir)
     predictions = later[[*PANEL_KEY, "n_train", RATE, "local"]].itertuples(index=False)
     assert_rows(local_models.series_regression(spark, data_dir), predictions, **CLOSE)
     scores = [
-        (int(code), specialty, int(n_train), len(rows), *fit_errors(rows[RATE], rows.local)[:2])
+        (int(code), specialty, int(n_train), len(rows), *fit_errors(rows[RATE], rows.local))
         for (code, specialty, n_train), rows in later.groupby([*SERIES_KEY, "n_train"])
     ]
-    assert_rows(local_models.series_model_scores(spark, data_dir).drop("r2"), scores, **CLOSE)
+    assert_rows(local_models.series_model_scores(spark, data_dir), scores, **CLOSE)
+    local_models.store_series_models(read_panel(spark, data_dir), lake)
+    assert_rows(lake.report("series_models").read(), scores, **CLOSE)
+
+
+def test_stored_models_forecast_like_fresh_ones(spark, odd_dir, lake):
+    fresh = local_models.recursive_forecast(spark, odd_dir, months=3).collect()
+    assert_rows(local_models.stored_model_forecast(spark, odd_dir), fresh, **CLOSE)
+    with pytest.raises(FileNotFoundError):
+        local_models.forecast_with_stored_models(read_panel(spark, odd_dir), lake)
 
 
 def test_forecasts_feed_on_their_own_predictions(spark, data_dir):
@@ -120,9 +130,32 @@ def test_a_citys_forest_depends_on_nothing_but_its_rows(spark, odd_dir):
     assert_rows(alone, together, rel=0, tolerance=0)
 
 
-def test_city_scores_list_the_worst_linear_fit_first(spark, odd_dir):
-    errors = [row.linear_mae for row in local_models.city_model_scores(spark, odd_dir).collect()]
-    assert len(errors) > 2 and errors == sorted(errors, reverse=True)
+def test_city_scores_are_those_of_the_predictions_worst_linear_fit_first(spark, odd_dir, lake):
+    predicted = local_models.store_city_comparison(read_panel(spark, odd_dir), lake).toPandas()
+    expected = [
+        (city, len(rows), *fit_errors(rows[RATE], rows.linear_rate), *fit_errors(rows[RATE], rows.forest_rate))
+        for city, rows in predicted.groupby(CITY)
+    ]
+    scores = local_models.city_model_scores(spark, odd_dir).collect()
+    assert_rows(scores, expected, **CLOSE)
+    assert_rows(lake.report("city_models").read(), expected, **CLOSE)
+    assert len(scores) > 2 and scores == sorted(scores, key=lambda row: -row.linear_mae)
+
+
+def test_fitted_values_cover_the_training_rows(spark, odd_dir):
+    split = sql_frame(f"SELECT {', '.join(PANEL_KEY)} FROM ({CITY_ROW_SPLIT_SQL}) WHERE split = 'train'", odd_dir)
+    fitted = local_models.city_fitted_values(spark, odd_dir).toPandas()
+    assert len(fitted) == len(fitted.merge(split)) == len(split)
+    for _, train in fitted.merge(model_rows(odd_dir, "true")).groupby(CITY):
+        expected = least_squares(train, RATE, RATE_FEATURES, ["pop_bucket"])(train)
+        np.testing.assert_allclose(train.linear_rate, expected, rtol=1e-6, atol=1e-8)
+        assert fit_errors(train[RATE], train.forest_rate)[2] > 0.85
+
+
+def test_a_bootstrap_draws_each_row_once_on_average():
+    weights = bootstrap_weights(np.arange(2000), np.arange(50), seed=42)
+    assert (weights.mean(), weights.var(), (weights == 0).mean()) == pytest.approx((1, 1, np.exp(-1)), abs=0.02)
+    assert len(np.unique(weights, axis=0)) == 50
 
 
 def test_trees_grown_side_by_side_equal_trees_grown_one_by_one():
@@ -147,20 +180,25 @@ def test_a_tree_cuts_the_feature_that_explains_most_and_grows_until_its_leaves_a
     np.testing.assert_allclose(sum_of_trees(x, y, np.ones((1, 300), int), x), y)
 
 
-def test_a_group_too_large_for_a_task_is_cut_without_losing_rows_or_accuracy(spark):
+def test_the_task_size_does_not_change_the_forest(spark, monkeypatch):
     random = np.random.default_rng(11)
     rows = pd.DataFrame(
-        {"a": random.uniform(0, 10, 3000), "b": random.uniform(size=3000), "band": random.choice(["x", "y"], 3000)}
+        {"a": random.integers(0, 30, 1200), "b": random.uniform(size=1200), "band": random.choice(["x", "y"], 1200)}
     )
-    rows = rows.assign(key=np.where(rows.index % 30, "hot", "small"), trains=rows.index < 2000)
-    rows.loc[2400:, "a"] = 10.0
-    table = spark.createDataFrame(rows.assign(y=rows.a + rows.b + (rows.band == "x")))
-    settings = Forest(trees=20, rows_per_task=300)
-
-    tasks = forest._deal_into_tasks(table.withColumn("_trains", F.col("trains")), ["key"], ["a", "b"], 300)
-    assert tasks.groupBy("key", "_task", "trains").count().agg(F.max("count")).first()[0] <= 300
-    predicted = forest_predictions(table, F.col("trains"), ["key"], "y", ["a", "b"], "band", "guess", settings)
-    predicted = predicted.toPandas()
-    assert sorted(predicted.b) == sorted(rows.b[2000:])
-    hot = predicted[predicted.key == "hot"]
-    assert fit_errors(hot.y, hot.guess)[2] > 0.99
+    # More rows than fit a task cannot be told apart by any cut, and as many others have all the same target.
+    rows.loc[500:850, ["a", "b", "band"]] = 40, 0.5, "x"
+    rows.loc[:199, "a"] = -20
+    y = (rows.a + (rows.a > -20) * (5 * rows.b + 9 * (rows.band == "x") + random.normal(size=1200))).round(1)
+    rows = rows.assign(y=y, no=rows.index, key=np.where(rows.index % 30, "hot", "small"), trains=rows.index < 750)
+    table = spark.createDataFrame(rows)
+
+    def predictions(rows_per_task: int):
+        settings = Forest(trees=8, rows_per_task=rows_per_task)
+        return forest_predictions(table, F.col("trains"), ["key"], "y", ["a", "b"], "band", "guess", settings).collect()
+
+    in_one_task = predictions(20_000)
+    dealt, deal = [], forest._deal_into_tasks
+    monkeypatch.setattr(forest, "_deal_into_tasks", lambda *arguments: dealt.append(deal(*arguments)) or dealt[0])
+    assert len(in_one_task) == 450
+    assert_rows(predictions(100), in_one_task, rel=1e-12)
+    assert dealt[0].groupBy("group", "node", "batch", "trains").count().agg(F.max("count")).first()[0] == 100
