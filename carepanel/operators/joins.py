@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepanel.operators.dedup import smallest_per_key
 from carepanel.session import estimated_bytes
 
 ROWS_PER_TASK = 250_000
@@ -94,6 +95,29 @@ def join_lookups(
     return facts
 
 
+def join_smallest(
+    facts: DataFrame, keys: Sequence[str], lookup: Lookup, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The smallest fact per key, joined to a lookup on some of those keys, with one shuffle of the facts for both.
+
+    If the lookup is too large to broadcast, each task gathers the distinct facts of a lookup key, so copies collapse
+    before the shuffle and the join finds them in place. A hot lookup key is salted by the facts' remaining keys.
+    """
+    if fits_broadcast(lookup.table, lookup.broadcast_bytes):
+        return join_lookups(smallest_per_key(facts, keys), lookup)
+    rest, values = [key for key in keys if key not in lookup.keys], [name for name in facts.columns if name not in keys]
+    table, on = lookup.named_for(facts), lookup.keys
+    if not fits_broadcast(facts) and (hot := _find_hot_keys(facts, {0: on}, rows_per_task).get(0)):
+        facts, table, on = *_salted(facts, table, on, hot, F.xxhash64(*rest)), [*on, _SALT]
+
+    member = F.struct(F.struct(*rest).alias("rest"), *(part for name in values for part in (F.isnull(name), name)))
+    gathered = facts.groupBy(*on).agg(F.sort_array(F.collect_set(member)).alias("_members"))
+    smallest = F.filter("_members", lambda own, place: ~own["rest"].eqNullSafe(F.get("_members", place - 1)["rest"]))
+    joined = gathered.join(table, on, lookup.how).withColumn("_member", F.explode(smallest))
+    unpacked = joined.select("*", "_member.rest.*", *(f"_member.{name}" for name in values))
+    return unpacked.drop(_SALT, "_members", "_member")
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     """Hashed as text, so that both sides of a join agree even if their integer widths differ."""
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
@@ -126,8 +150,15 @@ def _salted_join(facts: DataFrame, table: DataFrame, lookup: Lookup, hot: _HotKe
 
     Neither depends on the order of rows, so a retried task deals its rows exactly as the lost one did.
     """
-    key_hash = _key_hash(lookup.keys)
-    shards = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
-    dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), shards).cast("int"))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shards - 1)))
+    dealt, copied = _salted(facts, table, lookup.keys, hot, F.xxhash64(*facts.columns, F.spark_partition_id()))
     return dealt.join(copied, [*lookup.keys, _SALT], lookup.how).drop(_SALT)
+
+
+def _salted(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], hot: _HotKeys, spread: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The facts dealt over their key's shards by ``spread``, and the table's rows copied to all of those."""
+    key_hash = _key_hash(keys)
+    shards = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
+    copies = F.explode(F.sequence(F.lit(0), shards - 1))
+    return facts.withColumn(_SALT, F.pmod(spread, shards).cast("int")), table.withColumn(_SALT, copies)

@@ -72,8 +72,9 @@ def _facility_standing(snapshots: Snapshots, state: int) -> DataFrame:
     facilities = snapshot_text(snapshots, "facilities", FACILITY, "co_estado_gestor", "co_municipio_gestor")
     municipalities = _listed(snapshots, "municipalities", MUNICIPALITY, "has_municipality")
     lookup = Lookup(municipalities, {"co_municipio_gestor": MUNICIPALITY, PERIOD: PERIOD}, "left")
+    facilities = facilities.withColumn("in_state", managed_by(state).eqNullSafe(True)).drop("co_estado_gestor")
     return (
-        join_lookups(facilities.withColumn("in_state", managed_by(state).eqNullSafe(True)), lookup)
+        join_lookups(facilities.distinct(), lookup, key_source=facilities)
         .groupBy(FACILITY, PERIOD)
         .agg(
             F.bool_or("in_state").alias("in_state"),

@@ -27,7 +27,8 @@ from carepanel.functions.numbers import whole_number
 from carepanel.functions.text import join_parts
 from carepanel.operators.conform import conform
 from carepanel.operators.dedup import smallest_per_key
-from carepanel.operators.joins import Lookup, join_lookups
+from carepanel.operators.joins import Lookup, fits_broadcast, join_lookups, join_smallest
+from carepanel.session import materialize
 from carepanel.sources.lake import SILVER_PROFESSIONALS, SILVER_SERVICES, Lake
 from carepanel.sources.tables import Snapshots, choose_months, read_snapshots, snapshot_text, snapshots_in_months
 
@@ -47,6 +48,9 @@ SERVICE_INPUTS = ("facility_services", *SERVICE_LOOKUPS)
 _WORKPLACE = ("no_fantasia", "no_bairro", CITY, MUNICIPALITY, "co_sigla_estado", "co_cep")
 _SERVICE_PLACE = (CITY, MUNICIPALITY)
 
+# Room for about two million facility codes.
+_STATE_CODES_BYTES = 16 << 20
+
 
 def stamp(run_date: date | None) -> Column:
     """The date of the run, by default today."""
@@ -58,6 +62,20 @@ def managed_by(state: int) -> Column:
     return whole_number("co_estado_gestor") == state
 
 
+def facts_in_state(snapshots: Snapshots, name: str, state: int = STATE_CODE) -> DataFrame:
+    """A snapshot's rows at facilities that the state manages in any month, so that no others are ever shuffled.
+
+    The facility codes are broadcast if their size allows. If not, the later join to the facilities filters alone.
+    """
+    facts = snapshot_text(snapshots, name)
+    codes = snapshot_text(snapshots, "facilities", FACILITY, "co_estado_gestor").where(managed_by(state))
+    codes = codes.select(FACILITY).distinct()
+    if not fits_broadcast(codes, _STATE_CODES_BYTES):
+        # Until the codes are stored, Spark's estimate is that of all states and months.
+        codes = materialize(codes)
+    return facts.join(F.broadcast(codes), FACILITY, "left_semi") if fits_broadcast(codes, _STATE_CODES_BYTES) else facts
+
+
 def locate_facilities(snapshots: Snapshots, attributes: tuple[str, ...], state: int = STATE_CODE) -> DataFrame:
     """One row per month and facility of the state whose municipality is known, with the smallest ``attributes``."""
     municipalities = smallest_per_key(snapshot_text(snapshots, "municipalities"), (MUNICIPALITY, PERIOD))
@@ -67,7 +85,7 @@ def locate_facilities(snapshots: Snapshots, attributes: tuple[str, ...], state:
         .where(managed_by(state))
         .select(PERIOD, FACILITY, F.col("co_municipio_gestor").alias(MUNICIPALITY), *own)
     )
-    located = join_lookups(facilities, Lookup(municipalities, (MUNICIPALITY, PERIOD)))
+    located = join_lookups(facilities.distinct(), Lookup(municipalities, (MUNICIPALITY, PERIOD)), key_source=facilities)
     return smallest_per_key(located, (FACILITY, PERIOD), attributes)
 
 
@@ -92,7 +110,9 @@ def service_lookups(snapshots: Snapshots, state: int = STATE_CODE) -> list[Looku
 
 def match_assignments(assignments: DataFrame, lookups: list[Lookup], run_date: date | None = None) -> DataFrame:
     """Silver rows for raw assignments, given :func:`professional_lookups`."""
-    matched = join_lookups(smallest_per_key(assignments, ASSIGNMENT_KEY), *lookups, key_source=assignments)
+    occupations, persons, facilities = lookups
+    named = join_smallest(assignments, ASSIGNMENT_KEY, persons)
+    matched = join_lookups(named, occupations, facilities, key_source=assignments)
     derived = {
         "ds_localidade": join_parts(",", "co_cep", CITY, "co_sigla_estado", F.lit(COUNTRY)),
         "sk_registro": join_parts("_", FACILITY, PERSON, OCCUPATION),
@@ -110,12 +130,14 @@ def match_services(services: DataFrame, lookups: list[Lookup], run_date: date |
 
 def build_professionals(snapshots: Snapshots, run_date: date | None = None, state: int = STATE_CODE) -> DataFrame:
     """One row per month, facility, person and occupation. Assignments that miss any match drop out."""
-    return match_assignments(snapshot_text(snapshots, "assignments"), professional_lookups(snapshots, state), run_date)
+    assignments = facts_in_state(snapshots, "assignments", state)
+    return match_assignments(assignments, professional_lookups(snapshots, state), run_date)
 
 
 def build_services(snapshots: Snapshots, run_date: date | None = None, state: int = STATE_CODE) -> DataFrame:
     """One row per month, facility, service and class. Service rows that miss any match drop out."""
-    return match_services(snapshot_text(snapshots, "facility_services"), service_lookups(snapshots, state), run_date)
+    services = facts_in_state(snapshots, "facility_services", state)
+    return match_services(services, service_lookups(snapshots, state), run_date)
 
 
 def store_professionals(

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from carepanel.operators.conform import conform, numeric_columns, require_columns
 from carepanel.operators.dedup import smallest_per_key
-from carepanel.operators.joins import Lookup, join_lookups
+from carepanel.operators.joins import Lookup, join_lookups, join_smallest
 from carepanel.session import literal_frame
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, settings
 
 
 @pytest.fixture
 def facts(spark):
     """Half of the rows share key 0, and a tenth have no key."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 600)
-    return spark.range(6000).select("id", key.cast("bigint").alias("key"))
+    return spark.range(6000, numPartitions=60).select("id", key.cast("bigint").alias("key"))
 
 
 @pytest.fixture
@@ -30,16 +30,22 @@ def test_salting_changes_no_row(facts, names, no_broadcasts, how):
     assert_rows(joined, facts.join(names, "key", how).collect())
 
 
-def test_a_hot_key_is_dealt_over_many_tasks(spark, facts, names, no_broadcasts):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        joined = join_lookups(facts, Lookup(names, ["key"]), rows_per_task=100)
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["distinct rows", "exact copies"])
+def test_a_hot_key_is_dealt_over_many_tasks(spark, facts, names, no_broadcasts, columns):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        joined = join_lookups(facts.select(*columns), Lookup(names, ["key"]), rows_per_task=100)
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_reducing_and_joining_share_one_salted_shuffle(facts, names, no_broadcasts):
+    rows = facts.selectExpr("key", "nullif(id % 97, 5) AS other", "nullif(id % 7, 0) AS value")
+    joined = join_smallest(rows, ["key", "other"], Lookup(names.selectExpr("bigint(key)", "name"), ["key"]), 100)
+    assert "_salt" in plan_of(joined) and plan_of(joined).count("Arguments: hashpartitioning") == 2
+    expected = smallest_per_key(rows, ["key", "other"]).join(names, "key")
+    assert_rows(joined.select(expected.columns), expected.collect())
+
+
 def test_only_lookups_that_pass_the_size_check_are_broadcast(facts, names, request):
     assert "BroadcastHashJoin" in plan_of(join_lookups(facts, Lookup(names, ["key"])))
     request.getfixturevalue("no_broadcasts")

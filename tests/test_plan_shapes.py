@@ -6,9 +6,17 @@ import pytest
 
 from carepanel.plans import exploration, features, population
 from carepanel.plans.gold import build_rate_panel, count_doctors
-from carepanel.plans.silver import build_professionals, build_services, store_professionals
+from carepanel.plans.silver import (
+    QUERY_RUN_DATE,
+    build_professionals,
+    build_services,
+    professional_lookups,
+    store_professionals,
+)
+from carepanel.plans.silver_sql import SILVER_PROFESSIONALS_SQL
+from carepanel.session import estimated_bytes
 from carepanel.sources.tables import read_snapshots, read_table, snapshots_in_months
-from tests.support import plan_of
+from tests.support import assert_matches_sql, plan_of, settings
 
 
 def keyed_shuffles(plan: str) -> int:
@@ -38,7 +46,19 @@ def test_silver_and_gold_stay_in_the_jvm_and_force_no_broadcast(spark, odd_dir,
 def test_the_month_filter_reaches_every_snapshot_scan(spark, odd_dir):
     plan = plan_of(build_professionals(snapshots_in_months(read_snapshots(spark, odd_dir), "202312")))
     pushed = re.findall(r"PushedFilters: .*", plan)
-    assert len(pushed) == 5 and all("EqualTo(yyyymm,202312)" in filters for filters in pushed)
+    assert len(pushed) == 6 and all("EqualTo(yyyymm,202312)" in filters for filters in pushed)
+
+
+def test_assignments_are_cut_to_the_state_and_then_shuffled_twice(spark, sample_dir):
+    snapshots = read_snapshots(spark, sample_dir)
+    occupations, *_ = professional_lookups(snapshots)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": estimated_bytes(occupations.table)}):
+        rows = build_professionals(snapshots, QUERY_RUN_DATE)
+        steps = plan_of(rows).split("\n\n")[1:]
+        assert_matches_sql(rows, SILVER_PROFESSIONALS_SQL, sample_dir)
+    shuffles = [no for no, step in enumerate(steps) if re.search(r" Exchange\n.*(tp_sus_nao_sus|buf)#", step)]
+    state_filter = next(no for no, step in enumerate(steps) if "LeftSemi" in step)
+    assert len(shuffles) == 2 and state_filter < shuffles[0]
 
 
 def test_gold_reads_only_the_doctors_and_columns_it_needs(spark, odd_dir, lake):
