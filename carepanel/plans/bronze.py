@@ -7,6 +7,7 @@ of these *issues* only the latest readable one counts.
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,59 +16,89 @@ from pyspark.sql import functions as F
 from carepanel.columns import PERIOD
 from carepanel.functions.months import Months, checked_periods
 from carepanel.operators.conform import conform, require_columns
+from carepanel.operators.joins import Lookup, join_lookups
 from carepanel.session import materialize, run_together, tasks_for_heavy_work
-from carepanel.sources.archives import archive_fault, unpack_csv_members
-from carepanel.sources.lake import Lake
+from carepanel.sources.archives import opening_fault, unpack_csv_members
+from carepanel.sources.lake import RAW_COLUMNS, Lake
 from carepanel.sources.raw_csv import BLOCK_BYTES, LATIN_1, block_encoding, block_text, parse_records
-from carepanel.sources.tables import INPUT_SCHEMAS, SNAPSHOTS, Snapshots, in_months, read_table
+from carepanel.sources.tables import INPUT_SCHEMAS, SNAPSHOTS, Snapshots, read_table
 
 _VOLUME = (PERIOD, "file_name")
 _MEMBER = (*_VOLUME, "member")
 _ISSUE = (*_VOLUME, "landed_at", "archive_id")
 _RECORD_PLACE = (*_MEMBER, "record_no", "n_fields", "n_header_fields")
 _TABLE = "table_name"
+_REJECTED = "rejected"
+
+# The ids of two million archives are still broadcast, since the other way to join would shuffle the archives' bytes.
+_ARCHIVE_IDS_BYTES = 16 << 20
 
 
 def ingest_archives(archives: DataFrame, lake: Lake, months: Months = None, block_bytes: int = BLOCK_BYTES) -> None:
     """Bring bronze up to date with landed archives, of all months or the given ones.
 
-    Unreadable archives are quarantined. An issue that beats the stored one of its volume is unpacked into a new
-    load, and only then is the beaten one taken out of its own. Issues that do not are skipped, so the archives may
-    come in any order and any number of times, and a rerun finishes whatever a stopped run left.
+    Archives that are unreadable or have no month are quarantined. An issue that beats the stored one of its volume is
+    unpacked into a new load, and only then is the beaten one taken out of its own. No other issue is inflated, so the
+    archives may come in any order and any number of times, and a rerun finishes whatever a stopped run left.
     """
-    require_columns(archives, (*_ISSUE, "content"), "landed_archives")
-    landed = in_months(conform(archives, INPUT_SCHEMAS["landed_archives"]), months)
+    landed = _landed(archives, months)
     checked = _check_archives(landed)
     faults_by_month = dict(checked.groupBy(PERIOD).agg(F.count("fault")).collect())
-    periods = checked_periods(faults_by_month)
+    periods = checked_periods(faults_by_month.keys() - {None})
 
     lake.member_blocks.finish_rewrite()
-    loads = [partition for partition in lake.member_blocks.partitions() if partition[0] in periods]
-    stored = lake.member_blocks.read_partitions(loads).select(*_ISSUE, "load").distinct()
-    issues = checked.where(F.isnull("fault")).select(*_ISSUE).unionByName(stored, allowMissingColumns=True)
-    newest = issues.groupBy(*_VOLUME).agg(F.max(F.struct("landed_at", "archive_id", "load")).alias("issue"))
-    counting = newest.select("issue.archive_id", "issue.load")
-
-    fresh = landed.join(materialize(counting.where(F.isnull("load"))), "archive_id", "left_semi")
-    next_load = 1 + max((int(load) for _, load in loads), default=0)
-    blocks = unpack_csv_members(fresh, block_bytes).withColumn("load", F.lit(next_load))
-    writes = [partial(lake.member_blocks.put_partitions, blocks)]
+    opened = checked.where(F.isnull("fault")).join(lake.unreadable_archives.read_partitions(), "archive_id", "anti")
+    steps = [partial(_store_newest_issues, landed, opened, lake, periods, block_bytes)]
     if any(faults_by_month.values()):
-        writes.append(partial(_quarantine_archives, checked, lake, periods))
-    run_together(lake.spark, writes)
-    if loads:
-        _withdraw_issues(materialize(stored.join(counting, ["archive_id", "load"], "left_anti")), lake)
+        steps.append(partial(_quarantine_archives, checked.where(F.isnotnull("fault")), lake))
+    # Quarantine has one writer at a time, so archives that broke while being unpacked wait for those that never opened.
+    beaten, *_ = run_together(lake.spark, steps)
+    if beaten is not None:
+        broken = beaten.where(F.isnotnull("fault")).select("archive_id", "fault").distinct()
+        if not broken.isEmpty():
+            _quarantine_archives(landed.join(broken, "archive_id"), lake)
+        _withdraw_issues(beaten, lake)
+
+
+def _landed(archives: DataFrame, months: Months) -> DataFrame:
+    require_columns(archives, (*_ISSUE, "content"), "landed_archives")
+    landed = conform(archives, INPUT_SCHEMAS["landed_archives"] + ", path string")
+    return landed if months is None else landed.where(F.isnull(PERIOD) | F.col(PERIOD).isin(checked_periods(months)))
 
 
 def _check_archives(landed: DataFrame) -> DataFrame:
     """Each archive with its ``fault``, if any. Only faulty ones keep their content, which goes to quarantine."""
-    checked = landed.withColumn("fault", archive_fault("content"))
+    fault = F.when(F.isnull(PERIOD), "Neither its name nor its folder has a month").otherwise(opening_fault())
+    checked = landed.withColumn("fault", fault)
     return materialize(checked.withColumn("content", F.when(F.isnotnull("fault"), F.col("content"))))
 
 
-def _quarantine_archives(checked: DataFrame, lake: Lake, periods: list[str]) -> None:
-    known = lake.unreadable_archives.read_stored(periods)
-    lake.unreadable_archives.append(checked.where(F.isnotnull("fault")).join(known, "archive_id", "left_anti"))
+def _quarantine_archives(faulty: DataFrame, lake: Lake) -> None:
+    lake.unreadable_archives.append(faulty.join(lake.unreadable_archives.read_partitions(), "archive_id", "left_anti"))
+
+
+def _store_newest_issues(
+    landed: DataFrame, opened: DataFrame, lake: Lake, periods: list[str], block_bytes: int
+) -> DataFrame | None:
+    """Unpack each volume's newest issue unless it is stored; where one breaks half way, go on to the next newest.
+
+    Returns the stored issues that no longer count, each with its ``load`` and ``fault``, or ``None`` for a first load.
+    """
+    while True:
+        loads = [partition for partition in lake.member_blocks.partitions() if partition[0] in periods]
+        stored = lake.member_blocks.read_partitions(loads).groupBy(*_ISSUE, "load").agg(F.max("fault").alias("fault"))
+        issues = opened.select(*_ISSUE).unionByName(stored, allowMissingColumns=True)
+        issues = issues.join(stored.where(F.isnotnull("fault")).select("archive_id"), "archive_id", "left_anti")
+        newest = issues.groupBy(*_VOLUME).agg(F.max(F.struct("landed_at", "archive_id", "load")).alias("issue"))
+        counting = materialize(newest.select("issue.archive_id", "issue.load"))
+
+        chosen = counting.where(F.isnull("load")).select("archive_id")
+        fresh = join_lookups(landed, Lookup(chosen, ["archive_id"], "left_semi", broadcast_bytes=_ARCHIVE_IDS_BYTES))
+        load = 1 + max((int(number) for _, number in loads), default=0)
+        lake.member_blocks.put_partitions(unpack_csv_members(fresh, block_bytes).withColumn("load", F.lit(load)))
+        unpacked = lake.member_blocks.read_partitions((period, str(load)) for period in periods)
+        if not unpacked.where(F.isnotnull("fault")).count():
+            return materialize(stored.join(counting, ["archive_id", "load"], "left_anti")) if loads else None
 
 
 def _withdraw_issues(beaten: DataFrame, lake: Lake) -> None:
@@ -135,6 +166,22 @@ def _as_table(records: DataFrame, name: str) -> DataFrame:
     return accepted.select(*_VOLUME, *(F.get("values", place).alias(column) for place, column in enumerate(columns)))
 
 
+def _side_by_side(records: DataFrame) -> DataFrame:
+    """The records of all snapshots under one schema, so that a single write can store each in its own table."""
+
+    def by_table(choices: dict[str, str | int]) -> str:
+        cases = " ".join(f"WHEN '{SNAPSHOTS[name].file_stem}' THEN {choice!r}" for name, choice in choices.items())
+        return f"CASE {_TABLE} {cases} END"
+
+    def field(column: str) -> Column:
+        places = {name: own.columns.index(column) for name, own in SNAPSHOTS.items() if column in own.columns}
+        return F.expr(f"get(values, {by_table(places)})")
+
+    kept_in = F.when(_is_rejected(), _REJECTED).otherwise(F.expr(by_table({name: name for name in SNAPSHOTS})))
+    fields = {column: field(column) for column in RAW_COLUMNS}
+    return records.withColumns({"kept_in": kept_in, "raw_text": F.when(_is_rejected(), F.col("raw_text")), **fields})
+
+
 def _count_files(blocks: DataFrame) -> DataFrame:
     return blocks.where(F.col("block_no") == 0).groupBy(PERIOD, _TABLE).agg(F.count("*").alias("n_files"))
 
@@ -163,17 +210,16 @@ def read_raw_table(lake: Lake, name: str, months: Months = None) -> DataFrame:
 
 
 def load_tables(lake: Lake, months: Months = None) -> DataFrame:
-    """Parse the members once into the seven bronze tables and the quarantine, replacing those months.
+    """Parse and write the members once, into the seven bronze tables and the quarantine, replacing those months.
 
     Returns the files, records and missing values per month and source table.
     """
     periods = _ingested_months(lake, months)
     blocks = _source_blocks(lake, SNAPSHOTS, periods)
-    parsed = _records(blocks).withColumn("raw_text", F.when(_is_rejected(), F.col("raw_text")))
-    records = materialize(parsed, partition_by=[_TABLE])
-    writes = [partial(lake.bronze_table(name).replace_months, _as_table(records, name), periods) for name in SNAPSHOTS]
-    writes.append(partial(lake.rejected_records.replace_months, records.where(_is_rejected()), periods))
-    run_together(lake.spark, writes)
+    partitions = list(product((*SNAPSHOTS, _REJECTED), periods))
+    lake.parsed_records.replace_partitions(_side_by_side(_records(blocks)), partitions, may_shuffle=False)
+    records = lake.parsed_records.read_partitions(partitions)
+    lake.rejected_records.replace_months(records.where(F.col("kept_in") == _REJECTED), periods)
 
     counts = records.groupBy(PERIOD, _TABLE).agg(
         F.count_if(~_is_rejected()).alias("n_accepted"),

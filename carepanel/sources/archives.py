@@ -1,4 +1,7 @@
-"""Checking and unpacking ZIP archives on the executors. Members are streamed, never held whole."""
+"""Checking and unpacking ZIP archives on the executors. Members are streamed, never held whole.
+
+A landed archive has its bytes in ``content`` or, if it is too large for that, is streamed from its ``path``.
+"""
 
 import hashlib
 import io
@@ -7,9 +10,11 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
-import pandas as pd
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,11 +22,16 @@ from pyspark.sql.types import StructType
 
 from carepanel.columns import PERIOD
 from carepanel.functions.months import PERIOD_PATTERN
-from carepanel.session import parse_schema
+from carepanel.session import literal_frame, parse_schema
+from carepanel.sources.filesystem import Location
 from carepanel.sources.raw_csv import BLOCK_BYTES, cut_into_blocks
 
+# Smaller files are read by Spark, several to a task. Larger ones are streamed by PyArrow's file systems.
+INLINE_BYTES = 64 << 20
+
 _BLOCK_COLUMNS = """
-    member string, block_no int, records_before bigint, head binary, content binary, n_bytes bigint, sha256 string
+    member string, block_no int, records_before bigint, head binary, content binary, n_bytes bigint, sha256 string,
+    fault string
 """
 _BATCH_BYTES = 8 << 20
 
@@ -39,68 +49,134 @@ _ARCHIVE_ERRORS = (
 )
 
 
-def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ZIP files below a folder as a table of landed archives; those without a month in their name are ignored.
+class StorageError(Exception):
+    """A file could not be fetched. Unlike damage to an archive, this fails the task, which Spark then retries."""
+
 
+def read_landing_folder(spark: SparkSession, path: str, inline_bytes: int = INLINE_BYTES) -> DataFrame:
+    """Every ZIP file below a folder, empty ones included, as a table of landed archives.
+
+    The month is taken from the file's name, else from the nearest folder that names one, and is null if none does.
     A file's modification time is when it landed. Its id is a hash of that and its path, so a download that
     overwrites an earlier one is a new archive.
     """
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
-    name = F.substring_index("path", "/", -1)
-    return files.select(
+    folder = Location(spark, path)
+    listed = spark.read.format("binaryFile").load(path, pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
+    limit = min(inline_bytes, int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
+    small = listed.where(F.col("length").between(1, limit))
+    large = listed.where(F.col("length") > limit).withColumn("content", F.lit(None).cast("binary"))
+    # Spark's readers pass over files without bytes.
+    empty = [file for file in folder.empty_files() if file[0].lower().endswith(".zip")]
+    empty = literal_frame(spark, empty, "path string, at long").selectExpr("path", "timestamp_millis(at)", "0L", "X''")
+
+    def months_in(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(f"(?<![0-9]){PERIOD_PATTERN}(?![0-9])"), 0)
+
+    name, below_folder = F.substring_index("path", "/", -1), F.substr("path", F.lit(len(folder.qualified_uri()) + 1))
+    return small.union(large).union(empty).select(
         F.xxhash64("path", "modificationTime").alias("archive_id"),
         name.alias("file_name"),
-        F.regexp_extract(name, f"(?<![0-9]){PERIOD_PATTERN}(?![0-9])", 0).alias(PERIOD),
+        F.coalesce(F.get(months_in(name), 0), F.try_element_at(months_in(below_folder), F.lit(-1))).alias(PERIOD),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         "content",
-    ).where(F.col(PERIOD) != "")
+        "path",
+    )
 
 
-def _find_fault(content: bytes) -> str | None:
+@contextmanager
+def _fetching(path: str) -> Iterator[None]:
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for entry in archive.infolist():
-                with archive.open(entry) as member:
-                    while member.read(BLOCK_BYTES):
-                        pass
+        yield
+    except (OSError, ValueError) as error:
+        raise StorageError(path) from error
+
+
+class _StoredFile(io.RawIOBase):
+    """A file in shared storage whose failures are not mistaken for those of its content."""
+
+    def __init__(self, path: str):
+        with _fetching(path):
+            system, name = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+            self._path, self._file = path, system.open_input_file(name)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        with _fetching(self._path):
+            return self._file.readinto(buffer)
+
+
+def _open(content: bytes | None, path: str | None) -> zipfile.ZipFile:
+    is_stored = content is None and path is not None
+    return zipfile.ZipFile(io.BufferedReader(_StoredFile(path), BLOCK_BYTES) if is_stored else io.BytesIO(content))
+
+
+def _describe(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
+def _find_fault(content: bytes | None, path: str | None) -> str | None:
+    try:
+        _open(content, path).close()
     except _ARCHIVE_ERRORS as error:
-        return f"{type(error).__name__}: {error}"
+        return _describe(error)
     return None
 
 
-def archive_fault(content: str) -> Column:
-    """Why an archive cannot be unpacked to its last byte, or null if it can."""
+def opening_fault() -> Column:
+    """Why an archive's directory cannot be read, as when it is empty or cut off; else null. Nothing is inflated."""
+
+    @F.arrow_udf("string")
+    def fault(contents: pa.Array, paths: pa.Array) -> pa.Array:
+        faults = (_find_fault(content.as_py(), path.as_py()) for content, path in zip(contents, paths))
+        return pa.array(faults, pa.string())
+
+    return fault("content", "path")
 
-    @F.pandas_udf("string")
-    def fault(contents: pd.Series) -> pd.Series:
-        return contents.map(_find_fault)
 
-    return fault(content)
+def _member_blocks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, block_bytes: int) -> Iterator[dict]:
+    digest, size = hashlib.sha256(), 0
+    with archive.open(entry) as member, archive.open(entry) as scout:
+        for number, block in enumerate(cut_into_blocks(member, scout, block_bytes)):
+            digest.update(block.content)
+            size += len(block.content)
+            totals = {"n_bytes": size, "sha256": digest.hexdigest()} if block.is_last else {}
+            yield {"block_no": number, **block._asdict(), **totals}
 
 
-def _csv_blocks(content: bytes, block_bytes: int) -> Iterator[dict]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        by_base_name = {entry.filename.rpartition("/")[2]: entry for entry in archive.infolist()}
-        members = {name: entry for name, entry in by_base_name.items() if name.lower().endswith(".csv")}
-        if not members:
-            yield {"content": b""}
-        for name, entry in members.items():
-            digest, size = hashlib.sha256(), 0
-            with archive.open(entry) as member:
-                for number, block in enumerate(cut_into_blocks(member, block_bytes)):
-                    digest.update(block.content)
-                    size += len(block.content)
-                    totals = {"n_bytes": size, "sha256": digest.hexdigest()} if block.is_last else {}
-                    yield {"member": name, "block_no": number, **block._asdict(), **totals}
+def _csv_blocks(content: bytes | None, path: str | None, block_bytes: int) -> Iterator[dict]:
+    try:
+        with _open(content, path) as archive:
+            by_base_name = {entry.filename.rpartition("/")[2]: entry for entry in archive.infolist()}
+            names = {entry: name for name, entry in by_base_name.items() if name.lower().endswith(".csv")}
+            for entry in archive.infolist():
+                if entry in names:
+                    yield from ({"member": names[entry], **own} for own in _member_blocks(archive, entry, block_bytes))
+                else:
+                    with archive.open(entry) as other:
+                        while other.read(BLOCK_BYTES):
+                            pass
+            if not names:
+                yield {"content": b""}
+    except _ARCHIVE_ERRORS as error:
+        yield {"content": b"", "fault": _describe(error)}
 
 
 def unpack_csv_members(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Replace each readable archive's ``content`` by the blocks of its CSV members, under their base names.
+    """Replace each archive's ``content`` and ``path`` by the blocks of its CSV members, under their base names.
 
     A member's last block has its ``n_bytes`` and ``sha256``. An archive without CSV members leaves one row with a
-    null ``member``, so that it is still known to have been unpacked.
+    null ``member``, so that it is still known to have been unpacked. All members are verified on the way; an archive
+    that fails ends in a row with its ``fault``, and the blocks before that row must not be used.
     """
-    described = archives.drop("content").schema
+    described = archives.drop("content", "path").schema
     carried, added = described.names, parse_schema(_BLOCK_COLUMNS)
     block_schema = to_arrow_schema(added)
 
@@ -111,8 +187,8 @@ def unpack_csv_members(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> D
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, blocks, size = [], [], 0
-            for origin, content in enumerate(batch["content"]):
-                for block in _csv_blocks(content.as_py(), block_bytes):
+            for origin, (content, path) in enumerate(zip(batch["content"], batch["path"])):
+                for block in _csv_blocks(content.as_py(), path.as_py(), block_bytes):
                     origins.append(origin)
                     blocks.append(block)
                     size += len(block["content"])

@@ -6,23 +6,29 @@ import re
 
 from pyspark.sql import SparkSession
 
-from carepanel.columns import MONTH_OF_YEAR, PERIOD, YEAR
+from carepanel.columns import CITY, FACILITY, MONTH_OF_YEAR, PERIOD, SERVICE, SERVICE_CLASS, SPECIALTY, YEAR
 from carepanel.session import scratch_folder
 from carepanel.sources.filesystem import Location
-from carepanel.sources.stored import MonthlyTable, StoredTable
-from carepanel.sources.tables import INPUT_SCHEMAS
+from carepanel.sources.stored import BUCKET, BucketedTable, MonthlyTable, StoredTable
+from carepanel.sources.tables import INPUT_SCHEMAS, SNAPSHOTS
 
 MEMBER_BLOCKS = """
     yyyymm string, load int, file_name string, archive_id bigint, landed_at timestamp_ntz, member string,
-    block_no int, records_before bigint, head binary, content binary, n_bytes bigint, sha256 string
+    block_no int, records_before bigint, head binary, content binary, n_bytes bigint, sha256 string, fault string
 """
 UTF8_BLOCKS = """
     yyyymm string, file_name string, member string, block_no int, is_last boolean, encoding string, text string
 """
-UNREADABLE_ARCHIVES = INPUT_SCHEMAS["landed_archives"] + ", fault string"
+UNREADABLE_ARCHIVES = INPUT_SCHEMAS["landed_archives"] + ", path string, fault string"
 REJECTED_RECORDS = """
     yyyymm string, file_name string, member string, record_no bigint, n_fields int, n_header_fields int, raw_text string
 """
+# The columns of all snapshots side by side. Those that a record's own table lacks are null and take no room.
+RAW_COLUMNS = tuple(dict.fromkeys(column for snapshot in SNAPSHOTS.values() for column in snapshot.columns))
+PARSED_RECORDS = f"""
+    kept_in string, table_name string, {REJECTED_RECORDS}, n_null_fields int,
+    {", ".join(f"{column} string" for column in RAW_COLUMNS)}
+"""
 SILVER_PROFESSIONALS = """
     co_unidade string, co_profissional_sus string, no_profissional string, co_cbo string, tp_sus_nao_sus string,
     ds_atividade_profissional string, no_fantasia string, no_bairro string, no_municipio string, co_municipio string,
@@ -32,6 +38,7 @@ SILVER_SERVICES = """
     co_unidade string, no_municipio string, co_municipio string, co_servico string, co_classificacao string,
     ds_classificacao_servico string, sk_registro string, data_ingestao date, yyyymm string
 """
+SERVICE_KEYS = "co_unidade string, co_servico string, co_classificacao string, yyyymm string"
 DOCTOR_ASSIGNMENTS = """
     co_unidade string, co_profissional_sus string, co_cbo string, tp_sus_nao_sus string,
     ds_atividade_profissional string, no_municipio string, co_municipio string, yyyymm string
@@ -62,6 +69,10 @@ _LARGE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check
 _YEAR_AND_MONTH = (YEAR, MONTH_OF_YEAR)
 
 
+def _bucketed(at: Location, schema: str, keys: tuple[str, ...], month: tuple[str, ...] = (PERIOD,)) -> BucketedTable:
+    return BucketedTable(at, f"{schema}, {BUCKET} int", (*month, BUCKET), bucket_by=keys)
+
+
 class Lake:
     """The bronze, quarantine, silver, gold, artifact, report and export folders under one root URI."""
 
@@ -71,18 +82,20 @@ class Lake:
 
         self.member_blocks = StoredTable(at / "bronze/members", MEMBER_BLOCKS, (PERIOD, "load"), _LARGE_ROWS)
         self.utf8_blocks = MonthlyTable(at / "bronze/members_utf8", UTF8_BLOCKS, write_options=_LARGE_ROWS)
-        self.unreadable_archives = MonthlyTable(at / "quarantine/archives", UNREADABLE_ARCHIVES)
+        self.parsed_records = StoredTable(at / "bronze/records", PARSED_RECORDS, ("kept_in", PERIOD))
+        self.unreadable_archives = StoredTable(at / "quarantine/archives", UNREADABLE_ARCHIVES, (PERIOD,))
         self.rejected_records = MonthlyTable(at / "quarantine/records", REJECTED_RECORDS)
 
         self.silver_professionals = MonthlyTable(at / "silver/professionals", SILVER_PROFESSIONALS)
         self.silver_services = MonthlyTable(at / "silver/services", SILVER_SERVICES)
-        self.doctor_assignments = MonthlyTable(at / "silver/doctor_assignments", DOCTOR_ASSIGNMENTS)
+        self.service_keys = _bucketed(at / "silver/service_keys", SERVICE_KEYS, (FACILITY, SERVICE, SERVICE_CLASS))
+        self.doctor_assignments = _bucketed(at / "silver/doctor_assignments", DOCTOR_ASSIGNMENTS, (CITY, SPECIALTY))
 
         self.population = StoredTable(at / "gold/population_monthly")
         self.rate_panel = MonthlyTable(at / "gold/rate_panel", RATE_PANEL, _YEAR_AND_MONTH)
         self.published_professionals = MonthlyTable(at / "gold/professionals", PUBLISHED_PROFESSIONALS, _YEAR_AND_MONTH)
         self.headcounts_by_level = StoredTable(at / "gold/headcounts_by_level")
-        self.live_headcounts = MonthlyTable(at / "gold/live_headcounts", HEADCOUNTS, _YEAR_AND_MONTH)
+        self.live_headcounts = _bucketed(at / "gold/live_headcounts", HEADCOUNTS, (CITY, SPECIALTY), _YEAR_AND_MONTH)
         self.shortage_alerts = StoredTable(at / "gold/shortage_alerts", SHORTAGE_ALERTS, ("shard",))
 
         self.series_models = StoredTable(self.artifact("series_models"))
@@ -94,7 +107,8 @@ class Lake:
 
     def bronze_table(self, name: str) -> MonthlyTable:
         """The accepted records of one snapshot table, as text, with the volume each came in."""
-        return MonthlyTable(self._named("bronze", name), INPUT_SCHEMAS[name] + ", file_name string")
+        schema = INPUT_SCHEMAS[name] + ", file_name string"
+        return MonthlyTable(self.parsed_records.location / f"kept_in={name}", schema)
 
     def report(self, name: str) -> StoredTable:
         return StoredTable(self._named("reports", name))

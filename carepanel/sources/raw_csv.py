@@ -36,6 +36,8 @@ _JVM_VALUE = rf'(?:"(?=[^"]*+";))?+((?<=")[^"]*+|{_JVM_FIELD})"?;'
 # While a file is still being read, a quote that is open at the end of the buffer may yet be closed.
 _BUFFERED_FIELD = rf'(?>{_OPEN_QUOTE}(?:"\r)?\Z|{_FIELD})'
 _WHOLE_LINE_OR_REST = re.compile(rf"({_BUFFERED_FIELD}(?:;{_BUFFERED_FIELD})*+\r?\n)|.+".encode(), re.DOTALL)
+_STILL_OPEN = re.compile(rf'(?:{_BUFFERED_FIELD};)*+(?P<field>{_OPEN_QUOTE})(?P<tail>(?:"\r?)?)\Z'.encode())
+_SETTLED_LINE = re.compile(rf"{_FIELD}(?:;{_FIELD})*+\r?\n".encode())
 
 # Where Windows-1252 differs from Latin-1; the bytes it leaves undefined keep their Latin-1 meaning.
 _WINDOWS_CHARACTERS = {chr(b): bytes([b]).decode(WINDOWS_1252, "ignore") or chr(b) for b in range(0x80, 0xA0)}
@@ -51,23 +53,44 @@ class Block(NamedTuple):
     is_last: bool
 
 
-def cut_into_blocks(file: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Stream a file as at least one block, holding only about two of them in memory."""
+def cut_into_blocks(file: BinaryIO, scout: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
+    """Stream a file as at least one block, holding only a few of them in memory, or else its longest record.
+
+    ``scout`` is a second reader of the same file. When a quote stays open for a whole block, it runs ahead to see
+    whether the quote is ever closed, so a stray one does not pull the rest of the file into memory.
+    """
     head, records, buffer = b"", 0, file.read(max(block_bytes, len(codecs.BOM_UTF8)))
-    while more := file.read(max(block_bytes, len(buffer) - block_bytes)):
+    done, closed_quote = 0, None
+    while more := file.read(max(block_bytes, len(buffer) - 2 * block_bytes)):
         mark = codecs.BOM_UTF8 if not head and buffer.startswith(codecs.BOM_UTF8) else b""
         lines = _WHOLE_LINE_OR_REST.findall(buffer, len(mark))
+        rest = len(mark) + sum(map(len, lines))
+        quote = _STILL_OPEN.match(buffer, rest)
+        if quote and len(quote["field"]) > block_bytes and done + quote.start("field") != closed_quote:
+            scout.seek(done + len(buffer))
+            if _is_closed_ahead(scout, quote["tail"], block_bytes):
+                closed_quote = done + quote.start("field")
+            else:
+                lines += _SETTLED_LINE.findall(buffer, rest, max(buffer.rfind(b"\n", quote.start("field")) + 1, rest))
         filled = [number for number, line in enumerate(lines) if line not in (b"", b"\n", b"\r\n")]
         if filled:
             end = len(mark) + sum(map(len, lines))
             yield Block(records, head, buffer[:end], is_last=False)
             records += len(filled) if head else len(filled) - 1
             head = head or mark + b"".join(lines[: filled[0] + 1])
-            buffer = buffer[end:]
+            buffer, done = buffer[end:], done + end
         buffer += more
     yield Block(records, head, buffer, is_last=True)
 
 
+def _is_closed_ahead(scout: BinaryIO, tail: bytes, block_bytes: int) -> bool:
+    """Whether an open quote is closed at the end of a field. ``tail`` is a quote at the cut that may yet be doubled."""
+    while tail in (b"", b'"', b'"\r') and (more := scout.read(block_bytes)):
+        text = b'"' + tail + more
+        tail = text[re.match(_OPEN_QUOTE.encode(), text).end() :]
+    return bool(re.match(rb'"(?:;|\r?\n|\Z)', tail))
+
+
 def _has_mark() -> Column:
     start = F.when(F.length("head") > 0, F.col("head")).otherwise(F.col("content"))
     return F.startswith(start, F.lit(codecs.BOM_UTF8))

@@ -24,11 +24,15 @@ from carepanel.plans.silver import (
     professional_lookups,
     service_lookups,
 )
-from carepanel.session import materialize, run_together
+from carepanel.session import estimated_bytes, materialize, run_together
 from carepanel.sources.lake import DOCTOR_ASSIGNMENTS, Lake
+from carepanel.sources.stored import BUCKET
 from carepanel.sources.tables import Snapshots, choose_months, in_months, read_snapshots
 from carepanel.streaming.runner import read_arrivals, start_stream
 
+# About what a late row has to read of its month.
+BUCKET_BYTES = 32 << 20
+
 
 def follow_archives(archives: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Unpack a stream of landed archives into bronze. Bronze itself records which issue of a volume counts."""
@@ -45,12 +49,36 @@ def _of_months(lookups: list[Lookup], months: list[str]) -> list[Lookup]:
     return [replace(lookup, table=in_months(lookup.table, months)) for lookup in lookups]
 
 
+def _bucket_count(lookups: list[Lookup]) -> int:
+    """How many buckets suit a month of a registry whose stored lookups have this size."""
+    months = max(len(choose_months(lookups[0].table)), 1)
+    return 1 + sum(estimated_bytes(lookup.table) for lookup in lookups) // (months * BUCKET_BYTES)
+
+
 def add_services(services: DataFrame, lookups: list[Lookup], lake: Lake, run_date: date | None = None) -> None:
-    """Append the keys among these raw service rows that silver lacks. Only their months are read."""
-    months = choose_months(services)
-    matched = match_services(services, _of_months(lookups, months), run_date)
-    stored = lake.silver_services.read_stored(months)
-    lake.silver_services.append(matched.join(stored, list(SERVICE_KEY), "left_anti"))
+    """Append the keys among these raw service rows that silver lacks. Only their buckets of its key index are read.
+
+    The index notes the footprint that each silver month had when the two last agreed. After a batch rebuild, or a
+    stop between the two appends, the note is out of date, and that month is indexed anew.
+    """
+    silver, index, months = lake.silver_services, lake.service_keys, choose_months(services)
+    silver.finish_rewrite()
+    index.finish_rewrite()
+    notes = {month: index.location / f"_footprint_{month}" for month in months}
+    footprints = {month: silver.footprint((month,)) for month in months}
+    if stale := [month for month, found in footprints.items() if any(found) and notes[month].read_text() != str(found)]:
+        buckets = [partition for partition in index.partitions() if partition[0] in stale]
+        index.replace_partitions(index.with_bucket(silver.read_stored(stale)), buckets)
+
+    matched = materialize(index.with_bucket(match_services(services, _of_months(lookups, months), run_date)))
+    touched = index.touched_by(matched)
+    new = matched.join(index.read_partitions(touched), list(SERVICE_KEY), "left_anti")
+    silver.append(new)
+    index.append(new)
+    silver.compact((month,) for month in months)
+    index.compact(touched)
+    for month, note in notes.items():
+        note.write_text(str(silver.footprint((month,))))
 
 
 def follow_services(
@@ -60,9 +88,14 @@ def follow_services(
     run_date: date | None = None,
     state: int = STATE_CODE,
     interval: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
-    """Keep the silver services current from a stream of raw service rows. The other snapshots must be complete."""
+    """Keep the silver services current from a stream of raw service rows. The other snapshots must be complete.
+
+    The first run fixes the ``buckets`` per month, by default from the size of the snapshots.
+    """
     lookups = store_lookups(lake.spark, service_lookups(snapshots, state))
+    lake.service_keys.settle_buckets(buckets or _bucket_count(lookups))
     apply_batch = partial(add_services, lookups=lookups, lake=lake, run_date=run_date)
     return start_stream(services, apply_batch, lake.stream_checkpoint("services"), interval)
 
@@ -71,29 +104,45 @@ def update_headcounts(assignments: DataFrame, lookups: list[Lookup], lake: Lake)
     """Recount the groups that these raw assignments touch, and upsert the counts; emptied groups are removed.
 
     A late row with a smaller flag displaces a public one, so a count can fall and no running total would do.
-    Instead every flag seen for a doctor's assignment is kept in a ledger, which the counts are derived from.
+    Instead every flag seen for a doctor's assignment is kept in a ledger, which the counts are derived from. Ledger
+    and counts are bucketed by group, and only the buckets of the touched groups are read.
     """
-    months = choose_months(assignments)
-    matched = match_assignments(assignments, _of_months(lookups, months))
-    arrived = materialize(conform(matched.where(is_doctor()), DOCTOR_ASSIGNMENTS))
-    known = lake.doctor_assignments.read_stored(months)
-    lake.doctor_assignments.append(
-        arrived.join(known, same_keys(arrived, known, (*ASSIGNMENT_KEY, PUBLIC_FLAG)), "left_anti")
-    )
+    ledger, live = lake.doctor_assignments, lake.live_headcounts
+    ledger.finish_rewrite()
+    matched = match_assignments(assignments, _of_months(lookups, choose_months(assignments)))
+    arrived = materialize(ledger.with_bucket(conform(matched.where(is_doctor()), DOCTOR_ASSIGNMENTS)))
+    buckets = ledger.touched_by(arrived)
+    known = ledger.read_partitions(buckets)
+    ledger.append(arrived.join(known, same_keys(arrived, known, (*ASSIGNMENT_KEY, PUBLIC_FLAG)), "left_anti"))
+    ledger.compact(buckets)
 
     group = F.struct(*HEADCOUNT_KEY).alias("group")
     touched = Lookup(with_city_month(arrived).select(group).distinct(), ["group"], "left_semi")
-    ledger = with_city_month(lake.doctor_assignments.read_stored(months)).select(group, *ASSIGNMENT_KEY, PUBLIC_FLAG)
-    surviving = smallest_per_key(join_lookups(ledger, touched), ("group", *ASSIGNMENT_KEY))
+    entries = with_city_month(ledger.read_partitions(buckets)).select(group, *ASSIGNMENT_KEY, PUBLIC_FLAG)
+    surviving = smallest_per_key(join_lookups(entries, touched), ("group", *ASSIGNMENT_KEY))
     counts = surviving.groupBy("group").agg(F.count_distinct(F.when(is_public(), F.col(PERSON))).alias(DOCTORS))
-    lake.live_headcounts.upsert(materialize(counts.select("group.*", DOCTORS)), HEADCOUNT_KEY, keep=f"{DOCTORS} > 0")
+    live.upsert(materialize(live.with_bucket(counts.select("group.*", DOCTORS))), HEADCOUNT_KEY, keep=f"{DOCTORS} > 0")
+
+
+def current_headcounts(lake: Lake) -> DataFrame:
+    """Public-system doctors per municipality, specialty and month, as far as the stream has come."""
+    return lake.live_headcounts.read_partitions().drop(BUCKET)
 
 
 def follow_assignments(
-    assignments: DataFrame, snapshots: Snapshots, lake: Lake, state: int = STATE_CODE, interval: str | None = None
+    assignments: DataFrame,
+    snapshots: Snapshots,
+    lake: Lake,
+    state: int = STATE_CODE,
+    interval: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
-    """Keep the live head counts current from a stream of raw assignments. The other snapshots must be complete."""
+    """Keep the live head counts current from a stream of raw assignments. The other snapshots must be complete.
+
+    The first run fixes the ``buckets`` per month, by default from the size of the snapshots.
+    """
     lookups = store_lookups(lake.spark, professional_lookups(snapshots, state))
+    lake.live_headcounts.settle_buckets(lake.doctor_assignments.settle_buckets(buckets or _bucket_count(lookups)))
     apply_batch = partial(update_headcounts, lookups=lookups, lake=lake)
     return start_stream(assignments, apply_batch, lake.stream_checkpoint("headcounts"), interval)
 
@@ -117,4 +166,4 @@ def stream_doctor_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Public-system doctors per municipality, specialty and month once the stream of assignments has caught up."""
     lake, snapshots = Lake.scratch(spark), read_snapshots(spark, data_dir, PROFESSIONAL_LOOKUPS)
     follow_assignments(read_arrivals(spark, data_dir, "assignments"), snapshots, lake).awaitTermination()
-    return lake.live_headcounts.read_partitions()
+    return current_headcounts(lake)

@@ -1,20 +1,23 @@
 """The archives built here, damaged ones included, are made up for the tests."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
 from hashlib import sha256
 
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from carepanel.plans import bronze
-from carepanel.session import literal_frame
+from carepanel.session import checkpoint_root, literal_frame
 from carepanel.sources.archives import read_landing_folder
 from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import INPUT_SCHEMAS, SNAPSHOTS, read_table
 from carepanel.streaming.registry import stream_archive_ingest
 from tests.brute_force import MISSING, accepted_rows, counting_members, decode, source_files
 from tests.odd_tables import zipped
-from tests.support import assert_rows, data_files
+from tests.support import assert_rows, data_files, settings
 
 
 def landed(spark, *archives):
@@ -22,6 +25,13 @@ def landed(spark, *archives):
     return literal_frame(spark, rows, INPUT_SCHEMAS["landed_archives"])
 
 
+def damaged_archive() -> bytes:
+    """It opens, and its CSV member is sound, but the member after that is not."""
+    damaged = bytearray(zipped({"x.csv": b"new", "notes.txt": bytes(range(200))}))
+    damaged[damaged.index(b"notes.txt") + 60] ^= 0xFF
+    return bytes(damaged)
+
+
 def holdings(lake):
     return sorted((row.file_name, row.member, row.archive_id) for row in bronze.stored_members(lake).collect())
 
@@ -119,13 +129,12 @@ def test_a_corrected_issue_replaces_its_volume_and_nothing_else(spark, lake):
 
 
 def test_an_archive_that_fails_anywhere_is_quarantined_once(spark, lake):
-    damaged = bytearray(zipped({"x.csv": b"new", "notes.txt": bytes(range(200))}))
-    damaged[damaged.index(b"notes.txt") + 60] ^= 0xFF
-    archives = landed(spark, (1, "A", 1, zipped({"x.csv": b"old"})), (2, "A", 2, bytes(damaged)), (3, "B", 2, b""))
+    damaged = damaged_archive()
+    archives = landed(spark, (1, "A", 1, zipped({"x.csv": b"old"})), (2, "A", 2, damaged), (3, "B", 2, b""))
     for _ in range(2):
         bronze.ingest_archives(archives, lake)
     assert holdings(lake) == [("A", "x.csv", 1)]
-    assert_rows(lake.unreadable_archives.read().select("archive_id", "content"), [(2, bytes(damaged)), (3, b"")])
+    assert_rows(lake.unreadable_archives.read().select("archive_id", "content"), [(2, damaged), (3, b"")])
 
 
 @pytest.mark.parametrize("step", ["rewrite_partitions", "replace_partitions"])
@@ -152,10 +161,47 @@ def test_one_month_can_be_ingested_and_absent_files_are_named(spark, odd_dir, la
         bronze.read_raw_table(lake, "beds")
 
 
-def test_archives_can_come_from_a_folder_of_downloads(spark, lake, tmp_path):
-    folder = tmp_path / "landing"
-    folder.mkdir()
-    for name in ("BASE_202401_000002.ZIP", "undated.zip", "BASE_202401.txt"):
-        (folder / name).write_bytes(zipped({"x.csv": b"1"}))
-    bronze.ingest_archives(read_landing_folder(spark, str(folder)), lake)
-    assert_rows(bronze.stored_members(lake).select("yyyymm", "file_name"), [("202401", "BASE_202401_000002.ZIP")])
+def test_only_new_winning_issues_are_inflated(spark, lake):
+    bronze.ingest_archives(landed(spark, (1, "A", 5, zipped({"x.csv": b"1"}))), lake)
+    files = data_files(lake.root.uri)
+    # Inflating either of these would fail and send it to quarantine.
+    bronze.ingest_archives(landed(spark, (1, "A", 5, damaged_archive()), (2, "A", 1, damaged_archive())), lake)
+    assert data_files(lake.root.uri) == files
+
+
+def test_parsed_records_are_written_once(spark, odd_dir, lake):
+    bronze.ingest_archives(read_table(spark, odd_dir, "landed_archives"), lake)
+    scratch = data_files(checkpoint_root(spark).removeprefix("file:"))
+    counts = bronze.load_tables(lake).collect()
+    assert data_files(checkpoint_root(spark).removeprefix("file:")) == scratch
+    assert lake.parsed_records.read().count() == sum(row.n_accepted + row.n_rejected for row in counts)
+
+
+def test_every_download_in_a_folder_is_stored_or_quarantined(spark, lake, tmp_path):
+    large = zipped({"x.csv": random.Random(1).randbytes(5000)})
+    downloads = {
+        "BASE_202401_000002.ZIP": zipped({"x.csv": b"1"}),
+        "202402/a large volume.zip": large,
+        "202402/cut_off.zip": large[:-100],
+        "202402/empty.zip": b"",
+        "undated.zip": zipped({"x.csv": b"1"}),
+        "BASE_202401.txt": b"",
+    }
+    folder = tmp_path / "landing_199901"
+    (folder / "202402").mkdir(parents=True)
+    for name, content in downloads.items():
+        (folder / name).write_bytes(content)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 1000}):
+        bronze.ingest_archives(read_landing_folder(spark, str(folder)), lake, ["202401", "202402"])
+
+    stored = [("202401", "BASE_202401_000002.ZIP", 1), ("202402", "a large volume.zip", 5000)]
+    assert_rows(bronze.stored_members(lake).select("yyyymm", "file_name", "n_bytes"), stored)
+    faults = dict(lake.unreadable_archives.read().select("file_name", "fault").collect())
+    assert faults.keys() == {"cut_off.zip", "empty.zip", "undated.zip"}
+    assert "month" in faults["undated.zip"] and "not a zip file" in faults["empty.zip"]
+
+
+def test_a_file_that_cannot_be_fetched_fails_the_run_instead_of_being_quarantined(spark, lake, tmp_path):
+    archives = landed(spark, (1, "A", 1, None)).withColumn("path", F.lit(f"file:{tmp_path}/unreachable.zip"))
+    with pytest.raises(PythonException, match="StorageError"):
+        bronze.ingest_archives(archives, lake)

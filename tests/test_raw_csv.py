@@ -16,8 +16,12 @@ from tests.brute_force import MISSING, decode
 from tests.support import assert_rows
 
 
+def cut(file: bytes, block_bytes: int):
+    return list(cut_into_blocks(io.BytesIO(file), io.BytesIO(file), block_bytes))
+
+
 def blocks_of(spark, files: list[bytes], block_bytes: int = 1 << 20):
-    rows = [(no, *block) for no, file in enumerate(files) for block in cut_into_blocks(io.BytesIO(file), block_bytes)]
+    rows = [(no, *block) for no, file in enumerate(files) for block in cut(file, block_bytes)]
     return literal_frame(spark, rows, "file int, records_before bigint, head binary, content binary, is_last boolean")
 
 
@@ -79,9 +83,19 @@ def test_even_garbage_parses_the_same_wherever_blocks_end(spark):
     assert parsed(spark, files, 16) == whole
 
 
+def test_a_stray_quote_keeps_blocks_small_and_a_long_field_stays_whole(spark):
+    lines = b'1;"";x\r\n' * 500
+    strays = [b'A;B;C\n"two\nlines";"stray;y\n' + lines + ending for ending in (b"", b'2;"quoted";z\n')]
+    assert all(len(block.content) <= 300 for file in strays for block in cut(file, 100))
+    files = [*strays, b'A;B;C\n1;"' + lines + b'";z\n2;y;z']
+    records = parsed(spark, files, 100)
+    assert records == parsed(spark, files)
+    assert [sum(record[0] == file for record in records) for file in range(3)] == [501, 502, 2]
+
+
 @given(st.lists(st.sampled_from([b'"', b";", b"\n", b"\r", b"a", codecs.BOM_UTF8])).map(b"".join), st.integers(1, 20))
 def test_blocks_add_up_to_the_file(file, block_bytes):
-    blocks = list(cut_into_blocks(io.BytesIO(file), block_bytes))
+    blocks = cut(file, block_bytes)
     assert b"".join(block.content for block in blocks) == file
     assert [block.is_last for block in blocks] == [False] * (len(blocks) - 1) + [True]
     assert all(block.content.endswith(b"\n") for block in blocks[:-1])

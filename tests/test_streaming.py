@@ -1,6 +1,7 @@
 """Each stream gets its input shuffled into several files, is stopped after a batch took effect but before it was
 recorded as done, and is restarted. It must end with what the batch job gives."""
 
+from collections import defaultdict
 from datetime import date
 from functools import partial
 
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 from carepanel.plans.bronze import stored_members
 from carepanel.plans.gold_sql import DOCTOR_HEADCOUNTS_SQL
-from carepanel.plans.silver import QUERY_RUN_DATE, professional_lookups, service_lookups
+from carepanel.plans.silver import QUERY_RUN_DATE, professional_lookups, service_lookups, store_services
 from carepanel.plans.silver_sql import SILVER_SERVICES_SQL
+from carepanel.session import materialize
+from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import read_snapshots
 from carepanel.streaming import alerts, registry
 from carepanel.streaming.alerts_sql import SHORTAGE_ALERTS_SQL
@@ -58,22 +61,55 @@ def test_archives(run_with_restart, lake, odd_dir):
     assert_rows(lake.unreadable_archives.read().select("archive_id"), [(8,), (9,)])
 
 
-def test_services(spark, run_with_restart, lake, odd_dir):
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """The partitions that are read of each stored table from now on, by the table's name."""
+    read, original = defaultdict(set), StoredTable.read_partitions
+
+    def recording(table, partitions=None):
+        partitions = table.partitions() if partitions is None else list(partitions)
+        read[table.location.name].update(partitions)
+        return original(table, partitions)
+
+    monkeypatch.setattr(StoredTable, "read_partitions", recording)
+    return read
+
+
+def test_services(spark, run_with_restart, lake, odd_dir, partitions_read):
     snapshots = read_snapshots(spark, odd_dir)
-    follow = partial(registry.follow_services, snapshots=snapshots, lake=lake, run_date=QUERY_RUN_DATE)
+    follow = partial(registry.follow_services, snapshots=snapshots, lake=lake, run_date=QUERY_RUN_DATE, buckets=3)
     run_with_restart(registry, "facility_services", follow)
-    registry.add_services(snapshots["facility_services"], service_lookups(snapshots), lake, date(2030, 1, 1))
+
+    late = materialize(lake.silver_services.read().select(snapshots["facility_services"].columns).limit(1))
+    partitions_read.clear()
+    registry.add_services(late, service_lookups(snapshots), lake, date(2030, 1, 1))
+    assert {table: len(read) for table, read in partitions_read.items()} == {"service_keys": 1}
     assert_matches_sql(lake.silver_services.read(), SILVER_SERVICES_SQL, odd_dir)
 
 
-def test_headcounts(spark, run_with_restart, lake, odd_dir):
+def test_services_that_a_batch_job_stored_are_not_added_again(spark, lake, odd_dir):
     snapshots = read_snapshots(spark, odd_dir)
-    run_with_restart(registry, "assignments", lambda stream: registry.follow_assignments(stream, snapshots, lake))
-    assert_matches_sql(lake.live_headcounts.read(), DOCTOR_HEADCOUNTS_SQL, odd_dir)
+    services, lookups = snapshots["facility_services"], service_lookups(snapshots)
+    registry.add_services(services.where("hash(co_unidade) > 0"), lookups, lake)
+    store_services(snapshots, lake, run_date=QUERY_RUN_DATE)
+    registry.add_services(services, lookups, lake, date(2030, 1, 1))
+    assert_matches_sql(lake.silver_services.read(), SILVER_SERVICES_SQL, odd_dir)
+
+
+def test_headcounts(spark, run_with_restart, lake, odd_dir, partitions_read):
+    snapshots = read_snapshots(spark, odd_dir)
+    follow = partial(registry.follow_assignments, snapshots=snapshots, lake=lake, buckets=3)
+    run_with_restart(registry, "assignments", follow)
+    assert_matches_sql(registry.current_headcounts(lake), DOCTOR_HEADCOUNTS_SQL, odd_dir)
+
+    late = materialize(lake.doctor_assignments.read().select(snapshots["assignments"].columns).limit(1))
+    partitions_read.clear()
+    registry.update_headcounts(late, professional_lookups(snapshots), lake)
+    assert list(map(len, partitions_read.values())) == [1, 1]
 
     late = snapshots["assignments"].where("yyyymm = '202311'").withColumn("tp_sus_nao_sus", F.lit("N"))
     registry.update_headcounts(late, professional_lookups(snapshots), lake)
-    assert_matches_sql(lake.live_headcounts.read(), f"FROM ({DOCTOR_HEADCOUNTS_SQL}) WHERE mm <> '11'", odd_dir)
+    assert_matches_sql(registry.current_headcounts(lake), f"FROM ({DOCTOR_HEADCOUNTS_SQL}) WHERE mm <> '11'", odd_dir)
 
 
 def test_alerts(run_with_restart, lake, odd_dir):
