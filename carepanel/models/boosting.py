@@ -3,23 +3,27 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepanel.models.metrics import ranking_scores
 from carepanel.session import checkpoint_root
 
 PROBABILITY = "probability"
 
+# One training row in this many is kept from the trees, to judge when they have converged.
+_JUDGING_FOLDS = 8
+
 
 @dataclass(frozen=True)
 class Boosting:
     """Settings of the trees. Depth 6 allows 64 leaves.
 
-    Every level of every tree costs a pass over the rows. So a node is only split for at least ``min_gain``, and
-    boosting ends before ``max_trees`` once a further tree lowers the training loss by under the share ``tolerance``.
-    Noisy labels reach that point at once although many small steps would still add up, hence ``min_trees``.
+    The number of trees starts at ``first_trees`` and is doubled, up to ``max_trees``, until twice as many no longer
+    raise the ROC AUC on unseen rows by ``tolerance``. A doubling is judged rather than a single tree, because on noisy
+    labels each tree gains next to nothing while many still add up.
     """
 
     learning_rate: float = 0.05
@@ -27,10 +31,9 @@ class Boosting:
     min_rows_per_leaf: int = 50
     feature_share: float = 0.9
     row_share: float = 0.8
-    min_trees: int = 30
+    first_trees: int = 32
     max_trees: int = 3000
-    tolerance: float = 0.01
-    min_gain: float = 1e-4
+    tolerance: float = 5e-4
     bins: int = 255
     seed: int = 42
 
@@ -43,37 +46,60 @@ def boosted_probabilities(
     features: Sequence[str],
     settings: Boosting = Boosting(),
 ) -> DataFrame:
-    """Train on weighted 0/1 labels and add to ``rows`` the ``probability`` of a 1.
+    """Train on weighted 0/1 labels and add to ``rows`` the ``probability`` of a 1. ``rows`` never influence training.
 
     If training has only one class, that class is the probability. Without training rows no row is scored.
     """
     lowest, highest = training.agg(F.min(label), F.max(label)).first()
     if lowest == highest:
         return rows.withColumn(PROBABILITY, F.lit(lowest).cast("double")).where(F.isnotnull(PROBABILITY))
+    model = fit_boosted_trees(training, label, weight, features, settings)
+    return with_probability(rows, model, features)
+
 
+def fit_boosted_trees(
+    training: DataFrame, label: str, weight: str, features: Sequence[str], settings: Boosting = Boosting()
+) -> GBTClassificationModel:
+    """Boost until convergence. Spark ML cannot extend a model, so all the fits together cost twice the last one."""
     # Both the examples and the lineage that grows with every tree are cut by checkpoints, which need their folder.
     checkpoint_root(training.sparkSession)
-    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-    # Spark ML watches the loss only on rows flagged for it, so each training row also comes flagged.
-    watched = F.explode(F.lit([False, True]))
-    examples = training.select(label, weight, vector.alias("features"), watched.alias("watched")).checkpoint()
+    judges = (F.pmod(F.xxhash64(*training.columns), F.lit(_JUDGING_FOLDS)) == 0).alias("judges")
+    examples = training.select(label, weight, *features, judges).checkpoint()
+    fitted, judged = examples.where(~F.col("judges")), examples.where("judges")
+    if examples.select(label, "judges").distinct().count() < 4:
+        # Too few rows to have both classes on both sides.
+        fitted = judged = examples
     classifier = GBTClassifier(
         labelCol=label,
         weightCol=weight,
-        validationTol=settings.tolerance,
         stepSize=settings.learning_rate,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_rows_per_leaf,
         featureSubsetStrategy=str(settings.feature_share),
         subsamplingRate=settings.row_share,
-        maxIter=settings.max_trees,
-        minInfoGain=settings.min_gain,
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    model = classifier.fit(examples, {classifier.validationIndicatorCol: "watched"})
-    fewest = min(settings.min_trees, settings.max_trees)
-    if model.getNumTrees < fewest:
-        model = classifier.fit(examples.where(~F.col("watched")), {classifier.maxIter: fewest})
-    scored = model.transform(rows.withColumn("features", vector))
+
+    def fit(trees: int) -> tuple[GBTClassificationModel, float]:
+        rounds = {classifier.maxIter: min(trees, settings.max_trees)}
+        model = classifier.fit(fitted.withColumn("features", _vector(features)), rounds)
+        scores = ranking_scores(with_probability(judged, model, features), F.col(label) == 1, -F.col(PROBABILITY))
+        return model, scores.first().roc_auc
+
+    model, auc = fit(settings.first_trees)
+    while model.getNumTrees < settings.max_trees:
+        longer, longer_auc = fit(2 * model.getNumTrees)
+        if longer_auc < auc + settings.tolerance:
+            return longer if longer_auc > auc - settings.tolerance else model
+        model, auc = longer, longer_auc
+    return model
+
+
+def with_probability(rows: DataFrame, model: GBTClassificationModel, features: Sequence[str]) -> DataFrame:
+    scored = model.transform(rows.withColumn("features", _vector(features)))
     return scored.select(*rows.columns, vector_to_array(F.col(PROBABILITY))[1].alias(PROBABILITY))
+
+
+def _vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))

@@ -28,6 +28,8 @@ from carepanel.plans.features import (
     SHORTAGE_FEATURES,
     build_shortage_training_set,
     is_shortage,
+    label_shortages,
+    training_quantile,
     with_positive_weight,
 )
 from carepanel.plans.panel import SHORTAGE_RATE, rate_series, read_panel
@@ -83,14 +85,31 @@ def report_boosted_alerts(alerts: DataFrame) -> DataFrame:
     return alert_report(alerts, F.col("target") == 1, F.col("alert"), -F.col(PROBABILITY))
 
 
-def compare_alert_models(training_set: DataFrame, settings: Boosting = Boosting()) -> DataFrame:
-    """One row per model with its scores on the shortage class of the same validation rows.
+def store_ridge_alerts(training_set: DataFrame, lake: Lake) -> DataFrame:
+    """Keep the ridge alerts' scores as a report; return the alerts."""
+    alerts = ridge_alerts(training_set)
+    lake.report("ridge_alerts").replace(report_ridge_alerts(alerts))
+    return alerts
+
+
+def store_boosted_alerts(training_set: DataFrame, lake: Lake, settings: Boosting = Boosting()) -> DataFrame:
+    """Keep the trees' scores as a report; return their alerts."""
+    alerts = boosted_alerts(training_set, settings)
+    lake.report("boosted_alerts").replace(report_boosted_alerts(alerts))
+    return alerts
+
+
+def compare_alert_models(
+    training_set: DataFrame, settings: Boosting = Boosting(), threshold: float = SHORTAGE_RATE
+) -> DataFrame:
+    """One row per model with its scores on the validation rows' shortages, which are next rates under ``threshold``.
 
     The model with the better F1 is ``chosen``; average precision and then ROC AUC break ties.
     """
+    labelled = label_shortages(training_set, threshold)
     reports = {
-        "ridge": lambda: report_ridge_alerts(ridge_alerts(training_set)),
-        "boosted_trees": lambda: report_boosted_alerts(boosted_alerts(training_set, settings)),
+        "ridge": lambda: report_ridge_alerts(ridge_alerts(labelled, threshold)),
+        "boosted_trees": lambda: report_boosted_alerts(boosted_alerts(labelled, settings)),
     }
 
     def shortage_line(model: str) -> DataFrame:
@@ -144,9 +163,7 @@ def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_next_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge model's next rate and alert for every validation row. Its scores are stored as a report."""
-    alerts = ridge_alerts(build_shortage_training_set(read_panel(spark, data_dir)))
-    Lake.scratch(spark).report("ridge_alerts").replace(report_ridge_alerts(alerts))
-    return alerts
+    return store_ridge_alerts(build_shortage_training_set(read_panel(spark, data_dir)), Lake.scratch(spark))
 
 
 def ridge_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,11 +173,21 @@ def ridge_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_shortage_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trees' shortage probability and alert for every validation row. Their scores are stored as a report."""
-    alerts = boosted_alerts(build_shortage_training_set(read_panel(spark, data_dir)))
-    Lake.scratch(spark).report("boosted_alerts").replace(report_boosted_alerts(alerts))
-    return alerts
+    return store_boosted_alerts(build_shortage_training_set(read_panel(spark, data_dir)), Lake.scratch(spark))
+
 
+def boosted_validation_report(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+    """The trees' validation ROC AUC and average precision, and their precision, recall and F1 per class."""
+    return report_boosted_alerts(boosted_alerts(build_shortage_training_set(read_panel(spark, data_dir)), settings))
 
-def alert_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def alert_model_comparison(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """The ridge and boosted-tree alerts side by side on the same validation months, and which to use."""
-    return compare_alert_models(build_shortage_training_set(read_panel(spark, data_dir)))
+    return compare_alert_models(build_shortage_training_set(read_panel(spark, data_dir)), settings)
+
+
+def quartile_alert_comparison(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+    """Both alert models side by side when only the lowest quarter of the training rates counts as a shortage."""
+    rows = build_shortage_training_set(read_panel(spark, data_dir))
+    threshold = training_quantile(rows)
+    return compare_alert_models(rows, settings, threshold).withColumn("threshold", F.lit(threshold))

@@ -24,6 +24,7 @@ from carepanel.functions.bands import CITY_SIZE_BANDS, RATE_BANDS
 from carepanel.functions.months import season
 from carepanel.models.encoding import Scaler, encode_one_hot
 from carepanel.operators.joins import Lookup, join_lookups
+from carepanel.operators.quantiles import exact_quantiles
 from carepanel.operators.splits import SPLIT, is_training, split_by_months, split_by_rows, split_last_months
 from carepanel.plans.panel import (
     IMPLAUSIBLE_RATE,
@@ -42,6 +43,8 @@ RATE_MODEL_POPULATION = 50_000
 RATE_FACTORS = (CITY, SPECIALTY)
 RATE_FEATURES = (MONTHLY_POPULATION, GROWTH, "lag1", "rolling3", "time_index")
 
+# All that the shortage features and forecasts read of the panel.
+COHORT_COLUMNS = (*PANEL_KEY, CITY, DOCTORS, POPULATION, MONTHLY_POPULATION, "growth_abs", GROWTH, RATE)
 NEXT_RATE = "y_next"
 SHORTAGE_FEATURES = ("lag1", "lag2", "lag3", "rolling6", "diff1", POPULATION, GROWTH, "mes_sin", "mes_cos")
 VALIDATION_OFFSET = 6
@@ -114,14 +117,7 @@ def derive_shortage_features(panel: DataFrame) -> DataFrame:
     series = rate_series()
     sine, cosine = season(MONTH)
     return panel.where(is_large_growing_city()).select(
-        *PANEL_KEY,
-        CITY,
-        DOCTORS,
-        POPULATION,
-        MONTHLY_POPULATION,
-        "growth_abs",
-        GROWTH,
-        RATE,
+        *COHORT_COLUMNS,
         *(series.lag(RATE, rows).alias(f"lag{rows}") for rows in (1, 2, 3)),
         series.change(RATE).alias("diff1"),
         series.rolling_mean(RATE, 6, past_only=True).alias("rolling6"),
@@ -142,8 +138,20 @@ def build_shortage_training_set(panel: DataFrame, threshold: float = SHORTAGE_RA
     """
     ahead = derive_shortage_features(panel).withColumn(NEXT_RATE, rate_series().lead(RATE))
     complete = ahead.select(*PANEL_KEY, *SHORTAGE_FEATURES, NEXT_RATE).dropna(subset=[*SHORTAGE_FEATURES, NEXT_RATE])
-    labelled = materialize(complete).withColumn("target", is_shortage(NEXT_RATE, threshold).cast("int"))
-    return split_last_months(labelled, MONTH, VALIDATION_OFFSET)
+    return split_last_months(label_shortages(materialize(complete), threshold), MONTH, VALIDATION_OFFSET)
+
+
+def label_shortages(rows: DataFrame, threshold: float) -> DataFrame:
+    return rows.withColumn("target", is_shortage(NEXT_RATE, threshold).cast("int"))
+
+
+def training_quantile(training_set: DataFrame, share: float = 0.25) -> float:
+    """The next rate that this share of the training rows is under, as a threshold that keeps shortages the exception.
+
+    Validation rows cannot move it. Without training rows it is the fixed threshold.
+    """
+    found = exact_quantiles(training_set.where(is_training()), [], NEXT_RATE, {"threshold": share}).first()
+    return found.threshold if found else SHORTAGE_RATE
 
 
 def with_positive_weight(training_set: DataFrame) -> DataFrame:
@@ -223,6 +231,13 @@ def shortage_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_positive_weight(build_shortage_training_set(read_panel(spark, data_dir)))
 
 
+def quartile_shortage_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert models' table when a shortage is a next rate under the training rows' lower quartile."""
+    rows = build_shortage_training_set(read_panel(spark, data_dir))
+    threshold = training_quantile(rows)
+    return with_positive_weight(label_shortages(rows, threshold)).withColumn("threshold", F.lit(threshold))
+
+
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortage features in training deviations from the training mean, so that validation rows leak nothing."""
     rows = build_shortage_training_set(read_panel(spark, data_dir))

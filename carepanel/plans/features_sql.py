@@ -122,6 +122,20 @@ SELECT *, count(*) FILTER (split = 'train' AND target = 0) OVER ()
 FROM divided
 """
 
+QUARTILE_SHORTAGE_TRAINING_SET_SQL = f"""
+WITH limited AS (
+    SELECT *, coalesce(quantile_cont(y_next, 0.25) FILTER (split = 'train') OVER (), 0.5) AS threshold
+    FROM ({SHORTAGE_TRAINING_SET_SQL})
+), relabelled AS (
+    SELECT * REPLACE (CAST(y_next < threshold AS INT) AS target) FROM limited
+)
+SELECT * REPLACE (
+    count(*) FILTER (split = 'train' AND target = 0) OVER ()
+    / (count(*) FILTER (split = 'train' AND target = 1) OVER () + 1e-9) AS pos_weight
+)
+FROM relabelled
+"""
+
 STANDARDIZE_FEATURES_SQL = f"""
 SELECT {_KEY}, split, if(abs(COLUMNS('^z_')) < 1e-9, 0, COLUMNS('^z_'))
 FROM (SELECT *, {", ".join(map(_standardized, _NINE_FEATURES))} FROM ({SHORTAGE_TRAINING_SET_SQL}))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepanel.columns import CITY, DOCTORS, GROWTH, POPULATION, RATE, SPECIALTY
-from carepanel.functions.bands import CITY_SIZE_BANDS
+from carepanel.functions.bands import CITY_SIZE_BANDS, RATE_BANDS
 from carepanel.operators.correlation import correlate_columns, correlate_indicators
 from carepanel.operators.distributions import box_summary, density_curve, histograms, shares_below
 from carepanel.operators.profiling import count_nulls, summarize_numbers
@@ -26,6 +26,7 @@ MIDDLE_CITY = (50_000, 200_000)
 SEVERE_SHORTAGE_RATE = 0.2
 
 _BASIC_MEASURES = (POPULATION, GROWTH, DOCTORS, RATE)
+_BAND_MEASURES = (RATE, GROWTH, "time_index", "lag1", *(f"rolling{rows}" for rows in ROLLING_ROWS))
 _FORECAST_MEASURES = ("growth_abs", "mes_sin", "mes_cos", "lag2", "lag3", "diff1", "rolling6", "pop_growth_interaction")
 
 
@@ -111,6 +112,23 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How belonging to each city size band goes with the rate and its history."""
-    measures = (RATE, GROWTH, "time_index", "lag1", *(f"rolling{rows}" for rows in ROLLING_ROWS))
     rows = with_rolling_means(read_panel(spark, data_dir))
-    return correlate_indicators(rows, SIZE_BAND, CITY_SIZE_BANDS.labels, measures)
+    return correlate_indicators(rows, SIZE_BAND, CITY_SIZE_BANDS.labels, _BAND_MEASURES)
+
+
+def _short_mid_sized_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of cities from 20,000 to under 200,000 with a shortage but some doctors. Their history spans all rows."""
+    is_mid_sized = (F.col(POPULATION) >= SMALL_CITY) & (F.col(POPULATION) < MIDDLE_CITY[1])
+    return with_rolling_means(read_panel(spark, data_dir)).where(is_mid_sized & (F.col(RATE) > 0) & is_shortage(RATE))
+
+
+def shortage_size_band_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each city size band goes with the rate and its history among the shortages of mid-sized cities."""
+    rows = _short_mid_sized_rows(spark, data_dir)
+    return correlate_indicators(rows, SIZE_BAND, CITY_SIZE_BANDS.labels, _BAND_MEASURES)
+
+
+def shortage_rate_band_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each band of the rate goes with growth and the rate's history among the shortages of mid-sized cities."""
+    rows = _short_mid_sized_rows(spark, data_dir)
+    return correlate_indicators(rows, "prof_bucket", RATE_BANDS.labels, _BAND_MEASURES)

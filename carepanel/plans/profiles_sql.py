@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from carepanel.functions.bands import CITY_SIZE_BANDS
+from carepanel.functions.bands import CITY_SIZE_BANDS, RATE_BANDS
 from carepanel.plans.features_sql import PANEL_BUCKETS_SQL, ROLLING_RATE_MEANS_SQL, SHORTAGE_FEATURES_SQL
 from carepanel.plans.panel_sql import ORDINARY_CITIES_SQL, PANEL_SQL, SERIES_SQL
 
@@ -111,21 +111,33 @@ FEATURE_CORRELATIONS_SQL = _correlations(
     + ("growth_abs", "mes_sin", "mes_cos", "lag2", "lag3", "diff1", "rolling6", "pop_growth_interaction"),
 )
 
-BUCKET_CORRELATIONS_SQL = f"""
+
+def _band_correlations(band: str, labels: tuple[str, ...], condition: str = "true") -> str:
+    return f"""
 WITH measured AS (
-    SELECT pop_bucket AS own_bucket, r.profissionais_por_1000, growth_pct, CAST(time_index AS DOUBLE) AS time_index,
+    SELECT {band} AS own_band, r.profissionais_por_1000, growth_pct, CAST(time_index AS DOUBLE) AS time_index,
            lag1, rolling3, rolling6, rolling12, rolling24
     FROM ({ROLLING_RATE_MEANS_SQL}) r
     JOIN ({PANEL_BUCKETS_SQL}) USING ({SERIES_SQL}, month_start)
-    JOIN ({PANEL_SQL}) USING ({SERIES_SQL}, month_start)
+    JOIN ({PANEL_SQL}) p USING ({SERIES_SQL}, month_start)
+    WHERE {condition}
 ), per_label AS (
-    SELECT *, unnest({list(CITY_SIZE_BANDS.labels)}) AS pop_bucket
-    FROM measured UNPIVOT INCLUDE NULLS (v FOR measure IN (COLUMNS(* EXCLUDE (own_bucket))))
+    SELECT *, unnest({list(labels)}) AS {band}
+    FROM measured UNPIVOT INCLUDE NULLS (v FOR measure IN (COLUMNS(* EXCLUDE (own_band))))
 )
-SELECT pop_bucket, measure, count(v) AS n_pairs, count(*) FILTER (indicator = 1) AS n_in_bucket,
+SELECT {band}, measure, count(v) AS n_pairs, count(*) FILTER (indicator = 1) AS n_in_bucket,
        {_pearson("indicator", "v")} AS correlation
-FROM (
-    SELECT *, if(v IS NULL, NULL, CAST(own_bucket IS NOT DISTINCT FROM pop_bucket AS INT)) AS indicator FROM per_label
-)
+FROM (SELECT *, if(v IS NULL, NULL, CAST(own_band IS NOT DISTINCT FROM {band} AS INT)) AS indicator FROM per_label)
 GROUP BY ALL
 """
+
+
+_SHORT_MID_SIZED = """
+    p.populacao >= 20000 AND p.populacao < 200000 AND p.profissionais_por_1000 > 0 AND p.profissionais_por_1000 < 0.5
+"""
+
+BUCKET_CORRELATIONS_SQL = _band_correlations("pop_bucket", CITY_SIZE_BANDS.labels)
+
+SHORTAGE_SIZE_BAND_CORRELATIONS_SQL = _band_correlations("pop_bucket", CITY_SIZE_BANDS.labels, _SHORT_MID_SIZED)
+
+SHORTAGE_RATE_BAND_CORRELATIONS_SQL = _band_correlations("prof_bucket", RATE_BANDS.labels, _SHORT_MID_SIZED)

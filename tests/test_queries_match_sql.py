@@ -63,6 +63,8 @@ QUERIES = {
     profiles.correlation_matrix: profiles_sql.CORRELATION_MATRIX_SQL,
     profiles.feature_correlations: profiles_sql.FEATURE_CORRELATIONS_SQL,
     profiles.bucket_correlations: profiles_sql.BUCKET_CORRELATIONS_SQL,
+    profiles.shortage_size_band_correlations: profiles_sql.SHORTAGE_SIZE_BAND_CORRELATIONS_SQL,
+    profiles.shortage_rate_band_correlations: profiles_sql.SHORTAGE_RATE_BAND_CORRELATIONS_SQL,
     features.rolling_rate_means: features_sql.ROLLING_RATE_MEANS_SQL,
     features.panel_buckets: features_sql.PANEL_BUCKETS_SQL,
     features.size_band_indicators: features_sql.SIZE_BAND_INDICATORS_SQL,
@@ -71,6 +73,7 @@ QUERIES = {
     features.city_row_split: features_sql.CITY_ROW_SPLIT_SQL,
     features.shortage_features: features_sql.SHORTAGE_FEATURES_SQL,
     features.shortage_training_set: features_sql.SHORTAGE_TRAINING_SET_SQL,
+    features.quartile_shortage_training_set: features_sql.QUARTILE_SHORTAGE_TRAINING_SET_SQL,
     features.standardize_features: features_sql.STANDARDIZE_FEATURES_SQL,
     features.series_latest_state: features_sql.SERIES_LATEST_STATE_SQL,
     alerts.regression_metrics: alerts_sql.REGRESSION_METRICS_SQL,

@@ -2,15 +2,16 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from carepanel.columns import PANEL_KEY, RATE, SERIES_KEY
-from carepanel.models.boosting import Boosting, boosted_probabilities
+from carepanel.models.boosting import Boosting, fit_boosted_trees, with_probability
 from carepanel.models.metrics import class_report, fit_metrics, ranking_scores
 from carepanel.models.ridge import ALPHAS, fit_ridge
 from carepanel.plans import alerts, shortage
-from carepanel.plans.features import SHORTAGE_FEATURES, build_shortage_training_set
+from carepanel.plans.features import SHORTAGE_FEATURES, build_shortage_training_set, training_quantile
 from carepanel.plans.features_sql import SHORTAGE_FEATURES_SQL, SHORTAGE_TRAINING_SET_SQL
 from carepanel.plans.panel import read_panel
 from carepanel.plans.shortage_sql import SPECIALTY_THRESHOLDS_SQL
@@ -18,6 +19,9 @@ from carepanel.session import literal_frame
 from tests.brute_force import fit_errors, leave_one_out_error, ridge, roc_auc
 from tests.support import assert_rows, sql_frame, sql_rows
 
+FEW_TREES = Boosting(max_trees=5)
+OF_CLASSES = "label IN ('0', '1')"
+
 
 def scaled_training_rows(data_dir: str):
     train = sql_frame(f"FROM ({SHORTAGE_TRAINING_SET_SQL}) WHERE split = 'train'", data_dir)
@@ -63,7 +67,7 @@ def test_ridge_on_two_rows_a_constant_feature_and_one_row(spark):
     assert fit_ridge(rows.limit(1), "y", ["x"]) is None
 
 
-def test_ridge_alerts_and_their_report(spark, data_dir):
+def test_ridge_alerts_and_their_report(spark, data_dir, lake):
     valid = sql_frame(f"FROM ({SHORTAGE_TRAINING_SET_SQL}) WHERE split = 'valid'", data_dir)
     predicted = next_rate_model(spark, data_dir)(valid[list(SHORTAGE_FEATURES)])
     expected = valid[[*PANEL_KEY, "y_next", "target"]].assign(predicted=predicted, alert=predicted < 0.5)
@@ -73,28 +77,49 @@ def test_ridge_alerts_and_their_report(spark, data_dir):
     assert (report.mae, report.rmse) == pytest.approx(fit_errors(valid.y_next, predicted)[:2])
     assert report.roc_auc == pytest.approx(roc_auc(valid.target, -predicted))
     assert report.class_recall == pytest.approx(expected.alert[expected.target == 1].mean())
+    alerts.store_ridge_alerts(build_shortage_training_set(read_panel(spark, data_dir)), lake)
+    assert_rows(lake.report("ridge_alerts").read().where("label = '1'"), [report])
+
+
+def expected_report(target, alert, score) -> list[tuple]:
+    """The lines of both classes: precision, recall, F1, support, accuracy, ROC AUC and average precision."""
+    target, alert, score = np.asarray(target) == 1, np.asarray(alert), np.asarray(score)
+    precision_at_hits = [target[score >= own].mean() for own in score[target]]
+    overall = (target == alert).mean(), roc_auc(target, score), np.mean(precision_at_hits)
+    lines = []
+    for label in (0, 1):
+        actual, said = target == label, alert == label
+        ratios = actual[said].mean(), said[actual].mean(), 2 * (actual & said).sum() / (actual.sum() + said.sum())
+        lines.append((str(label), *ratios, int(actual.sum()), *overall))
+    return lines
 
 
-def test_boosted_trees_rank_held_out_shortages(spark, sample_dir):
+def test_boosted_trees_rank_held_out_shortages_and_report_their_scores(spark, sample_dir, lake):
     valid = sql_frame(f"FROM ({SHORTAGE_TRAINING_SET_SQL}) WHERE split = 'valid'", sample_dir)
-    scored = alerts.boosted_shortage_classifier(spark, sample_dir).toPandas().merge(valid)
+    scored = alerts.store_boosted_alerts(build_shortage_training_set(read_panel(spark, sample_dir)), lake)
+    scored = scored.toPandas().merge(valid)
     assert len(scored) == len(valid) and scored.probability.between(0, 1).all()
     assert (scored.alert == (scored.probability >= 0.3)).all()
     assert roc_auc(scored.target, scored.probability) > roc_auc(scored.target, -scored.lag2) - 0.01
+    report = lake.report("boosted_alerts").read().where(OF_CLASSES)
+    assert_rows(report, expected_report(scored.target, scored.alert, scored.probability))
 
 
-def test_noisy_labels_do_not_end_boosting_after_the_first_tree(spark):
-    random = np.random.default_rng(13)
-    rows = pd.DataFrame(random.normal(size=(6000, 4)), columns=list("abcd"))
-    rows = rows.assign(label=(rows.sum(axis=1) + random.normal(0, 2, 6000) > 0).astype(int), weight=1.0)
-    training, held_out = spark.createDataFrame(rows[:4000]).coalesce(1), spark.createDataFrame(rows[4000:])
+def test_boosting_on_noisy_labels_ends_only_when_more_trees_no_longer_help(spark):
+    random, features = np.random.default_rng(13), ["a", "b"]
+    rows = pd.DataFrame(random.normal(size=(16_000, 2)), columns=features)
+    rows = rows.assign(label=(rows.sum(axis=1) + random.normal(0, 2, 16_000) > 0).astype(int), weight=1.0)
+    training, held_out = (spark.createDataFrame(pa.table(part)).coalesce(1) for part in (rows[:10_000], rows[10_000:]))
 
-    def held_out_auc(min_trees: int) -> float:
-        settings = Boosting(max_depth=1, min_trees=min_trees)
-        scored = boosted_probabilities(training, held_out, "label", "weight", list("abcd"), settings).toPandas()
-        return roc_auc(scored.label, scored.probability)
+    def trees_and_auc(first_trees: int, max_trees: int) -> tuple[int, float]:
+        settings = Boosting(learning_rate=0.3, max_depth=1, first_trees=first_trees, max_trees=max_trees)
+        model = fit_boosted_trees(training, "label", "weight", features, settings)
+        scored = with_probability(held_out, model, features).toPandas()
+        return model.getNumTrees, roc_auc(scored.label, scored.probability)
 
-    assert held_out_auc(12) > held_out_auc(1) + 0.05
+    trees, auc = trees_and_auc(2, 3000)
+    assert auc > trees_and_auc(2, 2)[1] + 0.02
+    assert auc > trees_and_auc(2 * trees, 2 * trees)[1] - 0.002
 
 
 def test_boosting_with_one_class_or_no_training_rows(spark, odd_dir):
@@ -105,12 +130,30 @@ def test_boosting_with_one_class_or_no_training_rows(spark, odd_dir):
     assert alerts.boosted_alerts(rows.where("split = 'valid'")).isEmpty()
 
 
-def test_the_alert_model_with_the_better_f1_is_chosen(spark, odd_dir):
-    rows = build_shortage_training_set(read_panel(spark, odd_dir))
-    chosen, other = alerts.compare_alert_models(rows, Boosting(max_trees=5)).orderBy(F.desc("chosen")).collect()
-    assert {chosen.model, other.model} == {"ridge", "boosted_trees"}
+@pytest.mark.parametrize("query", [alerts.alert_model_comparison, alerts.quartile_alert_comparison])
+def test_the_comparison_has_each_models_scores_and_chooses_the_better_f1(spark, odd_dir, query):
+    chosen, other = query(spark, odd_dir, FEW_TREES).orderBy(F.desc("chosen")).collect()
     assert chosen.chosen and not other.chosen and chosen.f1 >= other.f1 > 0.5
-    assert chosen.n_shortages == other.n_shortages == rows.where("split = 'valid' AND target = 1").count()
+
+    threshold = chosen.asDict().get("threshold", 0.5)
+    rows = build_shortage_training_set(read_panel(spark, odd_dir), threshold)
+    line, trees = alerts.ridge_alerts(rows, threshold).toPandas(), alerts.boosted_alerts(rows, FEW_TREES).toPandas()
+    reports = {
+        "ridge": expected_report(line.y_next < threshold, line.predicted_rate < threshold, -line.predicted_rate),
+        "boosted_trees": expected_report(trees.target, trees.alert, trees.probability),
+    }
+    for found in (chosen, other):
+        scores = found.alert_precision, found.alert_recall, found.f1, found.n_shortages, found.accuracy
+        assert (*scores, found.roc_auc, found.average_precision) == pytest.approx(reports[found.model][1][1:])
+    if query is alerts.alert_model_comparison:
+        report = alerts.boosted_validation_report(spark, odd_dir, FEW_TREES)
+        assert_rows(report.where(OF_CLASSES), reports["boosted_trees"])
+
+
+def test_validation_rows_cannot_move_the_quartile(spark, odd_dir):
+    rows = build_shortage_training_set(read_panel(spark, odd_dir))
+    distorted = rows.withColumn("y_next", F.expr("if(split = 'valid', -9, y_next)"))
+    assert training_quantile(distorted) == pytest.approx(np.quantile(scaled_training_rows(odd_dir)[1], 0.25))
 
 
 def expected_outlook(spark, data_dir: str) -> tuple[list, list, list]:
