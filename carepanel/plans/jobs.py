@@ -20,7 +20,7 @@ from carepanel.plans.panel import dated
 from carepanel.plans.population import store_population
 from carepanel.plans.rate_model import DEFAULT_ARTIFACT, Training, train_and_gate
 from carepanel.plans.silver import QUERY_RUN_DATE, STATE_CODE, store_professionals, store_services
-from carepanel.session import literal_frame, run_together
+from carepanel.session import literal_frame, run_together, scratch_scope
 from carepanel.sources.lake import Lake
 from carepanel.sources.tables import Snapshots, choose_months, read_snapshots, read_table, snapshot_text
 
@@ -80,6 +80,7 @@ JOBS: dict[str, Callable[[Snapshots, Lake, str, RunSettings], JobOutcome]] = {
 }
 
 
+@scratch_scope()
 def run_job(
     name: str, snapshots: Snapshots, lake: Lake, month: str, settings: RunSettings = RunSettings()
 ) -> JobOutcome:
@@ -103,6 +104,7 @@ def store_silver(
     run_together(lake.spark, [partial(s, snapshots, lake, months, settings.run_date, settings.state) for s in stores])
 
 
+@scratch_scope()
 def backfill(
     snapshots: Snapshots,
     lake: Lake,
@@ -121,6 +123,7 @@ def backfill(
     return periods
 
 
+@scratch_scope()
 def apply_correction(snapshots: Snapshots, lake: Lake, month: str, settings: RunSettings = RunSettings()) -> None:
     """Replace one month of the silver professionals and of gold. No file of another month is read or written."""
     store_professionals(snapshots, lake, month, settings.run_date, settings.state)
@@ -139,14 +142,15 @@ def refresh(
     A month that lacks one of its seven source files is reported and keeps what silver had.
     """
     periods = choose_months(archives, months=month, last=months_back)
-    ingest_archives(archives, lake, periods)
-    skipped = missing_files(lake, periods)
-    for period, names in skipped.items():
-        log.warning("Month %s is left as it was: no volume has a file of %s", period, ", ".join(names))
-    if complete := [period for period in periods if period not in skipped]:
-        load_tables(lake, complete)
-        store_silver(loaded_snapshots(lake, complete), lake, complete, settings)
-    store_rate_panel(lake, run_date=settings.run_date)
+    with scratch_scope():
+        ingest_archives(archives, lake, periods)
+        skipped = missing_files(lake, periods)
+        for period, names in skipped.items():
+            log.warning("Month %s is left as it was: no volume has a file of %s", period, ", ".join(names))
+        if complete := [period for period in periods if period not in skipped]:
+            load_tables(lake, complete)
+            store_silver(loaded_snapshots(lake, complete), lake, complete, settings)
+        store_rate_panel(lake, run_date=settings.run_date)
     return Refresh(complete, skipped, train_and_gate(dated(lake.rate_panel.read()), lake, settings.artifact))
 
 

@@ -21,7 +21,7 @@ from carepanel.operators.joins import Lookup, join_lookups
 from carepanel.operators.quantiles import exact_quantiles
 from carepanel.operators.ranking import RANK, top_k, top_k_per_group
 from carepanel.plans.alerts import fit_next_rate_model
-from carepanel.plans.features import build_shortage_training_set, summarize_series
+from carepanel.plans.features import COHORT_COLUMNS, build_shortage_training_set, summarize_series
 from carepanel.plans.panel import SHORTAGE_RATE, is_large_growing_city, read_panel
 from carepanel.session import materialize, run_together
 
@@ -102,9 +102,10 @@ def with_outlook(standing: DataFrame, model: RidgeModel | None, months: int = HO
 
 def build_outlook(panel: DataFrame, quantile: float = THRESHOLD_QUANTILE, months: int = HORIZON_MONTHS) -> DataFrame:
     """Train the ridge model, derive the thresholds and forecast every series: one stored row per series."""
+    cohort = materialize(panel.where(is_large_growing_city()).select(*COHORT_COLUMNS))
     standing, model = run_together(
         panel.sparkSession,
-        [partial(assess_series, panel, quantile), lambda: fit_next_rate_model(build_shortage_training_set(panel))],
+        [partial(assess_series, cohort, quantile), lambda: fit_next_rate_model(build_shortage_training_set(cohort))],
     )
     return materialize(with_outlook(standing, model, months))
 

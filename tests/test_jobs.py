@@ -5,8 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from carepanel.columns import RATE
 from carepanel.plans import jobs
 from carepanel.plans.exploration import pivot_specialties
+from carepanel.plans.features import RATE_FACTORS, RATE_FEATURES
 from carepanel.plans.features_sql import RATE_MODEL_FEATURES_SQL
 from carepanel.plans.gold import build_rate_panel, publish_professionals, store_rate_panel
 from carepanel.plans.gold_sql import GOLD_PROFESSIONALS_EXPORT_SQL, GOLD_RATE_PANEL_SQL
@@ -16,8 +18,8 @@ from carepanel.plans.silver import QUERY_RUN_DATE, build_professionals, store_pr
 from carepanel.plans.silver_sql import SILVER_PROFESSIONALS_SQL, SILVER_SERVICES_SQL
 from carepanel.session import literal_frame
 from carepanel.sources.tables import SNAPSHOTS, read_snapshots, read_table
-from tests.brute_force import accepted_rows
-from tests.support import assert_matches_sql, assert_rows, data_files, sql_rows
+from tests.brute_force import accepted_rows, fit_errors, least_squares
+from tests.support import assert_matches_sql, assert_rows, data_files, sql_frame, sql_rows
 
 SETTINGS = jobs.RunSettings(QUERY_RUN_DATE)
 REFRESHED_COLUMNS = """
@@ -124,7 +126,9 @@ def test_all_jobs_run_in_order(spark, sample_dir):
         ("gold_rate_panel", 3, "202406", count(GOLD_RATE_PANEL_SQL, "true")),
         ("train_rate_model", 4, "202406", count(features, "split = 'train'")),
     ]
-    assert all(row.stored for row in report[:3])
+    train, test = (sql_frame(f"FROM ({features}) WHERE split = '{part}'", sample_dir) for part in ("train", "test"))
+    mae, rmse, r2 = fit_errors(test[RATE], least_squares(train, RATE, RATE_FEATURES, RATE_FACTORS)(test))
+    assert [row.stored for row in report] == [True, True, True, mae <= 0.008 and rmse <= 0.01 and r2 >= 0.25]
 
 
 def test_unknown_jobs_are_refused(snapshots, lake):
