@@ -39,7 +39,7 @@ def test_any_payload_survives_any_chunks_segments_and_reads(payload, chunk_bytes
 
 def test_chunk_extensions_trailers_and_plain_bodies():
     head = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
-    assert wire.http_payload(head + b"A;name=value\r\n0123456789\r\n2\nab\n000\r\nExpires: 0\r\n\r\n") == b"0123456789ab"
+    assert wire.http_payload(head + b"A;key=1\r\n0123456789\r\n2\nab\n000\r\nExpires: 0\r\n\r\n") == b"0123456789ab"
     assert wire.http_payload(b"HTTP/1.0 200 OK\r\n\r\n" + head) == head
     for body in (b"5\r\nabc\r\n0\r\n\r\n", b"3\r\nabc\r\n", b"xyz\r\n", b"f" * 40 + b"\r\n"):
         with pytest.raises(wire.Damage):
