@@ -130,5 +130,5 @@ def shortage_size_band_correlations(spark: SparkSession, data_dir: str) -> DataF
 
 def shortage_rate_band_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each band of the rate goes with growth and the rate's history among the shortages of mid-sized cities."""
-    rows = _short_mid_sized_rows(spark, data_dir)
+    rows = _short_mid_sized_rows(spark, data_dir).withColumn("prof_bucket", RATE_BANDS.label(RATE))
     return correlate_indicators(rows, "prof_bucket", RATE_BANDS.labels, _BAND_MEASURES)
