@@ -28,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _MEMO_ENTRIES = 300_000
 _MEMO_KEY_LENGTH = 48
+# A run of one byte merges in powers of two. Cutting it elsewhere would shift, and so re-encode, its whole right half.
+_RUN_ALIGNMENT = 64
 _SPLIT_AT_ONCE = 1 << 20
 _DECODED_LEAF = 1024
 _BATCH_BYTES = 1 << 21
@@ -99,6 +101,8 @@ class TreeEncoder:
         if len(data) < 2:
             return (self._ranks[data],) if data else ()
         middle = len(data) // 2
+        if middle > _RUN_ALIGNMENT:
+            middle -= middle % _RUN_ALIGNMENT
         return self.join(self._halves[data[:middle]], self._halves[data[middle:]])
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:

@@ -101,11 +101,11 @@ class _Group:
             self.is_whole, self.parts = False, parts
 
 
-class SortRound:
+class SortPass:
     """Sorts the suffixes of each group of passages and reports the runs of windows that equal a neighbour.
 
     Where a group is only part of its anchor's passages, one of each distinct window is passed on under a longer anchor
-    of ``next_gram`` bytes. In the last round, which has no ``next_gram``, a passage is a single window.
+    of ``next_gram`` bytes. In the last pass, which has no ``next_gram``, a passage is a single window.
     """
 
     def __init__(self, length: int, next_gram: int | None, group_bytes: int):

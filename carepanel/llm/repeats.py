@@ -10,6 +10,7 @@ One suffix array of the whole corpus would fit nowhere, so it is built in groups
    window on, under a longer anchor that fewer windows share. The last anchor is the whole window.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carepanel.llm.batches import map_batches
 from carepanel.llm.documents import DOC_ID, DOCUMENT, ROW_KEY, TEXT, packed, row_key, unpacked, utf8
-from carepanel.llm.passages import ANCHORED_RUNS, PASSAGES, SortRound, cut_passages, list_anchors
+from carepanel.llm.passages import ANCHORED_RUNS, PASSAGES, SortPass, cut_passages, list_anchors
 from carepanel.operators.joins import Lookup, join_lookups
 from carepanel.session import materialize
 
@@ -34,13 +35,11 @@ def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES, group_bytes: int =
     Repeated rows repeat each other, ids may be null or shared, other columns are ignored, and no rows give no rows.
     ``group_bytes`` sets how much is sorted at once and never changes the result.
     """
-    content = F.col("bytes")
-    kept = _joined(F.zip_with("gap_starts", "gap_ends", lambda start, end: _between(content, start, end)))
     return _with_gaps(docs.select(DOC_ID, TEXT), length, group_bytes).select(
         F.col(DOCUMENT)[DOC_ID].alias(DOC_ID),
-        F.length(content).cast("long").alias("n_bytes"),
+        F.length("bytes").cast("long").alias("n_bytes"),
         "spans",
-        kept.cast("binary").alias("kept"),
+        _joined_gaps(_between).cast("binary").alias("kept"),
     )
 
 
@@ -50,14 +49,8 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, group_bytes: int
     A character that a span cuts through goes as well, so texts stay valid UTF-8. A document of which nothing is left
     is dropped; one without repeats, a null or empty text included, is returned as it came.
     """
-    content = F.col("bytes")
-
-    def whole_characters(start: Column, end: Column) -> Column:
-        return _between(content, _character_edge(content, start, 1), _character_edge(content, end, -1))
-
     is_untouched = F.size("spans") == 0
-    rest = _joined(F.zip_with("gap_starts", "gap_ends", whole_characters))
-    text = F.when(is_untouched, F.col(DOCUMENT)[TEXT]).otherwise(rest)
+    text = F.when(is_untouched, F.col(DOCUMENT)[TEXT]).otherwise(_joined_gaps(_whole_characters))
     cleaned = _with_gaps(docs, length, group_bytes).withColumn(DOCUMENT, F.col(DOCUMENT).withField(TEXT, text))
     return unpacked(cleaned.where(is_untouched | (F.col(DOCUMENT)[TEXT] != "")))
 
@@ -76,7 +69,7 @@ def _with_gaps(docs: DataFrame, length: int, group_bytes: int) -> DataFrame:
     order = [F.when(F.isnotnull("passage"), F.col("anchor")), "salt", "passage", *ROW_KEY, "start"]
     for next_gram in (*grams[1:], None):
         grouped = runs.repartition("anchor", "salt").sortWithinPartitions(*order)
-        runs = map_batches(grouped, SortRound(length, next_gram, group_bytes), PASSAGES)
+        runs = map_batches(grouped, SortPass(length, next_gram, group_bytes), PASSAGES)
 
     spans = F.coalesce("spans", F.array())
     return documents.join(_merged_spans(runs, length), ROW_KEY, "left").select(
@@ -121,13 +114,23 @@ def _merged_spans(runs: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _joined_gaps(cut: Callable[[Column, Column, Column], Column]) -> Column:
+    """What ``cut`` takes of the bytes in each gap, end to end. Casts to and from string keep even invalid UTF-8."""
+
+    def joined(content: Column) -> Column:
+        pieces = F.zip_with("gap_starts", "gap_ends", lambda start, end: cut(content, start, end).cast("string"))
+        return F.array_join(pieces, "")
+
+    # Spark copies a binary column whenever it is read, so it is bound to a variable once for all gaps.
+    return F.transform(F.array("bytes"), joined)[0]
+
+
 def _between(content: Column, start: Column, end: Column) -> Column:
     return F.substring(content, start + 1, F.greatest(end - start, F.lit(0)))
 
 
-def _joined(pieces: Column) -> Column:
-    """Casts between binary and string keep every byte, valid UTF-8 or not."""
-    return F.array_join(pieces.cast("array<string>"), "")
+def _whole_characters(content: Column, start: Column, end: Column) -> Column:
+    return _between(content, _character_edge(content, start, 1), _character_edge(content, end, -1))
 
 
 def _character_edge(content: Column, offset: Column, direction: int) -> Column:

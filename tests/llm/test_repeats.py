@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from carepanel.llm import queries
 from carepanel.llm.batches import batch_of, tuples
-from carepanel.llm.passages import PASSAGES, SortRound
+from carepanel.llm.passages import PASSAGES, SortPass
 from carepanel.llm.repeats import find_repeats, remove_repeats
 from carepanel.llm.suffix_sort import BASES, sort_suffixes
 from tests.llm.corpus import ODD_ROWS, assert_columns_kept, documents, prose
@@ -75,7 +75,7 @@ def test_a_passage_in_most_documents_is_split_without_changing_the_result(spark)
 
 def test_equal_windows_stay_in_touch_when_their_group_overflows():
     rows = [(number, 0, 0, 1, 7, 0, 1, b"same" if number < 10 else b"solo") for number in range(11)]
-    found = tuples(SortRound(4, None, group_bytes=5)(iter([batch_of(rows, PASSAGES)])))
+    found = tuples(SortPass(4, None, group_bytes=5)(iter([batch_of(rows, PASSAGES)])))
     assert {row[0] for row in found} == set(range(10))
 
 
@@ -90,6 +90,14 @@ def test_removal_keeps_columns_and_whole_characters(spark):
     assert_rows([row[:2] for row in found], [*(row for row in ODD_ROWS if row[0] != 9007), (1, "ab"), (2, "cd")])
 
 
+def test_a_long_text_with_a_thousand_repeats_that_cut_through_characters(spark):
+    separators = [f"{chr(0x4E00 + number)} {prose(number, 99)} {chr(0x4E00 + number)}" for number in range(1001)]
+    rows = [(1, prose(7777, 80).join(separators))]
+    [(*_, spans, pieces)] = repeats_by_brute_force(rows, 400)
+    expected = "".join(piece.decode(errors="ignore") for piece in pieces)
+    assert len(spans) == 1000 and remove_repeats(documents(spark, rows)).first().text == expected
+
+
 def test_no_documents(spark):
     assert find_repeats(documents(spark, [])).collect() == []
 
