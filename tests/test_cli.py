@@ -7,6 +7,7 @@ from carepanel.plans.gold_sql import DOCTOR_HEADCOUNTS_SQL, GOLD_RATE_PANEL_SQL
 from carepanel.plans.silver_sql import SILVER_SERVICES_SQL
 from carepanel.streaming.alerts import current_alerts
 from carepanel.streaming.alerts_sql import SHORTAGE_ALERTS_SQL
+from carepanel.streaming.registry import current_headcounts
 from tests.brute_force import counting_members
 from tests.support import assert_matches_sql
 
@@ -33,7 +34,7 @@ def test_streams_catch_up(run, lake, odd_dir):
     assert stored_members(lake).count() == len(counting_members(odd_dir))
     undated = f"SELECT * EXCLUDE (data_ingestao) FROM ({SILVER_SERVICES_SQL})"
     assert_matches_sql(lake.silver_services.read().drop("data_ingestao"), undated, odd_dir)
-    assert_matches_sql(lake.live_headcounts.read(), DOCTOR_HEADCOUNTS_SQL, odd_dir)
+    assert_matches_sql(current_headcounts(lake), DOCTOR_HEADCOUNTS_SQL, odd_dir)
     assert_matches_sql(current_alerts(lake), SHORTAGE_ALERTS_SQL, odd_dir)
 
 

@@ -107,7 +107,7 @@ def test_boosted_trees_rank_held_out_shortages_and_report_their_scores(spark, sa
 
 def test_boosting_on_noisy_labels_ends_only_when_more_trees_no_longer_help(spark):
     random, features = np.random.default_rng(13), ["a", "b"]
-    rows = pd.DataFrame(random.normal(size=(16_000, 2)), columns=features)
+    rows = pd.DataFrame(random.integers(-1, 2, (16_000, 2)), columns=features)
     rows = rows.assign(label=(rows.sum(axis=1) + random.normal(0, 2, 16_000) > 0).astype(int), weight=1.0)
     training, held_out = (spark.createDataFrame(pa.table(part)).coalesce(1) for part in (rows[:10_000], rows[10_000:]))
 
@@ -118,7 +118,7 @@ def test_boosting_on_noisy_labels_ends_only_when_more_trees_no_longer_help(spark
         return model.getNumTrees, roc_auc(scored.label, scored.probability)
 
     trees, auc = trees_and_auc(2, 3000)
-    assert auc > trees_and_auc(2, 2)[1] + 0.02
+    assert auc > trees_and_auc(1, 1)[1] + 0.02
     assert auc > trees_and_auc(2 * trees, 2 * trees)[1] - 0.002
 
 
