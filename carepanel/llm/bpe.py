@@ -57,7 +57,7 @@ def read_vocabulary(file_name: str, folder: str | None = None, pattern: str = SP
 
 
 class _Memo(dict):
-    """Remembers a function's results for short keys, and starts afresh when it is full."""
+    """Remembers a function's results for short keys. When full it keeps the oldest, which tend to be the commonest."""
 
     def __init__(self, compute: Callable):
         super().__init__()
@@ -67,7 +67,8 @@ class _Memo(dict):
         result = self._compute(key)
         if len(key) <= _MEMO_KEY_LENGTH:
             if len(self) >= _MEMO_ENTRIES:
-                self.clear()
+                for _ in range(_MEMO_ENTRIES // 4):
+                    self.popitem()
             self[key] = result
         return result
 
@@ -85,9 +86,10 @@ class TreeEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         if len(text) <= _SPLIT_AT_ONCE:
-            return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._pattern.findall(text))), np.int32)
+            pieces = self._pattern.findall(text, concurrent=False)
+            return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
         ids = bytearray()
-        for match in self._pattern.finditer(text):
+        for match in self._pattern.finditer(text, concurrent=False):
             ids += self._pieces[match[0]]
         return np.frombuffer(ids, np.int32)
 
