@@ -111,8 +111,9 @@ def group_near_duplicates(
     ``component_id``. Other columns are ignored, and no rows give no rows.
     """
     prints, leaders = _find_leaders(docs, shingle_words, max_distance)
-    grouped = join_lookups(prints.select(DOC_ID, "fingerprint"), Lookup(leaders, ["fingerprint"]))
-    return grouped.select(DOC_ID, "fingerprint", F.col("leader")[DOC_ID].alias("component_id"))
+    components = materialize(leaders.select("fingerprint", F.col("leader")[DOC_ID].alias("component_id")))
+    grouped = join_lookups(prints.select(DOC_ID, "fingerprint"), Lookup(components, ["fingerprint"]))
+    return grouped.select(DOC_ID, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
