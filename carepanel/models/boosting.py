@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepanel.models.metrics import ranking_scores
-from carepanel.session import checkpoint_root
+from carepanel.session import checkpoint_root, run_together
 
 PROBABILITY = "probability"
 
@@ -87,13 +88,13 @@ def fit_boosted_trees(
         scores = ranking_scores(with_probability(judged, model, features), F.col(label) == 1, -F.col(PROBABILITY))
         return model, scores.first().roc_auc
 
-    model, auc = fit(settings.first_trees)
-    while model.getNumTrees < settings.max_trees:
-        longer, longer_auc = fit(2 * model.getNumTrees)
-        if longer_auc < auc + settings.tolerance:
-            return longer if longer_auc > auc - settings.tolerance else model
-        model, auc = longer, longer_auc
-    return model
+    # The first two fits are always needed, and each alone leaves the cluster idle between its many small jobs.
+    first_fits = (partial(fit, times * settings.first_trees) for times in (1, 2))
+    (shorter, shorter_auc), (longer, longer_auc) = run_together(training.sparkSession, first_fits)
+    while longer_auc >= shorter_auc + settings.tolerance and longer.getNumTrees < settings.max_trees:
+        shorter, shorter_auc = longer, longer_auc
+        longer, longer_auc = fit(2 * shorter.getNumTrees)
+    return longer if longer_auc > shorter_auc - settings.tolerance else shorter
 
 
 def with_probability(rows: DataFrame, model: GBTClassificationModel, features: Sequence[str]) -> DataFrame:
