@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from carepanel.plans import bronze
-from carepanel.session import checkpoint_root, literal_frame
+from carepanel.session import literal_frame
 from carepanel.sources.archives import read_landing_folder
 from carepanel.sources.stored import StoredTable
 from carepanel.sources.tables import INPUT_SCHEMAS, SNAPSHOTS, read_table
@@ -169,11 +169,11 @@ def test_only_new_winning_issues_are_inflated(spark, lake):
     assert data_files(lake.root.uri) == files
 
 
-def test_parsed_records_are_written_once(spark, odd_dir, lake):
+def test_parsed_records_are_written_once(spark, odd_dir, lake, tmp_path, monkeypatch):
     bronze.ingest_archives(read_table(spark, odd_dir, "landed_archives"), lake)
-    scratch = data_files(checkpoint_root(spark).removeprefix("file:"))
+    monkeypatch.setattr("carepanel.session.checkpoint_root", lambda _: str(tmp_path / "scratch"))
     counts = bronze.load_tables(lake).collect()
-    assert data_files(checkpoint_root(spark).removeprefix("file:")) == scratch
+    assert not (tmp_path / "scratch").exists()
     assert lake.parsed_records.read().count() == sum(row.n_accepted + row.n_rejected for row in counts)
 
 
