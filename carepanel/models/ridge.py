@@ -1,11 +1,16 @@
 """Ridge regression on standardised features, with the penalty chosen by exact leave-one-out error.
 
-A row's leave-one-out residual is its residual divided by one minus its leverage. So the whole search takes three
-passes, whatever the number of rows and penalties: the scaling, the Gram matrix and the errors.
+A row's leave-one-out residual is its residual divided by one minus its leverage, and the moments of a growing training
+set are those of its periods merged. So any number of rows, penalties and retrainings take three passes, which shuffle
+only sums: the means, the scatter around them and the errors.
 """
 
+from __future__ import annotations
+
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +23,9 @@ from carepanel.models.encoding import Scaler
 # From 0.001 to 1,000 in equal logarithmic steps.
 ALPHAS = tuple(10 ** (-3 + 0.3 * step) for step in range(21))
 
+# Errors this close, relative to the least, are tied. The first of their penalties is chosen.
+_TIE = 1e-12
+
 
 @dataclass(frozen=True)
 class RidgeModel:
@@ -36,34 +44,110 @@ class RidgeModel:
         return sum((feature * slope for feature, slope in zip(scaled, self.slopes)), F.lit(self.intercept))
 
 
+@dataclass(frozen=True)
+class _Moments:
+    """All that a fit needs of some rows. The columns are the features and then the target."""
+
+    n_rows: int
+    means: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+    scatter: np.ndarray
+
+    def __add__(self, other: _Moments) -> _Moments:
+        n_rows, shift = self.n_rows + other.n_rows, other.means - self.means
+        return _Moments(
+            n_rows,
+            self.means + shift * (other.n_rows / n_rows),
+            np.minimum(self.lows, other.lows),
+            np.maximum(self.highs, other.highs),
+            self.scatter + other.scatter + np.outer(shift, shift) * (self.n_rows * other.n_rows / n_rows),
+        )
+
+
+class _PenaltyPath:
+    """The fits of one training set under every penalty."""
+
+    def __init__(self, moments: _Moments, alphas: Sequence[float]):
+        varies = (moments.lows < moments.highs) & (np.diag(moments.scatter) > 0)
+        self.n_rows, self.alphas = moments.n_rows, tuple(alphas)
+        self.means = np.where(varies, moments.means, moments.lows)
+        self.units = np.append(np.where(varies, np.sqrt(np.diag(moments.scatter) / self.n_rows), 1.0)[:-1], 1.0)
+        scatter = moments.scatter * np.outer(varies / self.units, varies / self.units)
+        strengths, self.directions = np.linalg.eigh(scatter[:-1, :-1])
+        self.shrinkage = 1 / np.add.outer(np.maximum(strengths, 0), alphas)
+        slopes = self.directions @ (self.shrinkage * (self.directions.T @ scatter[:-1, -1:]))
+        self.slopes = np.where(varies[:-1, None], slopes, 0.0)
+
+    def squared_loo_errors(self, rows: np.ndarray) -> np.ndarray:
+        """Per penalty, the sum over some of the training rows."""
+        x, y = np.hsplit((rows - self.means) / self.units, [-1])
+        leverage = 1 / self.n_rows + (x @ self.directions) ** 2 @ self.shrinkage
+        return (((y - x @ self.slopes) / (1 - leverage)) ** 2).sum(axis=0)
+
+    def best(self, features: Sequence[str], squared_errors: np.ndarray) -> RidgeModel:
+        errors = squared_errors / self.n_rows
+        chosen = int(np.argmax(errors <= errors.min() * (1 + _TIE)))
+        *means, intercept = self.means.tolist()
+        scaler = Scaler(tuple(features), tuple(means), tuple(self.units[:-1].tolist()), self.n_rows)
+        slopes = tuple(self.slopes[:, chosen].tolist())
+        return RidgeModel(scaler, intercept, slopes, self.alphas, tuple(errors.tolist()), chosen)
+
+
 def fit_ridge(
     training: DataFrame, target: str, features: Sequence[str], alphas: Sequence[float] = ALPHAS
 ) -> RidgeModel | None:
     """Fit on rows without nulls; the intercept is not penalised. There is no model under two rows."""
-    scaler = Scaler.fit(training, features)
-    n_rows, n_features = scaler.n_rows, len(features)
-    if n_rows < 2:
-        return None
-    design = training.select(*(z.alias(name) for name, z in scaler.scaled().items()), target)
-
-    def products(batch: pa.RecordBatch) -> np.ndarray:
-        rows = np.column_stack([as_matrix(batch), np.ones(len(batch))])
-        return rows.T @ rows
-
-    sums = sum_over_batches(design, products, (n_features + 2, n_features + 2))
-    means = sums[-1, :-1] / n_rows
-    scatter = sums[:-1, :-1] - n_rows * np.outer(means, means)
-    strengths, directions = np.linalg.eigh(scatter[:-1, :-1])
-    shrinkage = 1 / np.add.outer(np.maximum(strengths, 0), alphas)
-    slopes = directions @ (shrinkage * (directions.T @ scatter[:-1, -1:]))
+    return fit_ridge_as_of(training, F.lit(0), [0], target, features, alphas).get(0)
+
+
+def fit_ridge_as_of(
+    training: DataFrame,
+    known_from: Column,
+    runs: Sequence[int],
+    target: str,
+    features: Sequence[str],
+    alphas: Sequence[float] = ALPHAS,
+) -> dict[int, RidgeModel]:
+    """For each of ``runs``, :func:`fit_ridge` on the rows whose ``known_from`` is that period or an earlier one.
+
+    Periods are whole numbers from a calendar, such as 202401; one small matrix is collected for each. Every run has its
+    own scaling and penalty, and a run with under two rows is left out.
+    """
+    values = (F.col(name).cast("double") for name in (*features, target))
+    design = training.select(known_from.alias("_period"), *values)
+    by_period = _moments_by_period(design)
+    periods, so_far = list(by_period), [None, *accumulate(by_period.values())]
+    known = {run: so_far[bisect_right(periods, run)] for run in runs}
+    paths = {run: _PenaltyPath(moments, alphas) for run, moments in known.items() if moments and moments.n_rows >= 2}
+    if not paths:
+        return {}
 
     def squared_loo_errors(batch: pa.RecordBatch) -> np.ndarray:
-        x, y = np.hsplit(as_matrix(batch) - means, [n_features])
-        leverage = 1 / n_rows + (x @ directions) ** 2 @ shrinkage
-        return (((y - x @ slopes) / (1 - leverage)) ** 2).sum(axis=0)
-
-    errors = sum_over_batches(design, squared_loo_errors, (len(alphas),)) / n_rows
-    chosen = int(errors.argmin())
-    intercept = float(means[-1] - means[:-1] @ slopes[:, chosen])
-    chosen_slopes = tuple(slopes[:, chosen].tolist())
-    return RidgeModel(scaler, intercept, chosen_slopes, tuple(alphas), tuple(errors.tolist()), chosen)
+        rows = as_matrix(batch)
+        return np.array([path.squared_loo_errors(rows[rows[:, 0] <= run, 1:]) for run, path in paths.items()])
+
+    errors = sum_over_batches(design, squared_loo_errors, (len(paths), len(alphas)))
+    return {run: path.best(features, own) for (run, path), own in zip(paths.items(), errors)}
+
+
+def _moments_by_period(design: DataFrame) -> dict[int, _Moments]:
+    """In period order. Each period is centred on its own means, so that no later row can touch an earlier fit."""
+    period, *columns = design.columns
+    extents = (F.array(*map(aggregate, columns)) for aggregate in (F.avg, F.min, F.max))
+    found = sorted(design.groupBy(period).agg(F.count("*"), *extents).collect())
+    if not found:
+        return {}
+    periods, counts, *extents = zip(*found)
+    means, lows, highs = np.array(extents)
+    shape = (len(periods), len(columns), len(columns))
+
+    def scatters(batch: pa.RecordBatch) -> np.ndarray:
+        rows, sums = as_matrix(batch), np.zeros(shape)
+        places = np.searchsorted(periods, rows[:, 0])
+        for place in np.unique(places):
+            centred = rows[places == place, 1:] - means[place]
+            sums[place] = centred.T @ centred
+        return sums
+
+    return dict(zip(periods, map(_Moments, counts, means, lows, highs, sum_over_batches(design, scatters, shape))))
