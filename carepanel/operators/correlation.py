@@ -1,13 +1,17 @@
 """Pearson correlations over the rows where both sides are known. They are null where either side is constant."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepanel.functions import as_column
-from carepanel.session import literal_frame
+from carepanel.session import literal_frame, materialize
+
+_CELLS = "column_a string, column_b string, n_pairs bigint, correlation double"
 
 
 def correlate_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -71,3 +75,39 @@ def correlate_indicators(rows: DataFrame, category: str, labels: Sequence[str],
     return centred.select(
         category, "measure", total, n.alias("n_in_bucket"), F.when(varies, pearson).alias("correlation")
     ).where(F.isnotnull(category))
+
+
+def correlate_with_categories(
+    rows: DataFrame, measures: Sequence[str], categories: Mapping[str, Sequence[str]], prefix: str
+) -> DataFrame:
+    """Per ``category``, the whole matrix of :func:`correlate_columns` over the measures and one indicator per label.
+
+    Indicators are named ``prefix`` plus their label. The work per row does not grow with the number of labels.
+    """
+    rows = materialize(rows.select(*measures, *categories))
+    among_measures = correlate_columns(rows, measures)
+
+    def matrix(category: str, labels: Sequence[str]) -> DataFrame:
+        sides = F.concat(F.lit(prefix), category), F.col("measure")
+        both_ways = F.array(*(F.struct(a.alias("column_a"), b.alias("column_b")) for a, b in (sides, sides[::-1])))
+        mixed = correlate_indicators(rows, category, labels, measures)
+        mixed = mixed.select(F.inline(both_ways), "n_pairs", "correlation")
+        cells = among_measures.union(mixed).union(_among_indicators(rows, category, labels, prefix))
+        return cells.select(F.lit(category).alias("category"), "*")
+
+    return reduce(DataFrame.union, map(matrix, categories, categories.values()))
+
+
+def _among_indicators(rows: DataFrame, category: str, labels: Sequence[str], prefix: str) -> DataFrame:
+    """Labels exclude each other, so two of them correlate by minus the geometric mean of their odds."""
+    counts = dict(rows.groupBy(F.when(F.col(category).isin(*labels), F.col(category))).count().collect())
+    total = sum(counts.values())
+    odds = {label: count / (total - count) for label, count in counts.items() if count < total}
+
+    def pearson(a: str, b: str) -> float | None:
+        if a not in odds or b not in odds:
+            return None
+        return 1.0 if a == b else -min(math.sqrt(odds[a] * odds[b]), 1.0)
+
+    cells = [(prefix + a, prefix + b, total, pearson(a, b)) for a, b in product(labels, repeat=2)]
+    return literal_frame(rows.sparkSession, cells, _CELLS)

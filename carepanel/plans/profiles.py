@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carepanel.columns import CITY, DOCTORS, GROWTH, POPULATION, RATE, SPECIALTY
 from carepanel.functions.bands import CITY_SIZE_BANDS, RATE_BANDS
-from carepanel.operators.correlation import correlate_columns, correlate_indicators
+from carepanel.operators.correlation import correlate_columns, correlate_indicators, correlate_with_categories
 from carepanel.operators.distributions import box_summary, density_curve, histograms, shares_below
 from carepanel.operators.profiling import count_nulls, summarize_numbers
 from carepanel.operators.quantiles import approximate_quantiles
@@ -132,3 +132,10 @@ def shortage_rate_band_correlations(spark: SparkSession, data_dir: str) -> DataF
     """How each band of the rate goes with growth and the rate's history among the shortages of mid-sized cities."""
     rows = _short_mid_sized_rows(spark, data_dir).withColumn("prof_bucket", RATE_BANDS.label(RATE))
     return correlate_indicators(rows, "prof_bucket", RATE_BANDS.labels, _BAND_MEASURES)
+
+
+def mid_city_band_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two whole correlation matrices for mid-sized cities' shortages: the rate's history with size or rate bands."""
+    rows = _short_mid_sized_rows(spark, data_dir).withColumn("prof_bucket", RATE_BANDS.label(RATE))
+    bands = {SIZE_BAND: CITY_SIZE_BANDS.labels, "prof_bucket": RATE_BANDS.labels}
+    return correlate_with_categories(rows, _BAND_MEASURES, bands, "bucket_").withColumnRenamed("category", "band_kind")
