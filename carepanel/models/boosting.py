@@ -16,6 +16,8 @@ PROBABILITY = "probability"
 
 # One training row in this many is kept from the trees, to judge when they have converged.
 _JUDGING_FOLDS = 8
+# Small training sets get a task for every few rows, up to a number of tasks; large ones a task for every many.
+_FEW_ROWS, _MOST_SMALL_TASKS, _MANY_ROWS = 20_000, 64, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,17 @@ def boosted_probabilities(
     return with_probability(rows, model, features)
 
 
+def boosted_importances(
+    training: DataFrame, label: str, weight: str, features: Sequence[str], settings: Boosting = Boosting()
+) -> dict[str, float]:
+    """Each feature's share of the gain of all splits. All are 0 if nothing is split, as with only one class."""
+    lowest, highest = training.agg(F.min(label), F.max(label)).first()
+    if lowest == highest:
+        return dict.fromkeys(features, 0.0)
+    model = fit_boosted_trees(training, label, weight, features, settings)
+    return dict(zip(features, model.featureImportances.toArray().tolist(), strict=True))
+
+
 def fit_boosted_trees(
     training: DataFrame, label: str, weight: str, features: Sequence[str], settings: Boosting = Boosting()
 ) -> GBTClassificationModel:
@@ -65,7 +78,7 @@ def fit_boosted_trees(
     # Both the examples and the lineage that grows with every tree are cut by checkpoints, which need their folder.
     checkpoint_root(training.sparkSession)
     judges = (F.pmod(F.xxhash64(*training.columns), F.lit(_JUDGING_FOLDS)) == 0).alias("judges")
-    examples = training.select(label, weight, *features, judges).checkpoint()
+    examples = _in_fixed_order(training.select(label, weight, *features, judges)).checkpoint()
     fitted, judged = examples.where(~F.col("judges")), examples.where("judges")
     if examples.select(label, "judges").distinct().count() < 4:
         # Too few rows to have both classes on both sides.
@@ -102,5 +115,12 @@ def with_probability(rows: DataFrame, model: GBTClassificationModel, features: S
     return scored.select(*rows.columns, vector_to_array(F.col(PROBABILITY))[1].alias(PROBABILITY))
 
 
+def _in_fixed_order(examples: DataFrame) -> DataFrame:
+    """Spark ML samples rows by their place, so only this makes the trees independent of how the rows were stored."""
+    count = examples.count()
+    tasks = max(count // _MANY_ROWS, min(count // _FEW_ROWS, _MOST_SMALL_TASKS), 1)
+    return examples.repartition(tasks, *examples.columns).sortWithinPartitions(*examples.columns)
+
+
 def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))

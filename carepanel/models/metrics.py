@@ -82,6 +82,25 @@ def ranking_scores(rows: DataFrame, is_positive: Column, score: ColumnOrName) ->
     )
 
 
+def operating_points(rows: DataFrame, is_positive: Column, score: ColumnOrName, min_recall: float) -> DataFrame:
+    """Two cutoffs of the :func:`cutoff_curve`, by ``criterion``; none without positives.
+
+    ``max_f1`` has the best F1, and ``min_recall`` the best precision among those that reach that recall. Ties go to
+    the cutoff that flags the fewest rows.
+    """
+    positives = F.col("n_true_total")
+    f1 = 2 * F.col("n_true") / (F.col("n_flagged") + positives)
+    counts = positives.alias("n_positive"), "n_flagged", "n_true"
+    point = F.struct("cutoff", *counts, "alert_precision", "alert_recall", f1.alias("f1"))
+    merits = {
+        "max_f1": F.struct(f1, -F.col("n_flagged")),
+        "min_recall": F.when(F.col("alert_recall") >= min_recall, F.struct("alert_precision", -F.col("n_flagged"))),
+    }
+    curve = cutoff_curve(rows, is_positive, score).where(positives > 0)
+    best = curve.agg(*(F.max_by(point, merit).alias(criterion) for criterion, merit in merits.items()))
+    return best.unpivot([], list(merits), "criterion", "point").dropna().select("criterion", "point.*")
+
+
 def class_report(rows: DataFrame, is_positive: Column, is_flagged: Column) -> DataFrame:
     """Precision, recall, F1 and support of classes ``0`` and ``1``, their ``macro`` and ``weighted`` means, and
     the accuracy. A ratio without a denominator is 0. There is no report without rows."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carepanel.columns import PANEL_KEY, RATE, SPECIALTY
 from carepanel.models import PREDICTION
-from carepanel.models.boosting import PROBABILITY, Boosting, boosted_probabilities
+from carepanel.models.boosting import PROBABILITY, Boosting, boosted_importances, boosted_probabilities
 from carepanel.models.metrics import (
     alert_report,
     class_report,
@@ -18,6 +18,7 @@ from carepanel.models.metrics import (
     error_metrics,
     fit_metrics,
     meets_all,
+    operating_points,
     ranking_scores,
 )
 from carepanel.models.ridge import RidgeModel, fit_ridge
@@ -40,6 +41,11 @@ from carepanel.sources.lake import Lake
 # The trees alert well under even odds, because a missed shortage costs more than a false alarm.
 ALERT_PROBABILITY = 0.3
 TREE_FEATURES = tuple(feature for feature in SHORTAGE_FEATURES if feature != "lag1")
+# The share of shortages that a cautious operating point must catch.
+WANTED_RECALL = 0.95
+
+# A slope this small on a standardised feature is rounding.
+_NO_SLOPE = 1e-9
 
 
 def no_change_forecasts(panel: DataFrame) -> DataFrame:
@@ -69,14 +75,21 @@ def report_ridge_alerts(alerts: DataFrame) -> DataFrame:
     return report.withColumns({name: F.lit(error).cast("double") for name, error in errors.items()})
 
 
+def _weighted_training_rows(training_set: DataFrame) -> DataFrame:
+    weight = F.when(F.col("target") == 1, F.col("pos_weight")).otherwise(1.0)
+    return with_positive_weight(training_set).where(is_training()).withColumn("weight", weight)
+
+
+def _validation_probabilities(training_set: DataFrame, settings: Boosting) -> DataFrame:
+    training, validation = _weighted_training_rows(training_set), training_set.where(~is_training())
+    return boosted_probabilities(training, validation, "target", "weight", TREE_FEATURES, settings)
+
+
 def boosted_alerts(
     training_set: DataFrame, settings: Boosting = Boosting(), cutoff: float = ALERT_PROBABILITY
 ) -> DataFrame:
     """The stored validation rows with the boosted trees' probability of a shortage and its alert."""
-    weight = F.when(F.col("target") == 1, F.col("pos_weight")).otherwise(1.0)
-    training = with_positive_weight(training_set).where(is_training()).withColumn("weight", weight)
-    validation = training_set.where(~is_training())
-    scored = boosted_probabilities(training, validation, "target", "weight", TREE_FEATURES, settings)
+    scored = _validation_probabilities(training_set, settings)
     return materialize(scored.select(*PANEL_KEY, "target", PROBABILITY, (F.col(PROBABILITY) >= cutoff).alias("alert")))
 
 
@@ -129,6 +142,70 @@ def compare_alert_models(
     return top_k(ridge.union(trees), preference, len(reports)).withColumn("chosen", F.col(RANK) == 1).drop(RANK)
 
 
+def score_with_both_models(training_set: DataFrame, settings: Boosting = Boosting()) -> DataFrame:
+    """The stored validation rows with the ridge model's next rate and the trees' probability; none without a model."""
+    fits = [partial(fit_next_rate_model, training_set), partial(_validation_probabilities, training_set, settings)]
+    ridge, scored = run_together(training_set.sparkSession, fits)
+    predicted = ridge.predict() if ridge else F.lit(None).cast("double")
+    both = scored.select(*PANEL_KEY, NEXT_RATE, "target", predicted.alias(PREDICTION), PROBABILITY)
+    return materialize(both if ridge else both.limit(0))
+
+
+def store_quartile_alerts(training_set: DataFrame, lake: Lake, settings: Boosting = Boosting()) -> DataFrame:
+    """Both models' alerts for next rates under the training rows' lower quartile. Their scores are kept as reports."""
+    threshold = training_quantile(training_set)
+    alerts = score_with_both_models(label_shortages(training_set, threshold), settings).select(
+        *PANEL_KEY,
+        NEXT_RATE,
+        F.lit(threshold).alias("threshold"),
+        "target",
+        PREDICTION,
+        is_shortage(PREDICTION, threshold).alias("ridge_alert"),
+        PROBABILITY,
+        (F.col(PROBABILITY) >= ALERT_PROBABILITY).alias("boosted_alert"),
+    )
+    reports = {"ridge_alert": report_ridge_alerts, "boosted_alert": report_boosted_alerts}
+
+    def store_report(alert: str) -> None:
+        lake.report(f"quartile_{alert}s").replace(reports[alert](alerts.withColumnRenamed(alert, "alert")))
+
+    run_together(lake.spark, [partial(store_report, alert) for alert in reports])
+    return alerts
+
+
+def choose_operating_points(scored: DataFrame, min_recall: float = WANTED_RECALL) -> DataFrame:
+    """Each model's best cutoffs on rows from :func:`score_with_both_models`.
+
+    The ridge model alerts at or under its cutoff, the trees at or over theirs.
+    """
+
+    def of_model(model: str, score: str, sign: int) -> DataFrame:
+        points = operating_points(scored, F.col("target") == 1, sign * F.col(score), min_recall)
+        # Adding zero turns a negative zero back into a plain one.
+        points = points.withColumn("cutoff", sign * F.col("cutoff") + 0.0)
+        return points.select(F.lit(model).alias("model"), "*").withColumnRenamed("n_positive", "n_shortages")
+
+    searches = [partial(of_model, "ridge", PREDICTION, 1), partial(of_model, "boosted_trees", PROBABILITY, -1)]
+    ridge, trees = run_together(scored.sparkSession, searches)
+    return ridge.union(trees)
+
+
+def explain_alert_models(training_set: DataFrame, settings: Boosting = Boosting()) -> DataFrame:
+    """Per feature, the ridge slope per training deviation and the share of the trees' gain; none without a model.
+
+    A feature that the trees are not given has a null share.
+    """
+    spark, weighted = training_set.sparkSession, _weighted_training_rows(training_set)
+    fits = [
+        partial(fit_next_rate_model, training_set),
+        partial(boosted_importances, weighted, "target", "weight", TREE_FEATURES, settings),
+    ]
+    ridge, shares = run_together(spark, fits)
+    slopes = zip(SHORTAGE_FEATURES, ridge.slopes) if ridge else ()
+    rows = [(name, slope if abs(slope) >= _NO_SLOPE else 0.0, shares.get(name)) for name, slope in slopes]
+    return literal_frame(spark, rows, "feature string, ridge_slope double, tree_importance double")
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per specialty, the errors of the no-change forecast and whether it would pass the model quality gate."""
     pairs = no_change_forecasts(read_panel(spark, data_dir))
@@ -191,3 +268,20 @@ def quartile_alert_comparison(spark: SparkSession, data_dir: str, settings: Boos
     rows = build_shortage_training_set(read_panel(spark, data_dir))
     threshold = training_quantile(rows)
     return compare_alert_models(rows, settings, threshold).withColumn("threshold", F.lit(threshold))
+
+
+def quartile_shortage_alerts(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+    """Both models' alerts for every validation row when only the lowest quarter of the training rates is a shortage."""
+    rows = build_shortage_training_set(read_panel(spark, data_dir))
+    return store_quartile_alerts(rows, Lake.scratch(spark), settings)
+
+
+def alert_operating_points(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+    """Each model's cutoff with the best validation F1, and its most precise one that catches 95% of shortages."""
+    rows = build_shortage_training_set(read_panel(spark, data_dir))
+    return choose_operating_points(score_with_both_models(rows, settings))
+
+
+def alert_model_drivers(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+    """What drives the alerts: each feature's ridge slope beside its importance in the boosted trees."""
+    return explain_alert_models(build_shortage_training_set(read_panel(spark, data_dir)), settings)

@@ -156,6 +156,84 @@ def test_validation_rows_cannot_move_the_quartile(spark, odd_dir):
     assert training_quantile(distorted) == pytest.approx(np.quantile(scaled_training_rows(odd_dir)[1], 0.25))
 
 
+def test_quartile_alerts_of_both_models_and_their_reports(spark, data_dir, lake):
+    threshold = float(np.quantile(scaled_training_rows(data_dir)[1], 0.25))
+    valid = sql_frame(f"SELECT * EXCLUDE (target) FROM ({SHORTAGE_TRAINING_SET_SQL}) WHERE split = 'valid'", data_dir)
+    rows = build_shortage_training_set(read_panel(spark, data_dir))
+    found = alerts.store_quartile_alerts(rows, lake, FEW_TREES).toPandas().merge(valid)
+    assert len(found) == len(valid) and found.threshold.unique().tolist() == [pytest.approx(threshold)]
+    predicted = next_rate_model(spark, data_dir)(found[list(SHORTAGE_FEATURES)])
+    np.testing.assert_allclose(found.predicted_rate, predicted, rtol=1e-7)
+    assert (found.target == (found.y_next < threshold)).all() and (found.ridge_alert == (predicted < threshold)).all()
+    assert found.probability.between(0, 1).all() and (found.boosted_alert == (found.probability >= 0.3)).all()
+    for alert, score in (("ridge_alert", -found.predicted_rate), ("boosted_alert", found.probability)):
+        report = lake.report(f"quartile_{alert}s").read().where(OF_CLASSES).drop("mae", "rmse")
+        assert_rows(report, expected_report(found.target, found[alert], score))
+
+
+def test_neither_validation_rows_nor_the_order_of_rows_move_the_models(spark, odd_dir):
+    rows = build_shortage_training_set(read_panel(spark, odd_dir))
+    distorted = rows.withColumns({name: F.expr(f"if(split = 'valid', 0, {name})") for name in ("y_next", "target")})
+    scores = [
+        alerts.score_with_both_models(own, FEW_TREES).drop("y_next", "target").collect()
+        for own in (rows, distorted.repartition(5))
+    ]
+    assert scores[0]
+    assert_rows(*scores)
+
+
+def best_cutoffs(model: str, target: np.ndarray, score: np.ndarray, flags) -> list[tuple]:
+    """Tries every distinct score as the cutoff."""
+    points, shortages = [], int(target.sum())
+    for cutoff in np.unique(score).tolist():
+        flagged, true = int(flags(score, cutoff).sum()), int(target[flags(score, cutoff)].sum())
+        ratios = true / flagged, true / shortages, 2 * true / (flagged + shortages)
+        points.append((cutoff, shortages, flagged, true, *ratios))
+    cautious = [point for point in points if point[5] >= 0.95]
+    return [
+        (model, "max_f1", *max(points, key=lambda point: (point[6], -point[2]))),
+        (model, "min_recall", *max(cautious, key=lambda point: (point[4], -point[2]))),
+    ]
+
+
+def test_operating_points_are_the_best_of_all_cutoffs(spark, odd_dir):
+    rows = build_shortage_training_set(read_panel(spark, odd_dir))
+    line, trees = alerts.ridge_alerts(rows).toPandas(), alerts.boosted_alerts(rows, FEW_TREES).toPandas()
+    expected = best_cutoffs("ridge", line.target, line.predicted_rate, np.less_equal)
+    expected += best_cutoffs("boosted_trees", trees.target, trees.probability, np.greater_equal)
+    assert_rows(alerts.alert_operating_points(spark, odd_dir, FEW_TREES), expected)
+
+
+def test_tied_operating_points_flag_the_fewest_rows_and_there_are_none_without_shortages(spark):
+    rows = [(1, 0.1, 0.0), (0, 0.2, 0.0), (0, 0.3, 0.0), (1, 0.4, 0.0)]
+    scored = literal_frame(spark, rows, "target int, predicted_rate double, probability double")
+    expected = [("ridge", "max_f1", 0.1, 1), ("ridge", "min_recall", 0.4, 4)]
+    expected += [("boosted_trees", "max_f1", 0.0, 4), ("boosted_trees", "min_recall", 0.0, 4)]
+    assert_rows(alerts.choose_operating_points(scored).select("model", "criterion", "cutoff", "n_flagged"), expected)
+    assert alerts.choose_operating_points(scored.where("target = 0")).isEmpty()
+
+
+def test_the_explanation_has_the_ridge_slopes_and_the_trees_shares(spark, odd_dir):
+    z, y, _ = scaled_training_rows(odd_dir)
+    predict = ridge(z, y, min(ALPHAS, key=lambda alpha: leave_one_out_error(z, y, alpha)))
+    found = alerts.alert_model_drivers(spark, odd_dir, FEW_TREES).toPandas().set_index("feature")
+    assert tuple(found.index) == SHORTAGE_FEATURES
+    np.testing.assert_allclose(found.ridge_slope, predict(np.eye(9)) - predict(np.zeros(9)), atol=1e-9)
+    shares = found.tree_importance.dropna()
+    assert tuple(shares.index) == alerts.TREE_FEATURES and shares.min() >= 0 and shares.sum() == pytest.approx(1)
+    assert shares.idxmax() in ("lag2", "lag3", "rolling6")
+
+
+def test_the_explanation_of_a_constant_feature_one_class_and_too_few_rows(spark, odd_dir):
+    rows = build_shortage_training_set(read_panel(spark, odd_dir))
+    flat = alerts.explain_alert_models(rows.withColumn("lag2", F.lit(0.1)), FEW_TREES)
+    assert_rows(flat.where("feature = 'lag2'"), [("lag2", 0.0, 0.0)], tolerance=0)
+    one_class = alerts.explain_alert_models(rows.where("target = 1"))
+    assert_rows(one_class.select("tree_importance").distinct(), [(0.0,), (None,)])
+    one_row = rows.where("split = 'valid'").union(rows.where("split = 'train'").orderBy(*PANEL_KEY).limit(1))
+    assert alerts.explain_alert_models(one_row).isEmpty() and alerts.score_with_both_models(one_row).isEmpty()
+
+
 def expected_outlook(spark, data_dir: str) -> tuple[list, list, list]:
     """The report, the forecast paths and the trajectories, one series and one month at a time."""
     predict = next_rate_model(spark, data_dir)
