@@ -10,8 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from carepanel.plans import jobs
+from carepanel.plans.alert_cycle import publish_alerts
 from carepanel.plans.bronze import ingest_archives
 from carepanel.plans.gold import publish_professionals
+from carepanel.plans.local_models import SERIES_ARTIFACT, forecast_with_stored_models, store_series_models
 from carepanel.plans.panel import dated
 from carepanel.plans.population import store_population
 from carepanel.plans.rate_model import DEFAULT_ARTIFACT
@@ -37,6 +39,10 @@ def _archives(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return read_table(lake.spark, args.data, "landed_archives")
 
 
+def _panel(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    return dated(read_extract(lake.spark, args.panel, "parquet") if args.panel else lake.rate_panel.read())
+
+
 def _population(lake: Lake, args: argparse.Namespace) -> None:
     """Replace the monthly population from a wide table of yearly estimates."""
     store_population(read_extract(lake.spark, args.estimates), lake, args.compression)
@@ -81,12 +87,24 @@ def _publish(lake: Lake, args: argparse.Namespace) -> None:
 
 def _shortages(lake: Lake, args: argparse.Namespace) -> None:
     """Store the shortage report for the gold rate panel, or for an export of it."""
-    panel = read_extract(lake.spark, args.panel, "parquet") if args.panel else lake.rate_panel.read()
     report = lake.report("shortages")
-    report.replace(report_outlook(build_outlook(dated(panel))))
+    report.replace(report_outlook(build_outlook(_panel(lake, args))))
     report.read().groupBy("status").count().orderBy("status").show()
 
 
+def _alerts(lake: Lake, args: argparse.Namespace) -> None:
+    """Retrain the alert model for one month, or for each, and publish that month's alerts."""
+    print("Published:", ", ".join(publish_alerts(_panel(lake, args), lake, args.month)) or "no month")
+
+
+def _forecast(lake: Lake, args: argparse.Namespace) -> None:
+    """Store every series' forecast from the saved per-series models."""
+    panel = _panel(lake, args)
+    if args.refit:
+        store_series_models(panel, lake, args.artifact)
+    lake.report("series_forecast").replace(forecast_with_stored_models(panel, lake, args.horizon, args.artifact))
+
+
 def _follow(lake: Lake, args: argparse.Namespace) -> None:
     """Keep the lake current from the files that arrive in an input table, resuming where the last run stopped."""
     spark = lake.spark
@@ -127,9 +145,10 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--lake", required=True, help="root URI of the lake")
         return sub
 
-    population, ingest, refresh, backfill, correct, run, publish, shortages, follow, query = map(
-        command, (_population, _ingest, _refresh, _backfill, _correct, _run, _publish, _shortages, _follow, _query)
+    population, ingest, refresh, backfill, correct, run, publish = map(
+        command, (_population, _ingest, _refresh, _backfill, _correct, _run, _publish)
     )
+    shortages, alerts, forecast, follow, query = map(command, (_shortages, _alerts, _forecast, _follow, _query))
     population.add_argument("estimates", help="Parquet, CSV or JSON with one column per year")
     population.add_argument("--compression", default="snappy", help="Parquet codec")
     for sub in (ingest, refresh):
@@ -138,7 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
         source.add_argument("--data", help="folder that holds landed_archives.parquet")
     for sub in (backfill, correct, run, follow, query):
         sub.add_argument("--data", required=True, help="folder of input tables")
-    for sub in (ingest, refresh, backfill, correct, run, publish):
+    for sub in (ingest, refresh, backfill, correct, run, publish, alerts):
         sub.add_argument("--month", required=sub in (correct, run), metavar="YYYYMM")
     for sub in (refresh, backfill, correct, run):
         sub.add_argument("--run-date", type=date.fromisoformat, help="stamped on new rows (default: today)")
@@ -149,7 +168,11 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("--last", type=int, help="how many of the newest months to take (default: all)")
     run.add_argument("job", choices=[*jobs.JOBS, "all"])
     publish.add_argument("--overwrite", action=argparse.BooleanOptionalAction, default=True)
-    shortages.add_argument("--panel", help="Parquet export of a rate panel")
+    for sub in (shortages, alerts, forecast):
+        sub.add_argument("--panel", help="Parquet export of a rate panel (default: the lake's gold table)")
+    forecast.add_argument("--artifact", default=SERIES_ARTIFACT, help="name that the models are saved under")
+    forecast.add_argument("--refit", action="store_true", help="fit and save the models first")
+    forecast.add_argument("--horizon", type=int, default=6, help="how many months to look ahead")
     follow.add_argument("table", choices=["landed_archives", "facility_services", "assignments", "rate_history"])
     follow.add_argument("--interval", help="keep running with a batch this often, such as '5 minutes'")
     query.add_argument("name", metavar="MODULE.QUERY", help="such as shortage.top_deficits")

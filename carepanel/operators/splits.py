@@ -41,6 +41,12 @@ def split_last_months(rows: DataFrame, month: str, offset: int) -> DataFrame:
     return split_at(rows, month, rows.agg(F.add_months(F.max(month), -offset)).first()[0], VALID)
 
 
+def drop_last_months(rows: DataFrame, month: str, count: int) -> DataFrame:
+    """The rows as they stood before their ``count`` newest distinct months arrived."""
+    last_kept = rows.agg(F.get(F.sort_array(F.collect_set(month), asc=False), count)).first()[0]
+    return rows.where(F.col(month) <= F.lit(last_kept).cast("date"))
+
+
 def split_by_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], share: float = TRAIN_SHARE) -> DataFrame:
     """Train on the first ``share`` of each group's rows. Also adds ``row_no`` and ``row_no_total``."""
     is_early = F.col("row_no") <= F.floor(share * F.col("row_no_total"))

@@ -48,6 +48,8 @@ COHORT_COLUMNS = (*PANEL_KEY, CITY, DOCTORS, POPULATION, MONTHLY_POPULATION, "gr
 NEXT_RATE = "y_next"
 SHORTAGE_FEATURES = ("lag1", "lag2", "lag3", "rolling6", "diff1", POPULATION, GROWTH, "mes_sin", "mes_cos")
 VALIDATION_OFFSET = 6
+# Where the threshold is learned, this share of the known rates counts as a shortage.
+SHORTAGE_SHARE = 0.25
 
 CITY_MODEL_MONTHS = 24
 
@@ -145,7 +147,7 @@ def label_shortages(rows: DataFrame, threshold: float) -> DataFrame:
     return rows.withColumn("target", is_shortage(NEXT_RATE, threshold).cast("int"))
 
 
-def training_quantile(training_set: DataFrame, share: float = 0.25) -> float:
+def training_quantile(training_set: DataFrame, share: float = SHORTAGE_SHARE) -> float:
     """The next rate that this share of the training rows is under, as a threshold that keeps shortages the exception.
 
     Validation rows cannot move it. Without training rows it is the fixed threshold.

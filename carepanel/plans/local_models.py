@@ -1,5 +1,6 @@
 """Models of a single series or city: their held-out predictions, their forecasts, and how they compare."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from carepanel.models.local_linear import MODEL, fit_per_group, local_prediction
 from carepanel.models.metrics import error_metrics, fit_metrics
 from carepanel.models.recursion import roll_forward
 from carepanel.operators.joins import Lookup, join_lookups
-from carepanel.operators.splits import TRAIN_SHARE, is_training, split_by_months
+from carepanel.operators.splits import SPLIT, TEST, TRAIN, TRAIN_SHARE, drop_last_months, is_training, split_by_months
 from carepanel.plans.features import (
     RATE_FEATURES,
     RATE_MODEL_POPULATION,
@@ -27,19 +28,23 @@ from carepanel.session import materialize, run_together
 from carepanel.sources.lake import Lake
 
 SERIES_MODEL_ROWS = 12
+SERIES_ARTIFACT = "series_models"
 
 # Equally good cuts go to the first feature, so the rate's own history comes first.
 _FOREST_FEATURES = ("rolling3", "lag1", MONTHLY_POPULATION, GROWTH)
 _FORECAST_STEP = "struct<horizon:int,populacao_mensal:bigint,lag1:double,rolling3:double,predicted_rate:double>"
 
 
+def _series_rows(panel: DataFrame) -> DataFrame:
+    return derive_rate_features(panel.where(F.col(MONTHLY_POPULATION) >= RATE_MODEL_POPULATION))
+
+
 def build_series_training_set(panel: DataFrame, min_rows: int = SERIES_MODEL_ROWS) -> DataFrame:
     """The rate model's stored rows with ``is_early``: true for the first 80% of a series, null if it is too short."""
     series = rate_series()
-    rows = derive_rate_features(panel.where(F.col(MONTHLY_POPULATION) >= RATE_MODEL_POPULATION))
     n_rows = F.count("*").over(series.whole)
     is_early = series.position() <= F.floor(TRAIN_SHARE * n_rows)
-    return materialize(rows.withColumn("is_early", F.when(n_rows >= min_rows, is_early)))
+    return materialize(_series_rows(panel).withColumn("is_early", F.when(n_rows >= min_rows, is_early)))
 
 
 def fit_series_models(rows: DataFrame) -> DataFrame:
@@ -58,23 +63,27 @@ def score_series(predicted: DataFrame) -> DataFrame:
     return predicted.groupBy(*SERIES_KEY, "n_train").agg(F.count("*").alias("n_test"), *fit_metrics(RATE, PREDICTION))
 
 
-def store_series_models(panel: DataFrame, lake: Lake) -> DataFrame:
-    """Keep every series' coefficients as an artifact and its errors as a report; return the held-out predictions."""
-    rows = build_series_training_set(panel)
-    lake.series_models.replace(fit_series_models(rows))
-    predicted = predict_later_rows(rows, lake.series_models.read())
-    lake.report("series_models").replace(score_series(predicted))
+def store_series_models(panel: DataFrame, lake: Lake, name: str = SERIES_ARTIFACT) -> DataFrame:
+    """Replace the artifact ``name`` with every series' coefficients, and the report ``name`` with its errors.
+
+    Returns the held-out predictions.
+    """
+    rows, models = build_series_training_set(panel), lake.model_table(name)
+    models.replace(fit_series_models(rows))
+    predicted = predict_later_rows(rows, models.read())
+    lake.report(name).replace(score_series(predicted))
     return predicted.select(*PANEL_KEY, "n_train", RATE, PREDICTION)
 
 
 def forecast_series(rows: DataFrame, models: DataFrame, months: int = 6) -> DataFrame:
-    """Project each modelled series from its last row, feeding predictions back in as history.
+    """Project each series from its last row, feeding predictions back in as history.
 
-    Population grows at the mean rate of the last three rows. Predictions are not clamped.
+    Population grows at the mean rate of the last three rows. Predictions are not clamped. A series without a model
+    keeps its rows, with a null ``n_train`` and null predictions.
     """
     series = rate_series()
     state = series.latest_state(
-        rows.where(F.isnotnull("is_early")),
+        rows,
         [RATE, GROWTH],
         3,
         last_month=F.max(MONTH),
@@ -82,7 +91,8 @@ def forecast_series(rows: DataFrame, models: DataFrame, months: int = 6) -> Data
         no_municipio=series.of_last_row(CITY),
         last_population=series.of_last_row(MONTHLY_POPULATION),
     )
-    state = state.join(models, list(SERIES_KEY)).withColumn(GROWTH, array_mean(f"recent_{GROWTH}"))
+    state = state.join(models, list(SERIES_KEY), "left")
+    state = state.withColumns({GROWTH: array_mean(f"recent_{GROWTH}"), "n_train": F.col(MODEL).n_train})
 
     def step(horizon: Column, rates: Column, previous: Column) -> Column:
         grown = F.coalesce(previous[MONTHLY_POPULATION], F.col("last_population")) * (1 + F.col(GROWTH))
@@ -95,10 +105,11 @@ def forecast_series(rows: DataFrame, models: DataFrame, months: int = 6) -> Data
         return F.struct(horizon, *known.values(), prediction)
 
     path = roll_forward(F.col(f"recent_{RATE}"), months, _FORECAST_STEP, step)
-    return state.select(*SERIES_KEY, "last_month", "last_index", GROWTH, F.inline(path)).select(
+    return state.select(*SERIES_KEY, "last_month", "last_index", "n_train", GROWTH, F.inline(path)).select(
         *SERIES_KEY,
         "horizon",
         F.add_months("last_month", "horizon").alias(MONTH),
+        "n_train",
         (F.col("last_index") + F.col("horizon")).alias("time_index"),
         GROWTH,
         MONTHLY_POPULATION,
@@ -108,12 +119,18 @@ def forecast_series(rows: DataFrame, models: DataFrame, months: int = 6) -> Data
     )
 
 
-def forecast_with_stored_models(panel: DataFrame, lake: Lake, months: int = 6) -> DataFrame:
+def forecast_with_stored_models(
+    panel: DataFrame, lake: Lake, months: int = 6, name: str = SERIES_ARTIFACT
+) -> DataFrame:
     """Project the panel's series with the models that :func:`store_series_models` kept, without fitting any.
 
-    The panel may have grown since. Raises ``FileNotFoundError`` if no models are stored.
+    The panel may have grown since. Raises ``FileNotFoundError`` if no models are stored under ``name``.
     """
-    return forecast_series(build_series_training_set(panel), lake.series_models.read(), months)
+    return forecast_series(_series_rows(panel), lake.model_table(name).read(), months)
+
+
+def _of_modelled_series(forecasts: DataFrame) -> DataFrame:
+    return forecasts.where(F.isnotnull("n_train")).drop("n_train")
 
 
 def compare_with_pooled(panel: DataFrame) -> DataFrame:
@@ -133,20 +150,21 @@ def compare_with_pooled(panel: DataFrame) -> DataFrame:
     )
 
 
-def predict_per_city(panel: DataFrame, forest: Forest = Forest(), fitted: bool = False) -> DataFrame:
-    """Every eligible city's test rows with the predictions of its own linear model and its own random forest.
+def predict_per_city(panel: DataFrame, forest: Forest = Forest(), splits: Sequence[str] = (TEST,)) -> DataFrame:
+    """Every eligible city's rows in ``splits`` with the predictions of its own linear model and its own random forest.
 
-    With ``fitted`` the same models predict the rows that they were trained on instead.
+    The models learn from the training rows alone, and are the same whichever rows they are asked for.
     """
     rows = materialize(build_city_training_set(panel))
     chunk = F.floor(F.col("row_no") / forest.rows_per_task)
     lines = materialize(fit_per_group(rows.where(is_training()), [CITY], RATE, RATE_FEATURES, SIZE_BAND, chunk))
+    is_wanted = F.col(SPLIT).isin(*splits)
     trees = forest_predictions(
-        rows, is_training(), [CITY], RATE, _FOREST_FEATURES, SIZE_BAND, "forest_rate", forest, is_training() == fitted
+        rows, is_training(), [CITY], RATE, _FOREST_FEATURES, SIZE_BAND, "forest_rate", forest, is_wanted
     )
     both = join_lookups(trees, Lookup(lines, [CITY]), key_source=rows)
     linear_rate = local_prediction(RATE_FEATURES, SIZE_BAND)
-    return both.select(*PANEL_KEY, CITY, RATE, linear_rate.alias("linear_rate"), "forest_rate")
+    return both.select(*PANEL_KEY, CITY, SPLIT, RATE, linear_rate.alias("linear_rate"), "forest_rate")
 
 
 def score_cities(predicted: DataFrame) -> DataFrame:
@@ -157,7 +175,7 @@ def score_cities(predicted: DataFrame) -> DataFrame:
 
 def store_city_comparison(panel: DataFrame, lake: Lake, forest: Forest = Forest()) -> DataFrame:
     """Keep the per-city errors as a report; return the held-out predictions."""
-    predicted = materialize(predict_per_city(panel, forest))
+    predicted = materialize(predict_per_city(panel, forest).drop(SPLIT))
     lake.report("city_models").replace(score_cities(predicted))
     return predicted
 
@@ -176,14 +194,24 @@ def series_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def recursive_forecast(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
     """Every modelled series' rate for the next six months, from its own linear model."""
     rows = build_series_training_set(read_panel(spark, data_dir))
-    return forecast_series(rows, fit_series_models(rows), months)
+    return _of_modelled_series(forecast_series(rows, fit_series_models(rows), months))
 
 
 def stored_model_forecast(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
     """Every modelled series' rate for the next quarter, from coefficients that were stored and read back."""
     panel, lake = read_panel(spark, data_dir), Lake.scratch(spark)
     store_series_models(panel, lake)
-    return forecast_with_stored_models(panel, lake, months)
+    return _of_modelled_series(forecast_with_stored_models(panel, lake, months))
+
+
+def saved_series_forecast(spark: SparkSession, data_dir: str, months: int = 6, model_age: int = 3) -> DataFrame:
+    """Every series' next six months from its newest data, by models that were stored ``model_age`` months earlier.
+
+    A series that was too short for a model then is listed without predictions.
+    """
+    panel, lake = read_panel(spark, data_dir), Lake.scratch(spark)
+    store_series_models(drop_last_months(panel, MONTH, model_age), lake)
+    return forecast_with_stored_models(panel, lake, months).select(*SERIES_KEY, "horizon", MONTH, "n_train", PREDICTION)
 
 
 def pooled_versus_local(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +226,12 @@ def city_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's training rows as its two models fit them. Errors far below the held-out ones show overfitting."""
-    return predict_per_city(read_panel(spark, data_dir), fitted=True)
+    return predict_per_city(read_panel(spark, data_dir), splits=[TRAIN]).drop(SPLIT)
+
+
+def city_model_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's linear and forest values on its training rows beside those on its held-out rows."""
+    return predict_per_city(read_panel(spark, data_dir), splits=[TRAIN, TEST])
 
 
 def city_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

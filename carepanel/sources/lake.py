@@ -63,6 +63,10 @@ SHORTAGE_ALERTS = """
     co_municipio_sem_digito bigint, ds_atividade_profissional string, last_month date, last_rate double, alert boolean,
     n_months bigint, n_months_below bigint, first_month_below date, shard int
 """
+MONTHLY_ALERTS = """
+    co_municipio_sem_digito bigint, ds_atividade_profissional string, month_start date, n_train bigint,
+    threshold double, predicted_rate double, alert boolean, baseline_alert boolean, yyyymm string
+"""
 
 # Rows of a megabyte need small row groups: a row group is both the unit of parallelism and what a reader buffers.
 _LARGE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "4"}
@@ -97,8 +101,7 @@ class Lake:
         self.headcounts_by_level = StoredTable(at / "gold/headcounts_by_level")
         self.live_headcounts = _bucketed(at / "gold/live_headcounts", HEADCOUNTS, (CITY, SPECIALTY), _YEAR_AND_MONTH)
         self.shortage_alerts = StoredTable(at / "gold/shortage_alerts", SHORTAGE_ALERTS, ("shard",))
-
-        self.series_models = StoredTable(self.artifact("series_models"))
+        self.monthly_alerts = MonthlyTable(at / "gold/monthly_alerts", MONTHLY_ALERTS)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -116,6 +119,10 @@ class Lake:
     def artifact(self, name: str) -> Location:
         return self._named("artifacts", name)
 
+    def model_table(self, name: str) -> StoredTable:
+        """An artifact that holds one fitted model per row."""
+        return StoredTable(self.artifact(name))
+
     def export(self, name: str) -> Location:
         return self._named("exports", name)
 

@@ -38,6 +38,17 @@ def test_streams_catch_up(run, lake, odd_dir):
     assert_matches_sql(current_alerts(lake), SHORTAGE_ALERTS_SQL, odd_dir)
 
 
+def test_alerts_and_forecasts_are_stored_from_an_exported_panel(run, lake, odd_dir, capsys):
+    panel = "--panel", f"{odd_dir}/rate_history.parquet"
+    run("alerts", *panel, "--month", "201503")
+    assert lake.monthly_alerts.months() == ["201503"] and not lake.monthly_alerts.read().isEmpty()
+    with pytest.raises(SystemExit, match="1"):
+        run("forecast", *panel)
+    assert "No table is stored" in capsys.readouterr().err
+    run("forecast", *panel, "--refit", "--horizon", "2")
+    assert {row.horizon for row in lake.report("series_forecast").read().collect()} == {1, 2}
+
+
 def test_a_query_is_exported(run, spark, lake, odd_dir):
     run("query", "exploration.rate_outliers", "--data", odd_dir)
     assert_matches_sql(spark.read.parquet(lake.export("rate_outliers.parquet").uri), RATE_OUTLIERS_SQL, odd_dir)

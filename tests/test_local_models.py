@@ -48,26 +48,52 @@ def test_stored_models_forecast_like_fresh_ones(spark, odd_dir, lake):
         local_models.forecast_with_stored_models(read_panel(spark, odd_dir), lake)
 
 
+def forecast_steps(rows: pd.DataFrame, predict):
+    """Horizon, month, features and prediction for each of a series' next six months."""
+    last, rates, growth = rows.iloc[-1], rows[RATE].tolist(), sum(rows.growth_pct[-3:]) / 3
+    population = last.populacao_mensal
+    for horizon in range(1, 7):
+        population = int(population * (1 + growth))
+        step = {
+            "time_index": int(last.time_index) + horizon,
+            "growth_pct": growth,
+            "populacao_mensal": population,
+            "lag1": rates[-1],
+            "rolling3": np.mean(rates[-3:]),
+        }
+        rates.append(predict(pd.DataFrame([step | {CITY: last[CITY]}]))[0])
+        yield horizon, (last.month_start + pd.DateOffset(months=horizon)).date(), *step.values(), rates[-1]
+
+
 def test_forecasts_feed_on_their_own_predictions(spark, data_dir):
-    expected = []
-    for key, rows, _, predict in fitted_series(data_dir):
-        last, rates, growth = rows.iloc[-1], rows[RATE].tolist(), sum(rows.growth_pct[-3:]) / 3
-        population = last.populacao_mensal
-        for horizon in range(1, 7):
-            population = int(population * (1 + growth))
-            step = {
-                "time_index": int(last.time_index) + horizon,
-                "growth_pct": growth,
-                "populacao_mensal": population,
-                "lag1": rates[-1],
-                "rolling3": np.mean(rates[-3:]),
-            }
-            rates.append(predict(pd.DataFrame([step | {CITY: last[CITY]}]))[0])
-            month = (last.month_start + pd.DateOffset(months=horizon)).date()
-            expected.append((*key, horizon, month, *step.values(), rates[-1]))
+    series = fitted_series(data_dir)
+    expected = [(*key, *step) for key, rows, _, predict in series for step in forecast_steps(rows, predict)]
     assert_rows(local_models.recursive_forecast(spark, data_dir), expected, **CLOSE)
 
 
+def test_older_models_forecast_from_the_newest_rows_and_series_without_one_stay_listed(spark, data_dir):
+    months = sql_frame("SELECT DISTINCT make_date(yyyy, mm, 1) AS month FROM rate_history ORDER BY 1", data_dir).month
+    features, expected = sql_frame(f"{RATE_MODEL_FEATURES_SQL} ORDER BY month_start", data_dir), []
+    for (code, specialty), rows in features.groupby(list(SERIES_KEY)):
+        n_earlier = int((rows.month_start < months.iloc[-3]).sum())
+        n_train = n_earlier * 4 // 5 if n_earlier >= 12 else None
+        predict = least_squares(rows[:n_train], RATE, RATE_FEATURES, [CITY]) if n_train else lambda _: [np.nan]
+        for horizon, month, *_, rate in forecast_steps(rows, predict):
+            expected.append((int(code), specialty, horizon, month, n_train, rate if n_train else None))
+    assert {row[4] is None for row in expected} == {True, False}
+    assert_rows(local_models.saved_series_forecast(spark, data_dir), expected, **CLOSE)
+
+
+def test_models_are_replaced_and_loaded_by_name(spark, odd_dir, lake):
+    panel = read_panel(spark, odd_dir)
+    for known, has_models in ((panel, True), (panel.where("yyyy = 2013"), False)):
+        local_models.store_series_models(known, lake, "quarterly")
+        forecasts = local_models.forecast_with_stored_models(panel, lake, 2, "quarterly").toPandas()
+        assert set(forecasts.horizon) == {1, 2} and forecasts.predicted_rate.notna().any() == has_models
+    with pytest.raises(FileNotFoundError, match="yearly"):
+        local_models.forecast_with_stored_models(panel, lake, name="yearly")
+
+
 def test_pooled_versus_local(spark, data_dir):
     train = sql_frame(f"FROM ({RATE_MODEL_FEATURES_SQL}) WHERE split = 'train'", data_dir)
     pooled = least_squares(train, RATE, RATE_FEATURES, RATE_FACTORS)
@@ -152,6 +178,13 @@ def test_fitted_values_cover_the_training_rows(spark, odd_dir):
         assert fit_errors(train[RATE], train.forest_rate)[2] > 0.85
 
 
+def test_values_on_both_splits_come_from_the_same_models_as_those_on_each(spark, odd_dir):
+    both = local_models.city_model_fitted_values(spark, odd_dir).toPandas()
+    for split, query in (("train", local_models.city_fitted_values), ("test", local_models.city_model_comparison)):
+        own = both[both.split == split].drop(columns="split")
+        assert_rows(query(spark, odd_dir), own.itertuples(index=False), rel=1e-12)
+
+
 def test_a_bootstrap_draws_each_row_once_on_average():
     weights = bootstrap_weights(np.arange(2000), np.arange(50), seed=42)
     assert (weights.mean(), weights.var(), (weights == 0).mean()) == pytest.approx((1, 1, np.exp(-1)), abs=0.02)

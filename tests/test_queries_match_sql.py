@@ -3,6 +3,8 @@
 import pytest
 
 from carepanel.plans import (
+    alert_cycle,
+    alert_cycle_sql,
     alerts,
     alerts_sql,
     exploration,
@@ -80,6 +82,7 @@ QUERIES = {
     alerts.alert_ranking_scores: alerts_sql.ALERT_RANKING_SCORES_SQL,
     alerts.precision_recall_curve: alerts_sql.PRECISION_RECALL_CURVE_SQL,
     alerts.alert_class_report: alerts_sql.ALERT_CLASS_REPORT_SQL,
+    alert_cycle.alert_drift_monitor: alert_cycle_sql.ALERT_DRIFT_MONITOR_SQL,
     shortage.specialty_thresholds: shortage_sql.SPECIALTY_THRESHOLDS_SQL,
     shortage.top_deficits: shortage_sql.TOP_DEFICITS_SQL,
     shortage.top_gaps_per_city: shortage_sql.TOP_GAPS_PER_CITY_SQL,
