@@ -33,6 +33,8 @@ _BATCH_BYTES = 1 << 21
 _ORIGINALS_BROADCAST_BYTES = 16 << 20
 # The profile that the standard defines for a revisit with the same payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Every record starts with this. It cannot overlap itself, so all splits of a file agree on where it occurs.
+_CUT = b"WARC/"
 _PRINTABLE = bytes(range(0x21, 0x7F))
 
 _LINES = pa.schema([("value", pa.binary())])
@@ -88,14 +90,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     The columns are ``record_id``, ``record_type``, ``url``, ``date``, ``refers_to`` (a record id), ``error``,
     ``page_id`` and the decoded ``payload``, which is null for a revisit. A record with missing or conflicting segments,
-    broken framing or a wrong SHA-1 has an ``error`` and no payload; it never stops the job. Gzipped files are streamed
-    and may be of any size, while an uncompressed file is read as one value of at most 2 GB.
+    broken framing or a wrong SHA-1 has an ``error`` and no payload; it never stops the job. Files are streamed and may
+    be of any size. Spark splits uncompressed files, so those are shuffled once to put their pieces back in order.
     """
-    files = spark.read.option("recursiveFileLookup", True)
-    zipped = files.text(folder, lineSep=wire.BLANK_LINE.decode(), pathGlobFilter="*.gz")
-    zipped = zipped.select("_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(wire.BLANK_LINE)))
-    plain = files.load(folder, "binaryFile", pathGlobFilter="*.warc").select("path", "content")
-    parsed = materialize(map_batches(zipped.union(plain), _parse_files, _PARSED))
+    zipped, plain = (_read_pieces(spark, folder, pattern) for pattern in ("*.gz", "*.warc"))
+    plain = plain.repartition("file").sortWithinPartitions("file", "split", "place")
+    parsed = materialize(map_batches(zipped.union(plain).select("file", "piece"), _parse_files, _PARSED))
 
     segments = parsed.where(F.isnotnull("origin")).groupBy(*_SEGMENTS.names).count()
     ordered = F.sort_array(F.collect_list(F.struct("number", "header", "block", "count")))
@@ -144,6 +144,17 @@ def _format_page(
     return wire.format_records(uuid.UUID(name, version=3), fields, block, segment_bytes)
 
 
+def _read_pieces(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The files cut at every ``_CUT``, with each ``piece`` numbered by its ``split`` and its ``place`` in that."""
+    pieces = spark.read.text(folder, lineSep=_CUT.decode(), pathGlobFilter=pattern, recursiveFileLookup=True)
+    return pieces.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").cast("binary").alias("piece"),
+    )
+
+
 def _parse_files(batches: Batches) -> Batches:
     """From (file, piece), in file order, to rows that are either a decoded record or a segment."""
 
@@ -155,8 +166,11 @@ def _parse_files(batches: Batches) -> Batches:
             return *_decode(record, fields), *[None] * len(_SEGMENTS)
         return *[None] * len(_RECORDS), origin, number, record.header, record.block
 
+    def mended(rows: Iterator[tuple]) -> Iterator[bytes]:
+        return (_CUT + piece if number else piece for number, (_, piece) in enumerate(rows))
+
     files = groupby(tuples(batches), lambda row: row[0])
-    records = (record for _, rows in files for record in wire.parse_records(piece for _, piece in rows))
+    records = (record for _, rows in files for record in wire.parse_records(mended(rows)))
     for load in by_weight(records, lambda record: len(record.header) + len(record.block), _BATCH_BYTES):
         yield batch_of([row_of(record) for record in load], _PARSED)
 

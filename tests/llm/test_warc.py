@@ -72,6 +72,22 @@ def test_scattered_segments_are_reassembled_and_damage_is_reported(spark, tmp_pa
     assert_rows(found, [(0, None, payload), (8, None, payload), *((*error, None) for error in errors.items())])
 
 
+def test_an_uncompressed_archive_is_streamed_across_splits(spark, tmp_path):
+    payloads = [f"{prose(number, number)}{LOOKS_LIKE_A_RECORD * (number % 3)}WWARC".encode() for number in range(60)]
+    blocks = (wire.http_response(payload, 70) for payload in payloads)
+    records = (record for number, block in enumerate(blocks) for record in segments_of(number, block, 300))
+    (tmp_path / "large.warc").write_bytes(b"".join(records))
+    limits = ("spark.sql.sources.binaryFile.maxLength", "spark.sql.files.maxPartitionBytes")
+    for limit in limits:
+        spark.conf.set(limit, 499)
+    try:
+        found = read_archives(spark, str(tmp_path))
+    finally:
+        for limit in limits:
+            spark.conf.unset(limit)
+    assert_rows(found.select("error", "payload"), [(None, payload) for payload in payloads])
+
+
 def test_odd_pages_make_the_round_trip(spark, tmp_path, no_broadcasts):
     long, least, small = prose(1, 40_000), "é" * 500, "x" * 999
     responses = [
