@@ -1,90 +1,183 @@
 """Two interpolated Kneser-Ney bigram models, one per class, that back off to counts shared by both.
 
-    P(w | h, class) = max(count(h w) - D, 0) / count(h)              + left(h) * P(w | class)
-    P(w | class)    = max(contexts(w) - D, 0) / all contexts         + left    * P(w)
-    P(w)            = max(shared contexts(w) - D, 0) / all of those  + left    / vocabulary size
+    P(w | h, class) = max(count(h w) - D, 0) / count(h)                       + left(h) * P(w | class)
+    P(w | class)    = max(contexts(pool) - D, 0) / all contexts * P(w | pool) + left    * P(w)
+    P(w)            = max(shared contexts(w) - D, 0) / all of those           + left    / vocabulary size
 
-``contexts(w)`` is the number of distinct words that ``w`` follows, and each ``left`` is the mass that its line has not
-spent. A class has counts of its own only for expressions that it is given; the mass of all others flows to the shared
-line, where it is equally likely under both classes. Arrays hold the ordinary class in column 0 and the toxic one in 1.
+A word's ``contexts`` are the distinct words that it follows, and each ``left`` is the mass that its line has not spent.
+A class has counts of its own only for expressions that lean toxic; the mass of all others flows to the shared line. A
+word that leans is a pool by itself. Any other joins the pool of its longest stem that leans, so rare and unseen
+inflections of a rude word are recognised.
+
+Spark estimates the models as a table of *lifts*: probabilities divided by P(w), which cancels when the classes are
+compared. All words outside the pools have the same lifts, so the table is exact without listing them.
 """
 
-import re
-import zlib
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-
-from carepanel.llm.documents import word_aligned_slices
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from carepanel.functions import ColumnOrName, as_column
+from carepanel.llm import expressions
+from carepanel.llm.batches import map_batches, values
+from carepanel.llm.documents import DOCUMENT, utf8
+from carepanel.llm.expressions import CLASSES, COUNTS, DOCUMENTS, HISTORY, STEMS, WORD_BITS, LiftTable
+from carepanel.operators.joins import Lookup, join_lookups
+from carepanel.session import materialize, run_together
 
 DISCOUNT = 0.75
-WORD_BITS = 31
-
-_WORD = re.compile(r"\w+")
-_BOUNDARY = np.zeros(1, np.int64)
-
-
-def word_ids(text: bytes) -> np.ndarray:
-    """The hashes of the text's case-folded words, between two boundary marks."""
-    words = (_WORD.findall(part.decode(errors="replace").casefold()) for part in word_aligned_slices(text))
-    hashes = (np.fromiter(map(zlib.crc32, map(str.encode, part)), np.int64, len(part)) >> 1 for part in words)
-    return np.concatenate([_BOUNDARY, *hashes, _BOUNDARY])
-
-
-def bigram_keys(ids: np.ndarray) -> np.ndarray:
-    return ids[:-1] << WORD_BITS | ids[1:]
-
-
-class _Table:
-    """Rows of numbers by key, with one row for every other key."""
+# Up to this many entries, of 24 bytes each, are handed to every task. More are joined, with the same result.
+CARRIED_ENTRIES = 1_000_000
 
-    def __init__(self, keys: np.ndarray, rows: np.ndarray, otherwise: np.ndarray | float):
-        order = np.argsort(keys)
-        self._keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self._rows = np.vstack([rows[order], np.broadcast_to(otherwise, rows.shape[1:])])
+# An expression leans if it is this many times as common among toxic documents, and passes the G-test: at p < 1e-3 for
+# words and stems, and at p < 1e-5 for the far more numerous bigrams.
+_LEAST_LEAN, _SIGNIFICANT_FORM, _SIGNIFICANT_BIGRAM = 8.0, 10.83, 19.51
 
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        places = self._keys.searchsorted(keys)
-        return self._rows[np.where(self._keys[places] == keys, places, -1)]
+_CONTEXTS = [f"{name}_contexts" for name in CLASSES]
 
 
+@dataclass(frozen=True)
 class ClassModels:
-    """Built from counts whose columns are the two classes and then, for ``contexts``, both together.
+    """The stored ``entries`` of a :class:`LiftTable` and, if they are few enough, that table as ``carried``.
 
-    ``word_contexts`` is 0 in a class column where a word has no counts of its own. ``history_counts`` says for each
-    bigram how often its first word occurs. The totals cover the whole corpus, whatever was pruned from the tables.
+    ``typical_ratios`` says what the log-likelihood ratio comes to, on average, for words drawn from each class.
     """
 
-    def __init__(
-        self,
-        words: np.ndarray,
-        word_contexts: np.ndarray,
-        all_contexts: np.ndarray,
-        vocabulary_size: int,
-        bigrams: np.ndarray,
-        bigram_counts: np.ndarray,
-        history_counts: np.ndarray,
-    ):
-        spent = np.maximum(word_contexts - DISCOUNT, 0) / np.maximum(all_contexts, 1)
-        left = 1 - spent.sum(axis=0)
-        unknown = left[2] / (vocabulary_size + 1)
-        unigrams = spent[:, :2] + left[:2] * (spent[:, 2:] + unknown)
-        self._unigrams = _Table(words, unigrams, left[:2] * unknown)
-
-        spent = np.maximum(bigram_counts - DISCOUNT, 0) / np.maximum(history_counts, 1)
-        histories, history_of = np.unique(bigrams >> WORD_BITS, return_inverse=True)
-        left_after = np.ones((len(histories), 2))
-        np.subtract.at(left_after, history_of, spent)
-        self._bigrams, self._left_after = _Table(bigrams, spent, 0.0), _Table(histories, left_after, 1.0)
-
-        outcomes = np.vstack([unigrams, left[:2] * unknown * (vocabulary_size + 1 - len(words))])
-        # What :meth:`log_ratio` comes to, on average, for words drawn from each class.
-        self.typical_ratios = np.log(outcomes[:, 1] / outcomes[:, 0]) @ outcomes
-
-    def probabilities(self, ids: np.ndarray) -> np.ndarray:
-        """Under each class, the probability of every word but the first, given the one before it."""
-        return self._bigrams[bigram_keys(ids)] + self._left_after[ids[:-1]] * self._unigrams[ids[1:]]
-
-    def log_ratio(self, text: bytes) -> float:
-        """The text's toxic log-likelihood less its ordinary one, per word; the end of the text counts as a word."""
-        ordinary, toxic = np.log(self.probabilities(word_ids(text))).mean(axis=0)
-        return float(toxic - ordinary)
+    entries: DataFrame
+    neutral: tuple[float, ...]
+    typical_ratios: tuple[float, ...]
+    carried: LiftTable | None
+
+    def log_ratios(self, docs: DataFrame) -> DataFrame:
+        """Each row as the struct ``document``, with its toxic less its ordinary log-likelihood per word, ``ratio``."""
+        texts = docs.select(F.struct("*").alias(DOCUMENT), utf8().alias("bytes"))
+        if (table := self.carried) is None:
+            return _joined_ratios(texts, self.entries, self.neutral)
+
+        @F.arrow_udf("double")
+        def log_ratio(contents: pa.Array) -> pa.Array:
+            return pa.array(map(table.log_ratio, values(contents)), pa.float64())
+
+        return texts.select(DOCUMENT, log_ratio("bytes").alias("ratio"))
+
+
+def _joined_ratios(texts: DataFrame, entries: DataFrame, neutral: Sequence[float]) -> DataFrame:
+    """Each text fetches the entries that it needs, which are at most six for each of its words."""
+
+    @F.arrow_udf("array<long>")
+    def needed(contents: pa.Array) -> pa.Array:
+        return pa.array(map(expressions.needed_keys, values(contents)), pa.list_(pa.int64()))
+
+    @F.arrow_udf("double")
+    def log_ratio(contents: pa.Array, fetched: pa.Array) -> pa.Array:
+        tables = (LiftTable(own.values, neutral) for own in fetched)
+        return pa.array(map(LiftTable.log_ratio, tables, values(contents)), pa.float64())
+
+    texts = texts.withColumn("text_hash", F.xxhash64("bytes"))
+    found = join_lookups(texts.select("text_hash", F.explode(needed("bytes")).alias("key")), Lookup(entries, ["key"]))
+    fetched = materialize(found.groupBy("text_hash").agg(F.collect_set(F.struct("key", *CLASSES)).alias("own")))
+    supplied = join_lookups(texts, Lookup(fetched, ["text_hash"], "left"))
+    return supplied.select(DOCUMENT, log_ratio("bytes", F.coalesce("own", F.array())).alias("ratio"))
+
+
+def fit_class_models(texts: DataFrame, sizes: Sequence[int], carried_entries: int = CARRIED_ENTRIES) -> ClassModels:
+    """Estimate both models from all rows of ``label`` (0 or 1) and ``text``; ``sizes`` counts the rows by label."""
+    tallies = map_batches(texts.select("label", utf8()), expressions.tally_expressions, expressions.TALLIES)
+    sums = [F.sum(name).alias(name) for name in (*COUNTS, *DOCUMENTS)]
+    tallies = materialize(tallies.groupBy("key").agg(*sums, *(F.max(name).alias(name) for name in STEMS)))
+    forms = materialize(_count_contexts(tallies))
+
+    words = forms.where(F.col("contexts") > 0)
+    totals = (F.greatest(F.sum(name), F.lit(1)) for name in ("contexts", *_CONTEXTS))
+    vocabulary, shared_contexts, *class_contexts = words.agg(F.count("*"), *totals).first()
+    shared = (F.col("contexts") - DISCOUNT + DISCOUNT * vocabulary / (vocabulary + 1)) / shared_contexts
+    words = words.withColumn("shared", shared)
+    pools, bigrams = run_together(
+        texts.sparkSession,
+        [
+            lambda: materialize(_pool_words(words, forms, sizes, class_contexts)),
+            lambda: materialize(_discount_bigrams(words, tallies, sizes)),
+        ],
+    )
+
+    unpooled, *neutral = pools.agg(*(1 - _total(name) for name in ("shared", *CLASSES))).first()
+    lifts = [F.col(name) / F.col("shared") + left for name, left in zip(CLASSES, neutral)]
+    pooled = pools.agg(*(_total(F.col("shared") * lift * F.log(lifts[1] / lifts[0])) for lift in lifts)).first()
+    typical = np.array(pooled) + unpooled * np.array(neutral) * np.log(neutral[1] / neutral[0])
+
+    histories = bigrams.groupBy(F.bitwise_not(F.col("history") + HISTORY))
+    entries = materialize(
+        bigrams.select("key", *((F.col(name) / F.col("shared")).alias(name) for name in CLASSES))
+        .union(histories.agg(*(1 - _total(name) for name in CLASSES)))
+        .union(pools.select(F.bitwise_not("pool"), *lifts))
+    )
+    carried = None
+    if entries.count() <= carried_entries:
+        carried = LiftTable(entries.select(F.struct("*")).toArrow().column(0).combine_chunks(), neutral)
+    return ClassModels(entries, tuple(neutral), tuple(typical.tolist()), carried)
+
+
+def _total(terms: ColumnOrName) -> Column:
+    """A sum of probabilities, 0 if there are none. It is taken in decimals, so the order of tasks cannot change it."""
+    return F.coalesce(F.sum(as_column(terms).cast("decimal(38, 30)")).cast("double"), F.lit(0.0))
+
+
+def _last_word() -> Column:
+    return F.when(F.col("key") >= 0, F.col("key") % HISTORY).otherwise(F.bitwise_not("key"))
+
+
+def _count_contexts(tallies: DataFrame) -> DataFrame:
+    """Each ``form`` with its tally, and with its contexts in each class and in both; stems have none."""
+    is_bigram = F.col("key") >= 0
+    return tallies.groupBy(_last_word().alias("form")).agg(
+        *(F.max(F.when(~is_bigram, F.col(name))).alias(name) for name in (*COUNTS, *DOCUMENTS, *STEMS)),
+        *(F.count_if(is_bigram & (F.col(count) > 0)).alias(name) for count, name in zip(COUNTS, _CONTEXTS)),
+        F.count_if(is_bigram).alias("contexts"),
+    )
+
+
+def _leans(ordinary: Column, toxic: Column, sizes: Sequence[int], significant: float) -> Column:
+    """Whether an expression that so many documents of each class have clearly leans toxic."""
+    shares = [(size + 1) / (sum(sizes) + 2) for size in sizes]
+    counts = ordinary, toxic
+    rates = [count / share for count, share in zip(counts, shares)]
+    terms = (F.when(count > 0, count * F.log(rate / (ordinary + toxic))) for count, rate in zip(counts, rates))
+    return (rates[1] >= _LEAST_LEAN * rates[0]) & (2 * sum(term.otherwise(0.0) for term in terms) >= significant)
+
+
+def _spent(count: str, total: Column | int) -> Column:
+    return F.when(F.col(count) > 0, (F.col(count) - DISCOUNT) / total).otherwise(0.0)
+
+
+def _pool_words(words: DataFrame, forms: DataFrame, sizes: Sequence[int], class_contexts: Sequence[int]) -> DataFrame:
+    """Each ``pool`` with the ``shared`` probability of its words and the mass that each class spends on it."""
+    ordinary, toxic = map(F.col, DOCUMENTS)
+    leaning = forms.where(_leans(ordinary, toxic, sizes, _SIGNIFICANT_FORM))
+    leaning = materialize(leaning.select(F.col("form").alias("pool"), *DOCUMENTS))
+    choices = words.select("form", "shared", *_CONTEXTS, F.posexplode(F.array("form", *STEMS)).alias("place", "pool"))
+    longest = F.min(F.struct("place", "pool", "shared", *DOCUMENTS, *_CONTEXTS)).alias("choice")
+    members = join_lookups(choices, Lookup(leaning, ["pool"])).groupBy("form").agg(longest).select("choice.*")
+    sums = (F.sum(name).alias(name) for name in _CONTEXTS)
+    pools = members.groupBy("pool", *DOCUMENTS).agg(_total("shared").alias("shared"), *sums)
+
+    # Near copies repeat a word in the same context, so a pool has no more witnesses than it has contexts.
+    is_proven = _leans(ordinary, F.least(toxic, _CONTEXTS[1]), sizes, _SIGNIFICANT_FORM)
+    spent = (F.when(is_proven, _spent(own, total)).otherwise(0.0) for own, total in zip(_CONTEXTS, class_contexts))
+    return pools.select("pool", "shared", *spent).toDF("pool", "shared", *CLASSES)
+
+
+def _discount_bigrams(words: DataFrame, tallies: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Each leaning bigram's ``key`` and ``history``, its last word's ``shared`` probability, and each class's mass."""
+    leaning = tallies.where((F.col("key") >= 0) & _leans(*map(F.col, DOCUMENTS), sizes, _SIGNIFICANT_BIGRAM))
+    ends = F.shiftright("key", WORD_BITS).alias("history"), _last_word().alias("form")
+    joined = join_lookups(
+        materialize(leaning.select("key", *ends, *COUNTS)),
+        Lookup(words.select("form", "shared"), ["form"]),
+        Lookup(words.select("form", *COUNTS), {"history": "form"}, suffix="_of_history"),
+    )
+    spent = (_spent(count, F.col(f"{count}_of_history")) for count in COUNTS)
+    return joined.select("key", "history", "shared", *spent).toDF("key", "history", "shared", *CLASSES)

@@ -25,6 +25,10 @@ class PrefixHashes:
         """The hash of the ``length`` bytes at each position."""
         return (self._sums[length:] - self._sums[:-length]) * self._unshift[:-length]
 
+    def substrings(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The hash of so many elements from each start."""
+        return (self._sums[starts + lengths] - self._sums[starts]) * self._unshift[starts]
+
     def common_extensions(self, left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
         """For how many bytes, up to ``depth``, each pair of suffixes hashes alike."""
         common = np.full(len(left), depth)

@@ -1,6 +1,6 @@
 """Toxicity scores from class-conditional Kneser-Ney language models (:mod:`carepanel.llm.kneser_ney`).
 
-Spark counts the words and bigrams of the labelled texts, with each family of near copies counted once. An expression
+Spark counts the words, stems and bigrams of the labelled texts, each family of near copies once. An expression
 keeps separate counts per class only if enough documents show that it leans toxic. Rare and harmless ones are smoothed
 through the shared counts, so neither their chance differences nor added boilerplate drown the few words that matter.
 One text in five is set aside to turn the length-normalised log-likelihood ratio into a probability.
@@ -13,34 +13,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepanel.llm.batches import Batches, by_weight, map_batches, tuples, values
-from carepanel.llm.documents import DOC_ID, ROW_KEY, TEXT, row_key, utf8, word_aligned_slices
-from carepanel.llm.kneser_ney import WORD_BITS, ClassModels, bigram_keys, word_ids
+from carepanel.llm.batches import values
+from carepanel.llm.documents import DOC_ID, DOCUMENT, ROW_KEY, TEXT, row_key, unpacked, utf8, word_aligned_slices
+from carepanel.llm.kneser_ney import CARRIED_ENTRIES, ClassModels, fit_class_models
 from carepanel.llm.linear import fit_logistic_curve
 from carepanel.llm.suffix_sort import PrefixHashes
 from carepanel.operators.joins import Lookup, join_lookups
-from carepanel.session import materialize, run_together
+from carepanel.session import materialize
 
 THRESHOLD = 0.3
-# Tasks carry this many words and as many bigrams at most. The mass of any others is backed off, not lost.
-MODEL_ENTRIES = 250_000
 
-# An expression leans if it is this many times as common among toxic documents, and passes the G-test: at p < 1e-3 for
-# words, and at p < 1e-5 for the far more numerous bigrams.
-_LEAST_LEAN, _SIGNIFICANT_WORD, _SIGNIFICANT_BIGRAM = 8.0, 10.83, 19.51
 _SHINGLE_BYTES = 32
 _CALIBRATION_FOLDS = 5
 # Before any evidence, the log-odds are -4 at the typical ordinary ratio and 6 at the typical toxic one.
 _PRIOR_CURVE, _PRIOR_SPREAD = (-4.0, 10.0), (2.0, 20.0)
 _LABEL_BROADCAST_BYTES = 16 << 20
-_WORDS_COUNTED_AT_ONCE = 400_000
-
-_CLASSES = ("ordinary", "toxic")
-_COUNTS = [f"{name}_count" for name in _CLASSES]
-_DOCUMENTS = [f"{name}_documents" for name in _CLASSES]
-_CONTEXTS = [f"{name}_contexts" for name in (*_CLASSES, "shared")]
-# A bigram's key is not negative; a single word's key is the complement of its id.
-_EXPRESSIONS = pa.schema([(name, pa.int64()) for name in ("key", *_COUNTS, *_DOCUMENTS)])
 
 
 @dataclass(frozen=True)
@@ -51,23 +38,25 @@ class ToxicityModel:
     intercept: float
     slope: float
 
-    def score(self, text: str = TEXT) -> Column:
-        """The probability that a text column is toxic; null counts as empty."""
-        return 1 / (1 + F.exp(-(self.intercept + self.slope * _scaled_ratio(self.models, text))))
+    def scores(self, docs: DataFrame) -> DataFrame:
+        """Each row as the struct ``document``, with the probability that its text is toxic as ``score``."""
+        score = 1 / (1 + F.exp(-(self.intercept + self.slope * _scaled_ratio(self.models))))
+        return self.models.log_ratios(docs).select(DOCUMENT, score.alias("score"))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, model_entries: int = MODEL_ENTRIES) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, carried_entries: int = CARRIED_ENTRIES) -> ToxicityModel:
     """Learn from every document for which ``labels`` (``doc_id``, ``toxic`` as 0 or 1) has a row.
 
     Null ids and labels teach nothing, and an id with several labels is toxic if at least half are. Without toxic
-    examples no expression leans, and the model gives every text the same low score.
+    examples no expression leans, and the model gives every text the same low score. The model may be of any size:
+    ``carried_entries`` only decides whether tasks carry it or texts are joined to it, and never changes a score.
     """
     labelled, sizes = _label_texts(docs, labels)
-    counted = labelled.where(~F.col("is_set_aside")).select("label", utf8())
-    models = _count_models(counted, sizes, model_entries)
+    models = fit_class_models(labelled.where(~F.col("is_set_aside")), sizes, carried_entries)
 
-    ratio = F.round(F.least(F.greatest(_scaled_ratio(models, TEXT), F.lit(-10.0)), F.lit(10.0)), 2).alias("ratio")
-    tally = labelled.where("is_set_aside").select(ratio, "label").groupBy("ratio", "label").count()
+    set_aside = models.log_ratios(labelled.where("is_set_aside").select("label", TEXT))
+    ratio = F.round(F.least(F.greatest(_scaled_ratio(models), F.lit(-10.0)), F.lit(10.0)), 2).alias("ratio")
+    tally = set_aside.select(ratio, f"{DOCUMENT}.label").groupBy("ratio", "label").count()
     ratios, outcomes, weights = np.array(sorted(tally.collect()), float).reshape(-1, 3).T
     return ToxicityModel(models, *fit_logistic_curve(ratios, outcomes, weights, _PRIOR_CURVE, _PRIOR_SPREAD))
 
@@ -77,26 +66,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     Only the text decides. A null text scores like an empty one, which is as low as a text without any leaning word,
     and long texts are read in slices. Null and repeated ids and rows are scored like any other, other columns are
-    ignored, and no rows give no rows. Nothing is shuffled.
+    ignored, and no rows give no rows. Nothing is shuffled if tasks can carry the model.
     """
-    scored = docs.select(DOC_ID, model.score().alias("score"))
+    scored = model.scores(docs.select(DOC_ID, TEXT)).select(f"{DOCUMENT}.{DOC_ID}", "score")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, that :func:`score_toxicity` does not predict to be toxic."""
-    return docs.where(model.score() < threshold)
+    return unpacked(model.scores(docs).where(F.col("score") < threshold))
 
 
-def _scaled_ratio(models: ClassModels, text: str) -> Column:
+def _scaled_ratio(models: ClassModels) -> Column:
     """The log-likelihood ratio per word, on a scale where typical ordinary text has 0 and typical toxic text 1."""
-
-    @F.arrow_udf("double")
-    def log_ratio(texts: pa.Array) -> pa.Array:
-        return pa.array(map(models.log_ratio, values(texts)), pa.float64())
-
-    ordinary, toxic = models.typical_ratios.tolist()
-    return (log_ratio(utf8(text)) - ordinary) / max(toxic - ordinary, 0.01)
+    ordinary, toxic = models.typical_ratios
+    return (F.col("ratio") - ordinary) / max(toxic - ordinary, 0.01)
 
 
 def _extreme_shingles(text: bytes) -> list[int]:
@@ -126,77 +110,3 @@ def _label_texts(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, list[in
     sizes = dict(chosen.where(~F.col("is_set_aside")).groupBy("label").count().collect())
     lookup = Lookup(chosen, ROW_KEY, broadcast_bytes=_LABEL_BROADCAST_BYTES)
     return join_lookups(docs.select(*row_key(), TEXT), lookup), [sizes.get(label, 0) for label in (0, 1)]
-
-
-def _count_expressions(batches: Batches) -> Batches:
-    """From (label, text) to how often, and in how many documents, each class has each word and bigram."""
-
-    def of_document(label: int, text: bytes) -> tuple[np.ndarray, ...]:
-        ids = word_ids(text)
-        keys, counts = np.unique(np.concatenate([bigram_keys(ids), ~ids[1:]]), return_counts=True)
-        return keys, counts, np.full(len(keys), label, np.int8)
-
-    documents = (of_document(*row) for row in tuples(batches))
-    for load in by_weight(documents, lambda document: len(document[0]), _WORDS_COUNTED_AT_ONCE):
-        keys, counts, labels = map(np.concatenate, zip(*load))
-        keys, places = np.unique(keys, return_inverse=True)
-        sums = (np.bincount(places, amounts * (labels == label)) for amounts in (counts, 1) for label in (0, 1))
-        yield pa.record_batch([keys, *(column.astype(np.int64) for column in sums)], schema=_EXPRESSIONS)
-
-
-def _lean(ordinary: Column, toxic: Column, sizes: list[int], significant: float) -> Column:
-    """The G statistic of an expression that so many documents of each class have, or 0 unless it clearly leans."""
-    shares = [(size + 1) / (sum(sizes) + 2) for size in sizes]
-    counts = ordinary, toxic
-    rates = [count / share for count, share in zip(counts, shares)]
-    terms = (F.when(count > 0, count * F.log(rate / (ordinary + toxic))) for count, rate in zip(counts, rates))
-    statistic = 2 * sum(term.otherwise(0.0) for term in terms)
-    return F.when((rates[1] >= _LEAST_LEAN * rates[0]) & (statistic >= significant), statistic).otherwise(0.0)
-
-
-def _count_models(texts: DataFrame, sizes: list[int], model_entries: int) -> ClassModels:
-    """Count in Spark, and fetch the entries that lean most and, of the other words, the most frequent."""
-    sums = [F.sum(name).alias(name) for name in (*_COUNTS, *_DOCUMENTS)]
-    expressions = materialize(map_batches(texts, _count_expressions, _EXPRESSIONS).groupBy("key").agg(*sums))
-
-    key, is_bigram = F.col("key"), F.col("key") >= 0
-    last_word = F.when(is_bigram, key.bitwiseAND((1 << WORD_BITS) - 1)).otherwise(F.bitwise_not(key))
-    follows = [*(is_bigram & (F.col(count) > 0) for count in _COUNTS), is_bigram]
-    words = materialize(
-        expressions.groupBy(last_word.alias("word")).agg(
-            *(F.sum(F.when(~is_bigram, F.col(name))).alias(name) for name in (*_COUNTS, *_DOCUMENTS)),
-            *(F.count_if(condition).alias(name) for condition, name in zip(follows, _CONTEXTS)),
-        )
-    )
-
-    # Near copies repeat a word in the same context, so it has no more witnesses than it has contexts.
-    word_lean = _lean(*(F.least(*pair) for pair in zip(_DOCUMENTS, _CONTEXTS)), sizes, _SIGNIFICANT_WORD)
-    own_contexts = [F.when(F.col("lean") > 0, F.col(name)).otherwise(0) for name in _CONTEXTS[:2]]
-    kept_words = words.withColumn("lean", word_lean).orderBy(F.desc("lean"), F.desc("shared_contexts"), "word")
-    kept_words = kept_words.limit(model_entries).select("word", *own_contexts, "shared_contexts")
-
-    bigram_lean = _lean(*map(F.col, _DOCUMENTS), sizes, _SIGNIFICANT_BIGRAM)
-    leaning = expressions.where(is_bigram).withColumn("lean", bigram_lean).where(F.col("lean") > 0)
-    kept_bigrams = leaning.orderBy(F.desc("lean"), "key").limit(model_entries).alias("bigram")
-    kept_bigrams = kept_bigrams.join(words.alias("history"), F.shiftright(key, WORD_BITS) == F.col("word"))
-    kept_bigrams = kept_bigrams.select("key", *(f"{side}.{name}" for side in ("bigram", "history") for name in _COUNTS))
-
-    totals = words.agg(F.count("*"), *(F.coalesce(F.sum(name), F.lit(0)) for name in _CONTEXTS))
-    fetches = (lambda rows=rows: _fetch_matrix(rows) for rows in (kept_words, kept_bigrams, totals))
-    word_rows, bigram_rows, (total,) = run_together(texts.sparkSession, fetches)
-    return ClassModels(
-        words=word_rows[:, 0],
-        word_contexts=word_rows[:, 1:],
-        all_contexts=total[1:],
-        vocabulary_size=total[0],
-        bigrams=bigram_rows[:, 0],
-        bigram_counts=bigram_rows[:, 1:3],
-        history_counts=bigram_rows[:, 3:],
-    )
-
-
-def _fetch_matrix(rows: DataFrame) -> np.ndarray:
-    """A bounded table of integers, sorted by its first column so that sums over it are the same in every run."""
-    table = rows.toDF(*map(str, range(len(rows.columns)))).toArrow()
-    matrix = np.column_stack([column.to_numpy() for column in table.columns])
-    return matrix[np.argsort(matrix[:, 0])]

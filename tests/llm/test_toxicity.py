@@ -1,10 +1,12 @@
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from carepanel.llm import queries
-from carepanel.llm.kneser_ney import WORD_BITS, ClassModels
+from carepanel.llm.kneser_ney import fit_class_models
 from carepanel.llm.linear import fit_logistic_curve, logistic
 from carepanel.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from carepanel.session import literal_frame
@@ -19,32 +21,48 @@ def comment(number: int) -> str:
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def examples(spark):
     # The many near copies of one toxic text must not make its harmless words look toxic.
     copies = [(number, f"{comment(0)} a kind word from a friend {number}") for number in range(1000, 1200)]
     docs = documents(spark, [*ODD_ROWS, *((number, comment(number)) for number in range(400)), *copies])
     labels = [*((number, int(number % 5 < 2)) for number in range(400)), *((number, 1) for number, _ in copies)]
     odd_labels = [(None, 1), (9001, 0), (9005, None), (9007, 0), (9007, 0), (7777, 1)]
-    return train_toxicity(docs, literal_frame(spark, labels + odd_labels, "doc_id long, toxic int"))
-
-
-def test_probabilities_follow_the_formula_and_sum_to_one():
-    models = ClassModels(
-        words=np.array([1, 2]),
-        word_contexts=np.array([[0, 0, 6], [1, 4, 4]]),
-        all_contexts=np.array([8, 6, 12]),
-        vocabulary_size=3,
-        bigrams=np.array([1 << WORD_BITS | 2]),
-        bigram_counts=np.array([[0, 3]]),
-        history_counts=np.array([[9, 5]]),
-    )
-    for history in (1, 2, 3):
-        # Word 3 was pruned, and word 4 stands for all unseen ones.
-        total = sum(models.probabilities(np.array([history, word])) for word in (1, 2, 3, 4))
-        np.testing.assert_allclose(total, 1)
-    shared = 3.25 / 12 + (1 - 8.5 / 12) / 4
-    expected = [0.25 / 8 + 7.75 / 8 * shared, 2.25 / 5 + 2.75 / 5 * (3.25 / 6 + 2.75 / 6 * shared)]
-    np.testing.assert_allclose(models.probabilities(np.array([1, 2])), [expected])
+    return docs, literal_frame(spark, labels + odd_labels, "doc_id long, toxic int")
+
+
+@pytest.fixture(scope="module")
+def model(examples):
+    return train_toxicity(*examples)
+
+
+def test_probabilities_follow_the_formula_and_sum_to_one(spark):
+    # Made-up abuse: one rude word, one rude stem with an ending of its own in every text, and one rude pair.
+    toxic = [(1, f"w{number} ugh gronk{number} sour melon") for number in range(20)]
+    ordinary = [(0, f"w{number % 20} melon w{number % 7} sour w{number % 3}") for number in range(80)]
+    table = fit_class_models(literal_frame(spark, toxic + ordinary, "label int, text string"), [80, 20]).carried
+
+    def contexts_in(rows):
+        return Counter(word for _, word in {pair for _, text in rows for pair in pairwise(["", *text.split(), ""])})
+
+    contexts, toxic_total = contexts_in(toxic + ordinary), contexts_in(toxic).total()
+    unknown = 0.75 * len(contexts) / contexts.total() / (len(contexts) + 1)
+    shared = {word: (count - 0.75) / contexts.total() + unknown for word, count in contexts.items()} | {"new": unknown}
+
+    def probabilities(history, word):
+        return table.lifts(f"{history} {word}".encode())[1] * shared[word]
+
+    for history in ("sour", "ugh", "w3", "new"):
+        np.testing.assert_allclose(sum(probabilities(history, word) for word in shared), 1)
+    spent = 19.25 / toxic_total
+    left = 1 - 2 * spent
+    expected = {
+        ("w3", "ugh"): spent + left * shared["ugh"],
+        ("w3", "gronk7"): spent / 20 + left * shared["gronk7"],
+        ("sour", "melon"): 19.25 / 20 + 0.75 / 20 * left * shared["melon"],
+    }
+    for (history, word), toxic_probability in expected.items():
+        np.testing.assert_allclose(probabilities(history, word), [shared[word], toxic_probability])
+    assert table.log_ratio("Gronkées".encode()) == table.log_ratio(b"gronk7") > 0 > table.log_ratio(b"grouse")
 
 
 def test_the_calibration_finds_a_known_curve():
@@ -71,6 +89,13 @@ def test_odd_rows_score_low_and_are_kept(spark, model):
     assert_rows([row[:2] for row in found], ODD_ROWS)
 
 
+def test_a_model_too_large_for_tasks_gives_the_same_scores(spark, examples, model, no_broadcasts):
+    joined = train_toxicity(*examples, carried_entries=1)
+    assert joined.models.carried is None
+    docs = documents(spark, [*ODD_ROWS, *((number, comment(number)) for number in range(500, 520))])
+    assert_rows(score_toxicity(docs, joined), [tuple(row) for row in score_toxicity(docs, model).collect()])
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = train_toxicity(documents(spark, []), literal_frame(spark, [], "doc_id long, toxic int"))
     assert score_toxicity(documents(spark, []), model).collect() == []
