@@ -10,7 +10,7 @@ from carepanel.llm import warc_format as wire
 from carepanel.llm.queries_sql import ARCHIVE_ROUND_TRIP_SQL
 from carepanel.llm.warc import read_archives, resolve_revisits, write_archives
 from tests.llm.corpus import documents, prose
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, settings
 
 DDL = "page_id long, url string, html string"
 
@@ -77,14 +77,8 @@ def test_an_uncompressed_archive_is_streamed_across_splits(spark, tmp_path):
     blocks = (wire.http_response(payload, 70) for payload in payloads)
     records = (record for number, block in enumerate(blocks) for record in segments_of(number, block, 300))
     (tmp_path / "large.warc").write_bytes(b"".join(records))
-    limits = ("spark.sql.sources.binaryFile.maxLength", "spark.sql.files.maxPartitionBytes")
-    for limit in limits:
-        spark.conf.set(limit, 499)
-    try:
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 499, "spark.sql.files.maxPartitionBytes": 499}):
         found = read_archives(spark, str(tmp_path))
-    finally:
-        for limit in limits:
-            spark.conf.unset(limit)
     assert_rows(found.select("error", "payload"), [(None, payload) for payload in payloads])
 
 
