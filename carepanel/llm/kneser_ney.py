@@ -30,12 +30,15 @@ from carepanel.operators.joins import Lookup, join_lookups
 from carepanel.session import materialize, run_together
 
 DISCOUNT = 0.75
-# Up to this many entries, of 24 bytes each, are handed to every task. More are joined, with the same result.
+# Up to this many entries, of at most 40 bytes each, are handed to every task. More are joined, with the same result.
 CARRIED_ENTRIES = 1_000_000
 
-# An expression leans if it is this many times as common among toxic documents, and passes the G-test: at p < 1e-3 for
-# words and stems, and at p < 1e-5 for the far more numerous bigrams.
-_LEAST_LEAN, _SIGNIFICANT_FORM, _SIGNIFICANT_BIGRAM = 8.0, 10.83, 19.51
+# An expression leans if it is this many times as common in the toxic class, and passes the G-test.
+_LEAST_LEAN = 8.0
+# A word or stem is tested on its documents, at p < 1e-2, and on its contexts, at p < 1e-3. The far more numerous
+# bigrams are tested on their documents at p < 1e-5.
+_SIGNIFICANT_DOCUMENTS, _SIGNIFICANT_CONTEXTS, _SIGNIFICANT_BIGRAM = 6.63, 10.83, 19.51
+_POOL_BROADCAST_BYTES = 4 << 20
 
 _CONTEXTS = [f"{name}_contexts" for name in CLASSES]
 
@@ -141,7 +144,7 @@ def _count_contexts(tallies: DataFrame) -> DataFrame:
 
 
 def _leans(ordinary: Column, toxic: Column, sizes: Sequence[int], significant: float) -> Column:
-    """Whether an expression that so many documents of each class have clearly leans toxic."""
+    """Whether these counts, out of classes of these ``sizes``, clearly lean toxic."""
     shares = [(size + 1) / (sum(sizes) + 2) for size in sizes]
     counts = ordinary, toxic
     rates = [count / share for count, share in zip(counts, shares)]
@@ -154,20 +157,25 @@ def _spent(count: str, total: Column | int) -> Column:
 
 
 def _pool_words(words: DataFrame, forms: DataFrame, sizes: Sequence[int], class_contexts: Sequence[int]) -> DataFrame:
-    """Each ``pool`` with the ``shared`` probability of its words and the mass that each class spends on it."""
-    ordinary, toxic = map(F.col, DOCUMENTS)
-    leaning = forms.where(_leans(ordinary, toxic, sizes, _SIGNIFICANT_FORM))
-    leaning = materialize(leaning.select(F.col("form").alias("pool"), *DOCUMENTS))
+    """Each ``pool`` with the ``shared`` probability of its words and the mass that each class spends on it.
+
+    One long text can give a form many contexts, and near copies can give it many documents, so it has to lean in both.
+    """
+
+    def within(rows: DataFrame, pools: DataFrame) -> DataFrame:
+        chosen = materialize(pools.select("pool"))
+        return join_lookups(rows, Lookup(chosen, ["pool"], broadcast_bytes=_POOL_BROADCAST_BYTES))
+
+    contexts = [F.sum(name).alias(name) for name in _CONTEXTS]
     choices = words.select("form", "shared", *_CONTEXTS, F.posexplode(F.array("form", *STEMS)).alias("place", "pool"))
-    longest = F.min(F.struct("place", "pool", "shared", *DOCUMENTS, *_CONTEXTS)).alias("choice")
-    members = join_lookups(choices, Lookup(leaning, ["pool"])).groupBy("form").agg(longest).select("choice.*")
-    sums = (F.sum(name).alias(name) for name in _CONTEXTS)
-    pools = members.groupBy("pool", *DOCUMENTS).agg(_total("shared").alias("shared"), *sums)
-
-    # Near copies repeat a word in the same context, so a pool has no more witnesses than it has contexts.
-    is_proven = _leans(ordinary, F.least(toxic, _CONTEXTS[1]), sizes, _SIGNIFICANT_FORM)
-    spent = (F.when(is_proven, _spent(own, total)).otherwise(0.0) for own, total in zip(_CONTEXTS, class_contexts))
-    return pools.select("pool", "shared", *spent).toDF("pool", "shared", *CLASSES)
+    suspects = forms.where(_leans(*map(F.col, DOCUMENTS), sizes, _SIGNIFICANT_DOCUMENTS))
+    choices = materialize(within(choices, suspects.withColumnRenamed("form", "pool")))
+    is_proven = _leans(*map(F.col, _CONTEXTS), class_contexts, _SIGNIFICANT_CONTEXTS)
+    choices = within(choices, choices.groupBy("pool").agg(*contexts).where(is_proven))
+
+    members = choices.groupBy("form", "shared", *_CONTEXTS).agg(F.min_by("pool", "place").alias("pool"))
+    pools = members.groupBy("pool").agg(_total("shared").alias("shared"), *contexts)
+    return pools.select("pool", "shared", *map(_spent, _CONTEXTS, class_contexts)).toDF("pool", "shared", *CLASSES)
 
 
 def _discount_bigrams(words: DataFrame, tallies: DataFrame, sizes: Sequence[int]) -> DataFrame:

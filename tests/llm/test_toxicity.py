@@ -65,6 +65,16 @@ def test_probabilities_follow_the_formula_and_sum_to_one(spark):
     assert table.log_ratio("Gronkées".encode()) == table.log_ratio(b"gronk7") > 0 > table.log_ratio(b"grouse")
 
 
+def test_a_word_must_lean_in_both_documents_and_contexts(spark):
+    # Made-up abuse: "ranting" fills a single text, "footer" always follows the same word, and "gronk" does neither.
+    toxic = [(1, f"w{number} gronk w0 footer") for number in range(10)]
+    toxic.append((1, " ".join(f"w{number} ranting" for number in range(40))))
+    ordinary = [(0, " ".join(f"w{number * step % 41}" for step in range(12))) for number in range(90)]
+    table = fit_class_models(literal_frame(spark, toxic + ordinary, "label int, text string"), [90, 11]).carried
+    gronk, ranting, footer, unseen = (table.lifts(word)[0, 1] for word in (b"gronk", b"ranting", b"footer", b"unseen"))
+    assert gronk > 1 > ranting == footer == unseen
+
+
 def test_the_calibration_finds_a_known_curve():
     inputs = np.tile(np.linspace(-1, 2, 30), 2)
     outcomes = np.repeat([0.0, 1.0], 30)
