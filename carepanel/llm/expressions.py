@@ -16,20 +16,21 @@ from carepanel.llm.suffix_sort import BASES, PrefixHashes
 
 WORD_BITS = 31
 HISTORY = 1 << WORD_BITS
-STEM_LETTERS = (5, 4, 3)
+STEM_LETTERS = (5, 4)
 
 CLASSES = ("ordinary", "toxic")
 COUNTS = [f"{name}_count" for name in CLASSES]
 DOCUMENTS = [f"{name}_documents" for name in CLASSES]
 STEMS = [f"stem_{letters}" for letters in STEM_LETTERS]
 # Only the row of a word names its stems; those of all other expressions hold zeros there.
-TALLIES = pa.schema([(name, pa.int64()) for name in ("key", *COUNTS, *DOCUMENTS, *STEMS)])
+TALLIES = pa.schema({"key": pa.int64(), **dict.fromkeys((*COUNTS, *DOCUMENTS, *STEMS), pa.int32())})
 
 _FORM_LETTERS = np.array([np.iinfo(np.int32).max, *STEM_LETTERS])
 # Keeps a stem apart from the word of the same letters.
 _FORM_MARKS = np.array([0, *[BASES[2]] * len(STEM_LETTERS)], np.uint64)
 _BOUNDARY = np.zeros((1, len(_FORM_LETTERS)), np.int64)
-_KEYS_COUNTED_AT_ONCE = 600_000
+_KEYS_COUNTED_AT_ONCE = 200_000
+_FILTER_SLOTS_PER_KEY = 8
 
 
 def word_forms(text: bytes) -> np.ndarray:
@@ -68,9 +69,9 @@ def tally_expressions(batches: Batches) -> Batches:
         keys, counts, labels, forms = map(np.concatenate, zip(*load))
         keys, places = np.unique(keys, return_inverse=True)
         sums = (np.bincount(places, amounts * (labels == label)) for amounts in (counts, 1) for label in (0, 1))
-        stems = np.zeros((len(STEMS), len(keys)), np.int64)
+        stems = np.zeros((len(STEMS), len(keys)), np.int32)
         stems[:, keys.searchsorted(~forms[:, 0])] = forms[:, 1:].T
-        yield pa.record_batch([keys, *(column.astype(np.int64) for column in sums), *stems], schema=TALLIES)
+        yield pa.record_batch([keys, *(column.astype(np.int32) for column in sums), *stems], schema=TALLIES)
 
 
 class LiftTable:
@@ -82,11 +83,15 @@ class LiftTable:
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._numbers = np.column_stack(numbers)[order]
         self._neutral = neutral
+        # Nearly all words are neutral, and their last bits tell so without a search.
+        self._may_hold = np.zeros(1 << (_FILTER_SLOTS_PER_KEY * len(keys)).bit_length(), bool)
+        self._may_hold[keys & len(self._may_hold) - 1] = True
 
     def _overwrite(self, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        places = self._keys.searchsorted(keys)
-        found = np.flatnonzero(self._keys[places] == keys)
-        rows[found] = self._numbers[places[found]]
+        (likely,) = self._may_hold[keys & len(self._may_hold) - 1].nonzero()
+        places = self._keys.searchsorted(keys := keys[likely])
+        is_found = self._keys[places] == keys
+        rows[likely[is_found]] = self._numbers[places[is_found]]
         return rows
 
     def lifts(self, text: bytes) -> np.ndarray:
