@@ -5,7 +5,7 @@ bytes, so equal windows have equal anchors. A *run* is a stretch of consecutive
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -24,6 +24,8 @@ _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
 # A document's row key and a byte offset in its text.
 Place = tuple[int, int, int]
+# From a text's UTF-8 to the bytes that are searched for repeats.
+Encoding = Callable[[bytes], bytes]
 
 
 class _Windows:
@@ -59,11 +61,12 @@ class _Windows:
         return owners, offsets, sizes, anchors[lasts], positions[lasts] != positions[lasts - sizes + 1]
 
 
-def list_anchors(batches: Batches, length: int, gram: int) -> Batches:
-    """From (row key, text) to the anchored runs that make up all windows of the text."""
+def list_anchors(batches: Batches, length: int, gram: int, encode: Encoding = bytes) -> Batches:
+    """From (row key, text) to the anchored runs that make up all windows of the encoded text."""
+    encoded = ((*key, encode(text)) for *key, text in tuples(batches))
     slices = (
         (id_hash, text_hash, start, text[start : start + _SCANNED_AT_ONCE + length - 1])
-        for id_hash, text_hash, text in tuples(batches)
+        for id_hash, text_hash, text in encoded
         for start in range(0, len(text) - length + 1, _SCANNED_AT_ONCE)
     )
     for load in by_weight(slices, lambda row: len(row[-1]), _SCANNED_AT_ONCE):
@@ -73,12 +76,13 @@ def list_anchors(batches: Batches, length: int, gram: int) -> Batches:
         yield pa.record_batch([id_hashes, text_hashes, starts + offsets, *run], schema=ANCHORED_RUNS)
 
 
-def cut_passages(batches: Batches, length: int) -> Batches:
-    """From (row key, text, runs) to the passage of each run."""
+def cut_passages(batches: Batches, length: int, encode: Encoding = bytes) -> Batches:
+    """From (row key, text, runs) to the passage of each run in the encoded text."""
     texts = (batch.select(["id_hash", "text_hash", "bytes", "runs"]) for batch in batches)
+    encoded = ((*key, encode(text), runs) for *key, text, runs in tuples(texts))
     rows = (
         (*key, start, windows, anchor, hash((*key, start)) % parts, parts, text[start : start + windows + length - 1])
-        for *key, text, runs in tuples(texts)
+        for *key, text, runs in encoded
         for start, windows, anchor, parts in map(dict.values, runs)
     )
     for load in by_weight(rows, lambda row: len(row[-1]), 1 << 21):

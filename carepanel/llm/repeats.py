@@ -8,17 +8,21 @@ One suffix array of the whole corpus would fit nowhere, so it is built in groups
    verified against the bytes (:mod:`carepanel.llm.suffix_sort`). Neighbours that share ``length`` bytes are repeats.
 3. An anchor with too many bytes for one group is salted. Each part settles what it can and passes one of each distinct
    window on, under a longer anchor that fewer windows share. The last anchor is the whole window.
+
+Repeats of a number of words are found the same way, in texts encoded word by word (:mod:`carepanel.llm.word_codes`).
 """
 
 from collections.abc import Callable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepanel.llm.batches import map_batches
+from carepanel.llm.batches import map_batches, values
 from carepanel.llm.documents import DOC_ID, DOCUMENT, ROW_KEY, TEXT, packed, row_key, unpacked, utf8
-from carepanel.llm.passages import ANCHORED_RUNS, PASSAGES, SortPass, cut_passages, list_anchors
+from carepanel.llm.passages import ANCHORED_RUNS, PASSAGES, Encoding, SortPass, cut_passages, list_anchors
+from carepanel.llm.word_codes import CODE_BYTES, add_word_spans, encode_words
 from carepanel.operators.joins import Lookup, join_lookups
 from carepanel.session import materialize
 
@@ -43,36 +47,41 @@ def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES, group_bytes: int =
     )
 
 
-def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = REPEAT_BYTES, group_bytes: int = GROUP_BYTES, words: int | None = None
+) -> DataFrame:
     """The documents, with all their columns, without the spans of :func:`find_repeats`.
 
     A character that a span cuts through goes as well, so texts stay valid UTF-8. A document of which nothing is left
     is dropped; one without repeats, a null or empty text included, is returned as it came.
+
+    With ``words``, so many words in a row also go wherever they occur twice, however few bytes they take. Words are
+    what ASCII white space separates, and the kind of white space does not matter. They are compared by 32-bit hashes,
+    which misses no repeat and takes one in four billion pairs of different words for equal.
     """
     is_untouched = F.size("spans") == 0
     text = F.when(is_untouched, F.col(DOCUMENT)[TEXT]).otherwise(_joined_gaps(_whole_characters))
-    cleaned = _with_gaps(docs, length, group_bytes).withColumn(DOCUMENT, F.col(DOCUMENT).withField(TEXT, text))
+    cleaned = _with_gaps(docs, length, group_bytes, words).withColumn(DOCUMENT, F.col(DOCUMENT).withField(TEXT, text))
     return unpacked(cleaned.where(is_untouched | (F.col(DOCUMENT)[TEXT] != "")))
 
 
-def _with_gaps(docs: DataFrame, length: int, group_bytes: int) -> DataFrame:
+def _with_gaps(docs: DataFrame, length: int, group_bytes: int, words: int | None = None) -> DataFrame:
     """The packed documents with their ``bytes``, their ``spans`` and the bounds of the gaps around those."""
     if length < 2:
         raise ValueError(f"A repeat must be at least 2 bytes long, not {length}")
-    grams = sorted({max(length // 4, 1), length - max(length // 25, 1), length})
+    if words is not None and words < 2:
+        raise ValueError(f"A repeat must be at least 2 words long, not {words}")
     content = utf8(f"{DOCUMENT}.{TEXT}")
-    # Both joins take the same columns of the documents, so Spark shuffles them once and reuses that exchange.
+    # All joins take the same columns of the documents, so Spark shuffles them once and reuses that exchange.
     documents = packed(docs)
 
-    suspects = documents.join(_runs_with_shared_anchors(docs, length, grams[0], group_bytes), ROW_KEY)
-    runs = map_batches(suspects.withColumn("bytes", content), partial(cut_passages, length=length), PASSAGES)
-    order = [F.when(F.isnotnull("passage"), F.col("anchor")), "salt", "passage", *ROW_KEY, "start"]
-    for next_gram in (*grams[1:], None):
-        grouped = runs.repartition("anchor", "salt").sortWithinPartitions(*order)
-        runs = map_batches(grouped, SortPass(length, next_gram, group_bytes), PASSAGES)
+    found = documents.join(_merged_spans(_repeated_runs(docs, documents, length, group_bytes), length), ROW_KEY, "left")
+    if words is not None:
+        found = found.join(_repeated_words(docs, documents, words, group_bytes), ROW_KEY, "left")
+        found = found.withColumn("spans", _spans_of_both_kinds(content))
 
     spans = F.coalesce("spans", F.array())
-    return documents.join(_merged_spans(runs, length), ROW_KEY, "left").select(
+    return found.select(
         DOCUMENT,
         content.alias("bytes"),
         spans.alias("spans"),
@@ -81,9 +90,45 @@ def _with_gaps(docs: DataFrame, length: int, group_bytes: int) -> DataFrame:
     )
 
 
-def _runs_with_shared_anchors(docs: DataFrame, length: int, gram: int, group_bytes: int) -> DataFrame:
+def _repeated_runs(
+    docs: DataFrame, documents: DataFrame, length: int, group_bytes: int, encode: Encoding = bytes
+) -> DataFrame:
+    """The runs of windows that occur twice in the encoded texts. ``documents`` are the packed ``docs``."""
+    grams = sorted({max(length // 4, 1), length - max(length // 25, 1), length})
+    suspects = documents.join(_runs_with_shared_anchors(docs, length, grams[0], group_bytes, encode), ROW_KEY)
+    cut = partial(cut_passages, length=length, encode=encode)
+    runs = map_batches(suspects.withColumn("bytes", utf8(f"{DOCUMENT}.{TEXT}")), cut, PASSAGES)
+    order = [F.when(F.isnotnull("passage"), F.col("anchor")), "salt", "passage", *ROW_KEY, "start"]
+    for next_gram in (*grams[1:], None):
+        grouped = runs.repartition("anchor", "salt").sortWithinPartitions(*order)
+        runs = map_batches(grouped, SortPass(length, next_gram, group_bytes), PASSAGES)
+    return runs
+
+
+def _repeated_words(docs: DataFrame, documents: DataFrame, words: int, group_bytes: int) -> DataFrame:
+    """Per row key, the ``word_spans``, counted in words, that are covered by repeats of ``words`` words."""
+    runs = _repeated_runs(docs, documents, words * CODE_BYTES, group_bytes, encode_words)
+    # Only the windows that start where a code does hold whole words.
+    first, end = (F.ceil(edge / CODE_BYTES).cast("int") for edge in (F.col("start"), F.col("start") + F.col("windows")))
+    whole = runs.select(*ROW_KEY, first.alias("start"), (end - first).alias("windows")).where(F.col("windows") > 0)
+    return _merged_spans(whole, words).withColumnRenamed("spans", "word_spans")
+
+
+def _spans_of_both_kinds(content: Column) -> Column:
+    """The bytes in ``spans`` or ``word_spans``. Only the texts that have the latter are handed to Python."""
+
+    @F.arrow_udf("array<struct<start: int, end: int>>")
+    def union(texts: pa.Array, spans: pa.Array, word_spans: pa.Array) -> pa.Array:
+        found = map(add_word_spans, values(texts), values(spans), values(word_spans))
+        return pa.array(found, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
+
+    # Spark would copy a deterministic function into every filter on its result.
+    return union.asNondeterministic()(F.when(F.isnotnull("word_spans"), content), "spans", "word_spans")
+
+
+def _runs_with_shared_anchors(docs: DataFrame, length: int, gram: int, group_bytes: int, encode: Encoding) -> DataFrame:
     """Per row key, the ``runs`` whose anchor occurs more than once in the corpus."""
-    scan = partial(list_anchors, length=length, gram=gram)
+    scan = partial(list_anchors, length=length, gram=gram, encode=encode)
     runs = materialize(map_batches(docs.select(*row_key(), utf8()), scan, ANCHORED_RUNS))
     shared = (
         runs.groupBy("anchor")

@@ -23,8 +23,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 400 bytes or more that occur twice, drop what that empties, and update ``n_chars``."""
-    cleaned = repeats.remove_repeats(docs)
+    """Cut out all repeats of over 50 words or at least 400 bytes, drop what that empties, and update ``n_chars``."""
+    cleaned = repeats.remove_repeats(docs, words=51)
     if "n_chars" not in docs.columns:
         return cleaned
     length = F.length("text").cast(docs.schema["n_chars"].dataType)

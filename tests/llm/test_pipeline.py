@@ -48,6 +48,18 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert_rows(decoded, [(row.doc_id, row.text or "") for row in mixed])
 
 
+def test_repeats_of_over_50_words_are_cut_however_few_bytes_they_take(spark):
+    usual, fifty = prose(1, 51, ("kal", "lom", "mi", "ne", "pu")), prose(3, 50, ("kal", "lom", "mi", "dé"))
+    tiny = " ".join(prose(2, 51, "abcde").replace(" ", "")[:51])
+    assert 280 < len(usual) < 340 and len(tiny) == 101 and 250 < len(fifty.encode()) < 390
+    rows, expected = [(100, usual), (101, tiny.replace(" ", "\n"))], []
+    for number, (passage, left) in enumerate(2 * [(usual, ""), (tiny, ""), (fifty, fifty)]):
+        rows.append((number, f"{number}début {passage} fin{number}"))
+        expected.append((number, f"{number}début {left} fin{number}"))
+    cleaned = corpus_pipeline.remove_repeated_passages(spark, documents(spark, rows), "")
+    assert_rows(cleaned.select("doc_id", "text"), expected)
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     result = corpus_pipeline.run(spark, str(tmp_path))

@@ -56,6 +56,29 @@ def test_a_hash_collision_is_noticed_and_mended():
     assert (suffixes.tolist(), shared.tolist()) == ([8, 0], [0, 5])
 
 
+def test_repeated_words_and_bytes_are_removed_as_by_brute_force(spark, no_broadcasts):
+    shared = prose(1, 40).split()
+    quotes = [" ".join(shared[number % 17 :][: 5 + number % 11]) for number in range(150)]
+    rows = [(number, f"{quote} {prose(number + 2, 9)}\n{quotes[-number]}") for number, quote in enumerate(quotes)]
+    rows += [*ODD_ROWS, (200, f"a{'xy' * 70} {quotes[10]} b"), (201, f"c{'yz' * 70}d"), (202, "so " * 13)]
+    windows = [
+        [(tuple(w[0] for w in run), run[0].start(), run[-1].end()) for run in zip(*(words[n:] for n in range(12)))]
+        for words in (list(re.finditer(rb"\S+", (text or "").encode())) for _, text in rows)
+    ]
+    counts = Counter(words for own in windows for words, _, _ in own)
+    expected = []
+    for (doc_id, text), own, (_, size, spans, _) in zip(rows, windows, repeats_by_brute_force(rows, 120)):
+        kept = np.ones(size, bool)
+        for start, end in (*spans, *(span for words, *span in own if counts[words] > 1)):
+            kept[start:end] = False
+        if kept.all():
+            expected.append((doc_id, text))
+        elif rest := np.frombuffer(text.encode(), np.uint8)[kept].tobytes().decode(errors="ignore"):
+            expected.append((doc_id, rest))
+    cleaned = remove_repeats(documents(spark, rows), 120, group_bytes=2000, words=12)
+    assert_rows(cleaned.select("doc_id", "text"), expected)
+
+
 def test_odd_rows_and_exact_boundaries(spark, no_broadcasts):
     exact, short, halves = (prose(seed, 300, "abcdefgh")[:size] for seed, size in ((1, 400), (2, 399), (3, 500)))
     rows = [
