@@ -24,6 +24,8 @@ from carepanel.session import materialize
 THRESHOLD = 0.3
 
 _SHINGLE_BYTES = 32
+# A text's sketch is its smallest shingle hashes. The first few of them find the texts that it is compared with.
+_SKETCH_HASHES, _SEARCHED_HASHES = 32, 8
 _CALIBRATION_FOLDS = 5
 # Before any evidence, the log-odds are -4 at the typical ordinary ratio and 6 at the typical toxic one.
 _PRIOR_CURVE, _PRIOR_SPREAD = (-4.0, 10.0), (2.0, 20.0)
@@ -83,30 +85,53 @@ def _scaled_ratio(models: ClassModels) -> Column:
     return (F.col("ratio") - ordinary) / max(toxic - ordinary, 0.01)
 
 
-def _extreme_shingles(text: bytes) -> list[int]:
-    """The smallest and the largest shingle hash. Near copies almost always share one; unrelated texts hardly ever."""
-    extremes = []
+def _sketch(text: bytes) -> np.ndarray:
+    """The smallest distinct shingle hashes of the whole text, in order."""
+    smallest = np.empty(0, np.int64)
     for part in word_aligned_slices(text or b" "):
         hashes = PrefixHashes(np.frombuffer(part, np.uint8)).sliding(min(_SHINGLE_BYTES, len(part))).view(np.int64)
-        extremes += hashes.min(), hashes.max()
-    return [min(extremes), max(extremes)]
+        ordered = np.sort(np.concatenate([smallest, hashes]))
+        smallest = ordered[np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))[:_SKETCH_HASHES]]
+    return smallest
+
+
+def _are_alike(left: str, right: str) -> Column:
+    """Whether most of two sketches' smallest hashes are in both, which estimates a Jaccard similarity over a half."""
+    smallest = F.slice(F.sort_array(F.array_union(left, right)), 1, _SKETCH_HASHES)
+    return 2 * F.size(F.array_intersect(smallest, F.array_intersect(left, right))) > F.size(smallest)
+
+
+def _near_copies(members: DataFrame) -> DataFrame:
+    """The row keys of the texts that are like an earlier text, by row key, with the same label.
+
+    A text is compared with the first holder of each hash that it searches for, so the work is linear in any family.
+    """
+    hashes = F.explode(F.slice("sketch", 1, _SEARCHED_HASHES))
+    holders = members.select(F.struct(*ROW_KEY).alias("key"), "label", hashes.alias("hash"))
+    firsts = holders.groupBy("label", "hash").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    shared = materialize(firsts.where(F.col("first") != F.col("last")).drop("last"))
+    pairs = join_lookups(holders, Lookup(shared, ["label", "hash"])).where(F.col("key") != F.col("first"))
+    first_key = {f"first_{name}": name for name in ROW_KEY}
+    pairs = materialize(pairs.select("key.*", "first.*").toDF(*ROW_KEY, *first_key).distinct())
+    sketches = members.select(*ROW_KEY, "sketch")
+    compared = join_lookups(pairs, Lookup(sketches, ROW_KEY), Lookup(sketches, first_key, suffix="_of_first"))
+    return compared.where(_are_alike("sketch", "sketch_of_first")).select(*ROW_KEY)
 
 
 def _label_texts(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, list[int]]:
-    """One labelled text of each family, with ``label`` and ``is_set_aside``; and how many of each class are not."""
+    """The labelled texts less near copies, with ``label`` and ``is_set_aside``; and how many of each class are not."""
 
     @F.arrow_udf("array<long>")
-    def extremes(texts: pa.Array) -> pa.Array:
-        return pa.array(map(_extreme_shingles, values(texts)), pa.list_(pa.int64()))
+    def sketch(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_sketch, values(texts)), pa.list_(pa.int64()))
 
     is_toxic = F.avg(F.col("toxic").cast("boolean").cast("int")) >= 0.5
     verdicts = labels.groupBy(DOC_ID).agg(is_toxic.cast("int").alias("label")).dropna()
-    members = docs.select(DOC_ID, *row_key(), extremes(utf8()).alias("extremes")).join(verdicts, DOC_ID)
-    members = members.select(F.struct(*ROW_KEY, "label", "extremes").alias("member"))
-    for end in range(2):
-        members = members.groupBy(F.col("member.extremes")[end]).agg(F.min("member").alias("member"))
+    members = docs.select(DOC_ID, *row_key(), sketch(utf8()).alias("sketch")).join(verdicts, DOC_ID)
+    members = materialize(members.drop(DOC_ID).dropDuplicates(ROW_KEY))
+    originals = members.join(_near_copies(members), ROW_KEY, "left_anti")
     is_set_aside = F.pmod("text_hash", F.lit(_CALIBRATION_FOLDS)) == 0
-    chosen = materialize(members.select("member.*").select(*ROW_KEY, "label", is_set_aside.alias("is_set_aside")))
+    chosen = materialize(originals.select(*ROW_KEY, "label", is_set_aside.alias("is_set_aside")))
     sizes = dict(chosen.where(~F.col("is_set_aside")).groupBy("label").count().collect())
     lookup = Lookup(chosen, ROW_KEY, broadcast_bytes=_LABEL_BROADCAST_BYTES)
     return join_lookups(docs.select(*row_key(), TEXT), lookup), [sizes.get(label, 0) for label in (0, 1)]

@@ -8,7 +8,7 @@ import pytest
 from carepanel.llm import queries
 from carepanel.llm.kneser_ney import fit_class_models
 from carepanel.llm.linear import fit_logistic_curve, logistic
-from carepanel.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from carepanel.llm.toxicity import _label_texts, drop_toxic, score_toxicity, train_toxicity
 from carepanel.session import literal_frame
 from tests.llm.corpus import ODD_ROWS, assert_columns_kept, documents, prose
 from tests.support import assert_rows, plan_of, sql_rows
@@ -75,6 +75,18 @@ def test_a_word_must_lean_in_both_documents_and_contexts(spark):
     assert gronk > 1 > ranting == footer == unseen
 
 
+def test_only_near_copies_with_the_same_label_count_as_one_example(spark, no_broadcasts):
+    footer = prose(999, 30)
+    unrelated = [(number, f"{prose(number, 60)}\n{footer}", number % 2) for number in range(100)]
+    disputed = [(200 + label, prose(200, 60), label) for label in (0, 1)]
+    family = [(number, f"{prose(300, 120)} {number}\n{footer}", 1) for number in range(300, 340)]
+    table = literal_frame(spark, unrelated + disputed + family, "doc_id long, text string, toxic int")
+    labelled, _ = _label_texts(table.drop("toxic"), table.drop("text"))
+    counted = Counter((row.text, row.label) for row in labelled.collect())
+    assert [number for number, *example in unrelated + disputed if counted[tuple(example)] != 1] == []
+    assert sum(counted[text, label] for _, text, label in family) == 1
+
+
 def test_the_calibration_finds_a_known_curve():
     inputs = np.tile(np.linspace(-1, 2, 30), 2)
     outcomes = np.repeat([0.0, 1.0], 30)
