@@ -28,10 +28,17 @@ _SEPARATOR = "-"
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
     """The hash, as ``term``, of each term of at least two documents whose inverse document frequency is in the band.
 
-    Terms are lower-cased runs of letters and digits. Every row counts as a document, repeated or without text.
+    Terms are lower-cased runs of letters and digits. Equal texts count as one document, so that copies cannot push
+    their own terms out of the band; a null text equals an empty one.
     """
-    frequencies = docs.select(F.explode(_terms()).alias("word")).groupBy(F.xxhash64("word").alias("term")).count()
-    idf = F.round(F.log(docs.count() / F.col("count")), 9)
+    texts = docs.select(TEXT, F.xxhash64(_text()).alias("text_hash"))
+    copies = materialize(texts.groupBy("text_hash").agg(F.count("*").alias("copies")))
+    repeated = materialize(copies.where(F.col("copies") > 1))
+    # Copies share one vote. Unlike dropping them, that shuffles no text while their hashes can be broadcast.
+    texts = join_lookups(texts, Lookup(repeated, ["text_hash"], "left", broadcast_bytes=_LEXICON_BROADCAST_BYTES))
+    votes = texts.select((1 / F.coalesce("copies", F.lit(1))).alias("vote"), F.explode(_terms()).alias("word"))
+    frequencies = votes.groupBy(F.xxhash64("word").alias("term")).agg(F.rint(F.sum("vote")).alias("count"))
+    idf = F.round(F.log(copies.count() / F.col("count")), 9)
     is_in_band = idf.between(*(round(edge, 9) for edge in idf_band))
     return materialize(frequencies.where((F.col("count") > 1) & is_in_band).select("term"))
 

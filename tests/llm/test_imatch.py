@@ -17,8 +17,9 @@ def terms_of(text):
     return set(re.findall(r"[^\W_]+", (text or "").lower()))
 
 
-FREQUENCIES = Counter(term for _, text in CORPUS for term in terms_of(text))
-IN_BAND = {term for term, count in FREQUENCIES.items() if 1 < count <= len(CORPUS) / 10}
+TEXTS = {text or "" for _, text in CORPUS}
+FREQUENCIES = Counter(term for text in TEXTS for term in terms_of(text))
+IN_BAND = {term for term, count in FREQUENCIES.items() if 1 < count <= len(TEXTS) / 10}
 
 
 @pytest.fixture(scope="module")
@@ -28,10 +29,18 @@ def lexicon(spark):
 
 def test_the_lexicon_holds_the_terms_in_the_band(spark, lexicon):
     assert_rows(lexicon, literal_frame(spark, zip(IN_BAND), "word string").select(F.xxhash64("word")).collect())
-    narrow = build_lexicon(documents(spark, CORPUS), (math.log(len(CORPUS) / 8), math.log(len(CORPUS) / 6)))
+    narrow = build_lexicon(documents(spark, CORPUS), (math.log(len(TEXTS) / 8), math.log(len(TEXTS) / 6)))
     assert narrow.count() == sum(6 <= count <= 8 for count in FREQUENCIES.values())
 
 
+def test_a_text_with_many_copies_stays_like_its_edit(spark, lexicon, no_broadcasts):
+    text = prose(1, 150)
+    crowded = build_lexicon(documents(spark, [*CORPUS, *((number, text) for number in range(1000, 1106))]))
+    prints = fingerprint_texts(documents(spark, [(1, text), (2, f"unheardof {text.partition(' ')[2]}")]), crowded)
+    assert prints.agg(likeness(F.min("fingerprint"), F.max("fingerprint"))).first()[0] > 0.5
+    assert_rows(crowded, lexicon.collect())
+
+
 def test_fingerprints_are_equal_exactly_where_the_lexicon_terms_are(spark, lexicon, no_broadcasts):
     reworded = " ".join(reversed(prose(1, 150).upper().split())) + ", ka lo: unheardof"
     rows = [*CORPUS, (500, reworded), (501, "ka lo"), (502, "lo ka")]
