@@ -96,7 +96,8 @@ def with_population(counts: DataFrame, population: DataFrame) -> DataFrame:
     """
     typed = conform(require_columns(population, _CITY_MONTH, "population"), _POPULATION, {MONTH_OF_YEAR: range(1, 13)})
     keyed = typed.withColumn(MONTH_OF_YEAR, F.lpad(F.col(MONTH_OF_YEAR).cast("string"), 2, "0"))
-    return counts.join(keyed, list(_CITY_MONTH), "left")
+    # Spark sizes the months by the small wide table that they are spread from, and would broadcast millions of rows.
+    return counts.join(keyed.hint("merge"), list(_CITY_MONTH), "left")
 
 
 def build_rate_panel(professionals: DataFrame, population: DataFrame, run_date: date | None = None) -> DataFrame:
