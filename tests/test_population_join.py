@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame
 
 from carepanel.columns import CITY_CODE
-from carepanel.plans import quality
+from carepanel.plans import gold, quality
 from tests.support import plan_of
 
 
@@ -15,3 +15,7 @@ def population_joins(rows: DataFrame) -> list[str]:
 
 def test_the_miss_rate_does_not_broadcast_the_population(spark, odd_dir):
     assert population_joins(quality.population_miss_rate(spark, odd_dir)) == ["SortMergeJoin"]
+
+
+def test_service_coverage_does_not_broadcast_the_population(spark, odd_dir):
+    assert population_joins(gold.service_coverage(spark, odd_dir)) == ["SortMergeJoin"]
