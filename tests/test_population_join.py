@@ -19,3 +19,7 @@ def test_the_miss_rate_does_not_broadcast_the_population(spark, odd_dir):
 
 def test_service_coverage_does_not_broadcast_the_population(spark, odd_dir):
     assert population_joins(gold.service_coverage(spark, odd_dir)) == ["SortMergeJoin"]
+
+
+def test_unmatched_municipalities_do_not_broadcast_the_population(spark, odd_dir):
+    assert population_joins(quality.unmatched_municipalities(spark, odd_dir)) == ["SortMergeJoin"]
