@@ -20,8 +20,6 @@ from carepanel.operators.joins import Lookup, join_lookups
 from carepanel.operators.ranking import number_rows
 from carepanel.session import materialize, tasks_for_heavy_work
 
-# Trees are grown side by side, as many at a time as keep the arrays within the processor's cache.
-_ROWS_AT_A_TIME = 25_000
 # Half a megabyte of stored rows keeps a core busy for several seconds.
 _TASK_BYTES = 512 << 10
 # Targets are counted in whole steps of their group's training range, so that sums are exact in any order.
@@ -115,9 +113,7 @@ def _vote(task: pa.Table, forest: Forest) -> pa.Table:
         samples = bootstrap_weights(hashes[:known], np.arange(forest.trees), forest.seed)
     else:
         samples = task["weight"].to_numpy()[None, :known]
-    samples, total = samples[samples.any(axis=1)], np.zeros(len(x) - known)
-    at_a_time = max(_ROWS_AT_A_TIME // known, 1)
-    for first in range(0, len(samples), at_a_time):
-        total += sum_of_trees(x[:known], y, samples[first : first + at_a_time], x[known:])
+    samples = samples[samples.any(axis=1)]
+    total = sum_of_trees(x[:known], y, samples, x[known:])
     trees = np.full(len(total), len(samples))
     return pa.table([task["group"][known:], hashes[known:], total, trees], ["_group", "_row", "total", "trees"])

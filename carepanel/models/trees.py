@@ -6,6 +6,10 @@ Among equally good cuts the first feature wins, and then the lowest threshold.
 
 import numpy as np
 
+# Trees are grown side by side, as many at a time as keep the arrays within the processor's cache.
+_ROWS_AT_A_TIME = 50_000
+_SIDES = np.array([[1], [2]], np.int8)
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 hash of 64-bit integers."""
@@ -35,59 +39,120 @@ def midpoint(below: np.ndarray, above: np.ndarray) -> np.ndarray:
 def sum_of_trees(x: np.ndarray, y: np.ndarray, draws: np.ndarray, unseen: np.ndarray) -> np.ndarray:
     """The summed predictions of one tree per row of ``draws``, which says how often it drew each training row.
 
-    All open nodes of all trees are split together, one level at a time. For each feature, ``order`` lists the
-    samples by node and then by value; a split keeps that order, so nothing is sorted twice.
+    A fully grown tree gives a row that it drew its own target, unless another with the same features disagrees. Only
+    the remaining pairs of tree and row are sent down the trees.
     """
-    tree, row = np.nonzero(draws)
-    weight, target, values = draws[tree, row].astype(float), y[row], np.ascontiguousarray(x[row].T)
-    sample_at = np.where(draws > 0, np.cumsum(draws > 0).reshape(draws.shape) - 1, -1)
-    order = np.stack([ranked[ranked >= 0] for ranked in (sample_at[:, rows] for rows in x.argsort(0, "stable").T)])
-    sizes = np.bincount(tree)
-    asked_node, asked_row = np.divmod(np.arange(len(draws) * len(unseen)), len(unseen))
-    total = np.zeros(len(unseen))
-    # Where each sample goes next: 1 into a left child, 2 into a right one, 0 into one that nobody asks about.
-    side = np.zeros(len(row), dtype=np.int8)
-
-    while len(sizes):
-        mean, feature, threshold = _best_splits(order, sizes, values, target, weight)
-        is_leaf = np.isnan(threshold)[asked_node]
-        total += np.bincount(asked_row[is_leaf], mean[asked_node[is_leaf]], len(unseen))
-        asked_node, asked_row = asked_node[~is_leaf], asked_row[~is_leaf]
-        asked_child = asked_node + len(sizes) * (unseen[asked_row, feature[asked_node]] > threshold[asked_node])
-
-        is_open = np.bincount(asked_child, minlength=2 * len(sizes)) > 0
-        goes_right = values.take(order[0] + len(row) * feature.repeat(sizes)) > threshold.repeat(sizes)
-        child = np.arange(len(sizes)).repeat(sizes) + len(sizes) * goes_right
-        side[order[0]] = is_open.take(child) * (1 + goes_right)
-        sides = side.take(order).ravel()
-        order = np.hstack([order.compress(sides == kept).reshape(len(order), -1) for kept in (1, 2)])
-        sizes = np.bincount(child, minlength=len(is_open))[is_open]
-        asked_node = np.cumsum(is_open)[asked_child] - 1
+    twin = _training_twins(x, y, unseen)
+    is_settled = (draws[:, twin] > 0) & (twin >= 0)
+    total = is_settled.sum(axis=0) * y[twin].astype(float)
+    by_value = x.argsort(0, "stable").T
+    at_a_time = max(_ROWS_AT_A_TIME // len(x), 1)
+    for first in range(0, len(draws), at_a_time):
+        trees = slice(first, first + at_a_time)
+        total += _Trees(x, y, draws[trees], by_value).predict(unseen, ~is_settled[trees])
     return total
 
 
-def _best_splits(
-    order: np.ndarray, sizes: np.ndarray, values: np.ndarray, target: np.ndarray, weight: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's mean and the feature and threshold that most reduce its squared error; NaN where none does."""
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    sorted_values = values.take(order + values.shape[1] * np.arange(len(order))[:, None])
-    left_weight, left_sum = weight.take(order), target.take(order)
-    is_mixed = np.minimum.reduceat(left_sum[0], starts) < np.maximum.reduceat(left_sum[0], starts)
-    left_sum *= left_weight
-    node_weight, node_sum = np.add.reduceat(left_weight[0], starts), np.add.reduceat(left_sum[0], starts)
-    for running, totals in ((left_weight, node_weight), (left_sum, node_sum)):
-        running[:, starts[1:]] -= totals[:-1]
-        np.cumsum(running, axis=1, out=running)
-
-    gain = cut_gain(left_weight, left_sum, node_weight.repeat(sizes), node_sum.repeat(sizes))
-    np.putmask(gain[:, :-1], sorted_values[:, :-1] == sorted_values[:, 1:], -1.0)
-    gain[:, ends - 1] = -1.0
-
-    by_feature = np.maximum.reduceat(gain, starts, axis=1)
-    feature, best = by_feature.argmax(axis=0), by_feature.max(axis=0)
-    candidates = np.flatnonzero(gain[feature.repeat(sizes), np.arange(ends[-1])] == best.repeat(sizes))
-    cut = candidates[candidates.searchsorted(starts)]
-    threshold = midpoint(sorted_values[feature, cut], sorted_values[feature, np.minimum(cut + 1, ends - 1)])
-    return node_sum / node_weight, feature, np.where(is_mixed & (best >= 0), threshold, np.nan)
+def _training_twins(x: np.ndarray, y: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+    """For each unseen row a training row with its features; -1 if there is none, or if those differ in target."""
+    rows = np.ascontiguousarray(np.vstack([x, unseen]) + 0.0)
+    _, first, kind = np.unique(rows.view(f"V{rows[0].nbytes}").ravel(), return_index=True, return_inverse=True)
+    known = kind[: len(x)]
+    first[known[y != y[first[known]]]] = len(x)
+    return np.where(first < len(x), first, -1)[kind[len(x) :]]
+
+
+class _Trees:
+    """Some trees whose open nodes are split together, one level at a time.
+
+    For each feature, ``order`` lists the samples by node and then by value; a split keeps that order, so nothing is
+    sorted twice. A sample's weight and weighted target form one complex number, so that one pass adds up both.
+    """
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, draws: np.ndarray, by_value: np.ndarray):
+        is_drawn = draws > 0
+        row = np.nonzero(is_drawn)[1]
+        self.target, self.values = y.take(row), x.T.take(row, axis=1)
+        self.amounts = draws.compress(is_drawn.ravel()) * (1 + 1j * self.target)
+        sample_at = np.where(is_drawn, np.cumsum(is_drawn).reshape(draws.shape) - 1, -1)
+        ranked = (sample_at.take(rows, axis=1).ravel() for rows in by_value)
+        self.order = np.stack([samples.compress(samples >= 0) for samples in ranked])
+        self.sizes = is_drawn.sum(axis=1)
+        self.totals = np.add.reduceat(self.amounts, self.sizes.cumsum() - self.sizes)
+        self.places = np.arange(len(row))
+        # Where each sample goes next: 1 into a left child, 2 into a right one, 0 into one that is not split further.
+        self.side = np.zeros(len(row), np.int8)
+        # Every level works in the same memory, since fresh arrays of this size cost more than the sums in them.
+        self.sums, self.scratch = np.empty(self.order.size, complex), np.empty((3, self.order.size))
+
+    def predict(self, unseen: np.ndarray, is_asked: np.ndarray) -> np.ndarray:
+        """Each row's sum over the trees that are asked about it. Only the branches that those reach are grown."""
+        node, row = (np.ascontiguousarray(index) for index in np.nonzero(is_asked))
+        features, total = unseen.T.ravel(), np.zeros(len(unseen))
+        while len(node):
+            feature, threshold, sizes, totals = self._best_splits()
+            goes_right = features.take((feature * len(unseen)).take(node) + row) > threshold.take(node)
+            child = node + len(feature) * goes_right
+            is_open = np.zeros(sizes.shape, bool)
+            is_open.ravel()[child] = True
+            is_open &= (sizes > 1) & ~np.isnan(threshold)
+
+            goes_on = is_open.take(child)
+            if len(ended := (~goes_on).nonzero()[0]):
+                leaf = totals.take(child.take(ended))
+                total += np.bincount(row.take(ended), leaf.imag / leaf.real, len(unseen))
+                child, row = child[goes_on], row[goes_on]
+            node = (is_open.cumsum() - 1).take(child)
+            self._descend(feature, sizes, is_open)
+            self.sizes, self.totals = sizes.compress(is_open.ravel()), totals.compress(is_open.ravel())
+        return total
+
+    def _best_splits(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's best feature and threshold, and the sizes and totals of its left and right children.
+
+        Where no cut reduces the squared error, the threshold is NaN and the whole node is its own left child.
+        """
+        order, sizes, width = self.order, self.sizes, self.order.shape[1]
+        last = sizes.cumsum() - 1
+        starts = last - sizes + 1
+        left = self.amounts.take(order, out=self.sums[: order.size].reshape(order.shape), mode="clip")
+        left[:, starts[1:]] -= self.totals[:-1]
+        left.cumsum(axis=1, out=left)
+
+        # The steps of cut_gain, in place.
+        gain, term, left_weight = (part[: order.size].reshape(order.shape) for part in self.scratch)
+        weight = self.totals.real.repeat(sizes)
+        np.copyto(left_weight, left.real)
+        np.multiply(left.imag, weight, out=gain)
+        gain -= np.multiply(left_weight, self.totals.imag.repeat(sizes), out=term)
+        gain *= gain
+        weight[last] += 1
+        gain /= np.multiply(np.subtract(weight, left_weight, out=term), left_weight, out=term)
+
+        for values, samples, ordered in zip(self.values, order, term):
+            values.take(samples, out=ordered, mode="clip")
+        ordered = term.ravel()
+        np.putmask(gain.ravel()[:-1], ordered[:-1] == ordered[1:], -1.0)
+        gain[:, last] = -1.0
+
+        best = np.maximum.reduceat(gain.max(axis=0), starts)
+        node_at = self.places[: len(sizes)].repeat(sizes)
+        candidates = (gain == best.take(node_at)).ravel().nonzero()[0]
+        cut = np.full(len(sizes), order.size)
+        np.minimum.at(cut, node_at.take(candidates, mode="wrap"), candidates)
+
+        target = self.target.take(order[0])
+        is_cut = np.logical_or.reduceat(target != target.take(starts).take(node_at), starts) & (best >= 0)
+        cut = np.where(is_cut, cut, last)
+        threshold = np.where(is_cut, midpoint(ordered.take(cut), ordered.take(cut + 1, mode="clip")), np.nan)
+        feature = cut // width
+        size, total = cut - feature * width - starts + 1, left.take(cut)
+        return feature, threshold, np.array([size, sizes - size]), np.array([total, self.totals - total])
+
+    def _descend(self, feature: np.ndarray, sizes: np.ndarray, is_open: np.ndarray) -> None:
+        """Keep the samples of the open children, all left ones first."""
+        order, width = self.order, self.order.shape[1]
+        by_cut_feature = order.take((feature * width).repeat(self.sizes) + self.places[:width])
+        self.side[by_cut_feature] = (is_open * _SIDES).T.ravel().repeat(sizes.T.ravel())
+        sides = self.side.take(order.ravel(), mode="clip")
+        self.order = np.concatenate([order.compress(sides == kept).reshape(len(order), -1) for kept in (1, 2)], axis=1)

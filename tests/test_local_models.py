@@ -235,3 +235,16 @@ def test_the_task_size_does_not_change_the_forest(spark, monkeypatch):
     assert len(in_one_task) == 450
     assert_rows(predictions(100), in_one_task, rel=1e-12)
     assert dealt[0].groupBy("group", "node", "batch", "trains").count().agg(F.max("count")).first()[0] == 100
+
+
+def test_drawn_rows_get_their_fitted_values_without_a_walk_down_the_trees(monkeypatch):
+    random = np.random.default_rng(14)
+    x, y = random.normal(size=(60, 1)), random.integers(0, 1000, 60).astype(float)
+    # Two rows that no cut can part and whose targets differ.
+    x[1], y[:2] = x[0], (0, 10)
+    draws = random.poisson(1, (6, 60))
+    expected = [sum(tree_prediction(x.repeat(d, 0), y.repeat(d), point) for d in draws) for point in x]
+    np.testing.assert_allclose(sum_of_trees(x, y, draws, x), expected)
+
+    monkeypatch.setattr("carepanel.models.trees.midpoint", lambda *_: pytest.fail("A node was split"))
+    np.testing.assert_array_equal(sum_of_trees(x, y, draws + 1, x[2:]), 6 * y[2:])
