@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -78,7 +77,9 @@ def fit_boosted_trees(
     # Both the examples and the lineage that grows with every tree are cut by checkpoints, which need their folder.
     checkpoint_root(training.sparkSession)
     judges = (F.pmod(F.xxhash64(*training.columns), F.lit(_JUDGING_FOLDS)) == 0).alias("judges")
-    examples = _in_fixed_order(training.select(label, weight, *features, judges)).checkpoint()
+    ordered = _in_fixed_order(training.select(label, weight, *features, judges))
+    # The vectors are stored too, or each of the fit's thousands of tasks would carry the code that builds them.
+    examples = ordered.select(label, weight, "judges", _vector(features).alias("features")).checkpoint()
     fitted, judged = examples.where(~F.col("judges")), examples.where("judges")
     if examples.select(label, "judges").distinct().count() < 4:
         # Too few rows to have both classes on both sides.
@@ -95,24 +96,43 @@ def fit_boosted_trees(
         seed=settings.seed,
     )
 
-    def fit(trees: int) -> tuple[GBTClassificationModel, float]:
-        rounds = {classifier.maxIter: min(trees, settings.max_trees)}
-        model = classifier.fit(fitted.withColumn("features", _vector(features)), rounds)
-        scores = ranking_scores(with_probability(judged, model, features), F.col(label) == 1, -F.col(PROBABILITY))
-        return model, scores.first().roc_auc
+    def fit(trees: int) -> GBTClassificationModel:
+        return classifier.fit(fitted, {classifier.maxIter: min(trees, settings.max_trees)})
 
-    # The first two fits are always needed, and each alone leaves the cluster idle between its many small jobs.
-    first_fits = (partial(fit, times * settings.first_trees) for times in (1, 2))
-    (shorter, shorter_auc), (longer, longer_auc) = run_together(training.sparkSession, first_fits)
+    def auc(scored: DataFrame) -> float:
+        return ranking_scores(scored, F.col(label) == 1, -F.col(PROBABILITY)).first().roc_auc
+
+    # A shorter model is the start of a longer one, so the first two are judged from a single fit.
+    shorter, longer = None, fit(2 * settings.first_trees)
+    shorter_auc, longer_auc = run_together(
+        training.sparkSession,
+        [
+            lambda: auc(_scored_by_first_trees(judged, longer, settings.first_trees)),
+            lambda: auc(_scored(judged, longer)),
+        ],
+    )
     while longer_auc >= shorter_auc + settings.tolerance and longer.getNumTrees < settings.max_trees:
         shorter, shorter_auc = longer, longer_auc
-        longer, longer_auc = fit(2 * shorter.getNumTrees)
-    return longer if longer_auc > shorter_auc - settings.tolerance else shorter
+        longer = fit(2 * shorter.getNumTrees)
+        longer_auc = auc(_scored(judged, longer))
+    return longer if longer_auc > shorter_auc - settings.tolerance else shorter or fit(settings.first_trees)
 
 
 def with_probability(rows: DataFrame, model: GBTClassificationModel, features: Sequence[str]) -> DataFrame:
-    scored = model.transform(rows.withColumn("features", _vector(features)))
-    return scored.select(*rows.columns, vector_to_array(F.col(PROBABILITY))[1].alias(PROBABILITY))
+    return _scored(rows.withColumn("features", _vector(features)), model).select(*rows.columns, PROBABILITY)
+
+
+def _scored(examples: DataFrame, model: GBTClassificationModel) -> DataFrame:
+    return model.transform(examples).withColumn(PROBABILITY, vector_to_array(F.col(PROBABILITY))[1])
+
+
+def _scored_by_first_trees(examples: DataFrame, model: GBTClassificationModel, count: int) -> DataFrame:
+    """The ``probability`` that the model would give if its boosting had ended after ``count`` trees."""
+    margin = F.lit(0.0)
+    for no, (tree, weight) in enumerate(zip(model.trees[:count], model.treeWeights)):
+        examples = tree.setPredictionCol(f"_tree{no}").transform(examples)
+        margin += weight * F.col(f"_tree{no}")
+    return examples.withColumn(PROBABILITY, 1 / (1 + F.exp(-2 * margin)))
 
 
 def _in_fixed_order(examples: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from carepanel.columns import PANEL_KEY, RATE, SERIES_KEY
@@ -288,3 +289,11 @@ def test_without_a_model_current_shortages_are_still_reported(spark, odd_dir):
     outlook = shortage.build_outlook(read_panel(spark, odd_dir).where("yyyy = 2013"))
     assert {row.status for row in outlook.collect()} == {"no_history", "already_below", "no_hit_in_H"}
     assert shortage.forecast_paths(outlook).isEmpty()
+
+
+def test_the_first_doubling_is_judged_from_a_single_fit(spark, monkeypatch):
+    rows = spark.range(2000).selectExpr("id % 50 AS a", "int(id % 50 < 20) AS label", "1.0D AS weight")
+    fits, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda *arguments: fits.append(fit(*arguments)) or fits[-1])
+    model = fit_boosted_trees(rows, "label", "weight", ["a"], Boosting(max_depth=1, first_trees=2))
+    assert [fitted.getNumTrees for fitted in fits] == [model.getNumTrees] == [4]
