@@ -100,16 +100,18 @@ def join_smallest(
 ) -> DataFrame:
     """The smallest fact per key, joined to a lookup on some of those keys, with one shuffle of the facts for both.
 
-    If the lookup is too large to broadcast, each task gathers the distinct facts of a lookup key, so copies collapse
-    before the shuffle and the join finds them in place. A hot lookup key is salted by the facts' remaining keys.
+    If the lookup is too large to broadcast, the facts are dealt by its key, and one sort serves both steps. If a lookup
+    key is hot, it is salted by the facts' remaining keys, and each task first gathers the distinct facts of a key, so
+    that copies collapse before the shuffle. That costs much more for each row, so it is not done otherwise.
     """
     if fits_broadcast(lookup.table, lookup.broadcast_bytes):
         return join_lookups(smallest_per_key(facts, keys), lookup)
     rest, values = [key for key in keys if key not in lookup.keys], [name for name in facts.columns if name not in keys]
     table, on = lookup.named_for(facts), lookup.keys
-    if not fits_broadcast(facts) and (hot := _find_hot_keys(facts, {0: on}, rows_per_task).get(0)):
-        facts, table, on = *_salted(facts, table, on, hot, F.xxhash64(*rest)), [*on, _SALT]
+    if fits_broadcast(facts) or not (hot := _find_hot_keys(facts, {0: on}, rows_per_task).get(0)):
+        return smallest_per_key(facts.repartition(*on), [*on, *rest]).join(table, on, lookup.how)
 
+    facts, table, on = *_salted(facts, table, on, hot, F.xxhash64(*rest)), [*on, _SALT]
     member = F.struct(F.struct(*rest).alias("rest"), *(part for name in values for part in (F.isnull(name), name)))
     gathered = facts.groupBy(*on).agg(F.sort_array(F.collect_set(member)).alias("_members"))
     smallest = F.filter("_members", lambda own, place: ~own["rest"].eqNullSafe(F.get("_members", place - 1)["rest"]))

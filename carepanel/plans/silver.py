@@ -48,6 +48,9 @@ SERVICE_INPUTS = ("facility_services", *SERVICE_LOOKUPS)
 _WORKPLACE = ("no_fantasia", "no_bairro", CITY, MUNICIPALITY, "co_sigla_estado", "co_cep")
 _SERVICE_PLACE = (CITY, MUNICIPALITY)
 
+# With the month first, the last join leaves the rows in the order of their folders, and the write need not sort them.
+_BY_FACILITY = (PERIOD, FACILITY)
+
 # Room for about two million facility codes.
 _STATE_CODES_BYTES = 16 << 20
 
@@ -86,7 +89,7 @@ def locate_facilities(snapshots: Snapshots, attributes: tuple[str, ...], state:
         .select(PERIOD, FACILITY, F.col("co_municipio_gestor").alias(MUNICIPALITY), *own)
     )
     located = join_lookups(facilities.distinct(), Lookup(municipalities, (MUNICIPALITY, PERIOD)), key_source=facilities)
-    return smallest_per_key(located, (FACILITY, PERIOD), attributes)
+    return smallest_per_key(located, _BY_FACILITY, attributes)
 
 
 def professional_lookups(snapshots: Snapshots, state: int = STATE_CODE) -> list[Lookup]:
@@ -95,7 +98,7 @@ def professional_lookups(snapshots: Snapshots, state: int = STATE_CODE) -> list[
     return [
         Lookup(smallest_per_key(snapshot_text(snapshots, "occupations"), by_occupation), by_occupation),
         Lookup(smallest_per_key(snapshot_text(snapshots, "professionals"), by_person), by_person),
-        Lookup(locate_facilities(snapshots, _WORKPLACE, state), (FACILITY, PERIOD)),
+        Lookup(locate_facilities(snapshots, _WORKPLACE, state), _BY_FACILITY),
     ]
 
 
@@ -104,7 +107,7 @@ def service_lookups(snapshots: Snapshots, state: int = STATE_CODE) -> list[Looku
     by_class = {SERVICE: "co_servico_especializado", SERVICE_CLASS: "co_classificacao_servico", PERIOD: PERIOD}
     return [
         Lookup(smallest_per_key(snapshot_text(snapshots, "service_classes"), list(by_class.values())), by_class),
-        Lookup(locate_facilities(snapshots, _SERVICE_PLACE, state), (FACILITY, PERIOD)),
+        Lookup(locate_facilities(snapshots, _SERVICE_PLACE, state), _BY_FACILITY),
     ]
 
 
