@@ -88,7 +88,7 @@ def locate_facilities(snapshots: Snapshots, attributes: tuple[str, ...], state:
         .where(managed_by(state))
         .select(PERIOD, FACILITY, F.col("co_municipio_gestor").alias(MUNICIPALITY), *own)
     )
-    located = join_lookups(facilities.distinct(), Lookup(municipalities, (MUNICIPALITY, PERIOD)), key_source=facilities)
+    located = join_lookups(facilities, Lookup(municipalities, (MUNICIPALITY, PERIOD)))
     return smallest_per_key(located, _BY_FACILITY, attributes)
 
 
@@ -111,11 +111,16 @@ def service_lookups(snapshots: Snapshots, state: int = STATE_CODE) -> list[Looku
     ]
 
 
+def _small_last(lookups: list[Lookup]) -> list[Lookup]:
+    """Lookups that need no shuffle come after those that do, so that their texts are not shuffled with every row."""
+    return sorted(lookups, key=lambda lookup: fits_broadcast(lookup.table, lookup.broadcast_bytes))
+
+
 def match_assignments(assignments: DataFrame, lookups: list[Lookup], run_date: date | None = None) -> DataFrame:
     """Silver rows for raw assignments, given :func:`professional_lookups`."""
     occupations, persons, facilities = lookups
     named = join_smallest(assignments, ASSIGNMENT_KEY, persons)
-    matched = join_lookups(named, occupations, facilities, key_source=assignments)
+    matched = join_lookups(named, *_small_last([occupations, facilities]), key_source=assignments)
     derived = {
         "ds_localidade": join_parts(",", "co_cep", CITY, "co_sigla_estado", F.lit(COUNTRY)),
         "sk_registro": join_parts("_", FACILITY, PERSON, OCCUPATION),
@@ -126,7 +131,7 @@ def match_assignments(assignments: DataFrame, lookups: list[Lookup], run_date: d
 
 def match_services(services: DataFrame, lookups: list[Lookup], run_date: date | None = None) -> DataFrame:
     """Silver rows for raw service rows, given :func:`service_lookups`."""
-    matched = join_lookups(services.distinct(), *lookups, key_source=services)
+    matched = join_lookups(services.distinct(), *_small_last(lookups), key_source=services)
     derived = {"sk_registro": join_parts("_", FACILITY, SERVICE, SERVICE_CLASS), RUN_DATE: stamp(run_date)}
     return conform(matched.withColumns(derived), SILVER_SERVICES)
 

@@ -11,6 +11,7 @@ from carepanel.plans.silver import (
     build_professionals,
     build_services,
     professional_lookups,
+    service_lookups,
     store_professionals,
 )
 from carepanel.plans.silver_sql import SILVER_PROFESSIONALS_SQL
@@ -73,3 +74,14 @@ def test_gold_reads_only_the_doctors_and_columns_it_needs(spark, odd_dir, lake):
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir):
     assert "TakeOrderedAndProject" in plan_of(exploration.top_cities_by_rate(spark, odd_dir))
     assert "row_number(), 6, Partial" in plan_of(exploration.city_top_specialties(spark, odd_dir))
+
+
+@pytest.mark.parametrize(
+    ("build", "lookups"), [(build_professionals, professional_lookups), (build_services, service_lookups)]
+)
+def test_titles_from_small_lookups_are_not_shuffled_with_every_row(spark, odd_dir, build, lookups):
+    snapshots = read_snapshots(spark, odd_dir)
+    titles, *_ = lookups(snapshots)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": estimated_bytes(titles.table)}):
+        shuffled = re.findall(r" Exchange\nInput .*co_unidade#.*", plan_of(build(snapshots)))
+    assert shuffled and not any(re.search(r"\bds_", columns) for columns in shuffled)
