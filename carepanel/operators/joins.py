@@ -120,6 +120,22 @@ def join_smallest(
     return unpacked.drop(_SALT, "_members", "_member")
 
 
+def gather_by_key(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> list[DataFrame]:
+    """The rows in parts that share no key, for aggregations whose groups are nearly as many as the rows.
+
+    The first part is dealt by ``keys`` into tasks of about ``rows_per_task`` rows, so that grouping it by them, or more
+    finely, holds no more than that and needs no other shuffle. Hot keys, if any, form a second part that is left where
+    it is, for an ordinary aggregation to collapse and spread.
+    """
+    count = rows.count()
+    tasks = max(math.ceil(count / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+    hot = _find_hot_keys(rows, {0: keys}, rows_per_task).get(0) if count > rows_per_task else None
+    if not hot:
+        return [rows.repartition(tasks, *keys)]
+    is_hot = _key_hash(keys).isin([key_hash for hashes in hot.values() for key_hash in hashes])
+    return [rows.where(~is_hot).repartition(tasks, *keys), rows.where(is_hot)]
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     """Hashed as text, so that both sides of a join agree even if their integer widths differ."""
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))

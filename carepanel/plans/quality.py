@@ -1,5 +1,7 @@
 """Checks on the snapshots and on what the joins lose, to run before trusting a month's figures."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from carepanel.columns import (
 )
 from carepanel.functions.months import period_of
 from carepanel.functions.rates import percentage
-from carepanel.operators.joins import Lookup, join_lookups
+from carepanel.operators.joins import ROWS_PER_TASK, Lookup, gather_by_key, join_lookups
 from carepanel.plans.gold import PRIVATE, build_rate_panel, is_public
 from carepanel.plans.population import spread_over_months
 from carepanel.plans.silver import PROFESSIONAL_INPUTS, STATE_CODE, build_professionals, managed_by
@@ -129,15 +131,28 @@ def find_flag_conflicts(assignments: DataFrame) -> DataFrame:
     )
 
 
-def count_distinct_keys(assignments: DataFrame) -> DataFrame:
-    """Per month: rows, distinct rows, and distinct facilities, persons and occupations, all exact."""
-    return assignments.groupBy(PERIOD).agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct(F.struct(FACILITY, PERSON, OCCUPATION, PUBLIC_FLAG)).alias("n_distinct_rows"),
-        F.count_distinct(FACILITY).alias("n_facilities"),
-        F.count_distinct(PERSON).alias("n_persons"),
-        F.count_distinct(OCCUPATION).alias("n_occupations"),
-    )
+def count_distinct_keys(assignments: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Per month: rows, distinct rows, and distinct facilities, persons and occupations, all exact.
+
+    Rows and persons hardly repeat, so they are counted in tasks of bounded size. Facilities and occupations repeat
+    often enough to collapse where they are read.
+    """
+
+    def rows_and_persons(part: DataFrame) -> DataFrame:
+        rows = part.groupBy(PERIOD, PERSON, FACILITY, OCCUPATION, PUBLIC_FLAG).agg(F.count("*").alias("copies"))
+        persons = rows.groupBy(PERIOD, PERSON).agg(F.sum("copies").alias("copies"), F.count("*").alias("different"))
+        return persons.groupBy(PERIOD).agg(
+            F.sum("copies").alias("n_rows"),
+            F.sum("different").alias("n_distinct_rows"),
+            F.count(PERSON).alias("n_persons"),
+        )
+
+    counts = [rows_and_persons(part) for part in gather_by_key(assignments, (PERIOD, PERSON), rows_per_task)]
+    for name, column in (("n_facilities", FACILITY), ("n_occupations", OCCUPATION)):
+        counts.append(assignments.groupBy(PERIOD).agg(F.count_distinct(column).alias(name)))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+    names = ("n_rows", "n_distinct_rows", "n_facilities", "n_persons", "n_occupations")
+    return stacked.groupBy(PERIOD).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names))
 
 
 def _rate_panel(spark: SparkSession, data_dir: str) -> DataFrame:
