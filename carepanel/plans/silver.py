@@ -113,7 +113,7 @@ def service_lookups(snapshots: Snapshots, state: int = STATE_CODE) -> list[Looku
 
 def _small_last(lookups: list[Lookup]) -> list[Lookup]:
     """Lookups that need no shuffle come after those that do, so that their texts are not shuffled with every row."""
-    return sorted(lookups, key=lambda lookup: fits_broadcast(lookup.table, lookup.broadcast_bytes))
+    return sorted(lookups, key=lambda lookup: lookup.is_small)
 
 
 def match_assignments(assignments: DataFrame, lookups: list[Lookup], run_date: date | None = None) -> DataFrame:
