@@ -166,8 +166,12 @@ def _unpacked_bytes(table: DataFrame) -> int:
 
 
 def _shuffled_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A join in which Spark does not broadcast either side just because its files are small."""
-    is_in_doubt = any(_looks_small(side) and estimated_bytes(side) > _HARMLESS_BYTES for side in (table, facts))
+    """A join in which Spark does not broadcast either side just because its files are small.
+
+    Spark sizes a side after it has dropped the columns that no later step reads, which may be all but the keys.
+    """
+    tempting = (side for side in (table, facts) if _looks_small(side.select(*keys)))
+    is_in_doubt = any(estimated_bytes(side) > _HARMLESS_BYTES for side in tempting)
     return facts.join(table.hint("merge") if is_in_doubt else table, keys, how)
 
 

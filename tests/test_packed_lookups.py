@@ -6,11 +6,13 @@ import pytest
 
 from carepanel.columns import PERIOD
 from carepanel.operators.joins import Lookup, join_lookups
-from carepanel.plans import gold
+from carepanel.plans import gold, quality
 from carepanel.plans.gold_sql import SERVICE_COVERAGE_SQL
+from carepanel.plans.quality_sql import UNMATCHED_MUNICIPALITIES_SQL
+from carepanel.plans.silver import professional_lookups
 from carepanel.session import estimated_bytes, materialize
-from carepanel.sources.tables import SNAPSHOTS, read_table
-from tests.support import assert_matches_sql, plan_of
+from carepanel.sources.tables import SNAPSHOTS, read_snapshots, read_table
+from tests.support import assert_matches_sql, plan_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +48,13 @@ def test_a_lookup_whose_rows_are_small_too_is_still_broadcast(spark):
     names = materialize(spark.range(50_000).selectExpr("id", "md5(string(id)) AS name", "array(id) AS `all.ids`"))
     assert estimated_bytes(names) > 1 << 20
     assert "BroadcastHashJoin" in plan_of(join_lookups(spark.range(10**9), Lookup(names, ["id"])))
+
+
+def test_unmatched_municipalities_do_not_broadcast_facilities_that_look_small_with_fewer_columns(spark, packed_dir):
+    *_, facilities = professional_lookups(read_snapshots(spark, packed_dir))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": estimated_bytes(facilities.table) - 1}):
+        assignments = spark.range(10**7).selectExpr("string(id) AS co_unidade", f"string(id % 12) AS {PERIOD}")
+        assert not broadcasts_city_names(plan_of(join_lookups(assignments, facilities).select("no_municipio")))
+        unmatched = quality.unmatched_municipalities(spark, packed_dir)
+        assert not broadcasts_city_names(plan_of(unmatched))
+        assert_matches_sql(unmatched, UNMATCHED_MUNICIPALITIES_SQL, packed_dir)
