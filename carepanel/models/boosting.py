@@ -1,5 +1,6 @@
 """A gradient-boosted classifier on Spark ML."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,8 +16,9 @@ PROBABILITY = "probability"
 
 # One training row in this many is kept from the trees, to judge when they have converged.
 _JUDGING_FOLDS = 8
-# Small training sets get a task for every few rows, up to a number of tasks; large ones a task for every many.
-_FEW_ROWS, _MOST_SMALL_TASKS, _MANY_ROWS = 20_000, 64, 1_000_000
+# Every level of every tree starts two tasks per partition, and starting one costs more than tens of thousands of rows.
+# So beyond a dozen, which most numbers of executors share evenly, partitions grow to many rows before more are added.
+_FEW_ROWS, _TASKS_AT_A_TIME, _MANY_ROWS = 20_000, 12, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -137,9 +139,13 @@ def _scored_by_first_trees(examples: DataFrame, model: GBTClassificationModel, c
 
 def _in_fixed_order(examples: DataFrame) -> DataFrame:
     """Spark ML samples rows by their place, so only this makes the trees independent of how the rows were stored."""
-    count = examples.count()
-    tasks = max(count // _MANY_ROWS, min(count // _FEW_ROWS, _MOST_SMALL_TASKS), 1)
-    return examples.repartition(tasks, *examples.columns).sortWithinPartitions(*examples.columns)
+    return examples.repartition(_tasks_for(examples.count()), *examples.columns).sortWithinPartitions(*examples.columns)
+
+
+def _tasks_for(rows: int) -> int:
+    """The rows alone decide, not the cluster, so that the same trees are grown anywhere."""
+    dozens = math.ceil(rows / (_TASKS_AT_A_TIME * _MANY_ROWS))
+    return max(min(rows // _FEW_ROWS, _TASKS_AT_A_TIME * dozens), 1)
 
 
 def _vector(features: Sequence[str]) -> Column:

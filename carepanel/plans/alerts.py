@@ -1,6 +1,9 @@
 """Alerts that a series will be short of doctors in its next period, from three forecasters.
 
 The no-change forecast is the baseline that the ridge regression and the boosted trees must beat.
+
+The trees are fitted while nothing else runs. Spark ML keeps their rows on the executors that were free at the start, so
+another job at that moment would leave all of their hundreds of passes unevenly spread.
 """
 
 from functools import partial
@@ -137,7 +140,7 @@ def compare_alert_models(
             "accuracy",
         )
 
-    ridge, trees = run_together(training_set.sparkSession, [partial(shortage_line, model) for model in reports])
+    ridge, trees = map(shortage_line, reports)
     preference = [F.desc("f1"), F.desc("average_precision"), F.desc("roc_auc"), F.desc("model")]
     return top_k(ridge.union(trees), preference, len(reports)).withColumn("chosen", F.col(RANK) == 1).drop(RANK)
 
