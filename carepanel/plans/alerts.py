@@ -147,8 +147,7 @@ def compare_alert_models(
 
 def score_with_both_models(training_set: DataFrame, settings: Boosting = Boosting()) -> DataFrame:
     """The stored validation rows with the ridge model's next rate and the trees' probability; none without a model."""
-    fits = [partial(fit_next_rate_model, training_set), partial(_validation_probabilities, training_set, settings)]
-    ridge, scored = run_together(training_set.sparkSession, fits)
+    ridge, scored = fit_next_rate_model(training_set), _validation_probabilities(training_set, settings)
     predicted = ridge.predict() if ridge else F.lit(None).cast("double")
     both = scored.select(*PANEL_KEY, NEXT_RATE, "target", predicted.alias(PREDICTION), PROBABILITY)
     return materialize(both if ridge else both.limit(0))
@@ -199,11 +198,8 @@ def explain_alert_models(training_set: DataFrame, settings: Boosting = Boosting(
     A feature that the trees are not given has a null share.
     """
     spark, weighted = training_set.sparkSession, _weighted_training_rows(training_set)
-    fits = [
-        partial(fit_next_rate_model, training_set),
-        partial(boosted_importances, weighted, "target", "weight", TREE_FEATURES, settings),
-    ]
-    ridge, shares = run_together(spark, fits)
+    ridge = fit_next_rate_model(training_set)
+    shares = boosted_importances(weighted, "target", "weight", TREE_FEATURES, settings)
     slopes = zip(SHORTAGE_FEATURES, ridge.slopes) if ridge else ()
     rows = [(name, slope if abs(slope) >= _NO_SLOPE else 0.0, shares.get(name)) for name, slope in slopes]
     return literal_frame(spark, rows, "feature string, ridge_slope double, tree_importance double")

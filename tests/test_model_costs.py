@@ -34,9 +34,15 @@ def fits_in_order(spark, odd_dir, monkeypatch, job) -> list[str]:
     watch(alerts, "fit_ridge", "ridge")
     watch(boosting, "fit_boosted_trees", "trees")
     watch(alerts, "_validation_probabilities", "trees")
+    watch(alerts, "boosted_importances", "trees")
     job(spark, odd_dir, boosting.Boosting(max_trees=1, max_depth=1))
     return events
 
 
 def test_the_comparison_fits_its_trees_while_nothing_else_runs(spark, odd_dir, monkeypatch):
     assert fits_in_order(spark, odd_dir, monkeypatch, alerts.alert_model_comparison) == 2 * ["ridge"] + 4 * ["trees"]
+
+
+@pytest.mark.parametrize("job", [alerts.alert_operating_points, alerts.alert_model_drivers])
+def test_jobs_that_use_both_models_fit_their_trees_while_nothing_else_runs(spark, odd_dir, monkeypatch, job):
+    assert fits_in_order(spark, odd_dir, monkeypatch, job) == 2 * ["ridge"] + 4 * ["trees"]
