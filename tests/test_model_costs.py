@@ -46,3 +46,7 @@ def test_the_comparison_fits_its_trees_while_nothing_else_runs(spark, odd_dir, m
 @pytest.mark.parametrize("job", [alerts.alert_operating_points, alerts.alert_model_drivers])
 def test_jobs_that_use_both_models_fit_their_trees_while_nothing_else_runs(spark, odd_dir, monkeypatch, job):
     assert fits_in_order(spark, odd_dir, monkeypatch, job) == 2 * ["ridge"] + 4 * ["trees"]
+
+
+def test_quartile_alerts_fit_their_trees_while_nothing_else_runs(spark, odd_dir, monkeypatch):
+    assert fits_in_order(spark, odd_dir, monkeypatch, alerts.quartile_shortage_alerts) == 2 * ["ridge"] + 4 * ["trees"]
