@@ -7,7 +7,7 @@ Among equally good cuts the first feature wins, and then the lowest threshold.
 import numpy as np
 
 # Trees are grown side by side, as many at a time as keep the arrays within the processor's cache.
-_ROWS_AT_A_TIME = 50_000
+ROWS_AT_A_TIME = 50_000
 _SIDES = np.array([[1], [2]], np.int8)
 
 
@@ -33,23 +33,32 @@ def cut_gain(left_weight: np.ndarray, left_sum: np.ndarray, weight: np.ndarray,
 
 def midpoint(below: np.ndarray, above: np.ndarray) -> np.ndarray:
     """A threshold that parts two values even if no number lies between them."""
-    return np.minimum((below + above) / 2, np.nextafter(above, -np.inf))
+    middle = (below + above) / 2
+    return np.where(middle < above, middle, below)
 
 
-def sum_of_trees(x: np.ndarray, y: np.ndarray, draws: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+def sum_of_trees(
+    x: np.ndarray, y: np.ndarray, draws: np.ndarray, unseen: np.ndarray, forests: np.ndarray | None = None
+) -> np.ndarray:
     """The summed predictions of one tree per row of ``draws``, which says how often it drew each training row.
 
     A fully grown tree gives a row that it drew its own target, unless another with the same features disagrees. Only
     the remaining pairs of tree and row are sent down the trees.
+
+    To grow separate forests at once, ``forests`` gives the number of each training row's forest, ascending from 0, and
+    then that of each unseen row's.
     """
-    twin = _training_twins(x, y, unseen)
+    forests = np.zeros(len(x) + len(unseen), int) if forests is None else forests
+    of_known, of_unseen = np.split(forests, [len(x)])
+    twin = _training_twins(np.column_stack([x, of_known]), y, np.column_stack([unseen, of_unseen]))
     is_settled = (draws[:, twin] > 0) & (twin >= 0)
     total = is_settled.sum(axis=0) * y[twin].astype(float)
-    by_value = x.argsort(0, "stable").T
-    at_a_time = max(_ROWS_AT_A_TIME // len(x), 1)
+    by_value = [np.lexsort((values, of_known)) for values in x.T]
+    firsts = np.flatnonzero(np.diff(of_known, prepend=-1))
+    at_a_time = max(ROWS_AT_A_TIME // len(x), 1)
     for first in range(0, len(draws), at_a_time):
         trees = slice(first, first + at_a_time)
-        total += _Trees(x, y, draws[trees], by_value).predict(unseen, ~is_settled[trees])
+        total += _Trees(x, y, draws[trees], by_value, firsts).predict(unseen, of_unseen, ~is_settled[trees])
     return total
 
 
@@ -69,15 +78,20 @@ class _Trees:
     sorted twice. A sample's weight and weighted target form one complex number, so that one pass adds up both.
     """
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, draws: np.ndarray, by_value: np.ndarray):
+    def __init__(self, x: np.ndarray, y: np.ndarray, draws: np.ndarray, by_value: list[np.ndarray], firsts: np.ndarray):
         is_drawn = draws > 0
-        row = np.nonzero(is_drawn)[1]
-        self.target, self.values = y.take(row), x.T.take(row, axis=1)
-        self.amounts = draws.compress(is_drawn.ravel()) * (1 + 1j * self.target)
-        sample_at = np.where(is_drawn, np.cumsum(is_drawn).reshape(draws.shape) - 1, -1)
+        drawn = np.flatnonzero(is_drawn)
+        row = np.tile(np.arange(len(x)), len(draws)).take(drawn)
+        self.values = x.T.take(row, axis=1)
+        self.amounts = draws.take(drawn) * (1 + 1j * y).take(row)
+        sample_at = np.full(draws.shape, -1)
+        sample_at.put(drawn, np.arange(len(drawn)))
         ranked = (sample_at.take(rows, axis=1).ravel() for rows in by_value)
         self.order = np.stack([samples.compress(samples >= 0) for samples in ranked])
-        self.sizes = is_drawn.sum(axis=1)
+        sizes = np.add.reduceat(is_drawn, firsts, axis=1, dtype=int)
+        # The first node of each tree in each forest; -1 where the tree drew no row.
+        self.roots = np.where(sizes > 0, np.cumsum(sizes > 0).reshape(sizes.shape) - 1, -1)
+        self.sizes = sizes[sizes > 0]
         self.totals = np.add.reduceat(self.amounts, self.sizes.cumsum() - self.sizes)
         self.places = np.arange(len(row))
         # Where each sample goes next: 1 into a left child, 2 into a right one, 0 into one that is not split further.
@@ -85,27 +99,51 @@ class _Trees:
         # Every level works in the same memory, since fresh arrays of this size cost more than the sums in them.
         self.sums, self.scratch = np.empty(self.order.size, complex), np.empty((3, self.order.size))
 
-    def predict(self, unseen: np.ndarray, is_asked: np.ndarray) -> np.ndarray:
+    def predict(self, unseen: np.ndarray, forests: np.ndarray, is_asked: np.ndarray) -> np.ndarray:
         """Each row's sum over the trees that are asked about it. Only the branches that those reach are grown."""
-        node, row = (np.ascontiguousarray(index) for index in np.nonzero(is_asked))
-        features, total = unseen.T.ravel(), np.zeros(len(unseen))
+        roots = self.roots.take(forests, axis=1)
+        asked = np.flatnonzero(is_asked & (roots >= 0))
+        node, row = roots.take(asked), np.tile(np.arange(len(unseen)), len(roots)).take(asked)
+        features, total, pairs = unseen.T.ravel(), np.zeros(len(unseen)), []
         while len(node):
             feature, threshold, sizes, totals = self._best_splits()
             goes_right = features.take((feature * len(unseen)).take(node) + row) > threshold.take(node)
             child = node + len(feature) * goes_right
             is_open = np.zeros(sizes.shape, bool)
             is_open.ravel()[child] = True
-            is_open &= (sizes > 1) & ~np.isnan(threshold)
+            is_open &= (sizes > 2) & ~np.isnan(threshold)
+            members = self._descend(feature, sizes, is_open)
 
             goes_on = is_open.take(child)
             if len(ended := (~goes_on).nonzero()[0]):
+                is_pair = sizes.take(child.take(ended)) == 2
+                if len(paired := ended.compress(is_pair)):
+                    ends = self.sizes.cumsum()
+                    end = np.concatenate([ends - sizes[1], ends]).take(child.take(paired))
+                    pairs.append([row.take(paired), members.take(end - 2), members.take(end - 1)])
+                    ended = ended.compress(~is_pair)
                 leaf = totals.take(child.take(ended))
                 total += np.bincount(row.take(ended), leaf.imag / leaf.real, len(unseen))
-                child, row = child[goes_on], row[goes_on]
-            node = (is_open.cumsum() - 1).take(child)
-            self._descend(feature, sizes, is_open)
-            self.sizes, self.totals = sizes.compress(is_open.ravel()), totals.compress(is_open.ravel())
-        return total
+                moving = goes_on.nonzero()[0]
+                child, row = child.take(moving), row.take(moving)
+            opened, number = np.flatnonzero(is_open), np.empty(is_open.size, int)
+            number[opened] = self.places[: len(opened)]
+            node, self.sizes, self.totals = number.take(child), sizes.take(opened), totals.take(opened)
+        return total + self._sum_of_pairs(unseen, *np.hstack(pairs)) if pairs else total
+
+    def _sum_of_pairs(self, unseen: np.ndarray, row: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Each row's sum over its nodes of two samples. All their cuts are equally good, so none is rated."""
+        feature = np.zeros(len(row), int)
+        is_alike = np.ones(len(row), bool)
+        for values in self.values[:-1]:
+            is_alike &= values.take(one) == values.take(other)
+            feature += is_alike
+        ones, others = (self.values.take(feature * len(self.amounts) + sample) for sample in (one, other))
+        threshold = midpoint(np.minimum(ones, others), np.maximum(ones, others))
+        joins_one = (unseen.take(row * unseen.shape[1] + feature) > threshold) == (ones > others)
+        is_alike = ones == others
+        leaf = self.amounts.take(one) * (joins_one | is_alike) + self.amounts.take(other) * (~joins_one | is_alike)
+        return np.bincount(row, leaf.imag / leaf.real, len(unseen))
 
     def _best_splits(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Each node's best feature and threshold, and the sizes and totals of its left and right children.
@@ -116,7 +154,8 @@ class _Trees:
         last = sizes.cumsum() - 1
         starts = last - sizes + 1
         left = self.amounts.take(order, out=self.sums[: order.size].reshape(order.shape), mode="clip")
-        left[:, starts[1:]] -= self.totals[:-1]
+        for sums in left:
+            np.subtract.at(sums, starts[1:], self.totals[:-1])
         left.cumsum(axis=1, out=left)
 
         # The steps of cut_gain, in place.
@@ -125,15 +164,19 @@ class _Trees:
         np.copyto(left_weight, left.real)
         np.multiply(left.imag, weight, out=gain)
         gain -= np.multiply(left_weight, self.totals.imag.repeat(sizes), out=term)
-        gain *= gain
+        np.square(gain, out=gain)
         weight[last] += 1
         gain /= np.multiply(np.subtract(weight, left_weight, out=term), left_weight, out=term)
 
+        # Only if all its targets are equal does every leading part of a node have the node's mean.
+        is_mixed = np.add.reduceat(gain[0], starts) > 0
+
         for values, samples, ordered in zip(self.values, order, term):
             values.take(samples, out=ordered, mode="clip")
         ordered = term.ravel()
         np.putmask(gain.ravel()[:-1], ordered[:-1] == ordered[1:], -1.0)
-        gain[:, last] = -1.0
+        for gains in gain:
+            gains[last] = -1.0
 
         best = np.maximum.reduceat(gain.max(axis=0), starts)
         node_at = self.places[: len(sizes)].repeat(sizes)
@@ -141,18 +184,22 @@ class _Trees:
         cut = np.full(len(sizes), order.size)
         np.minimum.at(cut, node_at.take(candidates, mode="wrap"), candidates)
 
-        target = self.target.take(order[0])
-        is_cut = np.logical_or.reduceat(target != target.take(starts).take(node_at), starts) & (best >= 0)
+        is_cut = is_mixed & (best >= 0)
         cut = np.where(is_cut, cut, last)
         threshold = np.where(is_cut, midpoint(ordered.take(cut), ordered.take(cut + 1, mode="clip")), np.nan)
         feature = cut // width
         size, total = cut - feature * width - starts + 1, left.take(cut)
         return feature, threshold, np.array([size, sizes - size]), np.array([total, self.totals - total])
 
-    def _descend(self, feature: np.ndarray, sizes: np.ndarray, is_open: np.ndarray) -> None:
-        """Keep the samples of the open children, all left ones first."""
+    def _descend(self, feature: np.ndarray, sizes: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+        """Keep the samples of the open children, all left ones first. Returns those of all children, node by node."""
         order, width = self.order, self.order.shape[1]
-        by_cut_feature = order.take((feature * width).repeat(self.sizes) + self.places[:width])
-        self.side[by_cut_feature] = (is_open * _SIDES).T.ravel().repeat(sizes.T.ravel())
-        sides = self.side.take(order.ravel(), mode="clip")
-        self.order = np.concatenate([order.compress(sides == kept).reshape(len(order), -1) for kept in (1, 2)], axis=1)
+        members = order.take((feature * width).repeat(self.sizes) + self.places[:width], mode="clip")
+        self.side[members] = (is_open * _SIDES).T.ravel().repeat(sizes.T.ravel())
+        sides = self.side.take(order, mode="clip")
+        lefts, rights = (sizes * is_open).sum(axis=1)
+        self.order = np.empty((len(order), lefts + rights), int)
+        for samples, is_left, is_right, kept in zip(order, sides == 1, sides == 2, self.order):
+            samples.take(is_left.nonzero()[0], out=kept[:lefts], mode="clip")
+            samples.take(is_right.nonzero()[0], out=kept[lefts:], mode="clip")
+        return members
