@@ -5,8 +5,11 @@ grown trees. Here a task grows the trees below the nodes that it can hold, and o
 predicted falls into. Larger nodes are first split across tasks (:mod:`carepanel.models.tree_tops`) by the same rules.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carepanel.models.batches import list_matrix
 from carepanel.models.tree_tops import NODE, deal_into_nodes
-from carepanel.models.trees import bootstrap_weights, sum_of_trees
+from carepanel.models.trees import ROWS_AT_A_TIME, bootstrap_weights, sum_of_trees
 from carepanel.operators.joins import Lookup, join_lookups
 from carepanel.operators.ranking import number_rows
 from carepanel.session import materialize, tasks_for_heavy_work
@@ -35,6 +38,17 @@ class Forest:
     rows_per_task: int = 20_000
 
 
+class _Task(NamedTuple):
+    """All trees of a whole group, or the one below a node, with the rows to predict and their group and hashes."""
+
+    x: np.ndarray
+    y: np.ndarray
+    draws: np.ndarray
+    unseen: np.ndarray
+    groups: np.ndarray
+    hashes: np.ndarray
+
+
 def forest_predictions(
     rows: DataFrame,
     is_training: Column,
@@ -58,8 +72,11 @@ def forest_predictions(
     uses = prepared.where("_trains").union(wanted.withColumn("_trains", F.lit(False)))
     uses = uses.select("_group", "_row", "_trains", x, F.coalesce("_steps", F.lit(0)), "_size")
     tasks = _deal_into_tasks(uses.toDF("group", "row", "trains", "x", "y", "size"), len(features) + 1, forest)
-    tasks = tasks.repartition(tasks_for_heavy_work(rows, _TASK_BYTES), *NODE, "batch").groupBy(*NODE, "batch")
-    votes = tasks.applyInArrow(lambda task: _vote(task, forest), "_group long, _row long, total double, trees long")
+    tasks = tasks.repartition(tasks_for_heavy_work(rows, _TASK_BYTES), *NODE, "batch")
+    votes = tasks.sortWithinPartitions(*NODE, "batch").mapInArrow(
+        lambda batches: map(_vote, _bundles(_read_tasks(batches, forest))),
+        "_group long, _row long, total double, trees long",
+    )
 
     steps = F.try_divide(F.sum(F.col("total").cast("decimal(30, 6)")).cast("double"), F.sum("trees"))
     means = votes.groupBy("_group", "_row").agg((steps / _TARGET_STEPS).alias("_share"))
@@ -102,18 +119,52 @@ def _deal_into_tasks(uses: DataFrame, width: int, forest: Forest) -> DataFrame:
     return whole.unionByName(training.unionByName(asked), allowMissingColumns=True)
 
 
-def _vote(task: pa.Table, forest: Forest) -> pa.Table:
-    """For each row to predict, the sum of the task's trees: all of a whole group, or the one below a node."""
-    task = task.sort_by([("trains", "descending"), ("row", "ascending")])
-    known = int(task["trains"].to_numpy().sum())
-    x, y, hashes = list_matrix(task["x"]), task["y"].to_numpy()[:known].astype(float), task["row"].to_numpy()
-    if (varies := np.ptp(x[:known], axis=0) > 0).any():
-        x = x[:, varies]
-    if task["node"].null_count:
-        samples = bootstrap_weights(hashes[:known], np.arange(forest.trees), forest.seed)
-    else:
-        samples = task["weight"].to_numpy()[None, :known]
-    samples = samples[samples.any(axis=1)]
-    total = sum_of_trees(x[:known], y, samples, x[known:])
-    trees = np.full(len(total), len(samples))
-    return pa.table([task["group"][known:], hashes[known:], total, trees], ["_group", "_row", "total", "trees"])
+def _read_tasks(batches: Iterable[pa.RecordBatch], forest: Forest) -> Iterator[_Task]:
+    """The tasks in batches that are sorted by task, one at a time."""
+
+    def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in batches:
+            names = np.column_stack([batch[name].fill_null(-1).to_numpy() for name in (*NODE, "batch")])
+            starts = np.flatnonzero(np.r_[True, (names[1:] != names[:-1]).any(axis=1)]).tolist()
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                yield names[start].tolist(), batch[start:end]
+
+    for _, parts in groupby(runs(), key=lambda run: run[0]):
+        task = pa.Table.from_batches(part for _, part in parts)
+        task = task.sort_by([("trains", "descending"), ("row", "ascending")])
+        known = int(task["trains"].to_numpy().sum())
+        x, y, hashes = list_matrix(task["x"]), task["y"].to_numpy()[:known].astype(float), task["row"].to_numpy()
+        if (varies := np.ptp(x[:known], axis=0) > 0).any():
+            x = x[:, varies]
+        if task["node"].null_count:
+            draws = bootstrap_weights(hashes[:known], np.arange(forest.trees), forest.seed)
+        else:
+            draws = task["weight"].to_numpy()[None, :known]
+        yield _Task(x[:known], y, draws, x[known:], task["group"].to_numpy()[known:], hashes[known:])
+
+
+def _bundles(tasks: Iterable[_Task]) -> Iterator[list[_Task]]:
+    """Small tasks with equally many trees and features together, since a level of trees has a cost however few rows.
+
+    A bundle is grown in one go, so a task's sums are added in the same order whatever else the bundle holds.
+    """
+    waiting = defaultdict(list)
+    for task in tasks:
+        shape = len(task.draws), task.x.shape[1]
+        # A row that stands in for a large leaf has a fraction in its target, which would round the others' sums.
+        if task.draws.size > ROWS_AT_A_TIME // 2 or (task.y % 1).any():
+            yield [task]
+            continue
+        if task.draws.size + sum(other.draws.size for other in waiting[shape]) > ROWS_AT_A_TIME:
+            yield waiting.pop(shape)
+        waiting[shape].append(task)
+    yield from waiting.values()
+
+
+def _vote(bundle: Sequence[_Task]) -> pa.RecordBatch:
+    """For each row to predict, the sum and number of its own task's trees. A tree that drew no row does not count."""
+    x, y, draws, unseen, groups, hashes = zip(*bundle)
+    of_known, of_unseen = (np.arange(len(bundle)).repeat([len(part) for part in parts]) for parts in (x, unseen))
+    total = sum_of_trees(np.vstack(x), np.hstack(y), np.hstack(draws), np.vstack(unseen), np.r_[of_known, of_unseen])
+    trees = np.array([own.any(axis=1).sum() for own in draws])[of_unseen]
+    return pa.record_batch([np.hstack(groups), np.hstack(hashes), total, trees], ["_group", "_row", "total", "trees"])

@@ -1,8 +1,9 @@
 """Forests skip work that cannot change their predictions."""
 
 import numpy as np
+import pyarrow as pa
 
-from carepanel.models import trees
+from carepanel.models import forest, trees
 from tests.brute_force import tree_prediction
 
 
@@ -19,3 +20,24 @@ def test_nodes_of_two_rows_are_parted_without_rating_their_cuts(monkeypatch):
     x, unseen = np.hstack([0 * x, x, x]), np.hstack([0 * unseen, unseen, -unseen])
     np.testing.assert_allclose(trees.sum_of_trees(x, y, draws, unseen), expected, rtol=1e-12)
     assert min(rated) == 3
+
+
+def test_small_groups_are_grown_together_and_each_keeps_its_own_forest():
+    random, settings, tables, expected = np.random.default_rng(16), forest.Forest(), [], {}
+    for group, known in enumerate([1, 2, 3, *[30] * 20, 400]):
+        # Groups share their feature values but not their targets.
+        x, y = random.integers(0, 5, (known + 4, 2)).astype(float), random.integers(0, 1 << 30, known + 4)
+        hashes, nothing = np.arange(known + 4), pa.nulls(known + 4, pa.int64())
+        columns = {"group": np.full(len(x), group), "row": hashes, "trains": hashes < known, "x": list(x), "y": y}
+        tables.append(pa.table({**columns, "node": nothing, "batch": nothing}))
+        draws = trees.bootstrap_weights(hashes[:known], np.arange(settings.trees), settings.seed)
+        draws = draws[draws.any(axis=1)]
+        totals = trees.sum_of_trees(x[:known], y[:known].astype(float), draws, x[known:])
+        expected |= {(group, row): (total, len(draws)) for row, total in zip(hashes[known:], totals)}
+
+    batches = pa.concat_tables(tables).combine_chunks().to_batches(50)
+    bundles = list(forest._bundles(forest._read_tasks(batches, settings)))
+    votes = pa.Table.from_batches(map(forest._vote, bundles)).to_pylist()
+    assert {(vote["_group"], vote["_row"]): (vote["total"], vote["trees"]) for vote in votes} == expected
+    assert len(votes) == len(expected) and len(bundles) <= 4
+    assert all(sum(task.draws.size for task in bundle) <= trees.ROWS_AT_A_TIME for bundle in bundles)
