@@ -1,7 +1,7 @@
-"""A gradient-boosted classifier on Spark ML."""
+"""A gradient-boosted classifier: Spark ML's, or for large sets the same boosting on packed rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepanel.models.metrics import ranking_scores
+from carepanel.models.packed_boosting import PackedBooster, PackedModel
 from carepanel.session import checkpoint_root, run_together
 
 PROBABILITY = "probability"
 
+BoostedModel = GBTClassificationModel | PackedModel
+
 # One training row in this many is kept from the trees, to judge when they have converged.
 _JUDGING_FOLDS = 8
 # Every level of every tree starts two tasks per partition, and starting one costs more than tens of thousands of rows.
@@ -28,6 +31,9 @@ class Boosting:
     The number of trees starts at ``first_trees`` and is doubled, up to ``max_trees``, until twice as many no longer
     raise the ROC AUC on unseen rows by ``tolerance``. A doubling is judged rather than a single tree, because on noisy
     labels each tree gains next to nothing while many still add up.
+
+    From ``packed_from_rows`` training rows on, the trees are grown by :mod:`carepanel.models.packed_boosting`, which
+    costs far less per row.
     """
 
     learning_rate: float = 0.05
@@ -40,6 +46,7 @@ class Boosting:
     tolerance: float = 5e-4
     bins: int = 255
     seed: int = 42
+    packed_from_rows: int = 200_000
 
 
 def boosted_probabilities(
@@ -69,37 +76,29 @@ def boosted_importances(
     if lowest == highest:
         return dict.fromkeys(features, 0.0)
     model = fit_boosted_trees(training, label, weight, features, settings)
-    return dict(zip(features, model.featureImportances.toArray().tolist(), strict=True))
+    shares = model.importances() if isinstance(model, PackedModel) else model.featureImportances.toArray()
+    return dict(zip(features, shares.tolist(), strict=True))
 
 
 def fit_boosted_trees(
     training: DataFrame, label: str, weight: str, features: Sequence[str], settings: Boosting = Boosting()
-) -> GBTClassificationModel:
-    """Boost until convergence. Spark ML cannot extend a model, so all the fits together cost twice the last one."""
+) -> BoostedModel:
+    """Boost until convergence. Spark ML cannot extend a model, so all its fits together cost twice the last one."""
     # Both the examples and the lineage that grows with every tree are cut by checkpoints, which need their folder.
     checkpoint_root(training.sparkSession)
     judges = (F.pmod(F.xxhash64(*training.columns), F.lit(_JUDGING_FOLDS)) == 0).alias("judges")
     ordered = _in_fixed_order(training.select(label, weight, *features, judges))
+    is_packed = training.count() >= settings.packed_from_rows
     # The vectors are stored too, or each of the fit's thousands of tasks would carry the code that builds them.
-    examples = ordered.select(label, weight, "judges", _vector(features).alias("features")).checkpoint()
+    examples = ordered.select(label, weight, "judges", _vector(features, is_packed).alias("features")).checkpoint()
     fitted, judged = examples.where(~F.col("judges")), examples.where("judges")
     if examples.select(label, "judges").distinct().count() < 4:
         # Too few rows to have both classes on both sides.
         fitted = judged = examples
-    classifier = GBTClassifier(
-        labelCol=label,
-        weightCol=weight,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_rows_per_leaf,
-        featureSubsetStrategy=str(settings.feature_share),
-        subsamplingRate=settings.row_share,
-        maxBins=settings.bins,
-        seed=settings.seed,
-    )
+    grow = PackedBooster(fitted, label, weight, settings).fit if is_packed else _ml_fit(fitted, label, weight, settings)
 
-    def fit(trees: int) -> GBTClassificationModel:
-        return classifier.fit(fitted, {classifier.maxIter: min(trees, settings.max_trees)})
+    def fit(trees: int) -> BoostedModel:
+        return grow(min(trees, settings.max_trees))
 
     def auc(scored: DataFrame) -> float:
         return ranking_scores(scored, F.col(label) == 1, -F.col(PROBABILITY)).first().roc_auc
@@ -120,16 +119,37 @@ def fit_boosted_trees(
     return longer if longer_auc > shorter_auc - settings.tolerance else shorter or fit(settings.first_trees)
 
 
-def with_probability(rows: DataFrame, model: GBTClassificationModel, features: Sequence[str]) -> DataFrame:
-    return _scored(rows.withColumn("features", _vector(features)), model).select(*rows.columns, PROBABILITY)
+def with_probability(rows: DataFrame, model: BoostedModel, features: Sequence[str]) -> DataFrame:
+    examples = rows.withColumn("features", _vector(features, isinstance(model, PackedModel)))
+    return _scored(examples, model).select(*rows.columns, PROBABILITY)
+
+
+def _ml_fit(examples: DataFrame, label: str, weight: str, settings: Boosting) -> Callable[[int], BoostedModel]:
+    """Spark ML's fit, given a number of trees."""
+    classifier = GBTClassifier(
+        labelCol=label,
+        weightCol=weight,
+        stepSize=settings.learning_rate,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_rows_per_leaf,
+        featureSubsetStrategy=str(settings.feature_share),
+        subsamplingRate=settings.row_share,
+        maxBins=settings.bins,
+        seed=settings.seed,
+    )
+    return lambda trees: classifier.fit(examples, {classifier.maxIter: trees})
 
 
-def _scored(examples: DataFrame, model: GBTClassificationModel) -> DataFrame:
+def _scored(examples: DataFrame, model: BoostedModel) -> DataFrame:
+    if isinstance(model, PackedModel):
+        return examples.withColumn(PROBABILITY, model.probability(F.col("features")))
     return model.transform(examples).withColumn(PROBABILITY, vector_to_array(F.col(PROBABILITY))[1])
 
 
-def _scored_by_first_trees(examples: DataFrame, model: GBTClassificationModel, count: int) -> DataFrame:
+def _scored_by_first_trees(examples: DataFrame, model: BoostedModel, count: int) -> DataFrame:
     """The ``probability`` that the model would give if its boosting had ended after ``count`` trees."""
+    if isinstance(model, PackedModel):
+        return _scored(examples, model.first_trees(count))
     margin = F.lit(0.0)
     for no, (tree, weight) in enumerate(zip(model.trees[:count], model.treeWeights)):
         examples = tree.setPredictionCol(f"_tree{no}").transform(examples)
@@ -148,5 +168,6 @@ def _tasks_for(rows: int) -> int:
     return max(min(rows // _FEW_ROWS, _TASKS_AT_A_TIME * dozens), 1)
 
 
-def _vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
+def _vector(features: Sequence[str], as_array: bool) -> Column:
+    values = F.array(*(F.col(name).cast("double") for name in features))
+    return values if as_array else array_to_vector(values)
