@@ -1,6 +1,6 @@
 """Each corpus operator applied to its whole table with production settings, with digests in place of bulky output."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepanel.llm import bpe, language, mixing, neighbours, repeats, sharding, simhash, toxicity, warc
@@ -11,6 +11,7 @@ from carepanel.sources.tables import read_table
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 16
 QUERY_ID_STEP = 20
+PASSAGE_WORDS = 51
 
 # The documents whose labels are never learned from, so that they can measure the model, as (fold, folds).
 LANGUAGE_HOLD_OUT = (1, 3)
@@ -18,14 +19,23 @@ TOXICITY_HOLD_OUT = (2, 4)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400 bytes that occur twice in the corpus, and the digest of the rest."""
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return repeats.find_repeats(read_table(spark, data_dir, "documents")).select(
+    """How much of each document lies in 400 bytes that occur twice in the corpus, and the digest of the rest.
+
+    Over 50 words can take fewer bytes than that. ``n_repeated_words`` counts the words in such repeats, whether or not
+    they are long enough to be removed, and ``has_repeats`` marks the documents with a repeat of either kind.
+    """
+
+    def covered(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+    return repeats.find_repeats(read_table(spark, data_dir, "documents"), words=PASSAGE_WORDS).select(
         DOC_ID,
         "n_bytes",
-        removed.alias("n_removed"),
+        covered("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered("word_spans").alias("n_repeated_words"),
+        (F.size("spans") + F.size("word_spans") > 0).alias("has_repeats"),
     )
 
 

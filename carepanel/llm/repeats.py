@@ -24,13 +24,15 @@ from carepanel.llm.documents import DOC_ID, DOCUMENT, ROW_KEY, TEXT, packed, row
 from carepanel.llm.passages import ANCHORED_RUNS, PASSAGES, Encoding, SortPass, cut_passages, list_anchors
 from carepanel.llm.word_codes import CODE_BYTES, add_word_spans, encode_words
 from carepanel.operators.joins import Lookup, join_lookups
-from carepanel.session import materialize
+from carepanel.session import materialize, short_lived_shuffles
 
 REPEAT_BYTES = 400
 GROUP_BYTES = 1 << 19
 
 
-def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, length: int = REPEAT_BYTES, group_bytes: int = GROUP_BYTES, words: int | None = None
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the repeated ``spans`` as (start, end) byte offsets, and the ``kept`` bytes.
 
     A byte is repeated if it lies in ``length`` bytes of UTF-8 that also start at any other position, in the same text
@@ -38,13 +40,27 @@ def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES, group_bytes: int =
     order. A null text is empty; texts shorter than ``length`` stay whole, and very long ones are scanned in slices.
     Repeated rows repeat each other, ids may be null or shared, other columns are ignored, and no rows give no rows.
     ``group_bytes`` sets how much is sorted at once and never changes the result.
+
+    With ``words``, ``word_spans`` follows: the maximal stretches, as (start, end) counted in words, that lie in so many
+    words in a row which occur twice, however few bytes they take. Words are split and compared as in
+    :func:`remove_repeats`. These repeats are only reported; ``spans`` and ``kept`` stay the same.
     """
-    return _with_gaps(docs.select(DOC_ID, TEXT), length, group_bytes).select(
+    _check_lengths(length, words)
+    docs = docs.select(DOC_ID, TEXT)
+    columns = [
         F.col(DOCUMENT)[DOC_ID].alias(DOC_ID),
         F.length("bytes").cast("long").alias("n_bytes"),
         "spans",
         _joined_gaps(_between).cast("binary").alias("kept"),
-    )
+    ]
+    if words is None:
+        return _with_gaps(docs, length, group_bytes).select(*columns)
+    # Each search shuffles over twice the corpus, so the first gives its disk back before the second starts.
+    word_spans = _repeated_words(docs, packed(docs), words, group_bytes)
+    with short_lived_shuffles(docs.sparkSession):
+        word_spans = materialize(word_spans)
+    found = _with_gaps(docs, length, group_bytes).join(word_spans, ROW_KEY, "left")
+    return found.select(*columns, F.coalesce("word_spans", F.array()).alias("word_spans"))
 
 
 def remove_repeats(
@@ -59,18 +75,22 @@ def remove_repeats(
     what ASCII white space separates, and the kind of white space does not matter. They are compared by 32-bit hashes,
     which misses no repeat and takes one in four billion pairs of different words for equal.
     """
+    _check_lengths(length, words)
     is_untouched = F.size("spans") == 0
     text = F.when(is_untouched, F.col(DOCUMENT)[TEXT]).otherwise(_joined_gaps(_whole_characters))
     cleaned = _with_gaps(docs, length, group_bytes, words).withColumn(DOCUMENT, F.col(DOCUMENT).withField(TEXT, text))
     return unpacked(cleaned.where(is_untouched | (F.col(DOCUMENT)[TEXT] != "")))
 
 
-def _with_gaps(docs: DataFrame, length: int, group_bytes: int, words: int | None = None) -> DataFrame:
-    """The packed documents with their ``bytes``, their ``spans`` and the bounds of the gaps around those."""
+def _check_lengths(length: int, words: int | None) -> None:
     if length < 2:
         raise ValueError(f"A repeat must be at least 2 bytes long, not {length}")
     if words is not None and words < 2:
         raise ValueError(f"A repeat must be at least 2 words long, not {words}")
+
+
+def _with_gaps(docs: DataFrame, length: int, group_bytes: int, words: int | None = None) -> DataFrame:
+    """The packed documents with their ``bytes``, their ``spans`` and the bounds of the gaps around those."""
     content = utf8(f"{DOCUMENT}.{TEXT}")
     # All joins take the same columns of the documents, so Spark shuffles them once and reuses that exchange.
     documents = packed(docs)
@@ -83,6 +103,7 @@ def _with_gaps(docs: DataFrame, length: int, group_bytes: int, words: int | None
     spans = F.coalesce("spans", F.array())
     return found.select(
         DOCUMENT,
+        *ROW_KEY,
         content.alias("bytes"),
         spans.alias("spans"),
         F.array_prepend(spans["end"], 0).alias("gap_starts"),

@@ -1,8 +1,10 @@
 import hashlib
 import re
+import time
 from collections import Counter
 from itertools import pairwise
 from os.path import commonprefix
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from carepanel.llm.batches import batch_of, tuples
 from carepanel.llm.passages import PASSAGES, SortPass
 from carepanel.llm.repeats import find_repeats, remove_repeats
 from carepanel.llm.suffix_sort import BASES, sort_suffixes
+from carepanel.session import SHUFFLE_CLEANUP_SETTING, materialize, short_lived_shuffles
 from tests.llm.corpus import ODD_ROWS, assert_columns_kept, documents, prose
 from tests.support import assert_rows, plan_of, sql_rows
 
@@ -31,6 +34,18 @@ def repeats_by_brute_force(rows, length):
         yield doc_id, len(text), spans, [text[slice(*match.span())] for match in re.finditer(b"\0+", covered)]
 
 
+def word_spans_by_brute_force(rows, length):
+    """Per row, the stretches of words that lie in ``length`` words which occur twice."""
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    counts = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    for text in texts:
+        covered = bytearray(len(text))
+        for at in range(len(text) - length + 1):
+            if counts[text[at : at + length]] > 1:
+                covered[at : at + length] = b"\1" * length
+        yield [match.span() for match in re.finditer(b"\1+", covered)]
+
+
 def assert_repeats(found, rows, length):
     actual = [(row.doc_id, row.n_bytes, [tuple(span) for span in row.spans], row.kept) for row in found.collect()]
     assert_rows(actual, [(*known, b"".join(pieces)) for *known, pieces in repeats_by_brute_force(rows, length)])
@@ -126,9 +141,55 @@ def test_no_documents(spark):
 
 
 def test_the_query_equals_brute_force(spark, sample_dir):
-    expected = repeats_by_brute_force(sql_rows("SELECT doc_id, text FROM documents", sample_dir), 400)
+    rows = sql_rows("SELECT doc_id, text FROM documents", sample_dir)
+    expected = repeats_by_brute_force(rows, 400)
     expected = [
         (doc_id, size, size - sum(map(len, pieces)), len(spans), hashlib.sha256(b"".join(pieces)).hexdigest())
         for doc_id, size, spans, pieces in expected
     ]
+    repeated_words = [sum(end - start for start, end in spans) for spans in word_spans_by_brute_force(rows, 51)]
+    expected = [(*row, words, row[2] > 0 or words > 0) for row, words in zip(expected, repeated_words)]
     assert_rows(queries.repeated_passages(spark, sample_dir), expected)
+
+
+def test_the_query_reports_repeats_of_over_50_words_that_are_too_short_to_remove(spark, tmp_path):
+    short, fifty, one_word = prose(1, 51), prose(2, 50), prose(3, 300, "abcdefgh").replace(" ", "")[:398]
+    assert len(short.encode()) < 398 and len(fifty.encode()) < 398
+    rows, expected = [(100, None)], [(100, 0, 0, 0, hashlib.sha256().hexdigest(), 0, False)]
+    cases = [(short, 0, 51, True), (fifty, 0, 0, False), (one_word, 400, 0, True)]
+    for number, (passage, removed, words, has_repeats) in enumerate(2 * cases):
+        text = f"{number} {passage} {number}"
+        digest = hashlib.sha256((f"{number}{number}" if removed else text).encode()).hexdigest()
+        rows.append((number, text))
+        expected.append((number, len(text.encode()), removed, int(removed > 0), digest, words, has_repeats))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(queries.repeated_passages(spark, str(tmp_path)), expected)
+
+
+def test_word_spans_equal_brute_force_and_leave_the_byte_spans_alone(spark, no_broadcasts):
+    shared = prose(1, 40).split()
+    quotes = [" \n\t"[number % 3].join(shared[number % 17 :][: 5 + number % 11]) for number in range(150)]
+    rows = [(number, f"{quote} {prose(number + 2, 9)}\n{quotes[-number]}") for number, quote in enumerate(quotes)]
+    rows += [*ODD_ROWS, (200, "so " * 13), (201, "ka " * 12)]
+    expected = [
+        (*known, b"".join(pieces), word_spans)
+        for (*known, pieces), word_spans in zip(repeats_by_brute_force(rows, 120), word_spans_by_brute_force(rows, 12))
+    ]
+    assert_rows(find_repeats(documents(spark, rows), 120, group_bytes=2000, words=12), expected)
+    assert find_repeats(documents(spark, []), words=12).collect() == []
+
+
+def test_a_stored_step_gives_its_shuffle_files_back(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*")}
+
+    earlier, setting = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    with short_lived_shuffles(spark):
+        stored = materialize(spark.range(1000).repartition(4))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= earlier and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
+    assert_rows(stored, [(number,) for number in range(1000)])
